@@ -25,7 +25,8 @@ def has_bad_type(schema: StructType) -> Column:
     kinds = {field.name: field.dataType.simpleString() for field in schema}
     return _any(
         [
-            rf"{name} IS NOT NULL AND (try_cast({name} AS {kind}) IS NULL OR {name} NOT RLIKE r'\A{_SPELLINGS[kind]}\z')"
+            f"{name} IS NOT NULL"
+            rf" AND (try_cast({name} AS {kind}) IS NULL OR {name} NOT RLIKE r'\A{_SPELLINGS[kind]}\z')"
             for name, kind in kinds.items()
             if kind != "string"
         ]

@@ -43,7 +43,7 @@ def month_of(time: str) -> Column:
 
 def as_instant(time: str) -> Column:
     """The time read as UTC, for watermarks, which accept only zoned timestamps."""
-    return F.expr(f"timestamp_seconds(0) + ({time} - {_EPOCH})")
+    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)))")
 
 
 def as_wall_clock(instant: str) -> Column:

@@ -40,7 +40,8 @@ def build_screening(spark: SparkSession, source_root: str, gold_root: str) -> Da
     """Replace the stay summary and the sepsis candidates, and return the stored candidates."""
     silver, gold = Silver(spark, source_root), Layer(spark, gold_root)
     summary = gold.table("sofa_stay_summary").replace(screening.stay_summary(silver.cohort, silver.scored_labs))
-    return gold.table("sepsis_candidates").replace(screening.sepsis_candidates(summary, silver.cohort, silver.infections))
+    candidates = screening.sepsis_candidates(summary, silver.cohort, silver.infections)
+    return gold.table("sepsis_candidates").replace(candidates)
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.jobs.checks import require_none
 from wardlens.operators import graph
 from wardlens.operators.graph import Graph
+from wardlens.operators.joins import salted_join
 from wardlens.operators.quality import repeated_keys, stack
 from wardlens.operators.star import with_nearest_stay
 from wardlens.session import side_by_side
@@ -59,7 +60,7 @@ def load_graph(spark: SparkSession, extract_folder: str, graph_root: str) -> Dat
 
     leaves = store.replace(
         infection_diagnosis=graph.with_node_ids(graph.infection_nodes(infections, stays)),
-        lab_event=graph.with_node_ids(graph.lab_nodes(labs.join(stays, "stay_id", "left_semi"))),
+        lab_event=graph.with_node_ids(salted_join(graph.lab_nodes(labs), stays, ["stay_id"], "left_semi")),
     )
     store.replace(
         has_infection=leaves["infection_diagnosis"].select("stay_id", "node_id"),

@@ -30,7 +30,9 @@ def refresh_all(spark: SparkSession, folder: str, warehouse_root: str) -> DataFr
     return publish_stay_view(spark, silver, gold)
 
 
-def refresh_and_alert(labevents: DataFrame, silver_root: str, gold_root: str, outbox_root: str | None) -> DataFrame | None:
+def refresh_and_alert(
+    labevents: DataFrame, silver_root: str, gold_root: str, outbox_root: str | None
+) -> DataFrame | None:
     """One run of the 15-minute job: rebuild the clean labs and the star schema, then post the latest alerts.
 
     The cohort stored in the silver layer is used as it is. Returns the alerts posted, or None if no outbox

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import HOUR, period_number, plus_hours
-from wardlens.operators.joins import skew_join
+from wardlens.operators.joins import salted_join, skew_join
 from wardlens.operators.screening import infected_admissions
 from wardlens.rules import ALERT_SCORE, ALERTS_PER_RUN
 from wardlens.schemas import ADMISSION_KEY
@@ -17,20 +17,25 @@ def alerting_labs(labs: DataFrame, min_score: int = ALERT_SCORE) -> DataFrame:
     return labs.where(F.col("sofa_score") >= min_score)
 
 
-def with_admission_details(labs: DataFrame, dim_admission: DataFrame) -> DataFrame:
-    """Add how the patient was admitted. The dimension knows only ICU admissions; other labs get nulls."""
-    details = dim_admission.select("hadm_id", "admission_location", "admission_type")
-    return skew_join(labs, details, ["hadm_id"], "left").withColumnRenamed("sofa_component", "component")
+def admission_details(dim_admission: DataFrame) -> DataFrame:
+    """How the patient was admitted. The dimension knows only ICU admissions; alerts of others get nulls."""
+    return dim_admission.select("hadm_id", "admission_location", "admission_type")
+
+
+def _as_alerts(detailed_labs: DataFrame) -> DataFrame:
+    return detailed_labs.withColumnRenamed("sofa_component", "component").select(ALERT_COLUMNS)
 
 
 def alert_rows(labs: DataFrame, dim_admission: DataFrame, min_score: int = ALERT_SCORE) -> DataFrame:
     """One alert for each lab row that scores at least ``min_score``, with or without an infection."""
-    return with_admission_details(alerting_labs(labs, min_score), dim_admission).select(ALERT_COLUMNS)
+    alerting = alerting_labs(labs, min_score)
+    return _as_alerts(salted_join(alerting, admission_details(dim_admission), ["hadm_id"], "left"))
 
 
 def infection_alerts(labs: DataFrame, dim_admission: DataFrame, infections: DataFrame) -> DataFrame:
     """The alerts of admissions that also have an infection diagnosis."""
-    return alert_rows(skew_join(labs, infected_admissions(infections), ADMISSION_KEY, "left_semi"), dim_admission)
+    infected = skew_join(infected_admissions(infections), admission_details(dim_admission), ["hadm_id"], "left")
+    return _as_alerts(salted_join(alerting_labs(labs), infected, ADMISSION_KEY))
 
 
 def latest_alerts(labs: DataFrame, dim_admission: DataFrame, count: int = ALERTS_PER_RUN) -> DataFrame:
@@ -38,11 +43,12 @@ def latest_alerts(labs: DataFrame, dim_admission: DataFrame, count: int = ALERTS
 
     The highest ids are found first, so that only their rows are joined to the admissions.
     """
-    highest_ids = alerting_labs(labs).select("labevent_id").orderBy(F.desc("labevent_id")).limit(count)
-    contenders = labs.join(F.broadcast(highest_ids), "labevent_id", "left_semi")
+    alerting = alerting_labs(labs)
+    highest_ids = alerting.select("labevent_id").orderBy(F.desc("labevent_id")).limit(count)
+    contenders = alerting.join(F.broadcast(highest_ids), "labevent_id", "left_semi")
+    alerts = _as_alerts(skew_join(contenders, admission_details(dim_admission), ["hadm_id"], "left"))
     tie_breaks = map(F.asc_nulls_last, ["subject_id", "component", "admission_type", "admission_location"])
-    order = [F.desc("labevent_id"), F.desc("sofa_score"), *tie_breaks]
-    return alert_rows(contenders, dim_admission).orderBy(order).limit(count)
+    return alerts.orderBy(F.desc("labevent_id"), F.desc("sofa_score"), *tie_breaks).limit(count)
 
 
 def alert_episodes(alerts: DataFrame, gap_hours: int = 24) -> DataFrame:

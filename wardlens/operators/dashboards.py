@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import skew_join
+from wardlens.functions.text import surrogate_key
+from wardlens.operators.joins import skew_join, with_lookups
 from wardlens.operators.screening import FLAGS, SCORES, with_admission_scores, with_sepsis_flags
-from wardlens.operators.star import FACT_MEASURES, Dimensions, greatest_per_key
+from wardlens.operators.star import FACT_MEASURES, Dimensions, greatest_per_key, with_nearest_stay
 from wardlens.schemas import ADMISSION_KEY, DIAGNOSIS_KEY, STAY_KEY
 
 _CUBE_FILTERS = ["first_careunit", "admission_type", "gender", "sepsis_candidate_flag"]
@@ -56,31 +57,42 @@ def screened_stays(cohort: DataFrame, infections: DataFrame, labs: DataFrame) ->
     return _outcome_last(with_sepsis_flags(with_admission_scores(stay_details(cohort), labs), infections))
 
 
-def lab_view(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact flattened with its four dimensions, one row per fact.
+def _flattened(labs: DataFrame, dimensions: Dimensions, keys_from: DataFrame) -> DataFrame:
+    """Join labs that have a ``stay_sk`` to the four dimensions.
 
-    A surrogate key is a hash of a natural key, so the joins use natural keys where the fact has them.
-    They are an eighth of the size, and are not null for every lab outside the ICU.
+    A surrogate key is a hash of a natural key, so the much shorter natural keys are used where labs have them.
     """
     patient = ["gender", "anchor_age", "race"]
     admission = ["admission_type", "admission_location", "insurance"]
     stay = ["stay_id", "first_careunit", "intime"]
-    units = dimensions.dim_lab_component.select("itemid", F.col("valueuom").alias("component_uom"))
+    # Every lab outside the ICU has a null stay key. Stand-ins that match nothing keep them off one partition.
+    labs = labs.withColumn("stay_sk", F.expr("coalesce(stay_sk, string(labevent_id))"))
+    labs = skew_join(labs, greatest_per_key(dimensions.dim_stay, ["stay_sk"], stay), ["stay_sk"], "left")
     lookups = {
-        "stay_sk": greatest_per_key(dimensions.dim_stay, ["stay_sk"], stay),
         "subject_id": dimensions.dim_patient.select("subject_id", *patient),
         "hadm_id": dimensions.dim_admission.select("hadm_id", *admission),
     }
-    flat = fact
-    for key, lookup in lookups.items():
-        flat = skew_join(flat, lookup, [key], "left")
-    measures = [name for name in FACT_MEASURES if name not in ("valueuom", "flag")]
     # One row per scored item id, a number that the rules fix.
-    return flat.join(F.broadcast(units), "itemid", "left").select(
-        *measures, *patient, *admission, *stay, "component_uom"
+    units = F.broadcast(dimensions.dim_lab_component.selectExpr("itemid", "valueuom AS component_uom"))
+    measures = [name for name in FACT_MEASURES if name not in ("valueuom", "flag")]
+    return (
+        with_lookups(labs, lookups, keys_from)
+        .join(units, "itemid", "left")
+        .select(*measures, *patient, *admission, *stay, "component_uom")
     )
 
 
+def lab_view(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The fact flattened with its four dimensions, one row per fact."""
+    return _flattened(fact, dimensions, keys_from=fact)
+
+
+def described_labs(labs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of :func:`lab_view`, straight from scored labs for when no fact is stored."""
+    placed = with_nearest_stay(labs, dimensions.dim_stay).withColumn("stay_sk", surrogate_key("stay_id"))
+    return _flattened(placed.drop("stay_id"), dimensions, keys_from=labs)
+
+
 def severity_distribution(stays: DataFrame) -> DataFrame:
     """Stays and sepsis candidates at each total score."""
     return stays.groupBy("total_sofa_score").agg(*_figures("stays", "candidates"))

@@ -44,7 +44,8 @@ def _settle(points: np.ndarray, weights: np.ndarray, clusters: np.ndarray) -> tu
 def _k_means(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The best of several starts. One is the severity bands, so the result is never worse than they are."""
     random = np.random.default_rng(0)
-    starts = [np.digitize(points.sum(axis=1), _SEVERITY_BANDS), *random.integers(_CLUSTERS, size=(_RANDOM_STARTS, len(points)))]
+    bands = np.digitize(points.sum(axis=1), _SEVERITY_BANDS)
+    starts = [bands, *random.integers(_CLUSTERS, size=(_RANDOM_STARTS, len(points)))]
     return min((_settle(points, weights, start) for start in starts), key=lambda settled: weights @ settled[1])
 
 

@@ -98,14 +98,18 @@ def ranking_quality(rows: DataFrame, outcome: str, scores: list[str], by: tuple[
         .agg(
             F.expr("sum(positives + negatives) AS stays"),
             F.expr("sum(positives) AS outcomes"),
-            F.expr("try_divide(sum(positives * (up_to_here - negatives / 2)), double(sum(positives)) * sum(negatives)) AS auc"),
+            F.try_divide(
+                F.expr("sum(positives * (up_to_here - negatives / 2))"),
+                F.expr("double(sum(positives)) * sum(negatives)"),
+            ).alias("auc"),
         )
     )
 
 
 def _best_risk(training: DataFrame, outcome: str) -> Column:
     """The fitted risk, unless the plain first-day score ranks the training rows better or nothing can be fitted."""
-    rate, mean_score = training.selectExpr(f"coalesce(avg({outcome}), 0.5D)", "coalesce(avg(first_day_score), 0)").first()
+    means = training.selectExpr(f"coalesce(avg({outcome}), 0.5D)", "coalesce(avg(first_day_score), 0)")
+    rate, mean_score = means.first()
     slope = min(rate, 1 - rate) / (CRITICAL_SCORE * len(COMPONENTS))
     plain = F.round(rate + slope * (F.col("first_day_score") - mean_score), _DIGITS)
     if rate in (0, 1) or training.isEmpty():

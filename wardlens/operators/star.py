@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import surrogate_key
 from wardlens.functions.times import MINUTE, period_number, period_start
-from wardlens.operators.joins import skew_join, span_join
+from wardlens.operators.joins import salted_join, span_join, with_lookups
 from wardlens.schemas import ADMISSION_KEY
 
 COMPONENT_KEY = ["itemid", "sofa_component"]
@@ -97,7 +97,11 @@ def dim_stay(cohort: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 def dim_lab_component(labs: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """One row per scored lab item that occurs in the cleaned labs."""
-    return _dimension(greatest_per_key(labs, COMPONENT_KEY, ["valueuom"]), "lab_component", COMPONENT_KEY, as_of)
+    # A maximum of text sorts its input, so the distinct units are found first, by hashing.
+    # With max in place of max_by, the optimiser would drop that step as redundant.
+    units = labs.select(*COMPONENT_KEY, "valueuom").distinct()
+    items = units.groupBy(COMPONENT_KEY).agg(F.max_by("valueuom", "valueuom").alias("valueuom"))
+    return _dimension(items, "lab_component", COMPONENT_KEY, as_of)
 
 
 def _catchments(stays: DataFrame) -> DataFrame:
@@ -122,7 +126,7 @@ def _catchments(stays: DataFrame) -> DataFrame:
     )
 
 
-def nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
+def nearest_stay(labs: DataFrame, stays: DataFrame, keep_unmatched: bool = True) -> DataFrame:
     """For each lab id, the stay of its admission that began the fewest whole minutes before or after the draw.
 
     Ties go to the earlier start, then to the lower ``stay_id``. Where a lab id has several versions, the
@@ -130,8 +134,9 @@ def nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
     Every lab row falls in exactly one stay's catchment, so labs are never multiplied by stays.
     """
     draws = labs.select("labevent_id", *ADMISSION_KEY, "charttime")
+    how = "left" if keep_unmatched else "inner"
     matched = span_join(
-        draws, _catchments(stays), ADMISSION_KEY, time="charttime", start="opens", end="closes", how="left"
+        draws, _catchments(stays), ADMISSION_KEY, time="charttime", start="opens", end="closes", how=how
     ).withColumn("minutes_apart", F.abs(period_number("charttime", MINUTE) - F.col("start_minute")))
     rank = "struct(minutes_apart IS NULL, minutes_apart, intime, stay_id)"
     return (
@@ -143,21 +148,20 @@ def nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
 
 def with_nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
     """Add the ``stay_id`` of :func:`nearest_stay` to every lab row."""
-    return skew_join(labs, nearest_stay(labs, stays).drop("minutes_apart"), ["labevent_id"], "left")
+    nearest = nearest_stay(labs, stays, keep_unmatched=False).drop("minutes_apart")
+    return salted_join(labs, nearest, ["labevent_id"], "left")
 
 
 def fact_sofa_lab(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
-    """One fact per scored lab, in the ICU or not. A key that has no dimension row is null.
-
-    Patient and admission keys are looked up once per admission, which spares the labs a shuffle.
-    """
-    admissions = labs.select(ADMISSION_KEY).distinct()
-    admissions = admissions.join(dimensions.dim_patient.select("subject_id", "patient_sk"), "subject_id", "left")
-    admissions = admissions.join(dimensions.dim_admission.select("hadm_id", "admission_sk"), "hadm_id", "left")
+    """One fact per scored lab, in the ICU or not. A key that has no dimension row is null."""
+    lookups = {
+        "subject_id": dimensions.dim_patient.select("subject_id", "patient_sk"),
+        "hadm_id": dimensions.dim_admission.select("hadm_id", "admission_sk"),
+    }
     # One row per scored item id, a number that the rules fix.
     components = F.broadcast(dimensions.dim_lab_component.select(*COMPONENT_KEY, "lab_component_sk"))
     facts = (
-        skew_join(with_nearest_stay(labs, dimensions.dim_stay), admissions, ADMISSION_KEY, "left")
+        with_lookups(with_nearest_stay(labs, dimensions.dim_stay), lookups, keys_from=labs)
         .join(components, COMPONENT_KEY, "left")
         .withColumns({"fact_sofa_lab_sk": surrogate_key("labevent_id"), "stay_sk": surrogate_key("stay_id")})
     )

@@ -1,11 +1,11 @@
 """How organ-failure scores move over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.scoring import total_score
 from wardlens.functions.times import DAY, period_number
-from wardlens.operators.joins import skew_join, span_join
+from wardlens.operators.joins import salted_join, span_join
 from wardlens.operators.screening import infected_admissions, worst_component_scores
 from wardlens.rules import SCORE_COLUMNS, SEPSIS_SCORE
 from wardlens.schemas import ADMISSION_KEY, STAY_KEY
@@ -34,6 +34,10 @@ def daily_trajectory(stays: DataFrame, labs: DataFrame) -> DataFrame:
     return days.withColumn("score_change", F.col("day_score") - day_before)
 
 
+def _latest_scores(window: WindowSpec) -> dict[str, Column]:
+    return {name: F.last(name, ignorenulls=True).over(window) for name in SCORE_COLUMNS}
+
+
 def running_totals(labs: DataFrame) -> DataFrame:
     """An admission's ``total`` at each of its chart times, with every component at its latest score.
 
@@ -47,23 +51,21 @@ def running_totals(labs: DataFrame) -> DataFrame:
         *(F.expr(f"max_by({name}, if({name} IS NULL, NULL, charttime)) AS {name}") for name in SCORE_COLUMNS)
     )
     earlier_days = Window.partitionBy(ADMISSION_KEY).orderBy("day").rowsBetween(*_BEFORE)
-    opening = closing.select(
-        *_ADMISSION_DAY,
-        *(F.last(name, ignorenulls=True).over(earlier_days).alias(f"opening_{name}") for name in SCORE_COLUMNS),
-    )
+    opening = closing.withColumns(_latest_scores(earlier_days))
 
-    today = Window.partitionBy(_ADMISSION_DAY).orderBy("charttime").rowsBetween(*_SO_FAR)
-    current = {name: F.coalesce(F.last(name, ignorenulls=True).over(today), f"opening_{name}") for name in SCORE_COLUMNS}
+    # An opening row has no chart time, so it sorts before the moments of its day.
+    today = Window.partitionBy(_ADMISSION_DAY).orderBy(F.asc_nulls_first("charttime")).rowsBetween(*_SO_FAR)
     return (
-        skew_join(moments, opening, _ADMISSION_DAY)
-        .withColumns(current)
+        moments.unionByName(opening, allowMissingColumns=True)
+        .withColumns(_latest_scores(today))
+        .where("charttime IS NOT NULL")
         .select(*_ADMISSION_DAY, "charttime", total_score().alias("total"))
     )
 
 
 def rise_onsets(labs: DataFrame, infections: DataFrame, rise: int = SEPSIS_SCORE) -> DataFrame:
     """When each infected admission's running total first stands ``rise`` points above its lowest so far."""
-    totals = running_totals(skew_join(labs, infected_admissions(infections), ADMISSION_KEY, "left_semi"))
+    totals = running_totals(salted_join(labs, infected_admissions(infections), ADMISSION_KEY, "left_semi"))
 
     # A moment that repeats the total and the day's earlier low of a previous moment that day can neither
     # set a new low nor be the first onset. Without those, a day has at most 17 * 17 + 1 moments.

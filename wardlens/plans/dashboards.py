@@ -16,7 +16,7 @@ def sofa_lab_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the lab view: the fact flattened with its four dimensions."""
     silver = Silver(spark, data_dir)
     dimensions = star.Dimensions.of(silver.cohort, silver.labs, star.now())
-    return publish_view(dashboards.lab_view(star.fact_sofa_lab(silver.scored_labs, dimensions), dimensions), LAB_VIEW)
+    return publish_view(dashboards.described_labs(silver.scored_labs, dimensions), LAB_VIEW)
 
 
 def severity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

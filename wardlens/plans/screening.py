@@ -51,7 +51,8 @@ def first_day_sofa(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sofa_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's score, ICU day by ICU day."""
     silver = Silver(spark, data_dir)
-    return timelines.daily_trajectory(greatest_per_key(silver.stays, STAY_KEY, ["intime", "outtime"]), silver.scored_labs)
+    stays = greatest_per_key(silver.stays, STAY_KEY, ["intime", "outtime"])
+    return timelines.daily_trajectory(stays, silver.scored_labs)
 
 
 def sofa_rise_onset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,5 +6,6 @@ SELECT
 FROM star_schema_build AS fact
 LEFT JOIN dim_patient USING (patient_sk)
 LEFT JOIN dim_admission USING (admission_sk)
-LEFT JOIN (SELECT stay_sk, stay_id, max(COLUMNS(['first_careunit', 'intime'])) FROM dim_stay GROUP BY ALL) USING (stay_sk)
+LEFT JOIN (SELECT stay_sk, stay_id, max(COLUMNS(['first_careunit', 'intime'])) FROM dim_stay GROUP BY ALL)
+    USING (stay_sk)
 LEFT JOIN dim_lab_component AS item USING (lab_component_sk)

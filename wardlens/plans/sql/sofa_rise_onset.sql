@@ -5,7 +5,9 @@ WITH readings AS (
     SEMI JOIN infected_admissions USING (subject_id, hadm_id)
     GROUP BY ALL
 ), steps AS (
-    SELECT *, score - lag(score, 1, 0) OVER (PARTITION BY subject_id, hadm_id, sofa_component ORDER BY charttime) AS step
+    SELECT
+        *,
+        score - lag(score, 1, 0) OVER (PARTITION BY subject_id, hadm_id, sofa_component ORDER BY charttime) AS step
     FROM readings
 ), totals AS (
     SELECT DISTINCT subject_id, hadm_id, charttime, sum(step) OVER so_far::INT AS total
@@ -14,7 +16,9 @@ WITH readings AS (
 ), lows AS (
     SELECT *, min(total) OVER earlier AS low
     FROM totals
-    WINDOW earlier AS (PARTITION BY subject_id, hadm_id ORDER BY charttime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    WINDOW earlier AS (
+        PARTITION BY subject_id, hadm_id ORDER BY charttime ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT DISTINCT ON (subject_id, hadm_id)
     subject_id, hadm_id, charttime AS onset_time, low AS baseline_score, total AS onset_score

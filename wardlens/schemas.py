@@ -136,3 +136,11 @@ PATIENT_LISTS = _table(list_name=StringType(), subject_id=_LONG)
 
 # Raw CSV records of delivered files that are staged but not loaded yet.
 STAGE_LINES = _table(file_name=StringType(), line_no=_LONG, line_text=StringType())
+
+RAW_TABLES = {
+    **BRONZE_TABLES,
+    "labevents_old": LABEVENTS_OLD,
+    "lab_feed": LAB_FEED,
+    "patient_lists": PATIENT_LISTS,
+    "stage_lines": STAGE_LINES,
+}

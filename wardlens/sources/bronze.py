@@ -16,22 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens import schemas
 from wardlens.operators.quality import stack
-from wardlens.schemas import BRONZE_TABLES
+from wardlens.schemas import BRONZE_TABLES, RAW_TABLES
 from wardlens.session import side_by_side
 from wardlens.sources.delivery import parse_records, stream_records
 from wardlens.sources.filesystem import Location
 from wardlens.streaming.runtime import start_stream
 
-_SCHEMAS = {
-    **BRONZE_TABLES,
-    "labevents_old": schemas.LABEVENTS_OLD,
-    "lab_feed": schemas.LAB_FEED,
-    "patient_lists": schemas.PATIENT_LISTS,
-    "stage_lines": schemas.STAGE_LINES,
-}
-
 
 class Bronze:
     def __init__(self, spark: SparkSession, root: str):
@@ -48,7 +39,7 @@ class Bronze:
         """All rows of a table, in its declared schema."""
         parts = []
         if Location(self.spark, self.bulk_path(table)).exists():
-            parts.append(self.spark.read.schema(_SCHEMAS[table]).parquet(self.bulk_path(table)))
+            parts.append(self.spark.read.schema(RAW_TABLES[table]).parquet(self.bulk_path(table)))
         if Location(self.spark, self._records_path(table)).exists():
             parts.append(self.accepted(table).drop("file_name"))
         if not parts:
@@ -76,13 +67,15 @@ class Bronze:
             for table in tables
         )
 
-    def watch(self, folder: str, table: str, every: str | None = None, multiline: bool = True) -> StreamingQuery:
-        """Start appending a table's files from a folder, each exactly once.
+    def watch(
+        self, folder: str, table: str, every: str | None = None, multiline: bool = True, pattern: str | None = None
+    ) -> StreamingQuery:
+        """Start appending a table's files from a folder, each exactly once. See :func:`stream_records`.
 
         Accepted and rejected records are committed in one write, so after any stop a record is in the table
         or in the quarantine, never in both.
         """
-        records = stream_records(self.spark, folder, table, multiline)
+        records = stream_records(self.spark, folder, table, multiline, pattern)
         judged = parse_records(records, BRONZE_TABLES[table]).withColumns(
             {
                 "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),

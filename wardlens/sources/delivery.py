@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from wardlens.functions.fields import has_bad_type, has_long_text
 from wardlens.operators.quality import stack
 from wardlens.schemas import BRONZE_TABLES
+from wardlens.streaming.runtime import EVERY_FILE
 
 # A file belongs to the labs if its name holds this anywhere, and otherwise to the table its name starts with.
 _LAB_FILE_MARK = "labevents_part_"
@@ -48,24 +49,28 @@ def _cut_records(reader: DataFrameReader | DataStreamReader, folder: str, multil
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all plain and gzip files in a folder, headers included, for inspection before a load."""
-    return _cut_records(spark.read, folder, multiline=True).withColumn("line_no", F.monotonically_increasing_id())
+    """The records of all plain and gzip files below a folder, headers included, for inspection before a load."""
+    records = _cut_records(spark.read.option("recursiveFileLookup", True), folder, multiline=True)
+    # One task reads a whole file from start to end, so these ids rise in the file's order.
+    return records.withColumn("line_no", F.monotonically_increasing_id())
 
 
-def stream_records(spark: SparkSession, folder: str, table: str, multiline: bool = True) -> DataFrame:
-    """The records of one table's files as they arrive, without headers. A file is known by its name.
+def stream_records(
+    spark: SparkSession, folder: str, table: str, multiline: bool = True, pattern: str | None = None
+) -> DataFrame:
+    """The records of one table's files as they arrive below a folder, without headers.
+
+    A file is known by its name. The table's files are those that :func:`target_table` gives it, or else
+    those whose name matches the glob ``pattern``.
 
     A file in which a quoted field may hold a line break has to be read by one task. Pass
     ``multiline=False`` where the supplier rules that out, and large plain files are split among tasks.
     """
     reader = spark.readStream.options(
-        header=True,
-        pathGlobFilter=_file_pattern(table),
-        fileNameOnly=True,
-        # By default Spark passes over files that are a week older than the newest it has seen.
-        maxFileAge="100000d",
+        header=True, pathGlobFilter=pattern or _file_pattern(table), fileNameOnly=True, **EVERY_FILE
     )
-    return _cut_records(reader, folder, multiline).where(target_table() == table)
+    records = _cut_records(reader, folder, multiline)
+    return records if pattern else records.where(target_table() == table)
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:

@@ -151,25 +151,16 @@ class KeyedTable(Table):
 
 
 class BatchLog(Table):
-    """A table to which each micro-batch of one stream adds its rows exactly once.
-
-    A batch that is repeated after a restart is written again, because Spark commits a batch's state only
-    when its rows are consumed, and the later copy takes the place of the earlier one.
-    """
-
-    def current(self) -> list[Version]:
-        return sorted({version.label: version for version in super().current()}.values())
+    """A table to which each micro-batch of one stream adds its rows exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add the rows of one batch and return them as stored."""
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
-        return self._scan([self._write(f"batch{batch_id}", rows, partition_by)]).drop("version")
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The rows of all batches but the one in progress; None while there are no such batches."""
-        earlier = [v for v in self.current() if v.label != f"batch{batch_id}"] if self.exists() else []
-        return self._scan(earlier).drop("version") if earlier else None
+        """Add the rows of a batch unless it was added before a restart, and return the batch as stored."""
+        label = f"batch{batch_id}"
+        written = [version for version in self.finished() if version.label == label]
+        if not written:
+            balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+            written = [self._write(label, balanced, partition_by)]
+        return self._scan(written).drop("version")
 
 
 class Layer:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.text import alert_message
 from wardlens.functions.times import as_instant, as_wall_clock, plus_hours
-from wardlens.operators.alerts import alert_episodes, alerting_labs, with_admission_details
+from wardlens.operators.alerts import admission_details, alert_episodes, alerting_labs
 from wardlens.operators.cleaning import clean_labs
-from wardlens.operators.joins import skew_join
+from wardlens.operators.joins import salted_join
 from wardlens.operators.screening import score_labs
 from wardlens.rules import ALERT_SCORE
 from wardlens.schemas import ADMISSION_KEY, LAB_FEED
@@ -32,12 +32,13 @@ class AlertStream(StreamJob):
 
     def start(self, feed: DataFrame, dim_admission: DataFrame) -> list[StreamingQuery]:
         def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-            detailed = with_admission_details(batch, dim_admission)
-            alerts = detailed.select(*self._KEY, "admission_location", "admission_type", alert_message().alias("message"))
+            detailed = salted_join(batch, admission_details(dim_admission), ["hadm_id"], "left")
+            alerts = detailed.select(*self._KEY, "admission_location", "admission_type")
+            alerts = alerts.withColumn("message", alert_message())
             self.outbox.post_once(self.tables.batch_log("alerts").append(alerts, batch_id), f"batch{batch_id}")
 
         alerting = alerting_labs(score_labs(clean_labs(feed))).withColumnRenamed("sofa_component", "component")
-        return [self._for_each_batch(drop_replays(alerting.select(*self._KEY)), raise_alerts)]
+        return [self._for_each_batch(drop_replays(alerting.select(*self._KEY)), raise_alerts, stateful=True)]
 
     def read(self) -> DataFrame:
         return self.tables.batch_log("alerts").read()
@@ -58,7 +59,7 @@ class AlertCountStream(StreamJob):
         counts = self._window_counts(labs.where(~is_late))
         late = labs.where(is_late).select(LAB_FEED.names).writeStream.format("parquet")
         return [
-            self._for_each_batch(counts, lambda batch, _: self._counts().upsert(batch), mode="update"),
+            self._for_each_batch(counts, lambda batch, _: self._counts().upsert(batch), stateful=True),
             start_stream(late.option("path", f"{self.root}/late"), f"{self.root}/late-checkpoint", self.every),
         ]
 
@@ -103,12 +104,13 @@ class EpisodeStream(StreamJob):
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         alerts = alerting_labs(score_labs(clean_labs(feed)))
-        return [self._for_each_batch(alerts.select(*ADMISSION_KEY, "labevent_id", "charttime", "sofa_score"), self._fold)]
+        alerts = alerts.select(*ADMISSION_KEY, "labevent_id", "charttime", "sofa_score")
+        return [self._for_each_batch(alerts, self._fold)]
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.tables.batch_log("alerts")
         touched = alerts.append(batch, batch_id).select(ADMISSION_KEY).distinct()
-        self._episodes().upsert(alert_episodes(skew_join(alerts.read(), touched, ADMISSION_KEY, "left_semi")))
+        self._episodes().upsert(alert_episodes(salted_join(alerts.read(), touched, ADMISSION_KEY, "left_semi")))
 
     def _episodes(self) -> KeyedTable:
         return self.tables.keyed_table("episodes", ADMISSION_KEY)

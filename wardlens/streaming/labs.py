@@ -70,9 +70,9 @@ class WindowMatchStream(StreamJob):
         known_labs = known.where("side = 'lab'").where(F.col("month").isin(stay_months))
         found = labs_in_window(known_stays, new_labs).unionByName(labs_in_window(new_stays, known_labs)).distinct()
 
-        stored = matches.read_before(batch_id)
-        if stored is not None:
-            found = found.join(stored.where(F.col("month").isin(stay_months + lab_months)), found.columns, "left_anti")
+        if matches.exists():
+            stored = matches.read().where(F.col("month").isin(stay_months + lab_months))
+            found = found.join(stored, found.columns, "left_anti")
         matches.append(found.withColumn("month", month_of("charttime")), batch_id, partition_by=["month"])
 
     def read(self) -> DataFrame:

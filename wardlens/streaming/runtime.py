@@ -1,6 +1,6 @@
 """How streams are opened and started."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from wardlens.sources.tables import Layer
 
+# By default a file stream passes over subfolders, and over files a week older than the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "100000d"}
+
 # Some jobs must recognise a replay however late it comes, so their state belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,8 +24,7 @@ _STATE_SETTINGS = {
 
 def arriving_parquet(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
     """The Parquet files below a folder as a stream, oldest first. A backlog is worked off in bounded batches."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "100000d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **EVERY_FILE).parquet(folder)
 
 
 def drop_replays(stream: DataFrame) -> DataFrame:
@@ -53,6 +55,17 @@ def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries of a job to end. If one fails, the others are stopped and its error is raised."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
 class StreamJob:
     """A stream that keeps its checkpoint beside its tables, so that the two are moved or dropped together.
 
@@ -66,9 +79,21 @@ class StreamJob:
         self.every = every
 
     def _for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], None], *, stateful: bool = False
     ) -> StreamingQuery:
-        """Start calling ``apply`` with each batch and its id. After a stop it may be given a batch again."""
-        writer = stream.writeStream.outputMode(mode).foreachBatch(apply)
+        """Start calling ``apply`` with each batch of new or changed rows and its id.
+
+        After a stop it may be given the last batch again.
+        """
+
+        def apply_computed(batch: DataFrame, batch_id: int) -> None:
+            # Spark commits a batch's state only if all its rows are read, and redoes it on every reading.
+            batch.persist().count()
+            try:
+                apply(batch, batch_id)
+            finally:
+                batch.unpersist()
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_computed if stateful else apply)
         with _state_on_disk(self.spark):
             return start_stream(writer, f"{self.root}/checkpoint", self.every)

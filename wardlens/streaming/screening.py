@@ -49,7 +49,7 @@ class SepsisTotalStream(StreamJob):
         )
         windowed = window_join(labs, windows, ["hadm_id"], time="charttime", start="intime", hours=FIRST_DAY_HOURS)
         totals = weighted_totals(drop_replays(windowed)).where(F.col("total_24hr_sofa") >= SEPSIS_SCORE)
-        return [self._for_each_batch(totals, lambda batch, _: self._totals().upsert(batch), mode="update")]
+        return [self._for_each_batch(totals, lambda batch, _: self._totals().upsert(batch), stateful=True)]
 
     def _totals(self) -> KeyedTable:
         return self.tables.keyed_table("totals", ["subject_id", "stay_id"])
@@ -73,7 +73,7 @@ class CandidateStream(StreamJob):
             severe = scored.where(F.col("total_sofa_score") >= SEPSIS_SCORE)
             self._candidates().upsert(severe.join(stays, ADMISSION_KEY).select(*STAY_KEY, *SCORES))
 
-        return [self._for_each_batch(worst_component_scores(score_labs(clean_labs(labevents))), update, mode="update")]
+        return [self._for_each_batch(worst_component_scores(score_labs(clean_labs(labevents))), update, stateful=True)]
 
     def _candidates(self) -> KeyedTable:
         return self.tables.keyed_table("candidates", STAY_KEY)
