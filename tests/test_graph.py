@@ -8,7 +8,7 @@ from tests.hospitals import write_file
 from tests.support import at, bag, defined, frame
 from wardlens.jobs.checks import DataQualityError
 from wardlens.jobs.comparison import compare_cohorts, reconcile_sepsis
-from wardlens.jobs.graph import export_extracts, load_graph, merge_cohort, read_graph
+from wardlens.jobs.graph import derive_graph, export_extracts, load_graph, merge_cohort, read_graph
 from wardlens.operators.graph import with_node_ids
 from wardlens.operators.questions import sepsis_24h
 from wardlens.sources.extracts import read_extract_files
@@ -83,7 +83,7 @@ def test_a_later_cohort_adds_only_what_is_absent(spark, tmp_path):
 def test_disagreements_are_warned_about_and_written_as_csv(spark, worked_hospital, tmp_path, caplog):
     silver = Silver(spark, worked_hospital)
     with caplog.at_level(logging.WARNING, "wardlens"):
-        report = compare_cohorts(silver.evidence, silver.graph.evidence(), str(tmp_path), sizes=[3, 1])
+        report = compare_cohorts(silver.evidence, derive_graph(silver).evidence(), str(tmp_path), sizes=[3, 1])
     assert "cohort of 3, missing_labs: the tables give 1 and the graph 2" in caplog.messages
     assert bag(report.where("NOT values_match").select("cohort_size", "question")) == bag(
         [(1, "lab_stats"), (3, "lab_stats"), (3, "missing_labs")]

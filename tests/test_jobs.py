@@ -52,6 +52,17 @@ def test_a_null_key_in_a_cleaned_table_fails_the_build(spark, worked_hospital, t
         silver.build_silver(spark, worked_hospital, str(tmp_path))
 
 
+def test_rows_lost_in_storage_fail_the_build(spark, worked_hospital, tmp_path, monkeypatch):
+    replace = Layer.replace
+
+    def replace_and_lose_rows(layer, **tables):
+        return {name: rows.where("subject_id != 3") for name, rows in replace(layer, **tables).items()}
+
+    monkeypatch.setattr(Layer, "replace", replace_and_lose_rows)
+    with pytest.raises(DataQualityError, match="rows written"):
+        silver.build_silver(spark, worked_hospital, str(tmp_path))
+
+
 def test_a_stopped_run_from_files_to_views_resumes_when_run_again(spark, worked_hospital, tmp_path, monkeypatch):
     shutil.copytree(worked_hospital, tmp_path / "bronze")
     write_file(tmp_path / "in" / "d_icd_diagnoses_1.csv.gz", ["header", 'Z,9,"Infection, newly listed"', "made,up,bad"])

@@ -6,19 +6,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, bag, defined, frame
-from wardlens.operators.joins import (
-    SALT_THRESHOLD_SETTING,
-    hot_keys,
-    salted_join,
-    skew_join,
-    span_join,
-    window_join,
-)
+from tests.support import assert_same_rows, at, bag, defined, failing, frame
+from wardlens.operators.joins import salted_join, skew_join, span_join, window_join
+from wardlens.operators.salting import SALT_THRESHOLD_SETTING, hot_keys
 from wardlens.plans.catalog import QUERIES
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-ALWAYS_SALT = {SALT_THRESHOLD_SETTING: "0"}
+ALWAYS_SALT = NO_BROADCAST | {SALT_THRESHOLD_SETTING: "0"}
 WIDE_AND_STATIC = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
@@ -59,18 +53,26 @@ def test_skew_join_is_split_where_a_plain_join_is_not(events, lookup, settings):
 
 
 def test_salting_spreads_identical_rows_without_adaptive_execution(events, lookup, settings):
-    settings(NO_BROADCAST | ALWAYS_SALT | WIDE_AND_STATIC)
+    settings(ALWAYS_SALT | WIDE_AND_STATIC)
     assert largest_task_share(salted_join(events.drop("time"), lookup, ["key"], "left")) < 0.15
 
 
-def test_only_large_inputs_are_searched_and_only_hot_keys_found(events, settings):
-    assert hot_keys(events, ["key"]) == {}
-    settings(ALWAYS_SALT)
+def test_only_hot_keys_are_found(events):
     assert len(hot_keys(events, ["key"])) == 1
     assert hot_keys(events, ["time"]) == {}
     assert hot_keys(events.where("key < 0"), ["key"]) == {}
 
 
+def test_rows_are_sampled_only_if_they_are_many_and_must_be_shuffled(events, lookup, settings):
+    settings(NO_BROADCAST)
+    salted_join(failing(events), lookup, ["key"])
+    settings(ALWAYS_SALT | {"spark.sql.autoBroadcastJoinThreshold": "1m"})
+    salted_join(failing(events), lookup, ["key"])
+    settings(ALWAYS_SALT)
+    with pytest.raises(Exception, match="stopped on purpose"):
+        salted_join(failing(events), lookup, ["key"])
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(events, lookup, settings, how):
     settings(ALWAYS_SALT)
@@ -134,7 +136,7 @@ def test_span_join_equals_testing_every_pair(spark, settings, how):
 
 @pytest.mark.parametrize("name", ["sofa_lab_analytics", "infection_alerts", "sofa_rise_onset", "daily_sofa_trajectory"])
 def test_queries_give_the_same_rows_on_the_path_that_large_inputs_take(spark, messy_hospital, settings, name):
-    settings(NO_BROADCAST | ALWAYS_SALT)
+    settings(ALWAYS_SALT)
     assert_same_rows(QUERIES[name](spark, messy_hospital), defined(name, messy_hospital))
 
 

@@ -13,9 +13,10 @@ from wardlens.operators.star import dim_admission
 from wardlens.schemas import RAW_TABLES
 from wardlens.sources.scratch import materialize
 from wardlens.sources.silver import Silver
+from wardlens.sources.streams import arriving_parquet, await_all
 from wardlens.streaming.alerts import AlertCountStream, AlertStream, EpisodeStream
 from wardlens.streaming.labs import LabMergeStream, WindowMatchStream
-from wardlens.streaming.runtime import StreamJob, arriving_parquet, await_all
+from wardlens.streaming.runtime import StreamJob
 from wardlens.streaming.screening import CandidateStream, MissingLabStream, SepsisTotalStream
 
 

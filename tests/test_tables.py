@@ -64,11 +64,13 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, tmp_p
         Table(spark, str(tmp_path)).read()
 
 
-def test_a_repeated_batch_is_logged_once(spark, tmp_path):
-    log = BatchLog(spark, str(tmp_path))
-    for batch_id, rows in [(0, []), (1, [(1, "a")]), (1, [(1, "a")]), (2, [(1, "a"), (2, "b")])]:
-        assert bag(log.append(pairs(spark, *rows), batch_id, partition_by=["value"])) == bag(rows)
-    assert bag(log.read()) == bag([(1, "a"), (1, "a"), (2, "b")])
+def test_a_repeated_batch_is_logged_once_before_and_after_folding(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), partition_by=["value"], fold_after=3)
+    for batch_id, rows in enumerate([[], [(1, "a")], [(1, "a"), (2, "b")], [(3, "a")]]):
+        for _ in range(2):
+            assert bag(log.append(pairs(spark, *rows), batch_id)) == bag(rows)
+    assert bag(log.read()) == bag([(1, "a"), (1, "a"), (2, "b"), (3, "a")])
+    assert [version.label for version in log.current()] == ["full", "batch3"]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

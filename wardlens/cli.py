@@ -12,17 +12,17 @@ from wardlens.jobs import comparison, gold, graph, incremental, ingest, notify,
 from wardlens.operators.star import dim_admission
 from wardlens.plans.catalog import QUERIES
 from wardlens.rules import COHORT_SIZES
-from wardlens.schemas import BRONZE_TABLES, ICUSTAYS, LAB_FEED, LABEVENTS
+from wardlens.schemas import BRONZE_TABLES, ICUSTAYS, LABEVENTS, LAB_FEED
 from wardlens.session import build_session
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.delivery import check_headers, read_records
 from wardlens.sources.scratch import materialize
 from wardlens.sources.silver import Silver
+from wardlens.sources.streams import arriving_parquet, await_all
 from wardlens.sources.tables import Layer, VersionedFolder
 from wardlens.sources.webhook import webhook
 from wardlens.streaming.alerts import AlertCountStream, AlertStream, EpisodeStream
 from wardlens.streaming.labs import LabMergeStream, WindowMatchStream
-from wardlens.streaming.runtime import arriving_parquet, await_all
 from wardlens.streaming.screening import CandidateStream, MissingLabStream, SepsisTotalStream
 
 WEBHOOK_VARIABLE = "WARDLENS_WEBHOOK_URL"

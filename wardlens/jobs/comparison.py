@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import skew_join
+from wardlens.operators.joins import salted_join
 from wardlens.operators.quality import reconcile
 from wardlens.operators.questions import Evidence, answers_by_group, nested_cohorts, sepsis_24h
 from wardlens.rules import COHORT_SIZES
@@ -36,11 +36,15 @@ def narrowed(evidence: Evidence, subjects: DataFrame) -> Evidence:
     link = evidence.link
     stay_columns = dict.fromkeys(["subject_id", "stay_id", link, "gender", "intime"])
     stays = materialize(evidence.of_patients(subjects).stays.select(*stay_columns), "stays")
-    theirs = {
-        "infections": skew_join(evidence.infections.select(link, "icd_code"), stays, [link], "left_semi"),
-        "labs": skew_join(evidence.labs.select(link, "charttime", "sofa_score"), stays, [link], "left_semi"),
+    events = {
+        "infections": evidence.infections.select(link, "icd_code"),
+        "labs": evidence.labs.select(link, "charttime", "sofa_score"),
     }
-    return Evidence(stays, link=link, **side_by_side(stays.sparkSession, lambda n: materialize(theirs[n], n), theirs))
+
+    def theirs(name: str) -> DataFrame:
+        return materialize(salted_join(events[name], stays.select(link), [link], "left_semi"), name)
+
+    return Evidence(stays, link=link, **side_by_side(stays.sparkSession, theirs, events))
 
 
 def compare_cohorts(

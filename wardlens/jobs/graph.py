@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from wardlens.jobs.checks import require_none
 from wardlens.operators import graph
+from wardlens.operators.common import stack
 from wardlens.operators.graph import Graph
 from wardlens.operators.joins import salted_join
-from wardlens.operators.quality import repeated_keys, stack
-from wardlens.operators.star import with_nearest_stay
+from wardlens.operators.quality import repeated_keys
 from wardlens.session import side_by_side
 from wardlens.sources.extracts import EXTRACTS, read_extract, write_extract
+from wardlens.sources.scratch import materialize
 from wardlens.sources.silver import Silver
 from wardlens.sources.tables import Layer
 
@@ -28,11 +29,7 @@ _COHORT_KEYS = {"patient": ["subject_id"], "icu_stay": ["stay_id"], "admitted_to
 def export_extracts(spark: SparkSession, source_root: str, extract_folder: str) -> None:
     """Replace the three CSV extracts: the cohort, its infections, and the scored labs with their nearest stay."""
     silver = Silver(spark, source_root)
-    rows = {
-        "icu_cohort": silver.cohort,
-        "infections": silver.infections,
-        "sofa_labs": with_nearest_stay(silver.scored_labs, silver.stays),
-    }
+    rows = {"icu_cohort": silver.cohort, "infections": silver.infections, "sofa_labs": silver.placed_labs}
     side_by_side(spark, lambda name: write_extract(rows[name], extract_folder, name), EXTRACTS)
 
 
@@ -93,6 +90,19 @@ def merge_cohort(cohort: DataFrame, graph_root: str, load: int) -> DataFrame:
     return edges.select(*edges.drop(*loads).columns, *loads)
 
 
+def derive_graph(silver: Silver) -> Graph:
+    """The graph of the cleaned tables without storing it. Only the lab nodes, the costly part, are computed now."""
+    stays = graph.stay_nodes(silver.stays)
+    return Graph(
+        patients=graph.patient_nodes(silver.cohort),
+        stays=stays,
+        admitted_to=graph.admitted_to_edges(silver.stays),
+        infections=graph.infection_nodes(silver.infections, stays),
+        labs=materialize(graph.lab_nodes(silver.placed_labs.drop("labevent_id")), "lab-nodes"),
+    )
+
+
 def read_graph(spark: SparkSession, graph_root: str) -> Graph:
+    """The graph that :func:`load_graph` stored."""
     store = Layer(spark, graph_root)
     return Graph(*map(store.read, ("patient", "icu_stay", "admitted_to", "infection_diagnosis", "lab_event")))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.operators.merging import conform
-from wardlens.operators.quality import row_counts, stack
+from wardlens.operators.common import conform, stack
+from wardlens.operators.quality import row_counts
 from wardlens.schemas import BRONZE_TABLES, LABEVENTS
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.tables import Table

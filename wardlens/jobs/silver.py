@@ -1,11 +1,14 @@
 """Rebuilding the silver layer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
-from wardlens.jobs.checks import require_none
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.jobs.checks import DataQualityError
 from wardlens.operators.quality import table_profiles
 from wardlens.sources.bronze import Bronze
-from wardlens.sources.silver import BASE_TABLES, DERIVED_TABLES
+from wardlens.sources.silver import BASE_TABLES, DERIVED_TABLES, SILVER_TABLES, Recipes
 from wardlens.sources.tables import Layer
 
 
@@ -13,12 +16,26 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> Dat
     """Replace the seven cleaned tables, then check what was stored.
 
     Returns the row, patient and null key counts of each table, which are also kept in the table
-    ``validation``. A null key fails the job.
+    ``validation``. The job fails if a table has a null key, or does not hold as many rows as were written.
     """
-    bronze, silver = Bronze(spark, bronze_root), Layer(spark, silver_root)
-    base = silver.replace(**{name: make(*map(bronze.read, inputs)) for name, (make, inputs) in BASE_TABLES.items()})
-    derived = silver.replace(**{name: make(*map(base.get, inputs)) for name, (make, inputs) in DERIVED_TABLES.items()})
+    silver = Layer(spark, silver_root)
+    written = {name: Observation() for name in SILVER_TABLES}
+
+    def store(recipes: Recipes, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        tables = {
+            name: make(*map(read, inputs)).observe(written[name], F.count("*").alias("rows"))
+            for name, (make, inputs) in recipes.items()
+        }
+        return silver.replace(**tables)
+
+    stored = store(BASE_TABLES, Bronze(spark, bronze_root).read)
+    stored |= store(DERIVED_TABLES, stored.get)
 
-    report = silver.table("validation").replace(table_profiles({**base, **derived}))
-    require_none(report.where("null_key_rows > 0"), "cleaned tables hold rows without a key")
+    report = silver.table("validation").replace(table_profiles(stored))
+    for table in report.collect():
+        expected = written[table.table_name.lower()].get["rows"]
+        if table.row_count != expected:
+            raise DataQualityError(f"{table.table_name} holds {table.row_count} of the {expected} rows written")
+        if table.null_key_rows:
+            raise DataQualityError(f"{table.table_name} holds {table.null_key_rows} rows without a key")
     return report

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.times import HOUR, period_number, plus_hours
 from wardlens.operators.joins import salted_join, skew_join
 from wardlens.operators.screening import infected_admissions
-from wardlens.rules import ALERT_SCORE, ALERTS_PER_RUN
+from wardlens.rules import ALERTS_PER_RUN, ALERT_SCORE
 from wardlens.schemas import ADMISSION_KEY
 
 ALERT_COLUMNS = ["labevent_id", "subject_id", "sofa_score", "admission_location", "admission_type", "component"]
@@ -60,16 +60,17 @@ def alert_episodes(alerts: DataFrame, gap_hours: int = 24) -> DataFrame:
     period_key = [*ADMISSION_KEY, "period"]
     alerts = alerts.withColumn("period", period_number("charttime", gap_hours * HOUR))
     periods = alerts.groupBy(period_key).agg(F.min("charttime").alias("first"), F.max("charttime").alias("last"))
+    results = alerts.groupBy(*period_key, "labevent_id").agg(F.max("sofa_score").alias("sofa_score"))
 
     in_order = Window.partitionBy(ADMISSION_KEY).orderBy("period")
     continues = F.col("first") <= F.lag(plus_hours("last", gap_hours)).over(in_order)
     starts = periods.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
-    episodes = starts.select(*period_key, F.max("start").over(in_order).alias("episode_start"))
+    episodes = starts.select(*period_key, "last", F.max("start").over(in_order).alias("episode_start"))
     return (
-        skew_join(alerts, episodes, period_key)
+        skew_join(results, episodes, period_key)
         .groupBy(*ADMISSION_KEY, "episode_start")
         .agg(
-            F.max("charttime").alias("episode_end"),
+            F.max("last").alias("episode_end"),
             F.count_distinct("labevent_id").alias("alert_count"),
             F.max("sofa_score").alias("peak_score"),
         )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardlens import schemas
 from wardlens.functions.scoring import component_of
 from wardlens.functions.text import mentions_any
+from wardlens.operators.joins import salted_join
 from wardlens.rules import COMPONENTS, INFECTION_KEYWORDS, Component
 from wardlens.schemas import ADMISSION_KEY, DIAGNOSIS_KEY, STAY_KEY
 
@@ -47,11 +48,8 @@ def clean_stays(icustays: DataFrame) -> DataFrame:
 def clean_diagnoses(diagnoses: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Diagnosis lines that name a patient and an admission, with the title of their code if it has one."""
     titles = dictionary.select(*DIAGNOSIS_KEY, F.col("long_title").alias("diagnosis_title"))
-    return (
-        _having(diagnoses, ADMISSION_KEY)
-        .join(titles, DIAGNOSIS_KEY, "left")
-        .select(*schemas.DIAGNOSES_ICD.names, "diagnosis_title")
-    )
+    titled = salted_join(_having(diagnoses, ADMISSION_KEY), titles, DIAGNOSIS_KEY, "left")
+    return titled.select(*schemas.DIAGNOSES_ICD.names, "diagnosis_title")
 
 
 def infection_lines(diagnoses: DataFrame, keywords: Sequence[str] = INFECTION_KEYWORDS) -> DataFrame:

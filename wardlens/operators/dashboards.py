@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.text import surrogate_key
-from wardlens.operators.joins import skew_join, with_lookups
+from wardlens.operators.common import greatest_per_key
+from wardlens.operators.joins import salted_join, skew_join, with_lookups
 from wardlens.operators.screening import FLAGS, SCORES, with_admission_scores, with_sepsis_flags
-from wardlens.operators.star import FACT_MEASURES, Dimensions, greatest_per_key, with_nearest_stay
+from wardlens.operators.star import FACT_MEASURES, Dimensions, nearest_stay
 from wardlens.schemas import ADMISSION_KEY, DIAGNOSIS_KEY, STAY_KEY
 
+_PATIENT_DETAILS = ["gender", "anchor_age", "race"]
+_ADMISSION_DETAILS = ["admission_type", "admission_location", "insurance"]
+_STAY_DETAILS = ["stay_id", "first_careunit", "intime"]
 _CUBE_FILTERS = ["first_careunit", "admission_type", "gender", "sepsis_candidate_flag"]
 _FIGURES = {
     "stays": "count(*)",
@@ -57,40 +60,41 @@ def screened_stays(cohort: DataFrame, infections: DataFrame, labs: DataFrame) ->
     return _outcome_last(with_sepsis_flags(with_admission_scores(stay_details(cohort), labs), infections))
 
 
-def _flattened(labs: DataFrame, dimensions: Dimensions, keys_from: DataFrame) -> DataFrame:
-    """Join labs that have a ``stay_sk`` to the four dimensions.
+def _details(dimensions: Dimensions, stay_key: str) -> dict[str, DataFrame]:
+    """What the lab view shows of patients, admissions and stays, with one row per key.
 
     A surrogate key is a hash of a natural key, so the much shorter natural keys are used where labs have them.
     """
-    patient = ["gender", "anchor_age", "race"]
-    admission = ["admission_type", "admission_location", "insurance"]
-    stay = ["stay_id", "first_careunit", "intime"]
-    # Every lab outside the ICU has a null stay key. Stand-ins that match nothing keep them off one partition.
-    labs = labs.withColumn("stay_sk", F.expr("coalesce(stay_sk, string(labevent_id))"))
-    labs = skew_join(labs, greatest_per_key(dimensions.dim_stay, ["stay_sk"], stay), ["stay_sk"], "left")
-    lookups = {
-        "subject_id": dimensions.dim_patient.select("subject_id", *patient),
-        "hadm_id": dimensions.dim_admission.select("hadm_id", *admission),
+    stay_columns = [name for name in _STAY_DETAILS if name != stay_key]
+    return {
+        "subject_id": dimensions.dim_patient.select("subject_id", *_PATIENT_DETAILS),
+        "hadm_id": dimensions.dim_admission.select("hadm_id", *_ADMISSION_DETAILS),
+        stay_key: greatest_per_key(dimensions.dim_stay, [stay_key], stay_columns),
     }
+
+
+def _as_lab_view(detailed_labs: DataFrame, dimensions: Dimensions) -> DataFrame:
     # One row per scored item id, a number that the rules fix.
     units = F.broadcast(dimensions.dim_lab_component.selectExpr("itemid", "valueuom AS component_uom"))
     measures = [name for name in FACT_MEASURES if name not in ("valueuom", "flag")]
-    return (
-        with_lookups(labs, lookups, keys_from)
-        .join(units, "itemid", "left")
-        .select(*measures, *patient, *admission, *stay, "component_uom")
+    return detailed_labs.join(units, "itemid", "left").select(
+        *measures, *_PATIENT_DETAILS, *_ADMISSION_DETAILS, *_STAY_DETAILS, "component_uom"
     )
 
 
 def lab_view(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The fact flattened with its four dimensions, one row per fact."""
-    return _flattened(fact, dimensions, keys_from=fact)
+    # Salting by a column of the row lets a dashboard's filters through to the scan of the fact.
+    detailed = with_lookups(fact, _details(dimensions, "stay_sk"), keys_from=fact, spread=F.hash("labevent_id"))
+    return _as_lab_view(detailed, dimensions)
 
 
 def described_labs(labs: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The rows of :func:`lab_view`, straight from scored labs for when no fact is stored."""
-    placed = with_nearest_stay(labs, dimensions.dim_stay).withColumn("stay_sk", surrogate_key("stay_id"))
-    return _flattened(placed.drop("stay_id"), dimensions, keys_from=labs)
+    details = _details(dimensions, "stay_id")
+    nearest = nearest_stay(labs, dimensions.dim_stay, keep_unmatched=False)
+    placed = salted_join(labs, skew_join(nearest, details.pop("stay_id"), ["stay_id"]), ["labevent_id"], "left")
+    return _as_lab_view(with_lookups(placed, details, keys_from=labs), dimensions)
 
 
 def severity_distribution(stays: DataFrame) -> DataFrame:

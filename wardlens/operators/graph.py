@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import whole_seconds
-from wardlens.operators.joins import skew_join
+from wardlens.operators.joins import salted_join, skew_join
 from wardlens.operators.questions import Evidence
 
 _COPIES_PER_TASK = 100_000
@@ -42,7 +42,7 @@ def admitted_to_edges(cohort: DataFrame) -> DataFrame:
 
 def infection_nodes(infections: DataFrame, stays: DataFrame) -> DataFrame:
     """A node for each infection line and each stay node of its admission. Lines without a stay vanish."""
-    hung = skew_join(infections, stays.select("hadm_id", "stay_id"), ["hadm_id"])
+    hung = salted_join(infections, stays.select("hadm_id", "stay_id"), ["hadm_id"])
     return hung.select("stay_id", "icd_code", F.col("diagnosis_title").alias("title"))
 
 
@@ -82,17 +82,7 @@ class Graph:
     infections: DataFrame
     labs: DataFrame
 
-    @classmethod
-    def of(cls, cohort: DataFrame, infections: DataFrame, labs: DataFrame) -> "Graph":
-        """The graph of a cohort, its infection lines, and scored labs that already name one of its stays."""
-        stays = stay_nodes(cohort)
-        return cls(
-            patient_nodes(cohort), stays, admitted_to_edges(cohort), infection_nodes(infections, stays), lab_nodes(labs)
-        )
-
-    def admissions(self) -> DataFrame:
-        return admissions_with_ends(self.admitted_to, self.patients, self.stays)
-
     def evidence(self) -> Evidence:
         """The graph as the subject of the cohort questions."""
-        return Evidence(self.admissions(), self.infections, self.labs, link="stay_id")
+        admissions = admissions_with_ends(self.admitted_to, self.patients, self.stays)
+        return Evidence(admissions, self.infections, self.labs, link="stay_id")

@@ -1,26 +1,20 @@
-"""Joins for data in which one key may hold a third of the rows.
+"""Joins for data in which one key, or one row and its copies, may make up a third of a table.
 
 None of them forces a broadcast of anything that grows with the data: Spark broadcasts a side that it knows
-to be small, and shuffles otherwise. They differ in how they keep a hot key off a single task:
+to be small, and shuffles otherwise. They differ in how they then keep a hot key off a single task:
 
-* :func:`skew_join` leaves it to adaptive execution, and suits tables with a row per patient or stay.
-* :func:`salted_join` finds hot keys in a sample and salts them, and suits the labs.
-* :func:`window_join` and :func:`span_join` match on time, and make the time a part of the key.
+* :func:`skew_join` leaves it to adaptive execution, and suits rows that have been grouped or made distinct.
+* :func:`salted_join` finds hot keys in a sample and salts them, and suits labs and diagnosis lines.
+* :func:`window_join` and :func:`span_join` match on time. They make the time a part of the key, and salt too.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import DAY, HOUR, period_number, plus_hours
-
-# Input of fewer bytes than this cannot overload a task, so it is not searched for hot keys.
-SALT_THRESHOLD_SETTING = "spark.wardlens.saltAboveBytes"
-_SALT_THRESHOLD = 32 << 20
-_SAMPLED_BYTES_PER_PARTITION = 32 << 10
-_HOT_KEYS_SALTED = 200  # any others hold under 0.5% of the rows each, and are joined unsalted
+from wardlens.operators.salting import ROUTE, routed, salted
 
 # A key with more spans than this is matched day by day instead of span by span.
 _FEW_SPANS = 16
@@ -29,53 +23,8 @@ _CROWDED_KEYS_LISTED = 100_000
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join that adaptive execution is always free to split where a key is hot.
-
-    Spark splits a skewed partition over several tasks only if both sides come straight from a shuffle and
-    no later step relies on the join's partitioning. Grouping by the join keys before or after the join
-    breaks that, and the hot key lands on one task. Joining on a hash of the keys as well changes no result,
-    but gives the join a partitioning of its own.
-    """
-    left, right = (side.withColumn("_route", F.xxhash64(*keys)) for side in (rows, lookup))
-    return left.join(right, [*keys, "_route"], how).drop("_route")
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """Spark's figure for the size of what the plan reads. An input of unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that alone would overfill a shuffle partition, and into how many pieces to cut each."""
-    settings = rows.sparkSession.conf
-    size = _input_bytes(rows)
-    if size <= int(settings.get(SALT_THRESHOLD_SETTING, str(_SALT_THRESHOLD))):
-        return {}
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    is_known = size < int(settings.get("spark.sql.defaultSizeInBytes").rstrip("b"))
-    fraction = min(1.0, partitions * _SAMPLED_BYTES_PER_PARTITION / size) if is_known else 1.0
-
-    # The rollup adds a row without a hash, which counts the whole sample and so comes first.
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
-    commonest = counts.orderBy(F.desc("count"), "hash").take(_HOT_KEYS_SALTED + 1)
-    filled = {key: partitions * count / commonest[0]["count"] for key, count in commonest[1:]}
-    return {key: math.ceil(4 * amount) for key, amount in filled.items() if amount > 0.5}
-
-
-def _salt(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Mapping[int, int], spread: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Add ``_route`` to both sides. A hot key's rows get one of its routes, and its lookup rows get each."""
-    key_hash = F.xxhash64(*keys)
-    if not hot:
-        return rows.withColumn("_route", key_hash), lookup.withColumn("_route", key_hash)
-    pieces_by_hash = F.expr("map(" + ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items()) + ")")
-    pieces = F.when(key_hash.isin(*hot), pieces_by_hash[key_hash]).otherwise(1)
-    return (
-        rows.withColumn("_route", F.pmod(spread, pieces)),
-        lookup.withColumn("_route", F.explode(F.sequence(F.lit(0), pieces - 1))),
-    )
+    """An equi-join that adaptive execution is always free to split where a key is hot."""
+    return routed(rows, keys).join(routed(lookup, keys), [*keys, ROUTE], how).drop(ROUTE)
 
 
 def salted_join(
@@ -87,38 +36,30 @@ def salted_join(
     sample_from: DataFrame | None = None,
     spread: Column | None = None,
 ) -> DataFrame:
-    """An inner or left equi-join that deals the rows of hot keys out over many tasks.
+    """An inner or left equi-join that deals the rows of hot keys out over many tasks. See :func:`salted`."""
+    left, right = salted(rows, lookup, keys, sample_from, spread)
+    return left.join(right, [*keys, ROUTE], how).drop(ROUTE)
 
-    On wide shuffles Spark keeps only average block sizes unless the cluster is set up otherwise, and adaptive
-    execution may then overlook a hot key. So large inputs are sampled when this is called: ``rows``, or
-    ``sample_from`` if that has the same keys and is cheaper. The sample affects speed only, never the result.
 
-    A hot key's rows are divided by the integer ``spread``. The default, the partition that a row is in, also
-    divides identical rows and is the same when a task is retried; but filters are not pushed below it.
-    """
-    hot = hot_keys(rows if sample_from is None else sample_from, keys)
-    left, right = _salt(rows, lookup, keys, hot, F.spark_partition_id() if spread is None else spread)
-    return left.join(right, [*keys, "_route"], how).drop("_route")
-
-
-def with_lookups(labs: DataFrame, lookups: Mapping[str, DataFrame], keys_from: DataFrame) -> DataFrame:
-    """Left-join labs to several tables, each on the column that it is listed under, shuffling the labs only once.
+def with_lookups(
+    rows: DataFrame, lookups: Mapping[str, DataFrame], keys_from: DataFrame, spread: Column | None = None
+) -> DataFrame:
+    """Left-join rows to several tables, each on the column that it is listed under, shuffling the rows only once.
 
     The tables are joined to the distinct combinations of those columns, which are taken from ``keys_from``:
-    the labs themselves, or the same labs at a step that is cheaper to compute.
+    the rows themselves, or the same rows at a step that is cheaper to compute.
     """
     combination = F.struct(*lookups).alias("_keys")
-    keys = keys_from.select(*lookups)
-    found = keys.distinct()
+    found = keys_from.select(*lookups).distinct()
     for key, table in lookups.items():
         found = skew_join(found, table, [key], "left")
     return salted_join(
-        labs.select("*", combination),
+        rows.select("*", combination),
         found.select("*", combination).drop(*lookups),
         ["_keys"],
         "left",
-        sample_from=keys.select(combination),
-        spread=F.hash("labevent_id"),
+        sample_from=keys_from.select(combination),
+        spread=spread,
     ).drop("_keys")
 
 
@@ -132,12 +73,12 @@ def window_join(
     """
     period = max(hours, 1) * HOUR
     first = period_number(start, period)
-    return (
-        events.withColumn("_period", period_number(time, period))
-        .join(openers.withColumn("_period", F.explode(F.array(first, first + 1))), [*keys, "_period"])
-        .where(F.col(time).between(F.col(start), plus_hours(start, hours)))
-        .drop("_period")
+    nearby = salted_join(
+        events.withColumn("_period", period_number(time, period)),
+        openers.withColumn("_period", F.explode(F.array(first, first + 1))),
+        [*keys, "_period"],
     )
+    return nearby.where(F.col(time).between(F.col(start), plus_hours(start, hours))).drop("_period")
 
 
 def _crowded_keys(spans: DataFrame, keys: Sequence[str], start_day: Column, end_day: Column) -> DataFrame:
@@ -164,7 +105,6 @@ def span_join(
     Most keys have a few spans, and an event is tested against each. For a key crowded with spans that
     would be quadratic, so there the day joins the key, and a span is listed under every day it covers.
     Days before the key's first bound and after its last are all alike, which keeps open spans finite.
-    Keys that are hot with events are salted.
     """
     start_day, end_day = period_number(start, DAY), period_number(end, DAY)
     crowded = _crowded_keys(spans, keys, start_day, end_day)
@@ -179,8 +119,8 @@ def span_join(
     left = by_day(events, clamped(period_number(time, DAY)))
     right = by_day(spans, F.explode(F.sequence(clamped(start_day), clamped(F.coalesce(end_day, last_day)))))
     day_keys = [*keys, "_day"]
-    left, right = _salt(left, right, day_keys, hot_keys(left, day_keys), F.spark_partition_id())
-    conditions = [f"event.{key} = span.{key}" for key in (*day_keys, "_route")]
+    left, right = salted(left, right, day_keys)
+    conditions = [f"event.{key} = span.{key}" for key in (*day_keys, ROUTE)]
     conditions += [f"coalesce({start} <= {time}, true)", f"coalesce({time} <= {end}, true)"]
     joined = left.alias("event").join(right.alias("span"), F.expr(" AND ".join(conditions)), how)
     return joined.select(

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardlens import schemas
 from wardlens.functions.scoring import total_score
 from wardlens.operators.cleaning import clean_labs
+from wardlens.operators.common import conform
 from wardlens.operators.joins import skew_join
 from wardlens.operators.screening import score_labs, with_infection_flag, worst_component_scores
 from wardlens.operators.star import FACT_MEASURES
@@ -22,19 +22,6 @@ CLEAN_LAB_COLUMNS = [*schemas.LABEVENTS.names, "sofa_component"]
 _RECENCY = ["storetime", "arrived_at", "feed_id"]
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Bring rows to a schema by column name, with its types and text limits. Columns they lack become null."""
-    present = {name.lower() for name in rows.columns}
-    return rows.select(
-        *(
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name, metadata=field.metadata)
-            for field in schema
-        )
-    )
-
-
 def latest_versions(labs: DataFrame) -> DataFrame:
     """The newest usable version of each lab id, whole, from raw labs, feed messages or both.
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import DAY, period_number
+from wardlens.operators.common import stack
 from wardlens.operators.joins import skew_join
-from wardlens.operators.quality import stack
 from wardlens.schemas import ADMISSION_KEY, DIAGNOSIS_KEY
 from wardlens.sources.scratch import materialize, materialize_measured
 

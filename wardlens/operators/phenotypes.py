@@ -5,6 +5,7 @@ on those weighted points is exactly k-means on all stays, at the price of one pa
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +53,10 @@ def _k_means(points: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
 def organ_failure_patterns(stays: DataFrame) -> DataFrame:
     """Give each stay a ``phenotype`` from 0 to 3, and its distance from the mean scores of that phenotype."""
     stays = materialize(stays.select(*STAY_KEY, *SCORE_COLUMNS).fillna(0, SCORE_COLUMNS), "scores")
-    counts = np.array(sorted(stays.groupBy(SCORE_COLUMNS).count().collect()))
-    assigned = []
-    if len(counts):
-        points = counts[:, :-1]
-        clusters, gaps = _k_means(points, counts[:, -1])
-        assigned = list(zip(*points.T.tolist(), clusters.tolist(), np.sqrt(gaps).tolist()))
-
-    schema = ", ".join(f"{name} int" for name in (*SCORE_COLUMNS, "phenotype")) + ", centre_distance double"
-    patterns = F.broadcast(stays.sparkSession.createDataFrame(assigned, schema))
-    return stays.join(patterns, SCORE_COLUMNS).select(*STAY_KEY, "phenotype", "centre_distance")
+    patterns = stays.groupBy(SCORE_COLUMNS).count().toPandas().sort_values(SCORE_COLUMNS)
+    clusters, gaps = np.zeros(0), np.zeros(0)
+    if len(patterns):
+        clusters, gaps = _k_means(patterns[SCORE_COLUMNS].to_numpy(), patterns["count"].to_numpy())
+    patterns = patterns.assign(phenotype=clusters.astype("int32"), centre_distance=np.sqrt(gaps))
+    assigned = stays.sparkSession.createDataFrame(pa.Table.from_pandas(patterns, preserve_index=False))
+    return stays.join(F.broadcast(assigned), SCORE_COLUMNS).select(*STAY_KEY, "phenotype", "centre_distance")

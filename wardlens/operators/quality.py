@@ -1,12 +1,12 @@
 """Data quality reports. They describe problems; the jobs decide which ones stop a run."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.scoring import component_of
+from wardlens.operators.common import stack
 from wardlens.rules import ALERT_SCORE
 from wardlens.schemas import ADMISSION_KEY, DIAGNOSIS_KEY, STAY_KEY
 
@@ -39,11 +39,6 @@ _DROP_REASONS = {
 }
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name. A column that a part lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows of each table, under its upper-case name."""
     return stack(

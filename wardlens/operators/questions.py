@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.operators.common import stack
 from wardlens.operators.joins import skew_join, window_join
 from wardlens.rules import COHORT_SIZES, CRITICAL_SCORE, FIRST_DAY_HOURS, SEPSIS_SCORE
 
@@ -91,15 +92,16 @@ def critical_codes(evidence: Evidence, by: Sequence[str] = ()) -> DataFrame:
 def shared_critical_profile(evidence: Evidence, by: Sequence[str] = ()) -> DataFrame:
     """How many patients share a critical code with a patient of lower id.
 
-    That holds for everyone but the lowest holder of a code, so a minimum per code replaces the pairs.
+    That holds for all who have more codes than they are the lowest holder of, so counts replace the pairs.
     """
     holders = critical_codes(evidence, by)
-    lowest = holders.groupBy(*by, "icd_code").agg(F.min("subject_id").alias("lowest_id"))
+    lowest = holders.groupBy(*by, "icd_code").agg(F.min("subject_id").alias("subject_id"))
     return (
-        skew_join(holders, lowest, [*by, "icd_code"])
-        .where("subject_id > lowest_id")
+        stack([holders.withColumn("codes", F.lit(1)), lowest.withColumn("codes", F.lit(-1))])
+        .groupBy(*by, "subject_id")
+        .agg(F.sum("codes").alias("shared_codes"))
         .groupBy(*by)
-        .agg(F.count_distinct("subject_id").alias("matched_patients"))
+        .agg(F.expr("count_if(shared_codes > 0) AS matched_patients"))
     )
 
 

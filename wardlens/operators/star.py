@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import surrogate_key
 from wardlens.functions.times import MINUTE, period_number, period_start
+from wardlens.operators.common import greatest_per_key
 from wardlens.operators.joins import salted_join, span_join, with_lookups
 from wardlens.schemas import ADMISSION_KEY
 
@@ -54,15 +55,6 @@ def _audited(rows: DataFrame, as_of: datetime | None) -> DataFrame:
     return rows.withColumns({"created_at": stamp, "updated_at": stamp})
 
 
-def greatest_per_key(rows: DataFrame, key: list[str], attributes: list[str]) -> DataFrame:
-    """One row per key, with the greatest non-null value of each attribute.
-
-    Each attribute is chosen on its own, so the row may blend conflicting versions. It does not depend on
-    row order.
-    """
-    return rows.groupBy(key).agg(*(F.expr(f"max({name}) AS {name}") for name in attributes))
-
-
 def _dimension(rows: DataFrame, name: str, key: list[str], as_of: datetime | None) -> DataFrame:
     return _audited(rows.select(surrogate_key(*key).alias(f"{name}_sk"), "*"), as_of)
 

@@ -4,29 +4,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs.comparison import compare_cohorts, reconcile_sepsis
-from wardlens.jobs.graph import export_extracts, load_graph
-from wardlens.operators import questions
-from wardlens.operators.graph import with_node_ids
-from wardlens.operators.quality import stack
+from wardlens.jobs.graph import derive_graph, export_extracts, load_graph
+from wardlens.operators import graph, questions
+from wardlens.operators.common import stack
 from wardlens.schemas import STAY_KEY
 from wardlens.sources.extracts import EXTRACTS, read_extract
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.silver import Silver
 
 
+def _evidence(spark: SparkSession, data_dir: str) -> questions.Evidence:
+    return derive_graph(Silver(spark, data_dir)).evidence()
+
+
 def graph_patients_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge from a patient to a stay, with the properties of both nodes."""
-    return Silver(spark, data_dir).graph.admissions()
+    cohort = Silver(spark, data_dir).cohort
+    patients, stays = graph.patient_nodes(cohort), graph.stay_nodes(cohort)
+    return graph.admissions_with_ends(graph.admitted_to_edges(cohort), patients, stays)
 
 
 def graph_infections(spark: SparkSession, data_dir: str) -> DataFrame:
     """An infection node on every stay of each infection line's admission."""
-    return with_node_ids(Silver(spark, data_dir).graph.infections)
+    silver = Silver(spark, data_dir)
+    return graph.with_node_ids(graph.infection_nodes(silver.infections, graph.stay_nodes(silver.stays)))
 
 
 def graph_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lab node on the nearest stay of each scored lab."""
-    return with_node_ids(Silver(spark, data_dir).graph.labs)
+    return graph.with_node_ids(graph.lab_nodes(Silver(spark, data_dir).placed_labs))
 
 
 def graph_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,32 +53,32 @@ def graph_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def graph_sepsis_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infected stays whose own labs of the first 24 hours add up to 2 or more."""
-    return questions.sepsis_24h(Silver(spark, data_dir).graph.evidence())
+    return questions.sepsis_24h(_evidence(spark, data_dir))
 
 
 def graph_shared_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many patients share an infection code, on a stay with a worst-grade lab, with a patient of lower id."""
-    return questions.shared_critical_profile(Silver(spark, data_dir).graph.evidence())
+    return questions.shared_critical_profile(_evidence(spark, data_dir))
 
 
 def graph_missing_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many paths lead from a patient to an infection through a stay that has no lab."""
-    counts = questions.missing_labs(Silver(spark, data_dir).graph.evidence())
+    counts = questions.missing_labs(_evidence(spark, data_dir))
     return counts.selectExpr("untested_infections AS missing_labs")
 
 
 def graph_lab_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and mean score of the labs on patients' stays, by gender."""
-    return questions.lab_stats(Silver(spark, data_dir).graph.evidence()).orderBy(F.asc_nulls_last("gender"))
+    return questions.lab_stats(_evidence(spark, data_dir)).orderBy(F.asc_nulls_last("gender"))
 
 
 def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the tables and the graph agree on the 24-hour sepsis question."""
     silver = Silver(spark, data_dir)
-    return reconcile_sepsis(silver.evidence, silver.graph.evidence())
+    return reconcile_sepsis(silver.evidence, derive_graph(silver).evidence())
 
 
 def cohort_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both answers to the four questions, for nested cohorts of 100 to 5,000 patients."""
     silver = Silver(spark, data_dir)
-    return compare_cohorts(silver.evidence, silver.graph.evidence(), scratch_folder(spark, "cohort-report"))
+    return compare_cohorts(silver.evidence, derive_graph(silver).evidence(), scratch_folder(spark, "cohort-report"))

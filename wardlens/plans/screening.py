@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.jobs.gold import build_screening
 from wardlens.operators import screening, timelines
-from wardlens.operators.star import greatest_per_key
+from wardlens.operators.common import greatest_per_key
 from wardlens.schemas import STAY_KEY
 from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.silver import Silver

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.operators.quality import stack
+from wardlens.operators.common import stack
 from wardlens.schemas import BRONZE_TABLES, RAW_TABLES
 from wardlens.session import side_by_side
 from wardlens.sources.delivery import parse_records, stream_records
 from wardlens.sources.filesystem import Location
-from wardlens.streaming.runtime import start_stream
+from wardlens.sources.streams import start_stream
 
 
 class Bronze:

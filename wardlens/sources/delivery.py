@@ -12,9 +12,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardlens.functions.fields import has_bad_type, has_long_text
-from wardlens.operators.quality import stack
+from wardlens.operators.common import stack
 from wardlens.schemas import BRONZE_TABLES
-from wardlens.streaming.runtime import EVERY_FILE
+from wardlens.sources.streams import EVERY_FILE
 
 # A file belongs to the labs if its name holds this anywhere, and otherwise to the table its name starts with.
 _LAB_FILE_MARK = "labevents_part_"

@@ -7,22 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import cleaning
 from wardlens.operators.dashboards import screened_stays
-from wardlens.operators.graph import Graph
 from wardlens.operators.questions import Evidence
 from wardlens.operators.screening import score_labs
 from wardlens.operators.star import with_nearest_stay
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.tables import Layer
 
-# Each cleaned table, the operator that makes it, and the tables that the operator takes.
-BASE_TABLES: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+# For each cleaned table: the operator that makes it, and the tables that the operator takes.
+Recipes = dict[str, tuple[Callable[..., DataFrame], list[str]]]
+
+BASE_TABLES: Recipes = {
     "patients_clean": (cleaning.clean_patients, ["patients"]),
     "admissions_clean": (cleaning.clean_admissions, ["admissions"]),
     "icustays_clean": (cleaning.clean_stays, ["icustays"]),
     "diagnoses_clean": (cleaning.clean_diagnoses, ["diagnoses_icd", "d_icd_diagnoses"]),
     "labevents_sofa_clean": (cleaning.clean_labs, ["labevents"]),
 }
-DERIVED_TABLES: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
+DERIVED_TABLES: Recipes = {
     "infection_diagnosis_clean": (cleaning.infection_lines, ["diagnoses_clean"]),
     "icu_cohort_clean": (cleaning.icu_cohort, ["icustays_clean", "admissions_clean", "patients_clean"]),
 }
@@ -70,6 +71,11 @@ class Silver:
     def scored_labs(self) -> DataFrame:
         return score_labs(self.labs)
 
+    @cached_property
+    def placed_labs(self) -> DataFrame:
+        """The scored labs, each with the ``stay_id`` of its nearest stay."""
+        return with_nearest_stay(self.scored_labs, self.stays)
+
     @cached_property
     def screened_stays(self) -> DataFrame:
         return screened_stays(self.cohort, self.infections, self.scored_labs)
@@ -78,7 +84,3 @@ class Silver:
     def evidence(self) -> Evidence:
         """The tables as the subject of the cohort questions."""
         return Evidence(self.cohort, self.infections, self.scored_labs)
-
-    @cached_property
-    def graph(self) -> Graph:
-        return Graph.of(self.cohort, self.infections, with_nearest_stay(self.scored_labs, self.stays))

@@ -25,6 +25,7 @@ FULL = "full"
 _ADDED = "added"
 _CHANGES = "changes"
 _MARKER = "_FINISHED"
+_FOLD_AFTER = 96  # a day of batches, at one every 15 minutes
 
 
 class Version(NamedTuple):
@@ -86,7 +87,8 @@ class Table(VersionedFolder):
     """A table that is replaced as a whole or added to."""
 
     def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
-        return self.publish(label, rows.write.partitionBy(*partition_by).parquet, rows.schema.json())
+        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+        return self.publish(label, balanced.write.partitionBy(*partition_by).parquet, rows.schema.json())
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         """The rows of these versions, with the name of their folder in the column ``version``."""
@@ -120,7 +122,7 @@ class KeyedTable(Table):
     key on reading. After ``fold_after`` upserts they are folded into a new full version.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], fold_after: int = 96):
+    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], fold_after: int = _FOLD_AFTER):
         super().__init__(spark, root)
         self.key = list(key)
         self.fold_after = fold_after
@@ -151,16 +153,24 @@ class KeyedTable(Table):
 
 
 class BatchLog(Table):
-    """A table to which each micro-batch of one stream adds its rows exactly once."""
+    """A table to which each micro-batch of one stream adds its rows exactly once.
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    Once there are ``fold_after`` batches they are folded into one version, so that small files do not pile up.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), fold_after: int = _FOLD_AFTER):
+        super().__init__(spark, root)
+        self.partition_by = partition_by
+        self.fold_after = fold_after
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a batch unless it was added before a restart, and return the batch as stored."""
-        label = f"batch{batch_id}"
-        written = [version for version in self.finished() if version.label == label]
-        if not written:
-            balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-            written = [self._write(label, balanced, partition_by)]
-        return self._scan(written).drop("version")
+        label, versions = f"batch{batch_id}", self.current() if self.exists() else []
+        if versions and versions[-1].label == label:
+            return self._scan(versions[-1:]).drop("version")
+        if len(versions) >= self.fold_after:
+            self._write(FULL, self.read(), self.partition_by)
+        return self._scan([self._write(label, rows, self.partition_by)]).drop("version")
 
 
 class Layer:
@@ -176,8 +186,8 @@ class Layer:
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.root}/{name}", key)
 
-    def batch_log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, f"{self.root}/{name}")
+    def batch_log(self, name: str, partition_by: Sequence[str] = ()) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/{name}", partition_by)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

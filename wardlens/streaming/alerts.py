@@ -13,8 +13,9 @@ from wardlens.operators.screening import score_labs
 from wardlens.rules import ALERT_SCORE
 from wardlens.schemas import ADMISSION_KEY, LAB_FEED
 from wardlens.sources.outbox import Outbox
+from wardlens.sources.streams import start_stream
 from wardlens.sources.tables import KeyedTable
-from wardlens.streaming.runtime import StreamJob, drop_replays, start_stream
+from wardlens.streaming.runtime import StreamJob, drop_replays
 
 
 class AlertStream(StreamJob):
@@ -109,7 +110,7 @@ class EpisodeStream(StreamJob):
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.tables.batch_log("alerts")
-        touched = alerts.append(batch, batch_id).select(ADMISSION_KEY).distinct()
+        touched = alerts.append(batch.distinct(), batch_id).select(ADMISSION_KEY).distinct()
         self._episodes().upsert(alert_episodes(salted_join(alerts.read(), touched, ADMISSION_KEY, "left_semi")))
 
     def _episodes(self) -> KeyedTable:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.functions.times import month_of, plus_hours
 from wardlens.jobs.incremental import merge_labs, merged_labs
 from wardlens.operators.cleaning import clean_labs, identified_stays
+from wardlens.operators.common import stack
 from wardlens.operators.merging import CLEAN_LAB_COLUMNS
-from wardlens.operators.quality import stack
 from wardlens.operators.screening import labs_in_window, score_labs
 from wardlens.rules import FIRST_DAY_HOURS
 from wardlens.schemas import STAY_KEY
@@ -58,8 +58,9 @@ class WindowMatchStream(StreamJob):
         return [self._for_each_batch(stack([stays, labs]), self._match)]
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals, matches = self.tables.batch_log("arrivals"), self.tables.batch_log("matches")
-        new = arrivals.append(batch, batch_id, partition_by=["side", "month"])
+        arrivals = self.tables.batch_log("arrivals", partition_by=["side", "month"])
+        matches = self.tables.batch_log("matches", partition_by=["month"])
+        new = arrivals.append(batch.distinct(), batch_id)
         new_stays, new_labs = new.where("side = 'stay'"), new.where("side = 'lab'")
         stay_months, lab_months = new.selectExpr(
             "collect_set(month) FILTER (WHERE side = 'stay')", "collect_set(month) FILTER (WHERE side = 'lab')"
@@ -73,7 +74,7 @@ class WindowMatchStream(StreamJob):
         if matches.exists():
             stored = matches.read().where(F.col("month").isin(stay_months + lab_months))
             found = found.join(stored, found.columns, "left_anti")
-        matches.append(found.withColumn("month", month_of("charttime")), batch_id, partition_by=["month"])
+        matches.append(found.withColumn("month", month_of("charttime")), batch_id)
 
     def read(self) -> DataFrame:
         return self.tables.batch_log("matches").read().drop("month")

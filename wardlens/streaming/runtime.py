@@ -1,18 +1,15 @@
-"""How streams are opened and started."""
+"""What the streaming jobs have in common."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.sources.streams import start_stream
 from wardlens.sources.tables import Layer
 
-# By default a file stream passes over subfolders, and over files a week older than the newest it has seen.
-EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "100000d"}
-
 # Some jobs must recognise a replay however late it comes, so their state belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,11 +19,6 @@ _STATE_SETTINGS = {
 }
 
 
-def arriving_parquet(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = 64 << 30) -> DataFrame:
-    """The Parquet files below a folder as a stream, oldest first. A backlog is worked off in bounded batches."""
-    return spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **EVERY_FILE).parquet(folder)
-
-
 def drop_replays(stream: DataFrame) -> DataFrame:
     """Pass on only rows that have not been seen, in this batch or an earlier one.
 
@@ -49,23 +41,6 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def start_stream(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Start where the checkpoint left off. Run ``every`` so often, or with None until the input is drained."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-
-
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries of a job to end. If one fails, the others are stopped and its error is raised."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
 class StreamJob:
     """A stream that keeps its checkpoint beside its tables, so that the two are moved or dropped together.
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.functions.scoring import total_score
 from wardlens.functions.times import plus_hours
 from wardlens.operators.cleaning import clean_labs
+from wardlens.operators.common import greatest_per_key
 from wardlens.operators.joins import window_join
 from wardlens.operators.questions import weighted_totals, weighted_windows
 from wardlens.operators.screening import (
@@ -21,7 +22,6 @@ from wardlens.operators.screening import (
     score_labs,
     worst_component_scores,
 )
-from wardlens.operators.star import greatest_per_key
 from wardlens.rules import FIRST_DAY_HOURS, SEPSIS_SCORE
 from wardlens.schemas import ADMISSION_KEY, STAY_KEY
 from wardlens.sources.tables import KeyedTable
