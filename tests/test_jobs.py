@@ -96,7 +96,7 @@ def test_the_scheduled_run_posts_only_after_a_complete_refresh(spark, worked_hos
 
 def test_merging_in_pieces_in_any_order_or_again_gives_the_same_table(spark, messy_hospital, tmp_path):
     given, layer = Bronze(spark, messy_hospital), Layer(spark, str(tmp_path))
-    feed, table = given.read("lab_feed"), incremental.merged_labs(layer)
+    feed, table = given.read("lab_feed"), layer.table(incremental.MERGED_LABS)
     for piece in (given.read("labevents"), feed.where("feed_id % 2 = 0"), feed.where("feed_id % 2 = 1"), feed):
         incremental.merge_labs(piece, layer)
     with pytest.raises(Exception, match="stopped on purpose"):
@@ -118,9 +118,9 @@ def test_updating_the_star_touches_only_what_changed_and_survives_a_stop(spark,
     ]
     feed = raw(spark, "lab_feed", messages)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
-        patch.setattr(incremental, "changed_facts", stop)
+        patch.setattr(incremental, "read_dimensions", stop)
         incremental.update_star(feed, layer, TUESDAY)
-    assert gold.fact_table(layer).read().count() == 4
+    assert layer.read(gold.FACT_TABLE).count() == 4
 
     monday, tuesday = MONDAY.timestamp(), TUESDAY.timestamp()
     expected = [(number, "unchanged", monday, monday) for number in (1, 3, 4)]
@@ -128,4 +128,5 @@ def test_updating_the_star_touches_only_what_changed_and_survives_a_stop(spark,
     for as_of in (TUESDAY, WEDNESDAY):
         fact = incremental.update_star(feed, layer, as_of)
         assert bag(audit_times(fact, "labevent_id", "change_type")) == bag(expected)
-    assert bag(layer.read("dim_lab_component").select("itemid", "valueuom")) == bag([(50912, "mg"), (52546, None)])
+    items = audit_times(layer.read("dim_lab_component"), "itemid", "valueuom")
+    assert bag(items) == bag([(50912, "mg", monday, tuesday), (52546, None, tuesday, tuesday)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, failing, frame
 from wardlens.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from wardlens.sources.tables import BatchLog, KeyedTable, Table
+from wardlens.sources.tables import BatchLog, Table
 
 
 def pairs(spark, *rows):
@@ -45,7 +45,7 @@ def test_insert_absent_keeps_what_is_stored(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], fold_after=4), []
+    table, expected = Table(spark, str(tmp_path), fold_after=5), []
     batches = [
         [(1, "a"), (1, "b"), (2, "a"), (3, "a")],
         [(1, "c")],
@@ -55,13 +55,12 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, tmp_p
         [(4, "f")],
     ]
     for batch in batches:
-        table.upsert(pairs(spark, *batch))
+        table.upsert(pairs(spark, *batch), ["key"])
         expected = [row for row in expected if row[0] not in dict(batch)] + batch
         assert bag(table.read()) == bag(expected)
     assert [version.label for version in table.current()] == ["full", "changes"]
-    assert bag(table.read(keys=pairs(spark, (3, ""), (4, ""), (4, ""), (None, "")))) == bag([(3, "a"), (4, "f")])
-    with pytest.raises(ValueError, match="KeyedTable"):
-        Table(spark, str(tmp_path)).read()
+    keys = frame(spark, [(3,), (4,), (4,), (None,)], "key long")
+    assert bag(Table(spark, str(tmp_path)).read(matching=keys)) == bag([(3, "a"), (4, "f")])
 
 
 def test_a_repeated_batch_is_logged_once_before_and_after_folding(spark, tmp_path):

@@ -10,16 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.operators import dashboards, screening, star
 from wardlens.operators.star import Dimensions
 from wardlens.sources.silver import Silver
-from wardlens.sources.tables import KeyedTable, Layer
+from wardlens.sources.tables import Layer
 
+FACT_TABLE = "fact_sofa_lab"
 STAY_VIEW = "v_sepsis_analytics"
 LAB_VIEW = "v_sofa_lab_analytics"
 
 
-def fact_table(gold: Layer) -> KeyedTable:
-    return gold.keyed_table("fact_sofa_lab", ["labevent_id"])
-
-
 def read_dimensions(gold: Layer) -> Dimensions:
     return Dimensions(*map(gold.read, Dimensions._fields))
 
@@ -33,7 +30,7 @@ def build_star(spark: SparkSession, source_root: str, gold_root: str, as_of: dat
     """Replace the four dimensions and then the fact table, and return the stored fact."""
     silver, gold, as_of = Silver(spark, source_root), Layer(spark, gold_root), as_of or star.now()
     dimensions = store_dimensions(silver.cohort, silver.labs, gold, as_of)
-    return fact_table(gold).replace(star.fact_sofa_lab(silver.scored_labs, dimensions, as_of))
+    return gold.table(FACT_TABLE).replace(star.fact_sofa_lab(silver.scored_labs, dimensions, as_of))
 
 
 def build_screening(spark: SparkSession, source_root: str, gold_root: str) -> DataFrame:
@@ -59,4 +56,4 @@ def publish_stay_view(spark: SparkSession, source_root: str, gold_root: str) ->
 def publish_lab_view(spark: SparkSession, gold_root: str) -> DataFrame:
     """Publish the lab view over the current version of the stored star schema."""
     gold = Layer(spark, gold_root)
-    return publish_view(dashboards.lab_view(fact_table(gold).read(), read_dimensions(gold)), LAB_VIEW)
+    return publish_view(dashboards.lab_view(gold.read(FACT_TABLE), read_dimensions(gold)), LAB_VIEW)

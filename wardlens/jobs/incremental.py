@@ -8,51 +8,65 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.jobs.gold import fact_table, read_dimensions, store_dimensions
+from wardlens.jobs.gold import FACT_TABLE, read_dimensions, store_dimensions
 from wardlens.operators import star
-from wardlens.operators.merging import changed_facts, latest_versions, newer_than_stored
+from wardlens.operators.common import stack
+from wardlens.operators.merging import latest_versions, newer_than_stored, track_changes
 from wardlens.operators.screening import score_labs
 from wardlens.sources.scratch import materialize
-from wardlens.sources.tables import KeyedTable, Layer
+from wardlens.sources.tables import Layer
 
-
-def merged_labs(layer: Layer) -> KeyedTable:
-    """The stored table of the newest clean version of each lab."""
-    return layer.keyed_table("labevents_sofa_merged", ["labevent_id"])
+MERGED_LABS = "labevents_sofa_merged"
+_LAB_KEY = ["labevent_id"]
 
 
 def merge_labs(labs: DataFrame, layer: Layer) -> None:
-    """Upsert raw labs or feed messages into :func:`merged_labs`. The first call creates the table.
+    """Upsert raw labs or feed messages into the layer's table of merged labs. The first call creates it.
 
     A version that is no newer than the stored one is not written, so a replay changes nothing.
     """
-    table, incoming = merged_labs(layer), latest_versions(labs)
+    table, incoming = layer.table(MERGED_LABS), latest_versions(labs)
     if table.exists():
-        incoming = newer_than_stored(incoming, table.read(keys=labs))
-    table.upsert(incoming)
+        incoming = newer_than_stored(incoming, table.read(matching=labs.select(_LAB_KEY)))
+    table.upsert(incoming, _LAB_KEY)
 
 
 def start_star(cohort: DataFrame, labevents: DataFrame, gold: Layer, as_of: datetime | None = None) -> None:
     """Store the merged labs, and a star schema of them that :func:`update_star` can keep current."""
     as_of = as_of or star.now()
-    labs = merged_labs(gold).replace(latest_versions(labevents))
-    facts = star.fact_sofa_lab(score_labs(labs), store_dimensions(cohort, labs, gold, as_of), as_of)
-    fact_table(gold).replace(facts.withColumn("change_type", F.lit("unchanged")))
+    labs = gold.table(MERGED_LABS).replace(latest_versions(labevents))
+    facts = star.fact_of_latest_labs(score_labs(labs), store_dimensions(cohort, labs, gold, as_of), as_of)
+    gold.table(FACT_TABLE).replace(facts.withColumn("change_type", F.lit("unchanged")))
+
+
+def _update_components(before: DataFrame, after: DataFrame, gold: Layer, as_of: datetime) -> None:
+    """Keep the lab item dimension current, given the touched labs as they were and as they are.
+
+    All labs are read again only if a correction may have taken away the last row with an item's unit.
+    """
+    unit = [*star.COMPONENT_KEY, "valueuom"]
+    table = gold.table("dim_lab_component")
+    stored = table.read()
+    withdrawn = stored.select(unit).intersect(before.select(unit)).subtract(after.select(unit))
+    units = stack([stored, after]) if withdrawn.isEmpty() else gold.read(MERGED_LABS)
+    rebuilt = track_changes(star.dim_lab_component(units, as_of), stored, "lab_component_sk", ["valueuom"])
+    table.replace(rebuilt.drop("change_type"))
 
 
 def update_star(feed: DataFrame, gold: Layer, as_of: datetime | None = None) -> DataFrame:
     """Apply feed messages to the stored fact, and return it. ``change_type`` tells each row's last change.
 
     The facts of all ids in the feed are rebuilt from the merged labs, not only of those that this call
-    merged. So a run that stopped between the two tables is completed by running it again.
+    merged, and the fact is written last. So a run that stopped anywhere is completed by running it again.
     """
     as_of = as_of or star.now()
-    labs, facts = merged_labs(gold), fact_table(gold)
     merge_labs(feed, gold)
-    # A correction can take away the only row that had an item's unit, so new rows alone would not do.
-    gold.table("dim_lab_component").replace(star.dim_lab_component(labs.read(), as_of))
+    ids, facts = feed.select(_LAB_KEY), gold.table(FACT_TABLE)
+    touched = materialize(score_labs(gold.table(MERGED_LABS).read(matching=ids)).select(star.FACT_MEASURES), "labs")
+    stored = materialize(facts.read(matching=ids).drop(*star.FACT_KEYS), "facts")
+    _update_components(stored, touched, gold, as_of)
 
-    touched = materialize(score_labs(labs.read(keys=feed)).select(star.FACT_MEASURES), "touched-labs")
-    rebuilt = star.fact_sofa_lab(touched, read_dimensions(gold), as_of)
-    facts.upsert(changed_facts(rebuilt, facts.read(keys=touched), as_of))
+    rebuilt = star.fact_of_latest_labs(touched, read_dimensions(gold), as_of)
+    tracked = track_changes(rebuilt, stored, "labevent_id", star.FACT_MEASURES)
+    facts.upsert(tracked.where("change_type != 'unchanged'"), _LAB_KEY)
     return facts.read()

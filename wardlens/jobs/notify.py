@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.text import surrogate_key
 from wardlens.sources.outbox import Outbox
-from wardlens.sources.tables import KeyedTable
+from wardlens.sources.tables import Table
 from wardlens.sources.webhook import Post, send_all
 
 
@@ -18,7 +18,7 @@ def deliver_outbox(
     message that fails does not hold up the others and is tried again by the next run. Delivery is at least
     once: a task that is lost midway sends again, under the same idempotency keys.
     """
-    receipts = KeyedTable(spark, receipts_root, ["message_key"])
+    receipts = Table(spark, receipts_root)
     pending = (
         Outbox(spark, outbox_root)
         .read()
@@ -29,5 +29,5 @@ def deliver_outbox(
     if receipts.exists():
         pending = pending.join(receipts.read().where("delivered"), "message_key", "left_anti")
     sent = send_all(pending, post, senders, pause_seconds=pause_seconds)
-    receipts.upsert(sent.withColumn("delivered", F.col("http_status").between(200, 299)))
+    receipts.upsert(sent.withColumn("delivered", F.col("http_status").between(200, 299)), ["message_key"])
     return receipts.read()

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from wardlens.functions.times import month_of
 from wardlens.operators.alerts import alerting_labs
 from wardlens.operators.joins import skew_join
+from wardlens.sources.scratch import materialize, materialize_measured
 
 _QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 _QUANTILE_ACCURACY = 1000  # ranks are off by at most 1 in 1000
 _SKETCH_BITS = 14  # HyperLogLog of at most 16 KiB, with a standard error of 0.8%
+_BROADCAST_SKETCH_BYTES = 128 << 20
 _LOTS = 1_000_000
 
 
@@ -47,9 +49,15 @@ def profile_partners(holders: DataFrame) -> DataFrame:
     Each code's patients are sketched, and the sketches are merged once per distinct set of codes rather
     than once per patient. A set is never larger than the dictionary's list of infection codes.
     """
+    holders = materialize(holders, "holders")
     sketches = holders.groupBy("icd_code").agg(F.hll_sketch_agg("subject_id", _SKETCH_BITS).alias("patients"))
+    sketches, size = materialize_measured(sketches, "sketches", bytes=F.sum(F.length("patients")))
+
     profiles = holders.groupBy("subject_id").agg(F.sort_array(F.collect_set("icd_code")).alias("codes"))
     codes_of_profile = profiles.select("codes").distinct().withColumn("icd_code", F.explode("codes"))
+    # If the sketches can be broadcast, each set is merged where it already lies and no sketch is shuffled.
+    if (size["bytes"] or 0) <= _BROADCAST_SKETCH_BYTES:
+        sketches = F.broadcast(sketches)
     reach = (
         skew_join(codes_of_profile, sketches, ["icd_code"])
         .groupBy("codes")

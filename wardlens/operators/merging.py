@@ -1,7 +1,5 @@
 """Bringing old layouts, new deliveries and corrections together with what is stored."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from wardlens.operators.cleaning import clean_labs
 from wardlens.operators.common import conform
 from wardlens.operators.joins import skew_join
 from wardlens.operators.screening import score_labs, with_infection_flag, worst_component_scores
-from wardlens.operators.star import FACT_MEASURES
 from wardlens.rules import SEPSIS_SCORE
 from wardlens.schemas import ADMISSION_KEY, STAY_KEY
 
@@ -26,7 +23,7 @@ def latest_versions(labs: DataFrame) -> DataFrame:
     """The newest usable version of each lab id, whole, from raw labs, feed messages or both.
 
     Versions that are equally new are told apart by their values. The result keeps ``arrived_at`` and
-    ``feed_id``, so that later merges come out the same in any order and however often they are repeated.
+    ``feed_id``, so that the feed merges to the same table in any order and however often it is repeated.
     """
     usable = clean_labs(conform(labs, schemas.LAB_FEED)).where("labevent_id IS NOT NULL")
     values = [name for name in CLEAN_LAB_COLUMNS if name not in ("labevent_id", *_RECENCY)]
@@ -41,22 +38,17 @@ def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return incoming.join(held, "labevent_id", "left").where(is_newer).drop("held")
 
 
-def changed_facts(rebuilt: DataFrame, stored: DataFrame, as_of: datetime) -> DataFrame:
-    """The rebuilt facts that are new or differ from the stored ones, with ``change_type`` and audit times."""
-    measures = F.struct(*FACT_MEASURES)
-    held = stored.select("labevent_id", measures.alias("held"), F.col("created_at").alias("first_seen"))
-    return (
-        rebuilt.join(held, "labevent_id", "left")
-        .where(~measures.eqNullSafe(F.col("held")))
-        .withColumns(
-            {
-                "created_at": F.coalesce("first_seen", F.lit(as_of)),
-                "updated_at": F.lit(as_of),
-                "change_type": F.expr("if(held IS NULL, 'inserted', 'updated')"),
-            }
-        )
-        .select(*rebuilt.columns, "change_type")
-    )
+def track_changes(rebuilt: DataFrame, stored: DataFrame, key: str, compared: list[str]) -> DataFrame:
+    """Add to rebuilt rows their ``change_type``, and give them back the audit times that have not moved on."""
+    content = F.struct(*compared)
+    held = stored.select(key, F.struct(content.alias("content"), "created_at", "updated_at").alias("held"))
+    is_same = content == F.col("held.content")
+    tracked = {
+        "change_type": F.when(F.isnull("held"), "inserted").when(is_same, "unchanged").otherwise("updated"),
+        "created_at": F.coalesce("held.created_at", "created_at"),
+        "updated_at": F.when(is_same, F.col("held.updated_at")).otherwise(F.col("updated_at")),
+    }
+    return rebuilt.join(held, key, "left").withColumns(tracked).select(*rebuilt.columns, "change_type")
 
 
 def candidate_changes(stays: DataFrame, infections: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -118,21 +118,22 @@ def _catchments(stays: DataFrame) -> DataFrame:
     )
 
 
+def _with_catchment(labs: DataFrame, stays: DataFrame, how: str) -> DataFrame:
+    """Every lab row falls in at most one stay's catchment, so labs are never multiplied by stays."""
+    return span_join(labs, _catchments(stays), ADMISSION_KEY, time="charttime", start="opens", end="closes", how=how)
+
+
 def nearest_stay(labs: DataFrame, stays: DataFrame, keep_unmatched: bool = True) -> DataFrame:
     """For each lab id, the stay of its admission that began the fewest whole minutes before or after the draw.
 
     Ties go to the earlier start, then to the lower ``stay_id``. Where a lab id has several versions, the
     best match of any version stands for them all. Without a stay, ``stay_id`` and ``minutes_apart`` are null.
-    Every lab row falls in exactly one stay's catchment, so labs are never multiplied by stays.
     """
-    draws = labs.select("labevent_id", *ADMISSION_KEY, "charttime")
-    how = "left" if keep_unmatched else "inner"
-    matched = span_join(
-        draws, _catchments(stays), ADMISSION_KEY, time="charttime", start="opens", end="closes", how=how
-    ).withColumn("minutes_apart", F.abs(period_number("charttime", MINUTE) - F.col("start_minute")))
+    matched = _with_catchment(labs, stays, "left" if keep_unmatched else "inner")
     rank = "struct(minutes_apart IS NULL, minutes_apart, intime, stay_id)"
     return (
-        matched.groupBy("labevent_id")
+        matched.withColumn("minutes_apart", F.abs(period_number("charttime", MINUTE) - F.col("start_minute")))
+        .groupBy("labevent_id")
         .agg(F.expr(f"min(if(stay_id IS NULL, NULL, {rank})) AS best"))
         .select("labevent_id", "best.stay_id", "best.minutes_apart")
     )
@@ -144,8 +145,7 @@ def with_nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
     return salted_join(labs, nearest, ["labevent_id"], "left")
 
 
-def fact_sofa_lab(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
-    """One fact per scored lab, in the ICU or not. A key that has no dimension row is null."""
+def _facts(labs: DataFrame, labs_with_stay: DataFrame, dimensions: Dimensions, as_of: datetime | None) -> DataFrame:
     lookups = {
         "subject_id": dimensions.dim_patient.select("subject_id", "patient_sk"),
         "hadm_id": dimensions.dim_admission.select("hadm_id", "admission_sk"),
@@ -153,8 +153,18 @@ def fact_sofa_lab(labs: DataFrame, dimensions: Dimensions, as_of: datetime | Non
     # One row per scored item id, a number that the rules fix.
     components = F.broadcast(dimensions.dim_lab_component.select(*COMPONENT_KEY, "lab_component_sk"))
     facts = (
-        with_lookups(with_nearest_stay(labs, dimensions.dim_stay), lookups, keys_from=labs)
+        with_lookups(labs_with_stay, lookups, keys_from=labs)
         .join(components, COMPONENT_KEY, "left")
         .withColumns({"fact_sofa_lab_sk": surrogate_key("labevent_id"), "stay_sk": surrogate_key("stay_id")})
     )
     return _audited(facts.select(*FACT_KEYS, *FACT_MEASURES), as_of)
+
+
+def fact_sofa_lab(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
+    """One fact per scored lab row, in the ICU or not. A key that has no dimension row is null."""
+    return _facts(labs, with_nearest_stay(labs, dimensions.dim_stay), dimensions, as_of)
+
+
+def fact_of_latest_labs(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
+    """:func:`fact_sofa_lab` for labs with one row per id, which need no shuffles to agree on a stay."""
+    return _facts(labs, _with_catchment(labs, dimensions.dim_stay, "left"), dimensions, as_of)

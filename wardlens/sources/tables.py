@@ -6,8 +6,8 @@ write goes to a new numbered folder and counts only once its marker file exists:
     icu_cohort_clean/version=00000001-full/_FINISHED
     icu_cohort_clean/version=00000002-full/            <- stopped midway, so never read
 
-Nothing is ever deleted; :meth:`Table.superseded` tells a retention policy what may go. A table must have
-one writer at a time.
+Nothing is ever deleted; :meth:`VersionedFolder.superseded` tells a retention policy what may go. A table
+must have one writer at a time.
 """
 
 import json
@@ -22,7 +22,6 @@ from wardlens.session import side_by_side
 from wardlens.sources.filesystem import Location
 
 FULL = "full"
-_ADDED = "added"
 _CHANGES = "changes"
 _MARKER = "_FINISHED"
 _FOLD_AFTER = 96  # a day of batches, at one every 15 minutes
@@ -84,93 +83,73 @@ class VersionedFolder:
 
 
 class Table(VersionedFolder):
-    """A table that is replaced as a whole or added to."""
+    """A table that is replaced as a whole, added to, or changed key by key.
 
-    def _write(self, label: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
-        balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-        return self.publish(label, balanced.write.partitionBy(*partition_by).parquet, rows.schema.json())
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        """The rows of these versions, with the name of their folder in the column ``version``."""
-        schema = StructType.fromJson(json.loads(self.note(versions[-1]))).add("version", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.root)
-        return reader.parquet(*(version.path for version in versions))
-
-    def read(self) -> DataFrame:
-        versions = self.current()
-        if any(version.label == _CHANGES for version in versions):
-            raise ValueError(f"{self.root} has been upserted into, so it must be read as a KeyedTable")
-        return self._scan(versions).drop("version")
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` as the whole table and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(FULL, rows).path)
-
-    def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not stored yet, and leave the stored ones as they are."""
-        if self.exists():
-            self._write(_ADDED, rows.join(self.read(), list(key), "left_anti").select(rows.columns))
-        else:
-            self._write(FULL, rows)
-
-
-class KeyedTable(Table):
-    """A table whose rows can also be replaced key by key.
-
-    Corrections land all over a table's history, so rewriting the partitions they touch would rewrite
-    nearly all of it. An upsert therefore writes only the changed rows, which hide older rows of the same
-    key on reading. After ``fold_after`` upserts they are folded into a new full version.
+    Corrections land all over a table's history, so rewriting the partitions they touch would rewrite nearly
+    all of it. An upsert therefore writes only the changed rows, which hide older rows of the same key on
+    reading. Once ``fold_after`` such versions have piled up, they are folded into a new full one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: Sequence[str], fold_after: int = _FOLD_AFTER):
+    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), fold_after: int = _FOLD_AFTER):
         super().__init__(spark, root)
-        self.key = list(key)
+        self.partition_by = partition_by
         self.fold_after = fold_after
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows. With ``keys``, only the rows of those keys, picked before any other work."""
+    def _write(self, label: str, rows: DataFrame, key: Sequence[str] = ()) -> Version:
+        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        note = json.dumps({"schema": rows.schema.jsonValue(), "key": list(key)})
+        return self.publish(label, balanced.write.partitionBy(*self.partition_by).parquet, note)
 
-        def scan(versions: Sequence[Version]) -> DataFrame:
-            rows = self._scan(versions)
-            return rows if keys is None else rows.join(keys, self.key, "left_semi").select(rows.columns)
-
-        oldest, *later = self.current()
-        base = scan([oldest]).drop("version")
-        if not later:
+    def _scan(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
+        """The rows of these versions, with the name of their folder in the column ``version``."""
+        schema = StructType.fromJson(json.loads(self.note(versions[-1]))["schema"]).add("version", "string")
+        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*(v.path for v in versions))
+        if matching is None:
+            return rows
+        return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
+
+    def _fold_if_due(self) -> None:
+        if self.exists() and len(self.current()) >= self.fold_after:
+            self._write(FULL, self.read())
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. With ``matching``, only the rows of the keys in it, picked before any other work."""
+        versions = self.current()
+        upserts = [version for version in versions if version.label == _CHANGES]
+        base = self._scan([version for version in versions if version not in upserts], matching).drop("version")
+        if not upserts:
             return base
-        changes = scan(later)
-        untouched = base.join(changes, self.key, "left_anti")
-        if len(later) > 1:
-            newest = changes.groupBy(self.key).agg(F.max("version").alias("version"))
-            changes = changes.join(newest, [*self.key, "version"], "left_semi")
+        key, changes = json.loads(self.note(upserts[-1]))["key"], self._scan(upserts, matching)
+        untouched = base.join(changes, key, "left_anti")
+        if len(upserts) > 1:
+            newest = changes.groupBy(key).agg(F.max("version").alias("version"))
+            changes = changes.join(newest, [*key, "version"], "left_semi")
         return untouched.unionByName(changes.drop("version")).select(base.columns)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace all stored rows of each key that occurs in ``rows``. Keys must not be null."""
-        self._write(_CHANGES if self.exists() else FULL, rows)
-        if len(self.current()) > self.fold_after:
-            self.replace(self.read())
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Publish ``rows`` as the whole table and return them as stored."""
+        return self.spark.read.schema(rows.schema).parquet(self._write(FULL, rows).path)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Replace all stored rows of each key that occurs in ``rows``. A table keeps one key, which is never null."""
+        self._fold_if_due()
+        self._write(_CHANGES if self.exists() else FULL, rows, key)
 
-class BatchLog(Table):
-    """A table to which each micro-batch of one stream adds its rows exactly once.
+    def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add the rows whose key is not stored yet, and leave the stored ones as they are."""
+        self.upsert(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows, key)
 
-    Once there are ``fold_after`` batches they are folded into one version, so that small files do not pile up.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), fold_after: int = _FOLD_AFTER):
-        super().__init__(spark, root)
-        self.partition_by = partition_by
-        self.fold_after = fold_after
+class BatchLog(Table):
+    """A table to which each micro-batch of one stream adds its rows exactly once."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add the rows of a batch unless it was added before a restart, and return the batch as stored."""
-        label, versions = f"batch{batch_id}", self.current() if self.exists() else []
-        if versions and versions[-1].label == label:
-            return self._scan(versions[-1:]).drop("version")
-        if len(versions) >= self.fold_after:
-            self._write(FULL, self.read(), self.partition_by)
-        return self._scan([self._write(label, rows, self.partition_by)]).drop("version")
+        label, newest = f"batch{batch_id}", self.finished()[-1:]
+        if not newest or newest[0].label != label:
+            self._fold_if_due()
+            newest = [self._write(label, rows)]
+        return self._scan(newest).drop("version")
 
 
 class Layer:
@@ -183,9 +162,6 @@ class Layer:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", key)
-
     def batch_log(self, name: str, partition_by: Sequence[str] = ()) -> BatchLog:
         return BatchLog(self.spark, f"{self.root}/{name}", partition_by)
 

@@ -14,7 +14,6 @@ from wardlens.rules import ALERT_SCORE
 from wardlens.schemas import ADMISSION_KEY, LAB_FEED
 from wardlens.sources.outbox import Outbox
 from wardlens.sources.streams import start_stream
-from wardlens.sources.tables import KeyedTable
 from wardlens.streaming.runtime import StreamJob, drop_replays
 
 
@@ -60,7 +59,7 @@ class AlertCountStream(StreamJob):
         counts = self._window_counts(labs.where(~is_late))
         late = labs.where(is_late).select(LAB_FEED.names).writeStream.format("parquet")
         return [
-            self._for_each_batch(counts, lambda batch, _: self._counts().upsert(batch), stateful=True),
+            self._keep_current(counts, "counts", ["window_start", "sofa_component"]),
             start_stream(late.option("path", f"{self.root}/late"), f"{self.root}/late-checkpoint", self.every),
         ]
 
@@ -85,11 +84,8 @@ class AlertCountStream(StreamJob):
             .select(as_wall_clock("window.start").alias("window_start"), "sofa_component", "lab_count", "alert_count")
         )
 
-    def _counts(self) -> KeyedTable:
-        return self.tables.keyed_table("counts", ["window_start", "sofa_component"])
-
     def read(self) -> DataFrame:
-        return self._counts().read()
+        return self.tables.read("counts")
 
     def read_late(self) -> DataFrame:
         """The feed messages that were set aside."""
@@ -111,10 +107,8 @@ class EpisodeStream(StreamJob):
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
         alerts = self.tables.batch_log("alerts")
         touched = alerts.append(batch.distinct(), batch_id).select(ADMISSION_KEY).distinct()
-        self._episodes().upsert(alert_episodes(salted_join(alerts.read(), touched, ADMISSION_KEY, "left_semi")))
-
-    def _episodes(self) -> KeyedTable:
-        return self.tables.keyed_table("episodes", ADMISSION_KEY)
+        episodes = alert_episodes(salted_join(alerts.read(), touched, ADMISSION_KEY, "left_semi"))
+        self.tables.table("episodes").upsert(episodes, ADMISSION_KEY)
 
     def read(self) -> DataFrame:
-        return self._episodes().read()
+        return self.tables.read("episodes")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.times import month_of, plus_hours
-from wardlens.jobs.incremental import merge_labs, merged_labs
+from wardlens.jobs.incremental import MERGED_LABS, merge_labs
 from wardlens.operators.cleaning import clean_labs, identified_stays
 from wardlens.operators.common import stack
 from wardlens.operators.merging import CLEAN_LAB_COLUMNS
@@ -25,7 +25,7 @@ class LabMergeStream(StreamJob):
         return [self._for_each_batch(feed, lambda batch, _: merge_labs(batch, self.tables))]
 
     def read(self) -> DataFrame:
-        return merged_labs(self.tables).read().select(CLEAN_LAB_COLUMNS)
+        return self.tables.read(MERGED_LABS).select(CLEAN_LAB_COLUMNS)
 
 
 class WindowMatchStream(StreamJob):

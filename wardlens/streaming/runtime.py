@@ -1,6 +1,6 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,11 @@ class StreamJob:
         self.tables = Layer(spark, root)
         self.every = every
 
+    def _keep_current(self, aggregates: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
+        """Start upserting the rows of a streaming aggregate into a table as they change."""
+        target = self.tables.table(table)
+        return self._for_each_batch(aggregates, lambda changed, _: target.upsert(changed, key), stateful=True)
+
     def _for_each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], None], *, stateful: bool = False
     ) -> StreamingQuery:

@@ -24,7 +24,6 @@ from wardlens.operators.screening import (
 )
 from wardlens.rules import FIRST_DAY_HOURS, SEPSIS_SCORE
 from wardlens.schemas import ADMISSION_KEY, STAY_KEY
-from wardlens.sources.tables import KeyedTable
 from wardlens.streaming.runtime import StreamJob, drop_replays
 
 
@@ -49,13 +48,10 @@ class SepsisTotalStream(StreamJob):
         )
         windowed = window_join(labs, windows, ["hadm_id"], time="charttime", start="intime", hours=FIRST_DAY_HOURS)
         totals = weighted_totals(drop_replays(windowed)).where(F.col("total_24hr_sofa") >= SEPSIS_SCORE)
-        return [self._for_each_batch(totals, lambda batch, _: self._totals().upsert(batch), stateful=True)]
-
-    def _totals(self) -> KeyedTable:
-        return self.tables.keyed_table("totals", ["subject_id", "stay_id"])
+        return [self._keep_current(totals, "totals", ["subject_id", "stay_id"])]
 
     def read(self) -> DataFrame:
-        return self._totals().read()
+        return self.tables.read("totals")
 
 
 class CandidateStream(StreamJob):
@@ -71,15 +67,13 @@ class CandidateStream(StreamJob):
         def update(worst: DataFrame, _: int) -> None:
             scored = worst.withColumn("total_sofa_score", total_score())
             severe = scored.where(F.col("total_sofa_score") >= SEPSIS_SCORE)
-            self._candidates().upsert(severe.join(stays, ADMISSION_KEY).select(*STAY_KEY, *SCORES))
+            candidates = severe.join(stays, ADMISSION_KEY).select(*STAY_KEY, *SCORES)
+            self.tables.table("candidates").upsert(candidates, STAY_KEY)
 
         return [self._for_each_batch(worst_component_scores(score_labs(clean_labs(labevents))), update, stateful=True)]
 
-    def _candidates(self) -> KeyedTable:
-        return self.tables.keyed_table("candidates", STAY_KEY)
-
     def read(self) -> DataFrame:
-        return self._candidates().read()
+        return self.tables.read("candidates")
 
 
 class MissingLabStream(StreamJob):
