@@ -102,6 +102,7 @@ def test_counts_set_late_labs_aside_survive_a_future_date_and_forget_old_state(s
         [message(3, lab(1, 2.0), 24)],
         [message(4, lab(3, 0.0), 24), message(5, lab(3, -0.0), 24), message(6, lab(4, 2.0), 24.25)],
         [message(7, lab(5, 1.0, hours=200))],
+        [message(8, lab(5, 1.0, hours=200), 2)],
     ]
     for delivery in deliveries:
         feed.receive(*delivery)

@@ -119,19 +119,21 @@ def watch_files(spark: SparkSession, args: Namespace) -> None:
 
 def watch_feed(spark: SparkSession, args: Namespace) -> None:
     """Stream the lab feed into the merged lab table, the hourly counts or the alert episodes."""
-    job = _FEED_STREAMS[args.job](spark, args.root, args.every)
+    job = _FEED_STREAMS[args.job](spark, args.root, args.every, args.state_partitions)
     await_all(job.start(arriving_parquet(spark, args.feed, LAB_FEED)))
 
 
 def watch_alerts(spark: SparkSession, args: Namespace) -> None:
     """Stream the lab feed into an outbox, posting each alert once."""
     admissions = materialize(dim_admission(Silver(spark, args.source).cohort), "admissions")
-    await_all(AlertStream(spark, args.root, args.every).start(arriving_parquet(spark, args.feed, LAB_FEED), admissions))
+    job = AlertStream(spark, args.root, args.every, args.state_partitions)
+    await_all(job.start(arriving_parquet(spark, args.feed, LAB_FEED), admissions))
 
 
 def watch_labs(spark: SparkSession, args: Namespace) -> None:
     """Screen the known ICU stays as their labs arrive."""
-    source, job = Silver(spark, args.source), _SCREEN_STREAMS[args.job](spark, args.root, args.every)
+    source = Silver(spark, args.source)
+    job = _SCREEN_STREAMS[args.job](spark, args.root, args.every, args.state_partitions)
     await_all(job.start(arriving_parquet(spark, args.labs, LABEVENTS), source.cohort, source.infections))
 
 
@@ -179,13 +181,14 @@ def _parser() -> argparse.ArgumentParser:
     command(compare, "source", "graph", "report").add_argument("--sizes", type=int, nargs="+", default=COHORT_SIZES)
     files = command(watch_files, "folder", "bronze", table=list(BRONZE_TABLES))
     files.add_argument("--pattern", help="a glob for files that are not named in the usual way")
-    for stream in (
-        files,
+    stateful = [
         command(watch_feed, "feed", "root", job=list(_FEED_STREAMS)),
         command(watch_alerts, "feed", "source", "root"),
         command(watch_labs, "labs", "source", "root", job=list(_SCREEN_STREAMS)),
-        command(watch_stays, "stays", "labs", "root"),
-    ):
+    ]
+    for stream in stateful:
+        stream.add_argument("--state-partitions", type=int, help="fixed by the first start; one per core by default")
+    for stream in (files, *stateful, command(watch_stays, "stays", "labs", "root")):
         stream.add_argument("--every", help='an interval such as "15 minutes"; without one, drain the input and stop')
     command(superseded, "table")
     return parser

@@ -19,13 +19,24 @@ from wardlens.sources.scratch import materialize, materialize_measured
 _HOPS_PER_TABLE = 16
 
 
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``leader``: its lowest-hashing neighbour, or that one's lowest neighbour if it is lower still."""
+    lowest = (
+        links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(neighbour, xxhash64(neighbour, {seed})) AS neighbour"))
+    )
+    return skew_join(lowest, lowest.toDF("neighbour", "onward"), ["neighbour"]).selectExpr(
+        "node", f"if(xxhash64(onward, {seed}) < xxhash64(neighbour, {seed}), onward, neighbour) AS leader"
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` that the undirected links ``(a, b)`` tie to another node.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): in each pass every node follows whichever of
-    itself and its neighbours hashes lowest, and the followers of one leader merge. The graph shrinks by a
-    constant factor per pass, so even one long chain needs only a logarithmic number of them.
-    The label is one of the component's nodes.
+    Randomised contraction, after Bögeholz, Brand and Todor (2020): in each pass every node follows a nearby
+    one chosen by hash, and the followers of one leader merge. The graph shrinks by a constant factor per
+    pass, so even one long chain needs only a logarithmic number of them. The label is a node of the component.
     """
     passes = []
     for number in count():
@@ -33,13 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         links, size = materialize_measured(proper, "links", links=F.count("*"))
         if not size["links"]:
             break
-        lower_end = f"if(xxhash64(a, {number}) < xxhash64(b, {number}), a, b)"
-        leaders = materialize(
-            links.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS leader")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(leader, xxhash64(leader, {number})) AS leader")),
-            "leaders",
-        )
+        leaders = materialize(_leaders(links, seed=number), "leaders")
         passes.append(leaders)
         for end in ("a", "b"):
             followed = skew_join(links, leaders.withColumnRenamed("node", end), [end])

@@ -24,7 +24,7 @@ def merge_labs(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze, layer = Bronze(spark, data_dir), Layer(spark, scratch_folder(spark, "silver"))
     for table in ("labevents", "lab_feed"):
         incremental.merge_labs(bronze.read(table), layer)
-    return incremental.merged_labs(layer).read().select(merging.CLEAN_LAB_COLUMNS)
+    return layer.read(incremental.MERGED_LABS).select(merging.CLEAN_LAB_COLUMNS)
 
 
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.sources.streams import start_stream
 from wardlens.sources.tables import Layer
 
-# Some jobs must recognise a replay however late it comes, so their state belongs on disk and not on the heap.
-_STATE_SETTINGS = {
+# For stateful jobs, unless the session says otherwise.
+_STATE_DEFAULTS = {
+    # Some jobs must recognise a replay however late it comes, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so old state can just as well go with the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -29,29 +32,39 @@ def drop_replays(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session leaves open. A stream copies its settings as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings while a stream starts, which is when it takes its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob:
     """A stream that keeps its checkpoint beside its tables, so that the two are moved or dropped together.
 
     ``every`` is an interval such as ``"15 minutes"``; without one, a start drains the input and stops.
+
+    Every state partition is committed in every batch, so a shuffle width meant for the whole history would
+    be far too many. The default is one per core. The first start fixes the number for good, so give
+    ``state_partitions`` on a cluster that starts small and grows.
     """
 
-    def __init__(self, spark: SparkSession, root: str, every: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, every: str | None = None, state_partitions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables = Layer(spark, root)
         self.every = every
+        self.state_partitions = state_partitions or min(
+            spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+        )
 
     def _keep_current(self, aggregates: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
         """Start upserting the rows of a streaming aggregate into a table as they change."""
@@ -74,6 +87,10 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()} | {
+            "spark.sql.shuffle.partitions": str(self.state_partitions),
+            "spark.sql.streaming.multipleWatermarkPolicy": "min",
+        }
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_computed if stateful else apply)
-        with _state_on_disk(self.spark):
+        with _applied(self.spark, settings if stateful else {}):
             return start_stream(writer, f"{self.root}/checkpoint", self.every)
