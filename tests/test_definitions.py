@@ -11,6 +11,20 @@ DEFINED = [name for name in QUERIES if (SQL_FOLDER / f"{name}.sql").exists()]
 # Run times and node ids cannot be stated in SQL; they have tests of their own.
 UNSTATED_COLUMNS = ("created_at", "updated_at", "node_id")
 
+# Between them, these are built from most of the others.
+END_RESULTS = [
+    "load_rejects",
+    "silver_build",
+    "sepsis_candidates",
+    "star_schema_build",
+    "alert_outbox",
+    "sofa_rise_onset",
+    "dashboard_cube",
+    "cohort_query_suite",
+    "candidate_changes",
+    "ward_infection_clusters",
+]
+
 # Reports that have rows even when there is nothing to report, and jobs that loop or store on the way.
 DELICATE_WHEN_EMPTY = [
     "silver_build",
@@ -37,7 +51,7 @@ def test_on_rows_full_of_ties_conflicts_and_nulls(spark, messy_hospital, name):
     check(spark, name, messy_hospital)
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", END_RESULTS)
 def test_on_the_sample_hospital(spark, sample_hospital, name):
     check(spark, name, sample_hospital)
 

@@ -130,3 +130,9 @@ def test_updating_the_star_touches_only_what_changed_and_survives_a_stop(spark,
         assert bag(audit_times(fact, "labevent_id", "change_type")) == bag(expected)
     items = audit_times(layer.read("dim_lab_component"), "itemid", "valueuom")
     assert bag(items) == bag([(50912, "mg", monday, tuesday), (52546, None, tuesday, tuesday)])
+
+
+def test_only_a_star_of_merged_labs_can_be_updated(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="start_star"):
+        incremental.update_star(raw(spark, "lab_feed", []), Layer(spark, str(tmp_path)))
+    assert not list(tmp_path.iterdir())

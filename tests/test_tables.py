@@ -63,6 +63,14 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, tmp_p
     assert bag(Table(spark, str(tmp_path)).read(matching=keys)) == bag([(3, "a"), (4, "f")])
 
 
+def test_rows_with_other_columns_are_refused_before_they_spoil_the_table(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    stored = table.replace(pairs(spark, (1, "a")))
+    with pytest.raises(ValueError, match="extra"):
+        table.upsert(stored.withColumn("extra", F.lit(1)), ["key"])
+    assert table.read().collect() == [(1, "a")]
+
+
 def test_a_repeated_batch_is_logged_once_before_and_after_folding(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), partition_by=["value"], fold_after=3)
     for batch_id, rows in enumerate([[], [(1, "a")], [(1, "a"), (2, "b")], [(3, "a")]]):

@@ -59,6 +59,8 @@ def update_star(feed: DataFrame, gold: Layer, as_of: datetime | None = None) ->
     The facts of all ids in the feed are rebuilt from the merged labs, not only of those that this call
     merged, and the fact is written last. So a run that stopped anywhere is completed by running it again.
     """
+    if not gold.table(MERGED_LABS).exists():
+        raise FileNotFoundError(f"{gold.root} holds no star schema made by start_star")
     as_of = as_of or star.now()
     merge_labs(feed, gold)
     ids, facts = feed.select(_LAB_KEY), gold.table(FACT_TABLE)

@@ -38,7 +38,8 @@ def _cut_records(reader: DataFrameReader | DataStreamReader, folder: str, multil
     """Let Spark's CSV reader find where records end, and take from it their text instead of their fields.
 
     The reader hands over the text of each record that does not fit the schema. Given one column, that is
-    every record with more than one field; a record with a single field is written out again.
+    every record with more than one field; a record with a single field is written out again. Spark's
+    warning that the header is wider than the schema is therefore expected.
     """
     rows = reader.schema("only string, _misfit string").options(multiLine=multiline, **_DIALECT).csv(folder)
     untrimmed = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -100,17 +100,27 @@ class Table(VersionedFolder):
         note = json.dumps({"schema": rows.schema.jsonValue(), "key": list(key)})
         return self.publish(label, balanced.write.partitionBy(*self.partition_by).parquet, note)
 
+    def _schema(self, version: Version) -> StructType:
+        return StructType.fromJson(json.loads(self.note(version))["schema"])
+
     def _scan(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
         """The rows of these versions, with the name of their folder in the column ``version``."""
-        schema = StructType.fromJson(json.loads(self.note(versions[-1]))["schema"]).add("version", "string")
+        schema = self._schema(versions[-1]).add("version", "string")
         rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*(v.path for v in versions))
         if matching is None:
             return rows
         return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
 
-    def _fold_if_due(self) -> None:
-        if self.exists() and len(self.current()) >= self.fold_after:
+    def _extend(self, label: str, rows: DataFrame, key: Sequence[str] = ()) -> Version:
+        """Publish rows that will be read together with the stored ones, and so must have their columns."""
+        versions = self.current() if self.exists() else []
+        if versions:
+            stored = [(field.name, field.dataType.simpleString()) for field in self._schema(versions[-1])]
+            if differing := set(stored) ^ set(rows.dtypes):
+                raise ValueError(f"the rows do not fit {self.root}; these columns differ: {sorted(differing)}")
+        if len(versions) >= self.fold_after:
             self._write(FULL, self.read())
+        return self._write(label, rows, key)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``matching``, only the rows of the keys in it, picked before any other work."""
@@ -132,8 +142,7 @@ class Table(VersionedFolder):
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace all stored rows of each key that occurs in ``rows``. A table keeps one key, which is never null."""
-        self._fold_if_due()
-        self._write(_CHANGES if self.exists() else FULL, rows, key)
+        self._extend(_CHANGES if self.exists() else FULL, rows, key)
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, and leave the stored ones as they are."""
@@ -147,8 +156,7 @@ class BatchLog(Table):
         """Add the rows of a batch unless it was added before a restart, and return the batch as stored."""
         label, newest = f"batch{batch_id}", self.finished()[-1:]
         if not newest or newest[0].label != label:
-            self._fold_if_due()
-            newest = [self._write(label, rows)]
+            newest = [self._extend(label, rows)]
         return self._scan(newest).drop("version")
 
 
