@@ -4,14 +4,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.hospitals import write_file
+from tests.hospitals import ODD_TEXTS, write_file
 from tests.support import at, bag, defined, frame
 from wardlens.jobs.checks import DataQualityError
 from wardlens.jobs.comparison import compare_cohorts, reconcile_sepsis
 from wardlens.jobs.graph import derive_graph, export_extracts, load_graph, merge_cohort, read_graph
 from wardlens.operators.graph import with_node_ids
 from wardlens.operators.questions import sepsis_24h
-from wardlens.sources.extracts import read_extract_files
+from wardlens.sources.extracts import read_extract, read_extract_files, write_extract
 from wardlens.sources.silver import Silver
 from wardlens.sources.tables import Layer
 
@@ -54,6 +54,15 @@ def test_node_ids_are_unique_and_independent_of_partitioning(spark):
     assert bag(with_node_ids(nodes.repartition(3))) == bag(numbered)
 
 
+def test_text_returns_from_an_extract_unchanged_and_a_new_export_replaces_the_old(spark, tmp_path):
+    texts = [*ODD_TEXTS, None, "\r", "ends\r", "\r\n", "\n\n", '"', '""', "\\", '\\"', "\t", "\0", "\ufeffx", "null"]
+    for rows in ([(0, "old", "old")], [(None, text, text) for text in texts]):
+        lines = frame(spark, rows, "hadm_id long, icd_code string, diagnosis_title string")
+        write_extract(lines, str(tmp_path), "infections")
+    expected = [(None, text or None, text or None) for text in texts]
+    assert bag(read_extract(spark, str(tmp_path), "infections")) == bag(expected)
+
+
 def test_extracts_are_read_by_header_name_and_unreadable_values_become_null(spark, tmp_path):
     # Made-up records, the last with deliberately unreadable values.
     records = ["Sofa_Score,EXTRA,CHARTTIME,STAY_ID", "2.0,x,2150-03-08 02:30:59.900,9007199254740993", "high,x,soon,7"]

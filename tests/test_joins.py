@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, bag, defined, failing, frame
 from wardlens.operators.joins import salted_join, skew_join, span_join, window_join
-from wardlens.operators.salting import SALT_THRESHOLD_SETTING, hot_keys
+from wardlens.operators.questions import lab_stats, missing_labs, sepsis_24h, shared_critical_profile
+from wardlens.operators.salting import LARGE_INPUT_SETTING, hot_keys
 from wardlens.plans.catalog import QUERIES
+from wardlens.sources.silver import Silver
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-ALWAYS_SALT = NO_BROADCAST | {SALT_THRESHOLD_SETTING: "0"}
+ALWAYS_SALT = NO_BROADCAST | {LARGE_INPUT_SETTING: "0"}
 WIDE_AND_STATIC = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
@@ -140,6 +142,17 @@ def test_queries_give_the_same_rows_on_the_path_that_large_inputs_take(spark, me
     assert_same_rows(QUERIES[name](spark, messy_hospital), defined(name, messy_hospital))
 
 
+@pytest.mark.parametrize("question", [sepsis_24h, shared_critical_profile, missing_labs, lab_stats])
+def test_sifting_the_labs_for_a_small_cohort_changes_no_answer(spark, messy_hospital, settings, question):
+    evidence = Silver(spark, messy_hospital).evidence
+    subjects = frame(spark, [(None,), *((number,) for number in range(0, 30, 2))], "subject_id long")
+    unsifted = bag(question(evidence.of_patients(subjects)))
+    settings({LARGE_INPUT_SETTING: "0"})
+    sifted = evidence.of_patients(subjects)
+    assert sifted.labs.count() < evidence.labs.count()
+    assert bag(question(sifted)) == unsifted
+
+
 def test_lab_filters_and_column_choice_reach_the_scan(spark, sample_hospital, capsys):
     QUERIES["worst_component_scores"](spark, sample_hospital).explain("formatted")
     plan = capsys.readouterr().out

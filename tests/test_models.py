@@ -2,7 +2,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import bag, defined, frame
+from tests.hospitals import write_hospital
+from tests.support import at, bag, defined, frame, stay
 from wardlens.operators.risk import ranking_quality
 from wardlens.plans import models
 from wardlens.rules import SCORE_COLUMNS
@@ -47,6 +48,17 @@ def test_five_stays_are_enough_even_if_nobody_dies(spark, worked_hospital, outco
     assert len(checked_risks(spark, worked_hospital, outcome)) == 5
 
 
+@pytest.mark.parametrize(("patients", "risk"), [([1, 2, 3, 4], 0.25), ([5, 10], 0.5)])
+def test_with_nothing_to_learn_from_every_stay_gets_the_same_risk(spark, tmp_path, patients, risk):
+    data_dir = write_hospital(
+        tmp_path,
+        icustays=[stay(number, subject_id=number) for number in patients],
+        admissions=[{"subject_id": patients[0], "hadm_id": 10, "deathtime": at()}],
+    )
+    risks = [row.risk for row in models.mortality_risk_model(spark, data_dir).collect()]
+    assert risks == pytest.approx([risk] * len(patients), abs=1e-5)
+
+
 def test_no_stays_give_no_rows(spark, empty_hospital):
     assert models.mortality_risk_model(spark, empty_hospital).isEmpty()
     assert models.organ_failure_phenotypes(spark, empty_hospital).isEmpty()

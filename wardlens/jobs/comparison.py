@@ -35,7 +35,7 @@ def narrowed(evidence: Evidence, subjects: DataFrame) -> Evidence:
     """The evidence about these patients alone, computed once so that many questions can be asked of it."""
     link = evidence.link
     stay_columns = dict.fromkeys(["subject_id", "stay_id", link, "gender", "intime"])
-    stays = materialize(evidence.of_patients(subjects).stays.select(*stay_columns), "stays")
+    stays = materialize(evidence.stays.join(subjects, "subject_id", "left_semi").select(*stay_columns), "stays")
     events = {
         "infections": evidence.infections.select(link, "icd_code"),
         "labs": evidence.labs.select(link, "charttime", "sofa_score"),

@@ -27,16 +27,19 @@ def _nodes(rows: DataFrame, key: str, **properties: Column) -> DataFrame:
 
 
 def patient_nodes(cohort: DataFrame) -> DataFrame:
+    """One node per patient of the cohort."""
     return _nodes(cohort, "subject_id", gender=F.col("gender"), age=F.col("anchor_age").cast("double"))
 
 
 def stay_nodes(cohort: DataFrame) -> DataFrame:
+    """One node per stay id, even if it is recorded under two patients. The graph keeps times in whole seconds."""
     return _nodes(
         cohort, "stay_id", hadm_id=F.col("hadm_id"), intime=whole_seconds("intime"), outtime=whole_seconds("outtime")
     )
 
 
 def admitted_to_edges(cohort: DataFrame) -> DataFrame:
+    """One edge per patient and stay."""
     return cohort.select("subject_id", "stay_id").where("subject_id IS NOT NULL AND stay_id IS NOT NULL").distinct()
 
 
@@ -76,6 +79,8 @@ def admissions_with_ends(admitted_to: DataFrame, patients: DataFrame, stays: Dat
 
 @dataclass(frozen=True)
 class Graph:
+    """The four kinds of node, and the edges from patients to stays."""
+
     patients: DataFrame
     stays: DataFrame
     admitted_to: DataFrame

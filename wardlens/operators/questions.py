@@ -16,7 +16,11 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.common import stack
 from wardlens.operators.joins import skew_join, window_join
+from wardlens.operators.salting import is_large
 from wardlens.rules import COHORT_SIZES, CRITICAL_SCORE, FIRST_DAY_HOURS, SEPSIS_SCORE
+from wardlens.sources.scratch import materialize_measured
+
+_BROADCAST_LINKS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -29,8 +33,18 @@ class Evidence:
     link: str = "hadm_id"
 
     def of_patients(self, subjects: DataFrame) -> "Evidence":
-        """Limit the stays to the listed patients. Infections and labs stay whole."""
-        return replace(self, stays=self.stays.join(subjects, "subject_id", "left_semi"))
+        """Limit the stays to the listed patients.
+
+        If the labs are many and those stays prove few, labs and infections are sifted while they are scanned,
+        so that a question about a small cohort does not shuffle the whole hospital.
+        """
+        stays = self.stays.join(subjects, "subject_id", "left_semi")
+        if is_large(self.labs):
+            links, size = materialize_measured(stays.select(self.link).distinct(), "links", links=F.count("*"))
+            if size["links"] <= _BROADCAST_LINKS:
+                sieve = (F.broadcast(links), self.link, "left_semi")
+                return Evidence(stays, self.infections.join(*sieve), self.labs.join(*sieve), self.link)
+        return replace(self, stays=stays)
 
 
 def subject_pool(cohort: DataFrame, sizes: Sequence[int] = COHORT_SIZES) -> DataFrame:
@@ -140,7 +154,7 @@ def answers_by_group(evidence: Evidence, members: DataFrame, group: str) -> Data
     ``members`` holds distinct pairs of ``group`` and ``subject_id``. Every group in it gets a row.
     """
     grouped = replace(evidence, stays=evidence.stays.join(members, "subject_id"))
-    septic = sepsis_24h(evidence.of_patients(members)).join(members, "subject_id")
+    septic = sepsis_24h(evidence).join(members, "subject_id")
     answers = [
         members.groupBy(group).agg(F.count("subject_id").alias("members")),
         grouped.stays.groupBy(group).agg(F.count_distinct("subject_id").alias("icu_patients")),

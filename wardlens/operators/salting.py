@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 ROUTE = "_route"
 
 # Input of no more bytes than this cannot overload a task, so it is not searched for hot keys.
-SALT_THRESHOLD_SETTING = "spark.wardlens.saltAboveBytes"
-_SALT_THRESHOLD = 32 << 20
+LARGE_INPUT_SETTING = "spark.wardlens.largeInputBytes"
+_LARGE_INPUT_BYTES = 32 << 20
 _SAMPLED_BYTES_PER_PARTITION = 32 << 10
 _HOT_KEYS_SALTED = 200  # any others hold under 0.5% of the rows each, and are joined unsalted
 
@@ -22,6 +22,12 @@ def _input_bytes(rows: DataFrame) -> int | None:
     return size if size < 2**63 - 1 else None
 
 
+def is_large(rows: DataFrame) -> bool:
+    """Whether a batch plan reads enough for an extra look at the data to pay off. Unknown sizes count as large."""
+    size = 0 if rows.isStreaming else _input_bytes(rows)
+    return size is None or size > int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(_LARGE_INPUT_BYTES)))
+
+
 def _is_broadcast(lookup: DataFrame) -> bool:
     """Whether the lookup passes the size check by which Spark broadcasts one side of a join."""
     plan = lookup._jdf.queryExecution().optimizedPlan()
@@ -68,10 +74,7 @@ def salted(
     divides identical rows and is the same when a task is retried; but filters are not pushed below it.
     """
     sample_from = rows if sample_from is None else sample_from
-    threshold = int(rows.sparkSession.conf.get(SALT_THRESHOLD_SETTING, str(_SALT_THRESHOLD)))
-    size = 0 if rows.isStreaming else _input_bytes(sample_from)
-    is_large = size is None or size > threshold
-    hot = hot_keys(sample_from, keys) if is_large and not _is_broadcast(lookup) else {}
+    hot = hot_keys(sample_from, keys) if is_large(sample_from) and not _is_broadcast(lookup) else {}
     if not hot:
         return routed(rows, keys), routed(lookup, keys)
 

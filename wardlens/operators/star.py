@@ -29,6 +29,8 @@ FACT_MEASURES = [
 
 
 class Dimensions(NamedTuple):
+    """The four dimensions, under the names of their stored tables."""
+
     dim_patient: DataFrame
     dim_admission: DataFrame
     dim_stay: DataFrame

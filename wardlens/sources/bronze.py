@@ -25,6 +25,8 @@ from wardlens.sources.streams import start_stream
 
 
 class Bronze:
+    """The raw tables at a location, for reading and for loading deliveries into."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
