@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.driver.memory": "4g",
             # Tests run many tiny plans once each, which never repays the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly its rows."""
 
+import time
+
 import pytest
 
 from tests.support import assert_same_rows, defined
@@ -56,6 +58,14 @@ def test_on_the_sample_hospital(spark, sample_hospital, name):
     check(spark, name, sample_hospital)
 
 
+@pytest.mark.parametrize("name", ["dim_patient", "dim_lab_component"])
+def test_run_times_are_the_time_of_the_run_throughout(spark, messy_hospital, name):
+    before = time.time()
+    (stamps,) = set(QUERIES[name](spark, messy_hospital).select("created_at", "updated_at").collect())
+    assert stamps.created_at == stamps.updated_at
+    assert before <= stamps.created_at.timestamp() <= time.time()
+
+
 @pytest.mark.parametrize("name", DELICATE_WHEN_EMPTY)
 def test_on_empty_tables(spark, empty_hospital, name):
     check(spark, name, empty_hospital)

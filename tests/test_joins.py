@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, at, bag, defined, failing, frame
 from wardlens.operators.joins import salted_join, skew_join, span_join, window_join
 from wardlens.operators.questions import lab_stats, missing_labs, sepsis_24h, shared_critical_profile
-from wardlens.operators.salting import LARGE_INPUT_SETTING, hot_keys
+from wardlens.operators.salting import hot_keys
 from wardlens.plans.catalog import QUERIES
+from wardlens.session import LARGE_INPUT_SETTING
 from wardlens.sources.silver import Silver
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

@@ -9,6 +9,7 @@ from tests.hospitals import ODD_TEXTS, MessyHospital, csv_record, write_delivery
 from tests.support import bag, defined, frame, lab, raw
 from wardlens.jobs.ingest import load_delivery, unify_lab_layouts
 from wardlens.schemas import LABEVENTS, PATIENTS, max_length
+from wardlens.session import LARGE_INPUT_SETTING
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.delivery import check_headers, parse_records, read_records
 from wardlens.sources.tables import Table
@@ -105,11 +106,15 @@ def test_a_wholly_quoted_line_is_one_field(spark, tmp_path):
     assert bag(bronze.quarantine(["patients"]).select("line_text")) == bag([('"1,F,,,,"',), ('""',)])
 
 
-def test_a_large_file_without_line_breaks_in_fields_is_split_among_tasks(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "4k"})
-    write_file(tmp_path / "in" / "patients_1.csv", ["header", *(f"{number},F,40,,," for number in range(2000)), "bad,"])
+@pytest.mark.parametrize(
+    ("name", "multiline", "limit"),
+    [("patients_1.csv", False, "spark.sql.files.maxPartitionBytes"), ("patients_1.csv.gz", True, LARGE_INPUT_SETTING)],
+)
+def test_one_large_file_is_loaded_by_many_tasks(spark, tmp_path, settings, name, multiline, limit):
+    settings({limit: "2000"})
+    write_file(tmp_path / "in" / name, ["header", *(f"{number},F,40,,," for number in range(2000)), "bad,"])
     bronze = Bronze(spark, str(tmp_path / "bronze"))
-    bronze.load(str(tmp_path / "in"), ["patients"], multiline=False)
+    bronze.load(str(tmp_path / "in"), ["patients"], multiline)
     assert bag(bronze.read("patients").select("subject_id")) == bag((number,) for number in range(2000))
     assert bronze.quarantine(["patients"]).select("line_text").collect() == [("bad,",)]
     assert len(bronze.read("patients").inputFiles()) > 4

@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.session import large_input_bytes
+
 ROUTE = "_route"
 
-# Input of no more bytes than this cannot overload a task, so it is not searched for hot keys.
-LARGE_INPUT_SETTING = "spark.wardlens.largeInputBytes"
-_LARGE_INPUT_BYTES = 32 << 20
 _SAMPLED_BYTES_PER_PARTITION = 32 << 10
 _HOT_KEYS_SALTED = 200  # any others hold under 0.5% of the rows each, and are joined unsalted
 
@@ -25,7 +24,7 @@ def _input_bytes(rows: DataFrame) -> int | None:
 def is_large(rows: DataFrame) -> bool:
     """Whether a batch plan reads enough for an extra look at the data to pay off. Unknown sizes count as large."""
     size = 0 if rows.isStreaming else _input_bytes(rows)
-    return size is None or size > int(rows.sparkSession.conf.get(LARGE_INPUT_SETTING, str(_LARGE_INPUT_BYTES)))
+    return size is None or size > large_input_bytes(rows.sparkSession)
 
 
 def _is_broadcast(lookup: DataFrame) -> bool:

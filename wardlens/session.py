@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+LARGE_INPUT_SETTING = "spark.wardlens.largeInputBytes"
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -35,6 +37,11 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardlens").config(map={**_SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def large_input_bytes(spark: SparkSession) -> int:
+    """Input of no more bytes than this cannot overload a task, so no effort is spent on spreading it."""
+    return int(spark.conf.get(LARGE_INPUT_SETTING, str(32 << 20)))
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from wardlens.functions.fields import has_bad_type, has_long_text
 from wardlens.operators.common import stack
 from wardlens.schemas import BRONZE_TABLES
+from wardlens.session import large_input_bytes
 from wardlens.sources.streams import EVERY_FILE
 
 # A file belongs to the labs if its name holds this anywhere, and otherwise to the table its name starts with.
@@ -56,6 +57,14 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return records.withColumn("line_no", F.monotonically_increasing_id())
 
 
+def _has_outsized_file(spark: SparkSession, folder: str, glob: str, multiline: bool) -> bool:
+    """Whether a large file that cannot be split holds more than twice a core's fair share of the bytes."""
+    files = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True).load(folder)
+    unsplittable = F.lit(multiline) | F.col("path").endswith(".gz")
+    largest, total = files.agg(F.max(F.when(unsplittable, F.col("length"))), F.sum("length")).fillna(0).first()
+    return largest > max(large_input_bytes(spark), 2 * total / spark.sparkContext.defaultParallelism)
+
+
 def stream_records(
     spark: SparkSession, folder: str, table: str, multiline: bool = True, pattern: str | None = None
 ) -> DataFrame:
@@ -64,14 +73,18 @@ def stream_records(
     A file is known by its name. The table's files are those that :func:`target_table` gives it, or else
     those whose name matches the glob ``pattern``.
 
-    A file in which a quoted field may hold a line break has to be read by one task. Pass
-    ``multiline=False`` where the supplier rules that out, and large plain files are split among tasks.
+    One task has to find the record ends of a gzip file, or of a file whose quoted fields may hold line breaks.
+    If the folder has such a file that dwarfs the rest, records are dealt out to all tasks for the remaining work.
+    Pass ``multiline=False`` where the supplier rules out those line breaks, and plain files are split outright.
     """
-    reader = spark.readStream.options(
-        header=True, pathGlobFilter=pattern or _file_pattern(table), fileNameOnly=True, **EVERY_FILE
-    )
+    glob = pattern or _file_pattern(table)
+    reader = spark.readStream.options(header=True, pathGlobFilter=glob, fileNameOnly=True, **EVERY_FILE)
     records = _cut_records(reader, folder, multiline)
-    return records if pattern else records.where(target_table() == table)
+    if not pattern:
+        records = records.where(target_table() == table)
+    if _has_outsized_file(spark, folder, glob, multiline):
+        records = records.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return records
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
