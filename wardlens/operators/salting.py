@@ -14,7 +14,7 @@ _SAMPLED_BYTES_PER_PARTITION = 32 << 10
 _HOT_KEYS_SALTED = 200  # any others hold under 0.5% of the rows each, and are joined unsalted
 
 
-def _input_bytes(rows: DataFrame) -> int | None:
+def input_bytes(rows: DataFrame) -> int | None:
     """The size of the files and cached data that a plan reads, or None if Spark does not know it."""
     inputs = rows._jdf.queryExecution().withCachedData().collectLeaves()
     size = sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))
@@ -23,7 +23,7 @@ def _input_bytes(rows: DataFrame) -> int | None:
 
 def is_large(rows: DataFrame) -> bool:
     """Whether a batch plan reads enough for an extra look at the data to pay off. Unknown sizes count as large."""
-    size = 0 if rows.isStreaming else _input_bytes(rows)
+    size = 0 if rows.isStreaming else input_bytes(rows)
     return size is None or size > large_input_bytes(rows.sparkSession)
 
 
@@ -36,7 +36,7 @@ def _is_broadcast(lookup: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that alone would fill half a shuffle partition, and into how many pieces to cut each."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, partitions * _SAMPLED_BYTES_PER_PARTITION / (_input_bytes(rows) or 1))
+    fraction = min(1.0, partitions * _SAMPLED_BYTES_PER_PARTITION / (input_bytes(rows) or 1))
     # The rollup adds a row without a hash, which counts the whole sample and so comes first.
     counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
     commonest = counts.orderBy(F.desc("count"), "hash").take(_HOT_KEYS_SALTED + 1)

@@ -16,6 +16,10 @@ class Location:
     def _java_class(self, name: str):
         return getattr(self._spark._jvm, name)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -38,3 +42,7 @@ class Location:
     def move_to(self, target: str) -> None:
         if not self._system.rename(self._path, self._java_class("org.apache.hadoop.fs.Path")(target)):
             raise OSError(f"could not move {self._path.toString()} to {target}")
+
+    def remove(self) -> None:
+        """Delete the path and all below it. Only for what the caller has itself just made."""
+        self._system.delete(self._path, True)

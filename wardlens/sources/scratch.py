@@ -2,11 +2,25 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from wardlens.session import changed_settings
+from wardlens.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WORKSPACE_SETTINGS = {
+    # Each step ends in a written table, so its shuffle files are of no use afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # If a task that is run again deals its rows out differently, all that read from it are run again too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,20 +38,59 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _written_measured(rows: DataFrame, path: str, measures: dict[str, Column]) -> tuple[DataFrame, dict]:
+    observation = Observation()
+    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
+    return _written(observed, path), observation.get
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once and continue from a written table.
 
     This cuts the lineage and survives lost executors. It also gives the planner the table's true size,
     so that later joins broadcast it only if it really is small.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def materialize_measured(rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, also returning the given aggregates, which are taken during the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed, purpose), observation.get
+    return _written_measured(rows, scratch_folder(rows.sparkSession, purpose), measures)
+
+
+class Workspace:
+    """Tables that are needed only between the steps of one job. See :func:`workspace`."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def _new_path(self) -> str:
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        return _written(rows, self._new_path())
+
+    def measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        return _written_measured(rows, self._new_path(), measures)
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        table, measures = self.measured(rows, rows_written=F.count("*"))
+        return table, measures["rows_written"]
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A new folder of intermediate tables, removed at the end. Use :func:`materialize` for what has to last."""
+    folder = scratch_folder(spark, purpose)
+    location = Location(spark, folder)
+    location.make_folder()
+    try:
+        with changed_settings(spark, _WORKSPACE_SETTINGS):
+            yield Workspace(folder)
+    finally:
+        location.remove()
