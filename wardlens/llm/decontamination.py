@@ -70,7 +70,11 @@ def _sketched_items(benchmark: DataFrame, shingle_words: int, threshold: float)
 def _probes(docs: DataFrame, width: int, partitions: list[Row]) -> DataFrame:
     """The hashes of each document's shingles that lie under the ceiling of a partition that it is large enough for."""
     size = F.size("words") - width + 1
-    ceilings = [F.when(size >= partition.needed, F.lit(partition.ceiling).cast("long")) for partition in partitions]
+    ceilings = [
+        F.when(size >= partition.needed, F.lit(partition.ceiling).cast("long"))
+        for partition in partitions
+        if partition.width == width
+    ]
     sized = docs.select(*DOCUMENT_KEY, _words().alias("words")).withColumn("ceiling", F.array_max(F.array(*ceilings)))
     # An outer explode keeps the optimiser from splitting every text a second time to test for emptiness.
     starts = sized.withColumn("start", F.explode_outer(F.when(size > 0, F.sequence(F.lit(0), size - 1))))
@@ -86,10 +90,8 @@ def _matches(docs: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
         .collect()
     )
     widths = sorted({partition.width for partition in partitions})
-    probes = stack(
-        [docs.select(*DOCUMENT_KEY, F.col("doc_hash").alias("hash")).where("false")]
-        + [_probes(docs, width, [partition for partition in partitions if partition.width == width]) for width in widths]
-    )
+    no_probes = docs.select(*DOCUMENT_KEY, F.col("doc_hash").alias("hash")).where("false")
+    probes = stack([no_probes, *(_probes(docs, width, partitions) for width in widths)])
     index = work.table(items.select(F.explode("sketch").alias("hash"), "item", "sure_hits"))
     candidates = work.table(
         salted_join(probes, index, ["hash"], spread=F.col("doc_hash"))

@@ -143,7 +143,7 @@ def _fitted_search(vectors: DataFrame, count: int, threshold: float, recall: flo
 def embedding_components(
     embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99, sample_size: int = 1 << 16
 ) -> DataFrame:
-    """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id that it reaches) and ``kept`` (it is that id).
+    """Per row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id it reaches) and ``kept`` (it has that id).
 
     Vectors link if their cosine, in double precision, is at least ``threshold``, and never below it. ``n_links``
     counts the other rows linked directly. The index is fitted on at most ``sample_size`` vectors (64 or more) and holds
@@ -156,7 +156,8 @@ def embedding_components(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     usable = F.expr("exists(embedding, x -> x != 0) AND forall(embedding, x -> abs(x) < double('Infinity'))")
-    rows = Carried(embeddings, "vec_id", "embedding").rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
+    rows = Carried(embeddings, "vec_id", "embedding").rows
+    rows = rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     rows = rows.withColumns({"vector_hash": F.xxhash64("embedding"), "vector_check": F.hash("embedding")})
 
     with workspace(embeddings.sparkSession, "embeddings") as work:

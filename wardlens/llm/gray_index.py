@@ -107,8 +107,8 @@ def _node_at(depth: int) -> Column:
 def _children(pairs: DataFrame, level: DataFrame, max_distance: int) -> DataFrame:
     """The pairs ``(a, b)`` of this level's nodes that lie below the given pairs and may hold close fingerprints."""
     for side in "ab":
-        nodes = level.selectExpr(f"parent AS {side}", *(f"{name} AS {name}_{side}" for name in ("node", "mask", "pattern")))
-        pairs = pairs.join(nodes, side)
+        renamed = (f"{name} AS {name}_{side}" for name in ("node", "mask", "pattern"))
+        pairs = pairs.join(level.selectExpr(f"parent AS {side}", *renamed), side)
     near = f"bit_count((pattern_a ^ pattern_b) & mask_a & mask_b) <= {max_distance:d}"
     return pairs.where(f"(a != b OR node_a <= node_b) AND {near}").selectExpr("node_a AS a", "node_b AS b")
 

@@ -128,7 +128,8 @@ def _word_likelihoods(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray
     is_start[np.repeat(starts, cuts) + ranges(np.ones_like(cuts), cuts) * _LONGEST_WORD] = True
     starts = np.flatnonzero(is_start)
 
-    by_byte = sum(table.take(buckets, axis=0) for table, buckets in zip(model.log_probabilities, _ngram_buckets(letters)))
+    orders = zip(model.log_probabilities, _ngram_buckets(letters))
+    by_byte = sum(table.take(buckets, axis=0) for table, buckets in orders)
     by_word = np.stack([np.add.reduceat(column, starts) for column in by_byte.T]) / len(_ORDERS)
     relative = np.maximum(by_word - by_word.max(axis=0), -_STRONGEST_WORD)
     return np.exp(relative), np.diff(np.searchsorted(starts, offsets))

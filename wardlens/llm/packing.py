@@ -127,7 +127,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``offsets``."""
+    """One row per ``sequence_id`` of packed pieces: their ``ids`` end to end, ``doc_ids`` and ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return packed.groupBy("sequence_id").agg(pieces).select(
         "sequence_id",

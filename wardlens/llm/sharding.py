@@ -18,7 +18,9 @@ from wardlens.sources.scratch import materialize, workspace
 _RANGES_PER_SHARD = 64
 
 
-def _fitted(rows: DataFrame, copy: Column, shards: int, range_bytes: int) -> tuple[DataFrame, Splitters, list[KeyRange]]:
+def _fitted(
+    rows: DataFrame, copy: Column, shards: int, range_bytes: int
+) -> tuple[DataFrame, Splitters, list[KeyRange]]:
     key = F.struct(F.xxhash64(utf8("text")).alias("text"), rank_of("doc_id").alias("id"), copy.alias("copy"))
     keyed = rows.withColumns({"key": key, "size": F.octet_length(utf8("text")).cast("long") + 1})
     least_ranges = max(min(shards * _RANGES_PER_SHARD, MOST_RANGES), 2 * shards)

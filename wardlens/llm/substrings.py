@@ -25,6 +25,8 @@ from wardlens.llm.support.rows import Carried
 from wardlens.operators.joins import skew_join
 from wardlens.sources.scratch import Workspace, materialize, workspace
 
+_OCCURRENCES = "source long, start int, edge long, previous long"
+_SPANS = "text_hash long, text_bytes int, doc_rank long, start int, end int, words binary"
 _SLICE_BYTES = 1 << 20
 
 
@@ -118,21 +120,12 @@ def _compacted_paths(occurrences: DataFrame, work: Workspace) -> DataFrame:
 def _later_spans(texts: DataFrame, kmers: _Kmers, work: Workspace) -> DataFrame:
     """The ``[start, end)`` of every occurrence of a repeated path but its earliest."""
     texts = work.table(texts.withColumn("source", F.monotonically_increasing_id()))
-    occurrences = work.table(
-        map_batches(
-            texts.select("source", "content", "anchors"), kmers.edges, "source long, start int, edge long, previous long"
-        )
-    )
+    occurrences = work.table(map_batches(texts.select("source", "content", "anchors"), kmers.edges, _OCCURRENCES))
     paths = work.table(_compacted_paths(occurrences, work))
     span = F.struct("start", (F.col("start") + F.col("edges") + (kmers.width - 1)).alias("end"))
     located = skew_join(occurrences, paths, ["edge"]).groupBy("source").agg(F.collect_list(span).alias("spans"))
-    spans = work.table(
-        map_batches(
-            texts.join(located, "source").select(*FIRST_COPY_KEY, "content", "spans"),
-            _read_spans,
-            "text_hash long, text_bytes int, doc_rank long, start int, end int, words binary",
-        )
-    )
+    sources = texts.join(located, "source").select(*FIRST_COPY_KEY, "content", "spans")
+    spans = work.table(map_batches(sources, _read_spans, _SPANS))
     place = ["doc_rank", *TEXT_KEY, "start"]
     earliest = spans.groupBy("words").agg(F.min(F.struct(*place)).alias("first")).select("first.*")
     return spans.join(earliest, place, "left_anti").select(*TEXT_KEY, "start", "end")

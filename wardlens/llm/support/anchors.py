@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.support.batches import Columns, as_numpy, slices
@@ -83,10 +83,11 @@ def anchored_texts(
 
 def merged_spans(spans: DataFrame) -> DataFrame:
     """For each text, the maximal runs that its ``[start, end)`` spans cover, in order, as ``removed``."""
-    earlier = f"PARTITION BY {', '.join(TEXT_KEY)} ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_order = Window.partitionBy(TEXT_KEY).orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("opens", F.expr(f"coalesce(start > max(end) OVER ({earlier} 1 PRECEDING), true)"))
-        .withColumn("run", F.expr(f"max(if(opens, start, 0)) OVER (PARTITION BY {', '.join(TEXT_KEY)} ORDER BY start, end)"))
+        spans.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
+        .withColumn("run", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
         .groupBy(*TEXT_KEY, "run")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
         .groupBy(TEXT_KEY)

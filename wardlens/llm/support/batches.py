@@ -80,9 +80,8 @@ def map_groups(
     the work is much greater than the bytes suggest, so that the partitions are not merged.
     """
     together = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
-    return map_batches(
-        together.sortWithinPartitions(*keys), lambda batches: chain.from_iterable(map(work, _groups(batches, keys))), schema
-    )
+    together = together.sortWithinPartitions(*keys)
+    return map_batches(together, lambda batches: chain.from_iterable(map(work, _groups(batches, keys))), schema)
 
 
 def as_numpy(values: pa.Array) -> np.ndarray:
@@ -107,8 +106,8 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def byte_strings(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The memory of ``values`` between consecutive offsets, as binary strings, without a copy."""
-    bounds = (offsets * values.itemsize).astype(np.int64)
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+    bounds = pa.py_buffer(offsets.astype(np.int64) * values.itemsize)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -35,13 +35,13 @@ _SPACE = ord(" ")
 
 def _splits_at_spaces(definition: dict) -> bool:
     """Whether a tokenizer is a plain byte-level BPE, whose ids for a text are those of its words end to end."""
-    splitter = definition["pre_tokenizer"] or {}
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
         and splitter.get("use_regex", True)
-        and definition["model"].get("type") == "BPE"
-        and not any(definition["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and model.get("type") == "BPE"
+        and not any(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and not any(
             " " in token["content"] or token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition["added_tokens"]
@@ -157,7 +157,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                 doc, piece = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
                 ends = lengths[doc] - (counts[doc] - 1 - piece) * capacity
                 starts = np.maximum(ends - capacity, 0)
-                yield batch["doc_id"][rows].take(doc), piece, starts, ends - starts, byte_strings(ids, offsets_of(ends - starts))
+                contents = byte_strings(ids, offsets_of(ends - starts))
+                yield batch["doc_id"][rows].take(doc), piece, starts, ends - starts, contents
 
     texts = Carried(docs, "doc_id", "text").rows.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")

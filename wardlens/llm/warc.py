@@ -35,6 +35,7 @@ _RECORDS = (
     "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
     "payload binary, file_name string"
 )
+_FILE_INFO = b"software: wardlens\r\nformat: WARC File Format 1.1\r\n"
 _HEADER_BYTES = 512
 _BYTES_HELD = 1 << 22
 
@@ -97,7 +98,7 @@ class _Writer:
             "WARC-Filename": name,
             "Content-Type": "application/warc-fields",
         }
-        return warc_format.compressed_record(headers, b"software: wardlens\r\nformat: WARC File Format 1.1\r\n", self.level)
+        return warc_format.compressed_record(headers, _FILE_INFO, self.level)
 
     def _write_range(self, number: int, records: Iterator[bytes]) -> Iterator[Columns]:
         system, folder = FileSystem.from_uri(self.folder)
@@ -194,7 +195,7 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _page_of(headers: dict[str, str], block: bytes, file_name: str) -> tuple:
     http, payload = warc_format.split_http(block)
-    page_id, refers_to = (headers.get(name) and int(headers[name]) for name in ("warc-page-id", "warc-refers-to-page-id"))
+    page_id, refers_to = (text and int(text) for text in map(headers.get, ("warc-page-id", "warc-refers-to-page-id")))
     size, digest = int(http["content-length"]), warc_format.bare_digest(headers["warc-payload-digest"])
     if headers["warc-type"] == "revisit":
         payload = None

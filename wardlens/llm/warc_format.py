@@ -31,7 +31,7 @@ def header_uri(url: str | None) -> str:
 
 
 def http_head(payload_bytes: int) -> bytes:
-    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d" % payload_bytes + _BLANK_LINE
+    return b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % payload_bytes
 
 
 def _fields(lines: list[bytes]) -> dict[str, str]:
@@ -46,10 +46,10 @@ def split_http(block: bytes) -> tuple[dict[str, str], bytes]:
 
 def compressed_record(headers: dict[str, object], block: bytes, level: int) -> bytes:
     """One record as a gzip member of its own, with no time stamp. Headers whose value is None are left out."""
-    headers = headers | {"WARC-Block-Digest": labelled_digest(hashlib.sha256(block).digest()), "Content-Length": len(block)}
+    digest = labelled_digest(hashlib.sha256(block).digest())
+    headers = headers | {"WARC-Block-Digest": digest, "Content-Length": len(block)}
     head = "\r\n".join(f"{name}: {value}" for name, value in headers.items() if value is not None)
-    compressor = zlib.compressobj(level, wbits=_GZIP_WINDOW)
-    return compressor.compress(b"".join([_VERSION, head.encode(), _BLANK_LINE, block, _BLANK_LINE])) + compressor.flush()
+    return zlib.compress(b"".join([_VERSION, head.encode(), _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP_WINDOW)
 
 
 def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
