@@ -48,7 +48,9 @@ def find_roots(links: DataFrame, work: Workspace, links_per_task: int = 1 << 19)
     O(log^2 n) passes at worst. Uniting comes before each shuffle, so a hub sends one link per task, not one per
     neighbour. There are as many tasks as ``links_per_task`` calls for, and links that fit in one need one pass.
     """
-    forest, size = work.counted(map_batches(links, _unite_each_batch, _FOREST))
+    forest, size = work.counted(links)
+    if size > links_per_task:
+        forest, size = work.counted(map_batches(forest, _unite_each_batch, _FOREST))
     while size > links_per_task:
         dealt = forest.repartition(math.ceil(size / links_per_task), "node")
         united = work.table(map_batches(dealt, _unite_partition, _FOREST))
