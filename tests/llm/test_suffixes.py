@@ -46,10 +46,12 @@ def test_removals_match_brute_force(spark, window, bucket_size):
     assert_carried(result, "kept", "removed")
 
 
-def test_matches_that_are_not_neighbours_in_the_array_cross_buckets(spark):
+@pytest.mark.parametrize("most_splitters", [2, 100])
+def test_matches_that_are_not_neighbours_in_the_array_cross_buckets(spark, most_splitters):
     bits = Prose(5, "0 1")
     rows = [(number, bits.text(4).replace(" ", "") + "=" + "m" * 9 + "=" + bits.text(4)) for number in range(400)]
-    assert found(remove_repeated_bytes(documents(spark, rows), 21, bucket_size=30)) == Counter(brute_force(rows, 21))
+    result = remove_repeated_bytes(documents(spark, rows), 21, bucket_size=30, most_splitters=most_splitters)
+    assert found(result) == Counter(brute_force(rows, 21))
 
 
 def test_the_end_of_a_very_long_text_is_searched(spark):

@@ -3,13 +3,17 @@
 The array holds the suffixes that start at anchors with shared seeds, each with the bytes that precede it. Sampled
 splitters range-partition them by their leading bytes, and each bucket is sorted by multikey quicksort, forwards by
 suffix and backwards by context. A window that starts ``n`` bytes before its anchor is repeated exactly if another
-suffix shares its last ``n`` bytes of context and the rest of its length as a prefix. Windows whose prefix reaches the
-bucket's first or last suffix may have their match in another bucket, and are compared across the boundaries.
+suffix shares its last ``n`` bytes of context and the rest of its length as a prefix.
+
+A match in another bucket must share that prefix with this bucket's first or last suffix. So the suffixes, cut to what
+they share with a boundary, are partitioned once more, now by context, and searched in the same way. The few windows
+that reach a boundary both times are compared one by one.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
@@ -26,11 +30,15 @@ from wardlens.llm.support.batches import Columns, as_numpy, flat_bytes, map_batc
 from wardlens.llm.support.rows import Carried, utf8
 from wardlens.operators.common import stack
 from wardlens.operators.joins import skew_join
+from wardlens.session import changed_settings
 from wardlens.sources.scratch import Workspace, materialize, workspace
 
+_SPAN = [*TEXT_KEY, "start", "end"]
+# A row without a suffix or a window is a span that is known to be repeated.
 _SUFFIXES = "text_hash long, text_bytes int, start int, end int, suffix binary, context binary"
-_FINDINGS = "text_hash long, text_bytes int, start int, end int, open_window binary"
+_WINDOWS = "text_hash long, text_bytes int, start int, end int, window binary"
 _SUFFIXES_HELD = 8192
+_SPLITTER_SAMPLE = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "16"}
 
 
 class _SortedStrings:
@@ -46,13 +54,70 @@ class _SortedStrings:
             done += len(chunk)
         order = multikey_quicksort(self.padded)
         self._shared = common_prefixes(self.padded, order)
-        self._place = np.empty_like(order)
-        self._place[order] = np.arange(len(order))
+        self.place = np.empty_like(order)
+        self.place[order] = np.arange(len(order))
+
+    def classes(self, prefix: int) -> np.ndarray:
+        """Numbers, rising from 0 in sorted order, that are equal for the strings that share so long a prefix."""
+        return np.cumsum(self._shared < prefix)[self.place]
+
+    def shared_with_ends(self) -> np.ndarray:
+        """The longest prefix that each string shares with the first or the last one."""
+        with_first = np.minimum.accumulate(self._shared)
+        with_last = np.minimum.accumulate(np.roll(self._shared, -1)[::-1])[::-1]
+        return np.minimum(np.maximum(with_first, with_last)[self.place], self.lengths)
+
+
+class _Bucket:
+    """A range of the suffix array, sorted both ways."""
+
+    def __init__(self, rows: pa.Table, window: int, reach: int):
+        self._window, self._reach = window, reach
+        self._ahead, self._behind = _SortedStrings(rows["suffix"], window), _SortedStrings(rows["context"], reach)
+        self._hashes, self._sizes, starts = (rows[name].to_numpy() for name in (*TEXT_KEY, "start"))
+        self._anchors = starts + self._behind.lengths
 
-    def classes(self, prefix: int, rows: np.ndarray) -> tuple[np.ndarray, int]:
-        """Numbers, in sorted order from 0, that are equal for rows that share so long a prefix; and the last number."""
-        numbers = np.cumsum(self._shared < prefix)
-        return numbers[self._place[rows]], numbers[-1]
+    def _spans(self, rows: np.ndarray, before: np.ndarray | int, after: np.ndarray | int) -> Columns:
+        return self._hashes[rows], self._sizes[rows], self._anchors[rows] - before, self._anchors[rows] + after
+
+    def _windows(self, back: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows with a window that starts ``back`` bytes early, equal ones together, and which lead their kind."""
+        rows = np.flatnonzero((self._behind.lengths >= back) & (self._ahead.lengths >= self._window - back))
+        kinds = self._ahead.classes(self._window - back)[rows] << 32 | self._behind.classes(back)[rows]
+        order = np.argsort(kinds)
+        return rows[order], run_starts(kinds[order])
+
+    def repeated_spans(self) -> Columns:
+        """What the windows that occur twice in this bucket cover. Those of one anchor all overlap."""
+        nearest, farthest = np.full(len(self._anchors), -1), np.full(len(self._anchors), -1)
+        for back in range(self._reach + 1):
+            rows, leads = self._windows(back)
+            repeated = rows[~(leads & np.roll(leads, -1))]
+            nearest[repeated[nearest[repeated] < 0]] = back
+            farthest[repeated] = back
+        rows = np.flatnonzero(nearest >= 0)
+        return self._spans(rows, farthest[rows], self._window - nearest[rows])
+
+    def open_suffixes(self) -> Columns:
+        """For a range by suffix: one of each stretch that may continue in a neighbouring range."""
+        shared, distinct = self._ahead.shared_with_ends(), {}
+        for row in np.flatnonzero(shared >= self._window - self._reach).tolist():
+            suffix, context = self._ahead.padded[row], self._behind.padded[row]
+            distinct[suffix[: shared[row]].tobytes(), context[: self._behind.lengths[row]].tobytes()] = row
+        rows = np.array(list(distinct.values()))
+        return *self._spans(rows, self._behind.lengths[rows], shared[rows]), *zip(*distinct)
+
+    def open_windows(self) -> Iterator[Columns]:
+        """For a range by seed and context: one of each window that may occur in a neighbouring range, as a digest."""
+        seeds = self._ahead.classes(self._window - self._reach)
+        order = np.lexsort([self._behind.place, seeds])
+        for back in range(self._reach + 1):
+            rows, leads = self._windows(back)
+            lead_ins = seeds << 32 | self._behind.classes(back)
+            rows = rows[leads & ((lead_ins[rows] == lead_ins[order[0]]) | (lead_ins[rows] == lead_ins[order[-1]]))]
+            contents = np.hstack([self._behind.padded[rows, :back], self._ahead.padded[rows, : self._window - back]])
+            digests = [blake2b(content, digest_size=16, salt=b"%d" % back).digest() for content in contents]
+            yield *self._spans(rows, back, self._window - back), np.array(digests, object)
 
 
 @dataclass(frozen=True)
@@ -78,19 +143,19 @@ class _Repeats:
         return found, np.array([xxh3_64_intdigest(text[at : at + seed]) for at in found.tolist()], np.uint64)
 
     def _suffixes_of(self, key: tuple[int, int], text: bytes, places: list[int]) -> Iterator[tuple]:
-        """A stretch that the text has had before is repeated for certain, and is reported as a span with no suffix."""
-        seen: dict[tuple[bytes, bytes], tuple | None] = {}
+        """A stretch that occurs twice in the text is repeated for certain, and enters the array only once."""
+        seen: dict[tuple[bytes, bytes], slice] = {}
+        repeated = np.zeros(len(text), bool)
         for at in places:
-            start, end = max(at - self.reach, 0), min(at + self.window, len(text))
-            stretch = text[at:end], text[start:at][::-1]
-            if stretch not in seen:
-                seen[stretch] = (*key, start, end, None, None)
-                yield *key, start, end, *stretch
-                continue
-            yield *key, start, end, None, None
-            if first := seen[stretch]:
-                seen[stretch] = None
-                yield first
+            span = slice(max(at - self.reach, 0), min(at + self.window, len(text)))
+            stretch = text[at : span.stop], text[span.start : at][::-1]
+            if seen.setdefault(stretch, span) is span:
+                yield *key, span.start, span.stop, *stretch
+            else:
+                repeated[span] = repeated[seen[stretch]] = True
+        if len(seen) < len(places):
+            for start, end in np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).tolist():
+                yield *key, start, end, None, None
 
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
@@ -106,61 +171,64 @@ class _Repeats:
         if held:
             yield list(zip(*held))
 
-    def search_bucket(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Spans that repeat within the bucket, and one occurrence of each window that is open at a boundary."""
-        if not (batches := list(batches)):
-            return
-        bucket = pa.Table.from_batches(batches)
-        hashes, sizes, starts = (bucket[name].to_numpy().copy() for name in (*TEXT_KEY, "start"))
-        ahead, behind = _SortedStrings(bucket["suffix"], self.window), _SortedStrings(bucket["context"], self.reach)
-        del bucket, batches
-        places = starts + behind.lengths
-        nearest, farthest = np.full(len(places), -1), np.full(len(places), -1)
-
-        for back in range(self.reach + 1):
-            rows = np.flatnonzero((behind.lengths >= back) & (ahead.lengths >= self.window - back))
-            prefix, last_prefix = ahead.classes(self.window - back, rows)
-            context, last_context = behind.classes(back, rows)
-            windows = prefix * (last_context + 1) + context
-            order = np.argsort(windows)
-            rows, prefix, first = rows[order], prefix[order], run_starts(windows[order])
-
-            repeated = rows[~(first & np.roll(first, -1))]
-            nearest[repeated[nearest[repeated] < 0]] = back
-            farthest[repeated] = back
+    def _buckets(self, batches: Iterator[pa.RecordBatch], cut_at: int | None) -> Iterator[_Bucket]:
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([*(held.to_batches() if held else []), batch])
+            while cut_at and held.num_rows > cut_at:
+                yield _Bucket(held[:cut_at], self.window, self.reach)
+                held = held[cut_at:]
+        if held:
+            yield _Bucket(held, self.window, self.reach)
 
-            rows = rows[first & ((prefix == 0) | (prefix == last_prefix))]
-            contents = np.hstack([behind.padded[rows, :back], ahead.padded[rows, : self.window - back]])
-            digests = [blake2b(row, digest_size=16, salt=b"%d" % back).digest() for row in contents]
-            yield hashes[rows], sizes[rows], places[rows] - back, places[rows] - back + self.window, digests
+    def search_by_suffix(self, batches: Iterator[pa.RecordBatch], cut_at: int | None) -> Iterator[Columns]:
+        for bucket in self._buckets(batches, cut_at):
+            spans = bucket.repeated_spans()
+            yield *spans, *[pa.nulls(len(spans[0]), pa.binary())] * 2
+            yield bucket.open_suffixes()
 
-        rows = np.flatnonzero(nearest >= 0)
-        spans = places[rows] - farthest[rows], places[rows] - nearest[rows] + self.window
-        yield hashes[rows], sizes[rows], *spans, pa.nulls(len(rows), pa.binary())
+    def search_by_context(self, batches: Iterator[pa.RecordBatch], cut_at: int | None) -> Iterator[Columns]:
+        for bucket in self._buckets(batches, cut_at):
+            spans = bucket.repeated_spans()
+            yield *spans, pa.nulls(len(spans[0]), pa.binary())
+            yield list(map(np.concatenate, zip(*bucket.open_windows())))
 
 
-def _repeated_spans(texts: DataFrame, repeats: _Repeats, bucket_size: int, work: Workspace) -> DataFrame:
-    suffixes, found = work.measured(map_batches(texts, repeats.suffixes, _SUFFIXES), suffixes=F.count("suffix"))
-    # Equal suffixes are ordered by where they occur, so that the splitters divide even the commonest passage.
-    buckets = suffixes.where("suffix IS NOT NULL").repartitionByRange(
-        max(math.ceil(found["suffixes"] / bucket_size), 1), "suffix", *TEXT_KEY, "start"
-    )
-    findings = work.table(map_batches(buckets, repeats.search_bucket, _FINDINGS))
-    across = (
-        findings.where("open_window IS NOT NULL")
-        .withColumn("buckets", F.count("*").over(Window.partitionBy("open_window")))
-        .where("buckets > 1")
-    )
-    parts = suffixes.where("suffix IS NULL"), findings.where("open_window IS NULL"), across
-    return stack(part.select(*TEXT_KEY, "start", "end") for part in parts)
+def _repeated_spans(
+    texts: DataFrame, repeats: _Repeats, bucket_size: int, most_splitters: int, work: Workspace
+) -> DataFrame:
+    seed = F.substring("suffix", 1, repeats.window - repeats.reach)
+    searches = [
+        (["suffix"], repeats.search_by_suffix, _SUFFIXES),
+        ([seed, "context"], repeats.search_by_context, _WINDOWS),
+    ]
+    rows, spans = map_batches(texts, repeats.suffixes, _SUFFIXES), []
+    with changed_settings(texts.sparkSession, _SPLITTER_SAMPLE):
+        for leading, search, schema in searches:
+            rows, found = work.measured(rows, suffixes=F.count("suffix"))
+            spans.append(rows.where("suffix IS NULL"))
+            # Equal suffixes are ordered by where they occur, so that the splitters divide even the commonest passage.
+            buckets, key = max(math.ceil(found["suffixes"] / bucket_size), 1), [*leading, *TEXT_KEY, "start"]
+            ranges = rows.where("suffix IS NOT NULL").repartitionByRange(min(buckets, most_splitters + 1), *key)
+            cut_at = bucket_size if buckets > most_splitters + 1 else None
+            ranges = ranges.sortWithinPartitions(*leading) if cut_at else ranges
+            rows = map_batches(ranges, partial(search, cut_at=cut_at), schema)
+        rows = work.table(rows)
+    across = rows.where("window IS NOT NULL").withColumn("buckets", F.count("*").over(Window.partitionBy("window")))
+    return stack(part.select(_SPAN) for part in (*spans, rows.where("window IS NULL"), across.where("buckets > 1")))
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, bucket_size: int = 1 << 15) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 400, bucket_size: int = 1 << 15, most_splitters: int = 4095
+) -> DataFrame:
     """Remove every byte covered by a string of ``min_bytes`` that also starts anywhere else in the corpus.
 
     Adds ``n_bytes``, ``n_removed``, ``removed`` (the maximal ``[start, end)`` runs) and ``kept`` (the remaining UTF-8
     bytes; a cut may fall inside a character). All occurrences go, overlapping ones and those within one document
-    included. Matches never cross documents. ``bucket_size`` bounds a task's memory and does not affect the result.
+    included. Matches never cross documents.
+
+    ``bucket_size`` bounds a task's memory and ``most_splitters`` the sample; neither affects the result. Where more
+    buckets are needed than the splitters give, each range is sorted on disk and cut into several.
 
     A null text counts as empty. Every row is a document whatever its id, so a repeated row is a copy and is removed
     from both. Columns named like the results are replaced.
@@ -171,7 +239,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, bucket_size: in
     keyed, repeats = anchors.with_text_key(table.rows), _Repeats(min_bytes)
     with workspace(docs.sparkSession, "suffixes") as work:
         firsts = work.table(anchors.first_copies(keyed))
-        spans = _repeated_spans(anchors.anchored_texts(keyed, firsts, repeats.seeds), repeats, bucket_size, work)
+        texts = anchors.anchored_texts(keyed, firsts, repeats.seeds)
+        spans = _repeated_spans(texts, repeats, bucket_size, most_splitters, work)
         unique = materialize(firsts.where("copies = 1").join(anchors.merged_spans(spans), TEXT_KEY, "left"), "spans")
 
     size, removed = F.col("text_bytes"), F.col("removed")
