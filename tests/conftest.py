@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }
     )
@@ -45,14 +46,20 @@ def settings(spark) -> Iterator[Callable[[dict], None]]:
             spark.conf.set(name, value)
 
 
+def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_hospital() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_hospital() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -16,9 +16,17 @@ from wardlens.operators.cleaning import clean_labs
 from wardlens.operators.screening import score_labs
 from wardlens.plans.definitions import sql_definition
 from wardlens.schemas import RAW_TABLES
+from wardlens.session import LARGE_INPUT_SETTING
 
 CREATININE, BILIRUBIN, PLATELETS, OXYGEN = 50912, 50885, 51265, 50821
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Sends any input down the path that large ones take.
+ALWAYS_SALT = NO_BROADCAST | {LARGE_INPUT_SETTING: "0"}
+
+# The DuckDB types that Spark knows under another name.
+_SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
+
 
 def at(hours: float = 0, **more: float) -> datetime:
     """A time counted from the start of 2150."""
@@ -91,6 +99,7 @@ def defined(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
 
 
 def assert_same_rows(actual: DataFrame, expected: duckdb.DuckDBPyRelation) -> None:
-    assert actual.columns == expected.columns
+    kinds = (str(kind).lower() for kind in expected.types)
+    assert actual.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
     found, wanted = bag(actual), bag(expected.fetchall())
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}, missing: {list(wanted - found)[:3]}"

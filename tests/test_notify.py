@@ -24,7 +24,7 @@ def test_the_outbox_holds_one_payload_per_line_and_none_without_alerts(spark, me
     assert len(lines) == alerts.count()
 
 
-def test_failures_are_retried_and_delivered_messages_are_not_sent_again(spark, worked_hospital, tmp_path):
+def test_failures_are_retried_and_settled_messages_are_left_alone(spark, worked_hospital, tmp_path, monkeypatch):
     outbox, receipts, calls = (str(tmp_path / name) for name in ("outbox", "receipts", "calls"))
     alerts = alert_rows(spark, worked_hospital)
     Outbox(spark, outbox).post(alerts.unionByName(alerts.where("labevent_id = 2")))
@@ -38,13 +38,18 @@ def test_failures_are_retried_and_delivered_messages_are_not_sent_again(spark, w
 
         return post
 
-    def deliver(answers: dict[int, list[int]]):
-        sent = deliver_outbox(spark, outbox, receipts, service(answers), senders=2, pause_seconds=0)
+    def deliver(answers: dict[int, list[int]], **options):
+        sent = deliver_outbox(spark, outbox, receipts, service(answers), senders=2, pause_seconds=0, **options)
         return bag(sent.select("labevent_id", "copies", "attempts", "delivered"))
 
     shaky = {2: [200], 4: [429, 0, 200], 5: [500] * 4, 6: [403]}
     assert deliver(shaky) == bag([(2, 2, 1, True), (4, 1, 3, True), (5, 1, 4, False), (6, 1, 1, False)])
-    assert deliver({5: [200], 6: [204]}) == bag([(2, 2, 1, True), (4, 1, 3, True), (5, 1, 1, True), (6, 1, 1, True)])
+    delivered = [(2, 2, 1, True), (4, 1, 3, True), (5, 1, 1, True)]
+    assert deliver({5: [200]}) == bag([*delivered, (6, 1, 1, False)])
+    with monkeypatch.context() as patch:
+        patch.delattr(Outbox, "read")
+        assert deliver({}) == bag([*delivered, (6, 1, 1, False)])
+    assert deliver({6: [204]}, resend_refused=True) == bag([*delivered, (6, 1, 1, True)])
     logged = (tmp_path / "calls").read_text().splitlines()
     assert len(logged) == 11 and len(set(logged)) == 4
 

@@ -2,10 +2,11 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import bag, failing, frame
-from wardlens.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from tests.support import ALWAYS_SALT, bag, failing, frame
+from wardlens.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, workspace
 from wardlens.sources.tables import BatchLog, Table
 
 
@@ -23,13 +24,22 @@ def test_a_stopped_write_leaves_the_earlier_table_and_a_rerun_replaces_it(spark,
 
     table.replace(table.read().withColumn("value", F.lit("new")))
     assert table.read().collect() == [(1, "new")]
-    assert Path(table.superseded()[0]).name == "version=00000001-full"
-    assert table.current()[0].path not in table.superseded()
+    assert table.superseded() == []
+
+
+def test_ten_rebuilds_take_three_folders_and_the_last_two_stay_readable(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    *_, previous, last = [table.replace(pairs(spark, (number, "built"))) for number in range(10)]
+    assert previous.collect() == [(8, "built")] and last.collect() == table.read().collect() == [(9, "built")]
+    assert len(list(tmp_path.iterdir())) == 3
+    assert [Path(path).name for path in table.superseded()] == ["slot-0001"]
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
 
 
 def test_files_without_a_marker_are_not_read(spark, tmp_path):
     table = Table(spark, str(tmp_path))
-    pairs(spark, (1, "unfinished")).write.parquet(str(tmp_path / "version=00000001-full"))
+    pairs(spark, (1, "unfinished")).write.parquet(str(tmp_path / "slot-0000"))
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(pairs(spark))
@@ -45,7 +55,7 @@ def test_insert_absent_keeps_what_is_stored(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, tmp_path):
-    table, expected = Table(spark, str(tmp_path), fold_after=5), []
+    table, expected = Table(spark, str(tmp_path), fold_after=4), []
     batches = [
         [(1, "a"), (1, "b"), (2, "a"), (3, "a")],
         [(1, "c")],
@@ -63,6 +73,46 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_folding(spark, tmp_p
     assert bag(Table(spark, str(tmp_path)).read(matching=keys)) == bag([(3, "a"), (4, "f")])
 
 
+def test_small_changes_are_folded_without_rewriting_the_base_and_none_make_no_version(spark, tmp_path):
+    table = Table(spark, str(tmp_path), fold_after=3)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"), ["key"])
+    (base,) = table.current()
+    for number in range(6):
+        table.upsert(pairs(spark, (0, f"take {number}"), (-number, "new")).dropDuplicates(["key"]), ["key"])
+    versions = table.current()
+    table.upsert(pairs(spark), ["key"])
+    assert table.current() == versions and versions[0] == base and len(versions) == 3
+    assert bag(table.read().where("key < 1")) == bag([(0, "take 5"), *((-number, "new") for number in range(1, 6))])
+    assert table.read().count() == 20_005
+
+
+def test_a_large_base_is_not_shuffled_to_read_or_match_it(spark, tmp_path, settings):
+    settings(ALWAYS_SALT | {"spark.sql.adaptive.enabled": "false"})
+    table = Table(spark, str(tmp_path / "a table's folder"))
+    table.upsert(pairs(spark, *((number, "old") for number in range(100))), ["key"])
+    table.upsert(pairs(spark, (1, "new")), ["key"])
+    matched = table.read(matching=frame(spark, [(1,), (2,)], "key long"))
+    assert bag(matched) == bag([(1, "new"), (2, "old")])
+    for rows in (table.read(), matched):
+        step, down_to_the_base = rows._jdf.queryExecution().executedPlan(), []
+        while not step.children().isEmpty():
+            step = step.children().head()
+            down_to_the_base.append(step.nodeName())
+        assert step.bucketedScan() and "Exchange" not in down_to_the_base
+
+
+def test_a_name_belongs_to_one_whole_table(spark, tmp_path):
+    table, other = (Table(spark, str(tmp_path / name)) for name in ("one", "other"))
+    table.replace(other.replace(pairs(spark, (1, "a"))))
+    table.publish_as("named.pairs")
+    with pytest.raises(ValueError, match="taken"):
+        other.publish_as("named.pairs")
+    with pytest.raises(ValueError, match="as a whole"):
+        table.upsert(pairs(spark, (1, "b")), ["key"])
+    table.replace(spark.sql("SELECT 2.5D AS another_column"))
+    assert spark.table("named.pairs").collect() == [(2.5,)]
+
+
 def test_rows_with_other_columns_are_refused_before_they_spoil_the_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     stored = table.replace(pairs(spark, (1, "a")))
@@ -85,6 +135,13 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_a_workspace_removes_its_own_tables_only(spark):
+    with workspace(spark, "steps") as work:
+        passing, count = work.counted(spark.range(3))
+        lasting, (passing_file, *_) = materialize(passing, "numbers"), passing.inputFiles()
+    assert lasting.count() == count == 3 and not Path(passing_file.removeprefix("file:")).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://somewhere:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -19,6 +19,11 @@ def mentions_any(text: str, keywords: Sequence[str]) -> Column:
     return F.col(text).rlike("(?i)" + "|".join(re.escape(keyword) for keyword in keywords))
 
 
+def sql_text(text: str) -> str:
+    """A text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def surrogate_key(*columns: str) -> Column:
     """Hex SHA-256 of the natural key's parts as text, joined by a vertical bar; null if a part is null."""
     natural_key = " || '|' || ".join(f"string({column})" for column in columns)

@@ -1,33 +1,58 @@
 """Delivering the outbox to the care team's chat service."""
 
+from http import HTTPStatus
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import surrogate_key
 from wardlens.sources.outbox import Outbox
+from wardlens.sources.scratch import materialize
 from wardlens.sources.tables import Table
 from wardlens.sources.webhook import Post, send_all
 
 
 def deliver_outbox(
-    spark: SparkSession, outbox_root: str, receipts_root: str, post: Post, senders: int = 4, pause_seconds: float = 1
+    spark: SparkSession,
+    outbox_root: str,
+    receipts_root: str,
+    post: Post,
+    senders: int = 4,
+    pause_seconds: float = 1,
+    resend_refused: bool = False,
 ) -> DataFrame:
-    """Send every payload that has no receipt of delivery yet, and return all receipts.
+    """Send every payload that has been neither delivered nor refused, and return all receipts.
 
-    Identical payloads of one posting go out as one message, and its receipt counts the ``copies``. A
-    message that fails does not hold up the others and is tried again by the next run. Delivery is at least
-    once: a task that is lost midway sends again, under the same idempotency keys.
+    Identical payloads of one posting go out as one message, and its receipt counts the ``copies``. A message that
+    fails for a passing reason does not hold up the others and is tried again by the next run. One that the service
+    refuses is sent again only with ``resend_refused``. A posting with nothing left to try is never read again.
+    Delivery is at least once: a task that is lost midway sends again, under the same idempotency keys.
     """
-    receipts = Table(spark, receipts_root)
+    outbox, receipts = Outbox(spark, outbox_root), Table(spark, receipts_root)
+    settled = Table(spark, f"{receipts_root}/settled")
+    done = {row.posting for row in settled.read().collect()} if settled.exists() and not resend_refused else set()
+    postings = [posting for posting in outbox.current() if posting.slot not in done]
+    if not postings:
+        return receipts.read()
+
+    slots = [posting.slot for posting in postings]
+    is_open, status = F.col("posting").isin(slots), F.col("http_status")
+    is_final = status.between(200, 499) & (status != HTTPStatus.TOO_MANY_REQUESTS.value)
     pending = (
-        Outbox(spark, outbox_root)
-        .read()
+        outbox.read(postings)
         .groupBy("posting", "labevent_id", "payload")
         .agg(F.count("*").alias("copies"))
         .select(surrogate_key("posting", "payload").alias("message_key"), "*")
     )
     if receipts.exists():
-        pending = pending.join(receipts.read().where("delivered"), "message_key", "left_anti")
+        closed = receipts.read().where(is_open & (F.col("delivered") if resend_refused else is_final))
+        pending = pending.join(closed, "message_key", "left_anti")
     sent = send_all(pending, post, senders, pause_seconds=pause_seconds)
-    receipts.upsert(sent.withColumn("delivered", F.col("http_status").between(200, 299)), ["message_key"])
+    sent = materialize(sent.withColumn("delivered", status.between(200, 299)), "sent")
+    receipts.upsert(sent, ["message_key"])
+
+    unsettled = sent.where(~is_final).agg(F.collect_set("posting")).first()[0]
+    names = pa.array(sorted({*done, *slots} - {*unsettled}), pa.string())
+    settled.replace(spark.createDataFrame(pa.table({"posting": names})))
     return receipts.read()

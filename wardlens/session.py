@@ -1,8 +1,10 @@
 """The Spark session that the command line uses, and a way to keep it busy with independent work."""
 
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +26,8 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates more classes than the default 100, and would compile them all again next time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Published tables move with every rebuild, and sessions that do not cache their location follow at once.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -54,6 +58,14 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def share_import_root(spark: SparkSession) -> None:
+    """Let Python workers also look for the library where this process found it, so that a checkout runs as it is."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, root]))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

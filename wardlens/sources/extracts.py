@@ -24,7 +24,7 @@ EXTRACTS = {
 
 def export_csv(rows: DataFrame, root: str) -> str:
     """Publish the rows as headed CSV in place of any earlier export, and return the folder of the files."""
-    writer = rows.write.options(
+    writer = rows.write.mode("overwrite").options(
         header=True,
         escape='"',
         ignoreLeadingWhiteSpace=False,

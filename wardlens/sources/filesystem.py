@@ -16,13 +16,21 @@ class Location:
     def _java_class(self, name: str):
         return getattr(self._spark._jvm, name)
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path with its scheme and authority, which means the same on every machine."""
+        return self._system.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """:meth:`qualified`, with special characters escaped."""
         return self._system.makeQualified(self._path).toUri().toString()
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at and below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def matches(self) -> list[str]:
         """The paths that match this one when it is read as a glob, in order."""
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path) or ())

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardlens.functions.text import alert_message, alerted_lab_id, chat_payload, payload_text
-from wardlens.sources.tables import Version, VersionedFolder
+from wardlens.sources.tables import Version, VersionedFolder, slot_of_row
 
 
 class Outbox(VersionedFolder):
@@ -14,18 +14,16 @@ class Outbox(VersionedFolder):
     def post(self, alerts: DataFrame, label: str = "alerts") -> DataFrame:
         """Write a payload for each alert row, and return that posting as :meth:`read` would."""
         payloads = alerts.select(alert_message().alias("message")).select(chat_payload("message"))
-        return self._scan([self.publish(label, payloads.write.text)])
+        return self.read([self.publish(label, payloads.write.mode("overwrite").text)])
 
     def post_once(self, alerts: DataFrame, label: str) -> None:
         """:meth:`post`, unless a posting with this label has been made before."""
         if all(version.label != label for version in self.finished()):
             self.post(alerts, label)
 
-    def read(self) -> DataFrame:
-        """Every payload posted, with its ``message``, the ``labevent_id`` it is about and its ``posting``."""
-        return self._scan(self.current())
-
-    def _scan(self, postings: Sequence[Version]) -> DataFrame:
-        lines = self.spark.read.option("basePath", self.root).text([posting.path for posting in postings])
-        opened = lines.toDF("payload", "posting").withColumn("message", payload_text("payload"))
+    def read(self, postings: Sequence[Version] | None = None) -> DataFrame:
+        """The payloads of all or some postings, with their ``message``, ``labevent_id`` and ``posting``."""
+        lines = self.spark.read.text([posting.path for posting in (self.current() if postings is None else postings)])
+        opened = lines.select("value", slot_of_row()).toDF("payload", "posting")
+        opened = opened.withColumn("message", payload_text("payload"))
         return opened.select(alerted_lab_id("message").alias("labevent_id"), "message", "payload", "posting")

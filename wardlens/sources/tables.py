@@ -1,30 +1,41 @@
 """Parquet tables that stay readable while they are being replaced.
 
 Overwriting a Parquet folder first empties it, so a stopped job would leave no table at all. Here each
-write goes to a new numbered folder and counts only once its marker file exists::
+write goes to a slot that no reader needs, and counts only once its marker file exists::
 
-    icu_cohort_clean/version=00000001-full/_FINISHED
-    icu_cohort_clean/version=00000002-full/            <- stopped midway, so never read
+    icu_cohort_clean/slot-0000/_FINISHED-00000004-full    <- current
+    icu_cohort_clean/slot-0001/                           <- stopped midway, so never read
+    icu_cohort_clean/slot-0002/_FINISHED-00000003-full    <- kept for readers that are still at work
 
-Nothing is ever deleted; :meth:`VersionedFolder.superseded` tells a retention policy what may go. A table
-must have one writer at a time.
+The last ``spark.wardlens.keptVersions`` (2) states of a table stay readable. A write overwrites the slot of an
+older one, so storage does not grow with the number of rebuilds. A table must have one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardlens.session import side_by_side
+from wardlens.functions.text import sql_text
+from wardlens.operators.common import stack
+from wardlens.operators.salting import is_large
+from wardlens.session import shuffle_partitions, side_by_side
 from wardlens.sources.filesystem import Location
 
+KEPT_VERSIONS_SETTING = "spark.wardlens.keptVersions"
+
 FULL = "full"
 _CHANGES = "changes"
+_COMPACTED = "compacted"  # stands for everything between the last full version and itself
 _MARKER = "_FINISHED"
 _FOLD_AFTER = 96  # a day of batches, at one every 15 minutes
+_REWRITE_SHARE = 0.25
 
 
 class Version(NamedTuple):
@@ -33,10 +44,34 @@ class Version(NamedTuple):
     path: str
 
     @classmethod
-    def at(cls, path: str) -> "Version":
-        number, _, label = path.rpartition("/version=")[2].partition("-")
+    def marked_by(cls, marker: str) -> "Version":
+        path, _, name = marker.rpartition(f"/{_MARKER}-")
+        number, _, label = name.partition("-")
         return cls(int(number), label, path)
 
+    @property
+    def marker(self) -> str:
+        return f"{self.path}/{_MARKER}-{self.number:08d}-{self.label}"
+
+    @property
+    def slot(self) -> str:
+        return self.path.rpartition("/")[2]
+
+
+def slot_of_row() -> Column:
+    """The :attr:`Version.slot` from which a scanned row comes."""
+    return F.regexp_extract("_metadata.file_path", r".*/(slot-\d+)/", 1)
+
+
+def _in_effect(versions: Sequence[Version]) -> list[Version]:
+    """The versions that make up the state after these have been published."""
+    state = []
+    for version in versions:
+        if version.label in (FULL, _COMPACTED):
+            state = [base for base in state[:1] if version.label == _COMPACTED and base.label == FULL]
+        state.append(version)
+    return state
+
 
 class VersionedFolder:
     """Numbered outputs below one root, each either finished or invisible."""
@@ -45,41 +80,62 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _started(self) -> list[Version]:
-        return [Version.at(path) for path in Location(self.spark, f"{self.root}/version=*").matches()]
-
     def finished(self) -> list[Version]:
-        markers = Location(self.spark, f"{self.root}/version=*/{_MARKER}").matches()
-        return [Version.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+        return sorted(map(Version.marked_by, Location(self.spark, f"{self.root}/slot-*/{_MARKER}-*").matches()))
 
     def exists(self) -> bool:
         return bool(self.finished())
 
     def current(self) -> list[Version]:
-        """The last full version, if there is one, and everything finished since."""
+        """The last full version, if there is one, and what has been added to it since."""
         versions = self.finished()
         if not versions:
             raise FileNotFoundError(f"nothing has been published at {self.root}")
-        last_full = max((version.number for version in versions if version.label == FULL), default=0)
-        return [version for version in versions if version.number >= last_full]
+        return _in_effect(versions)
+
+    def _expired(self, versions: Sequence[Version]) -> list[Version]:
+        kept = max(int(self.spark.conf.get(KEPT_VERSIONS_SETTING, "2")), 1)
+        ends = range(len(versions), max(len(versions) - kept, 0), -1)
+        needed = {version for end in ends for version in _in_effect(versions[:end])}
+        return [version for version in versions if version not in needed]
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader will open: replaced versions and abandoned attempts."""
-        current = self.current()
-        return [v.path for v in self._started() if v.number < current[-1].number and v not in current]
+        """The folders that are no longer kept for any reader, in the order in which later writes will take them."""
+        return [version.path for version in self._expired(self.finished())]
 
-    def publish(self, label: str, write: Callable[[str], None], note: str = "") -> Version:
-        """Have ``write`` fill the next folder, then make it visible. The note is kept in the marker."""
-        number = max((version.number for version in self._started()), default=0) + 1
-        path = f"{self.root}/version={number:08d}-{label}"
-        write(path)
-        draft = Location(self.spark, f"{path}/{_MARKER}.draft")
+    def begin(self, label: str) -> Version:
+        """The next version. Its slot may hold an expired or unfinished one, so it is written in overwrite mode."""
+        versions = self.finished()
+        taken = {version.slot for version in versions}
+        unmarked = next(f"{self.root}/{slot}" for slot in map("slot-{:04d}".format, count()) if slot not in taken)
+        expired = self._expired(versions)
+        path = expired[0].path if expired and not Location(self.spark, unmarked).exists() else unmarked
+        return Version(versions[-1].number + 1 if versions else 1, label, path)
+
+    def finish(self, version: Version, note: str = "") -> Version:
+        """Make a written version visible. The note is kept in the marker."""
+        draft = Location(self.spark, f"{version.path}/_DRAFT-{uuid.uuid4().hex}")
         draft.write_text(note)
-        draft.move_to(f"{path}/{_MARKER}")
-        return Version(number, label, path)
+        draft.move_to(version.marker)
+        return version
+
+    def publish(self, label: str, write: Callable[[str], None], note: str = "") -> Version:
+        """Have ``write`` overwrite the next slot, then make it visible."""
+        version = self.begin(label)
+        write(version.path)
+        return self.finish(version, note)
 
     def note(self, version: Version) -> str:
-        return Location(self.spark, f"{version.path}/{_MARKER}").read_text()
+        return Location(self.spark, version.marker).read_text()
+
+
+class _Layout(NamedTuple):
+    """What a version's marker says about its files. With ``buckets``, they are bucketed by the key."""
+
+    schema: StructType
+    key: list[str]
+    buckets: int
+    partitioned: bool
 
 
 class Table(VersionedFolder):
@@ -87,7 +143,8 @@ class Table(VersionedFolder):
 
     Corrections land all over a table's history, so rewriting the partitions they touch would rewrite nearly
     all of it. An upsert therefore writes only the changed rows, which hide older rows of the same key on
-    reading. Once ``fold_after`` such versions have piled up, they are folded into a new full one.
+    reading. A large base is bucketed by the key, so neither a merge nor a read shuffles it. Once ``fold_after``
+    versions have piled up they are folded into one, and into the base only if they have reached a quarter of it.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_by: Sequence[str] = (), fold_after: int = _FOLD_AFTER):
@@ -95,59 +152,142 @@ class Table(VersionedFolder):
         self.partition_by = partition_by
         self.fold_after = fold_after
 
-    def _write(self, label: str, rows: DataFrame, key: Sequence[str] = ()) -> Version:
-        balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
-        note = json.dumps({"schema": rows.schema.jsonValue(), "key": list(key)})
-        return self.publish(label, balanced.write.partitionBy(*self.partition_by).parquet, note)
-
-    def _schema(self, version: Version) -> StructType:
-        return StructType.fromJson(json.loads(self.note(version))["schema"])
-
-    def _scan(self, versions: Sequence[Version], matching: DataFrame | None = None) -> DataFrame:
-        """The rows of these versions, with the name of their folder in the column ``version``."""
-        schema = self._schema(versions[-1]).add("version", "string")
-        rows = self.spark.read.schema(schema).option("basePath", self.root).parquet(*(v.path for v in versions))
-        if matching is None:
-            return rows
-        return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        """Spark knows of buckets only through the catalog. The entry is external, so dropping it leaves the files."""
+        name = f"wardlens_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _write(self, label: str, rows: DataFrame, key: Sequence[str] = (), unless_empty: bool = False) -> Version:
+        version = self.begin(label)
+        buckets = shuffle_partitions(self.spark) if label == FULL and key and is_large(rows) else 0
+        if buckets:
+            writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+            with self._passing_name() as name:
+                writer.saveAsTable(name, "parquet", "overwrite", path=Location(self.spark, version.path).qualified())
+        else:
+            balanced = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+            balanced.write.parquet(version.path, "overwrite", list(self.partition_by))
+        if unless_empty and self.spark.read.schema(rows.schema).parquet(version.path).isEmpty():
+            return version
+        return self.finish(version, json.dumps([rows.schema.jsonValue(), list(key), buckets, bool(self.partition_by)]))
+
+    def _layout(self, version: Version) -> _Layout:
+        schema, *arrangement = json.loads(self.note(version))
+        return _Layout(StructType.fromJson(schema), *arrangement)
+
+    def _definition(self, version: Version, layout: _Layout) -> str:
+        """What follows the name in a ``CREATE TABLE`` over a version's files."""
+        buckets = f"CLUSTERED BY ({', '.join(layout.key)}) INTO {layout.buckets} BUCKETS" if layout.buckets else ""
+        location = sql_text(Location(self.spark, version.path).qualified())
+        return f"({layout.schema.toNullable().toDDL()}) USING parquet {buckets} LOCATION {location}"
+
+    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        layout = self._layout(versions[-1])
+        if layout.buckets:
+            with self._passing_name() as name:
+                self.spark.sql(f"CREATE TABLE {name} {self._definition(versions[-1], layout)}")
+                return self.spark.table(name).select("*")
+        reader = self.spark.read.schema(layout.schema)
+        if layout.partitioned:
+            return stack(reader.parquet(version.path) for version in versions)
+        return reader.parquet(*(version.path for version in versions))
+
+    def _additions(self, versions: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of versions after the base. Under a key, only those of the newest version that has it count."""
+        key, rows = self._layout(versions[-1]).key, self._scan(versions)
+        if not key or len(versions) == 1:
+            return narrow(rows)
+        order = F.lit([version.slot for version in versions])
+        numbered = narrow(rows.withColumn("_version", F.array_position(order, slot_of_row())))
+        newest = numbered.groupBy(key).agg(F.max("_version").alias("_version"))
+        return numbered.join(newest, [*key, "_version"], "left_semi").select(rows.columns)
+
+    def _fold_if_due(self, key: Sequence[str] = ()) -> None:
+        versions = _in_effect(self.finished())
+        if len(versions) < max(self.fold_after, 2):
+            return
+        first, *later = (Location(self.spark, version.path).size() for version in versions)
+        if versions[0].label == FULL and sum(later) < _REWRITE_SHARE * first:
+            self._write(_COMPACTED, self._additions(versions[1:], lambda rows: rows), key)
+        else:
+            self._write(FULL, self.read(), key)
 
     def _extend(self, label: str, rows: DataFrame, key: Sequence[str] = ()) -> Version:
         """Publish rows that will be read together with the stored ones, and so must have their columns."""
-        versions = self.current() if self.exists() else []
-        if versions:
-            stored = [(field.name, field.dataType.simpleString()) for field in self._schema(versions[-1])]
+        if name := self._catalog_name():
+            raise ValueError(f"{self.root} is published as {name}, so it can only be replaced as a whole")
+        if versions := self.finished():
+            stored = [(field.name, field.dataType.simpleString()) for field in self._layout(versions[-1]).schema]
             if differing := set(stored) ^ set(rows.dtypes):
                 raise ValueError(f"the rows do not fit {self.root}; these columns differ: {sorted(differing)}")
-        if len(versions) >= self.fold_after:
-            self._write(FULL, self.read())
-        return self._write(label, rows, key)
+        return self._write(label, rows, key, unless_empty=label == _CHANGES)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``matching``, only the rows of the keys in it, picked before any other work."""
-        versions = self.current()
-        upserts = [version for version in versions if version.label == _CHANGES]
-        base = self._scan([version for version in versions if version not in upserts], matching).drop("version")
-        if not upserts:
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if matching is None:
+                return rows
+            return rows.join(matching.distinct(), matching.columns, "left_semi").select(rows.columns)
+
+        first, *later = self.current()
+        base = narrow(self._scan([first]))
+        if not later:
             return base
-        key, changes = json.loads(self.note(upserts[-1]))["key"], self._scan(upserts, matching)
-        untouched = base.join(changes, key, "left_anti")
-        if len(upserts) > 1:
-            newest = changes.groupBy(key).agg(F.max("version").alias("version"))
-            changes = changes.join(newest, [*key, "version"], "left_semi")
-        return untouched.unionByName(changes.drop("version")).select(base.columns)
+        if key := self._layout(later[-1]).key:
+            base = base.join(narrow(self._scan(later)), key, "left_anti").select(base.columns)
+        return base.unionByName(self._additions(later, narrow))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` as the whole table and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(FULL, rows).path)
+    def replace(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Publish ``rows`` as the whole table and return them as stored. Give the ``key`` if upserts will follow."""
+        version = self._write(FULL, rows, key)
+        if name := self._catalog_name():
+            self._point_catalog(name, version)
+        return self._scan([version])
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Replace all stored rows of each key that occurs in ``rows``. A table keeps one key, which is never null."""
+        """Replace all stored rows of each key that occurs in ``rows``. A table keeps one key, which is never null.
+
+        No rows make no version.
+        """
         self._extend(_CHANGES if self.exists() else FULL, rows, key)
+        self._fold_if_due(key)
 
     def insert_absent(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, and leave the stored ones as they are."""
         self.upsert(rows.join(self.read(), list(key), "left_anti") if self.exists() else rows, key)
 
+    def _catalog_name(self) -> str | None:
+        record = Location(self.spark, f"{self.root}/_NAME")
+        return record.read_text() if record.exists() else None
+
+    def _point_catalog(self, name: str, version: Version) -> None:
+        layout = self._layout(version)._replace(buckets=0)
+        home = Location(self.spark, f"{self.root.rpartition('/')[0]}/_database").qualified()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rpartition('.')[0]} LOCATION {sql_text(home)}")
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != self._scan([version]).dtypes:
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {self._definition(version, layout)}")
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(Location(self.spark, version.path).qualified())}")
+
+    def publish_as(self, name: str) -> None:
+        """Enter the table in the session catalog as ``database.table``. Every later replacement moves the name along.
+
+        A name stands for one folder, so a table that has been upserted or added to cannot have one.
+        """
+        version, *later = self.current()
+        if later or self._layout(version).partitioned or self._catalog_name() not in (None, name):
+            raise ValueError(f"{self.root} is not one plain folder, or has another name already")
+        if self._catalog_name() is None:
+            if self.spark.catalog.tableExists(name):
+                raise ValueError(f"{name} is taken by another table")
+            Location(self.spark, f"{self.root}/_NAME").write_text(name)
+        self._point_catalog(name, version)
+
 
 class BatchLog(Table):
     """A table to which each micro-batch of one stream adds its rows exactly once."""
@@ -156,8 +296,9 @@ class BatchLog(Table):
         """Add the rows of a batch unless it was added before a restart, and return the batch as stored."""
         label, newest = f"batch{batch_id}", self.finished()[-1:]
         if not newest or newest[0].label != label:
+            self._fold_if_due()
             newest = [self._extend(label, rows)]
-        return self._scan(newest).drop("version")
+        return self._scan(newest)
 
 
 class Layer:
