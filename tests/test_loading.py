@@ -1,5 +1,7 @@
 """Loading delivered CSV files. The records, damaged ones included, are made up for these tests."""
 
+import bz2
+import gzip
 import os
 from datetime import datetime
 
@@ -10,8 +12,9 @@ from tests.support import bag, defined, frame, lab, raw
 from wardlens.jobs.ingest import load_delivery, unify_lab_layouts
 from wardlens.schemas import LABEVENTS, PATIENTS, max_length
 from wardlens.session import LARGE_INPUT_SETTING
+from wardlens.sources import csv_files
 from wardlens.sources.bronze import Bronze
-from wardlens.sources.delivery import check_headers, parse_records, read_records
+from wardlens.sources.delivery import check_headers, parse_records, read_records, rejected_records
 from wardlens.sources.tables import Table
 
 FIELD_CASES = [
@@ -99,6 +102,68 @@ def test_a_pattern_picks_files_that_are_named_otherwise(spark, tmp_path):
     assert bronze.read("patients").select("subject_id").collect() == [(1,)]
 
 
+def test_odd_names_empty_headers_and_very_wide_records_lose_nothing(spark, tmp_path):
+    wide = ["," * 21_000, '"a,"b' + "," * 21_000 + '"']
+    too_long = lab_record(comments="," * 21_000)
+    files = {
+        "_labevents_part_1.csv": ["header", lab_record(labevent_id=1)],
+        ".labevents_part_2.csv.gz": ["", lab_record(labevent_id=2), "", lab_record(labevent_id=3)],
+        "labevents_part_[3]{*}.csv": [wide[0], *wide, too_long, lab_record(labevent_id=4)],
+    }
+    for name, records in files.items():
+        write_file(tmp_path / "in" / "_sub" / name, records)
+    rejects = bag([*((record, "field_count") for record in wide), (too_long, "too_long")])
+
+    loaded, watched = (Bronze(spark, str(tmp_path / name)) for name in ("loaded", "watched"))
+    loaded.load(str(tmp_path / "in"))
+    watched.watch(str(tmp_path / "in"), "labevents").awaitTermination()
+    for bronze in (loaded, watched):
+        assert sorted(row.labevent_id for row in bronze.read("labevents").collect()) == [1, 2, 3, 4]
+        assert bag(bronze.quarantine(["labevents"]).select("line_text", "reason")) == rejects
+    staged = [(name, number, text) for name, records in files.items() for number, text in enumerate(records)]
+    staged = frame(spark, staged, "file_name string, line_no long, line_text string")
+    assert bag(rejected_records(staged).select("line_text", "reason")) == rejects
+
+
+def test_damaged_files_are_reported_and_loaded_once_when_they_come_intact(spark, tmp_path):
+    intact = gzip.compress(b"header\n" + b"".join(b"%d,F,,,,\n" % number for number in range(100, 5100)))
+    contents = {
+        "patients_cut.csv.gz": intact[: len(intact) // 2],
+        "patients_plain.csv.gz": b"header\n1,F,,,,\n",
+        "patients_plain.bz2": b"header\r\n2,F,,,,\r\n",
+        "patients_packed.bz2": bz2.compress(b"header\n3,F,,,,"),
+        "patients_header.csv": b'"subject_id,gender\n4,"F",,,,\n',
+        "patients_stray.csv": b'header\n5,"F,,,,\n6,"F",,,,\n7,\xff,,,,\n',
+        "patients_empty.csv": b"",
+    }
+    inbox, bronze = tmp_path / "in", Bronze(spark, str(tmp_path / "bronze"))
+    inbox.mkdir()
+    for name, content in contents.items():
+        (inbox / name).write_bytes(content)
+
+    def load() -> dict:
+        receipts = bronze.load(str(inbox)).collect()
+        return {row.file_name: (row.status, row.loaded_rows, row.rejected_rows, bool(row.remark)) for row in receipts}
+
+    damaged, one_row = ("damaged", 0, 0, True), ("loaded", 1, 0, False)
+    first = [damaged] * 2 + [one_row] * 2 + [("loaded", 1, 0, True), ("loaded", 1, 2, False), ("loaded", 0, 0, False)]
+    assert load() == dict(zip(contents, first))
+    (inbox / "patients_cut.csv.gz").write_bytes(intact)
+    second = {"patients_cut.csv.gz": ("loaded", 5000, 0, False), "patients_plain.csv.gz": damaged}
+    assert load() == dict.fromkeys(contents, ("skipped", 0, 0, False)) | second
+    assert sorted(row.subject_id for row in bronze.read("patients").collect()) == [2, 3, 4, 6, *range(100, 5100)]
+
+
+def test_records_do_not_depend_on_where_the_chunks_end(tmp_path, monkeypatch):
+    records = [csv_record([number, text, "x"]) for number, text in enumerate([*ODD_TEXTS, '",\n"', "\n\n"] * 3)]
+    write_file(tmp_path / "file.csv", records)
+    monkeypatch.setattr(csv_files, "_LONGEST_QUOTED_FIELD", 20)
+    for chunk_bytes in (1, 7, 64):
+        monkeypatch.setattr(csv_files, "_CHUNK_BYTES", chunk_bytes)
+        parts = csv_files.cut_records(tmp_path.as_uri(), str(tmp_path / "file.csv"))
+        assert [record.decode() for part in parts for record in part if record] == records
+
+
 def test_a_wholly_quoted_line_is_one_field(spark, tmp_path):
     write_file(tmp_path / "in" / "patients_1.csv", ["header", '"1,F,,,,"', '""'])
     bronze = Bronze(spark, str(tmp_path / "bronze"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.common import conform, stack
 from wardlens.operators.quality import row_counts
-from wardlens.schemas import BRONZE_TABLES, LABEVENTS
+from wardlens.schemas import LABEVENTS
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.tables import Table
 
@@ -17,15 +17,10 @@ def load_delivery(spark: SparkSession, folder: str, bronze_root: str, multiline:
     """
     bronze = Bronze(spark, bronze_root)
     bronze.load(folder, multiline=multiline)
-    outcomes = stack(
-        bronze.records(table).selectExpr(
-            f"'{table.upper()}' AS tbl",
-            "count_if(outcome = 'accepted') AS loaded_rows",
-            "count_if(outcome = 'rejected') AS rejected_rows",
-        )
-        for table in BRONZE_TABLES
-    )
-    return outcomes.join(row_counts(bronze.read_all()).withColumnRenamed("table_name", "tbl"), "tbl")
+    counts = ["loaded_rows", "rejected_rows"]
+    outcomes = bronze.receipts().groupBy("tbl").agg(*(F.sum(name).alias(name) for name in counts))
+    sizes = row_counts(bronze.read_all()).withColumnRenamed("table_name", "tbl")
+    return sizes.join(outcomes, "tbl", "left").fillna(0).select("tbl", *counts, "row_count")
 
 
 def unify_lab_layouts(target: Table, **layouts: DataFrame) -> DataFrame:

@@ -2,26 +2,36 @@
 
 ::
 
-    <root>/labevents.parquet                                rows loaded in bulk, if any
-    <root>/deliveries/labevents/records/outcome=accepted    rows appended from CSV files
-    <root>/deliveries/labevents/records/outcome=rejected    the quarantine
-    <root>/deliveries/labevents/checkpoint                  which files have been loaded
+    <root>/labevents.parquet                        rows loaded in bulk, if any
+    <root>/deliveries/labevents/slot-0000/records   one load's records; those with a reason are the quarantine
+    <root>/deliveries/labevents/slot-0000/files     what became of each file in that load
 
 Any folder of ``<table>.parquet`` files is therefore a bronze layer already.
 """
 
+import logging
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardlens.operators.common import stack
+from wardlens.operators.common import conform, stack
 from wardlens.schemas import BRONZE_TABLES, RAW_TABLES
 from wardlens.session import side_by_side
-from wardlens.sources.delivery import parse_records, stream_records
+from wardlens.sources.delivery import Delivery, parse_records, routed_files
 from wardlens.sources.filesystem import Location
+from wardlens.sources.scratch import materialize
 from wardlens.sources.streams import start_stream
+from wardlens.sources.tables import VersionedFolder
+
+log = logging.getLogger(__name__)
+
+_RECEIPTS = "file_name string, tbl string, status string, loaded_rows long, rejected_rows long, remark string"
+
+
+def _record_columns(table: str) -> str:
+    return f"{BRONZE_TABLES[table].toDDL()}, file_name string, line_text string, reason string"
 
 
 class Bronze:
@@ -34,15 +44,19 @@ class Bronze:
     def bulk_path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
 
-    def _records_path(self, table: str) -> str:
-        return f"{self.root}/deliveries/{table}/records"
+    def _loads(self, table: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.root}/deliveries/{table}")
+
+    def _read_loads(self, tables: Iterable[str], part: str, columns: str) -> DataFrame:
+        paths = [f"{load.path}/{part}" for table in tables for load in self._loads(table).finished()]
+        return self.spark.read.schema(columns).parquet(*paths)
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table, in its declared schema."""
         parts = []
         if Location(self.spark, self.bulk_path(table)).exists():
             parts.append(self.spark.read.schema(RAW_TABLES[table]).parquet(self.bulk_path(table)))
-        if Location(self.spark, self._records_path(table)).exists():
+        if Location(self.spark, self._loads(table).root).exists():
             parts.append(self.accepted(table).drop("file_name"))
         if not parts:
             raise FileNotFoundError(f"there is no table {table} at {self.root}")
@@ -52,41 +66,78 @@ class Bronze:
         return {table: self.read(table) for table in tables}
 
     def records(self, table: str) -> DataFrame:
-        """Every record delivered for a table so far, with its ``outcome``."""
-        columns = f"{BRONZE_TABLES[table].toDDL()}, file_name string, line_text string, reason string, outcome string"
-        return self.spark.read.schema(columns).parquet(self._records_path(table))
+        """Every record delivered for a table so far, with the ``reason`` why it was rejected, if it was."""
+        return self._read_loads([table], "records", _record_columns(table))
 
     def accepted(self, table: str) -> DataFrame:
         """The rows that came from delivered files, with ``file_name``."""
-        return self.records(table).where("outcome = 'accepted'").select(*BRONZE_TABLES[table].names, "file_name")
+        return self.records(table).where("reason IS NULL").select(*BRONZE_TABLES[table].names, "file_name")
 
     def quarantine(self, tables: Iterable[str] = BRONZE_TABLES) -> DataFrame:
         """The rejected records as they were delivered, with their table, their file and the reason."""
         return stack(
             self.records(table)
-            .where("outcome = 'rejected'")
+            .where("reason IS NOT NULL")
             .select(F.lit(table.upper()).alias("tbl"), "file_name", "line_text", "reason")
             for table in tables
         )
 
+    def receipts(self, tables: Iterable[str] = BRONZE_TABLES) -> DataFrame:
+        """Each time that a file was ``loaded`` or found ``damaged``, with its counts and any ``remark`` on it."""
+        return self._read_loads(tables, "files", _RECEIPTS)
+
+    def _append(self, delivery: Delivery, table: str, files: DataFrame) -> DataFrame:
+        """Store the records and receipts of a table's new files in one commit, and return the receipts."""
+
+        def write(path: str) -> None:
+            judged = parse_records(delivery.data_records(files.where("status = 'loaded'")), BRONZE_TABLES[table])
+            judged = judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, make_valid_utf8(line_text))"))
+            judged.write.parquet(f"{path}/records", "overwrite")
+            stored = self.spark.read.schema(_record_columns(table)).parquet(f"{path}/records")
+            counts = stored.groupBy("file_name").agg(
+                F.expr("count_if(reason IS NULL) AS loaded_rows"), F.expr("count(reason) AS rejected_rows")
+            )
+            receipts = files.select("file_name", "tbl", "status", "remark").join(counts, "file_name", "left")
+            receipts.fillna(0).write.parquet(f"{path}/files", "overwrite")
+
+        return self.spark.read.schema(_RECEIPTS).parquet(f"{self._loads(table).publish('load', write).path}/files")
+
+    def _take_in(self, delivery: Delivery, listing: DataFrame, tables: list[str], pattern: str | None) -> DataFrame:
+        for table in tables:
+            Location(self.spark, self._loads(table).root).make_folder()
+        offered = routed_files(listing, tables, pattern)
+        known = self.receipts(tables).where("status = 'loaded'")
+        new = materialize(delivery.inspected(offered.join(known, "file_name", "left_anti")), "files")
+        targets, damaged = new.selectExpr("collect_set(tbl)", "count_if(status = 'damaged')").first()
+        if damaged:
+            log.warning("%d files are damaged and were not loaded; see the receipts", damaged)
+        receipts = side_by_side(
+            self.spark, lambda name: self._append(delivery, name.lower(), new.where(F.col("tbl") == name)), targets
+        )
+        skipped = offered.join(known, "file_name", "left_semi").withColumn("status", F.lit("skipped"))
+        return stack([conform(skipped, known.schema).fillna(0), *receipts.values()])
+
+    def load(self, folder: str, tables: Iterable[str] = BRONZE_TABLES, multiline: bool = True) -> DataFrame:
+        """Append the files below a folder that have not been loaded before, and return what became of each file.
+
+        A file is known by its name, and is ``skipped`` if that has been loaded. One that cannot be read to its end
+        is ``damaged``: it adds nothing, the others go on, and it is loaded when it comes intact. A table's accepted
+        records, rejected records and receipts are committed together, so a stop loses and doubles nothing.
+        """
+        delivery = Delivery(self.spark, folder, multiline)
+        return self._take_in(delivery, delivery.listing(), list(tables), pattern=None)
+
     def watch(
         self, folder: str, table: str, every: str | None = None, multiline: bool = True, pattern: str | None = None
     ) -> StreamingQuery:
-        """Start appending a table's files from a folder, each exactly once. See :func:`stream_records`.
+        """Start a stream that does :meth:`load` for one table whenever files arrive.
 
-        Accepted and rejected records are committed in one write, so after any stop a record is in the table
-        or in the quarantine, never in both.
+        The table's files are those named in the usual way, or else those whose name matches the glob ``pattern``.
         """
-        records = stream_records(self.spark, folder, table, multiline, pattern)
-        judged = parse_records(records, BRONZE_TABLES[table]).withColumns(
-            {
-                "outcome": F.expr("if(reason IS NULL, 'accepted', 'rejected')"),
-                "line_text": F.expr("if(reason IS NULL, NULL, line_text)"),
-            }
-        )
-        writer = judged.writeStream.format("parquet").partitionBy("outcome").option("path", self._records_path(table))
-        return start_stream(writer, f"{self.root}/deliveries/{table}/checkpoint", every)
+        delivery = Delivery(self.spark, folder, multiline)
+
+        def take_in(listing: DataFrame, _: int) -> None:
+            self._take_in(delivery, materialize(listing, "listing"), [table], pattern)
 
-    def load(self, folder: str, tables: Iterable[str] = BRONZE_TABLES, multiline: bool = True) -> None:
-        """Append the files that are in the folder now and have not been loaded before."""
-        side_by_side(self.spark, lambda table: self.watch(folder, table, None, multiline).awaitTermination(), tables)
+        writer = delivery.arrivals().writeStream.foreachBatch(take_in)
+        return start_stream(writer, f"{self._loads(table).root}/checkpoint", every)

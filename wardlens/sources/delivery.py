@@ -4,29 +4,38 @@ A *record* is a row with ``file_name`` and ``line_text``, the text as delivered,
 Where headers are included, ``line_no`` orders the records of a file and the first is its header.
 """
 
+import fnmatch
+import logging
+from collections.abc import Iterator, Sequence
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wardlens.functions.fields import has_bad_type, has_long_text
 from wardlens.operators.common import stack
 from wardlens.schemas import BRONZE_TABLES
-from wardlens.session import large_input_bytes
-from wardlens.sources.streams import EVERY_FILE
+from wardlens.session import large_input_bytes, share_import_root, shuffle_partitions
+from wardlens.sources.csv_files import COMPRESSED_SUFFIXES, ArrivingFiles, cut_records, inspect_file, list_files
+from wardlens.sources.filesystem import Location
+from wardlens.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 # A file belongs to the labs if its name holds this anywhere, and otherwise to the table its name starts with.
 _LAB_FILE_MARK = "labevents_part_"
 _NAMED_BY_PREFIX = [table for table in BRONZE_TABLES if table != "labevents"]
 
+_RAW_RECORDS = "file_name string, line_no long, line_text binary"
+
 # Quotes are escaped by doubling them, so a backslash is an ordinary character.
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_misfit"}
-
-
-def _file_pattern(table: str) -> str:
-    return f"{table}_*" if table in _NAMED_BY_PREFIX else f"*{_LAB_FILE_MARK}*"
+_FIELD = '(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+# Spark's parser fails outright beyond 20,480 fields, which a shorter record cannot have.
+_SAFE_RECORD_BYTES = 20_000
 
 
 def target_table() -> Column:
@@ -35,67 +44,112 @@ def target_table() -> Column:
     return F.expr(f"CASE WHEN contains(file_name, '{_LAB_FILE_MARK}') THEN 'labevents' {by_prefix} END")
 
 
-def _cut_records(reader: DataFrameReader | DataStreamReader, folder: str, multiline: bool) -> DataFrame:
-    """Let Spark's CSV reader find where records end, and take from it their text instead of their fields.
+def routed_files(listing: DataFrame, tables: Sequence[str], pattern: str | None = None) -> DataFrame:
+    """The listed files of these tables, one per name, with ``tbl``. A glob ``pattern`` picks the first table's."""
+    table = target_table()
+    if pattern:
+        table = F.when(F.col("file_name").rlike(f"^{fnmatch.translate(pattern)}"), tables[0])
+    files = listing.where(table.isin(*tables)).groupBy("file_name", F.upper(table).alias("tbl"))
+    return files.agg(F.min("path").alias("path"), F.min_by("size", "path").alias("size"))
 
-    The reader hands over the text of each record that does not fit the schema. Given one column, that is
-    every record with more than one field; a record with a single field is written out again. Spark's
-    warning that the header is wider than the schema is therefore expected.
-    """
-    rows = reader.schema("only string, _misfit string").options(multiLine=multiline, **_DIALECT).csv(folder)
-    untrimmed = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    return rows.select(
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        F.coalesce("_misfit", F.to_csv(F.expr("struct(coalesce(only, ''))"), untrimmed)).alias("line_text"),
-    )
 
+def _inspect(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        findings = [inspect_file(folder_uri, path) for path in files["path"].to_pylist()]
+        status = pa.array(["damaged" if damaged else "loaded" for damaged, _ in findings], pa.string())
+        remarks = pa.array([remark for _, remark in findings], pa.string())
+        yield files.append_column("status", status).append_column("remark", remarks)
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all plain and gzip files below a folder, headers included, for inspection before a load."""
-    records = _cut_records(spark.read.option("recursiveFileLookup", True), folder, multiline=True)
-    # One task reads a whole file from start to end, so these ids rise in the file's order.
-    return records.withColumn("line_no", F.monotonically_increasing_id())
 
+def _cut(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        line_no = part["start"] or 0
+        byte_range = None if part["start"] is None else (part["start"], part["end"])
+        for records in filter(None, cut_records(folder_uri, part["path"], byte_range)):
+            yield pa.record_batch(
+                {
+                    "file_name": pa.repeat(part["file_name"], len(records)),
+                    "line_no": pa.array(range(line_no, line_no + len(records)), pa.int64()),
+                    "line_text": pa.array(records, pa.binary()),
+                }
+            )
+            line_no += len(records)
 
-def _has_outsized_file(spark: SparkSession, folder: str, glob: str, multiline: bool) -> bool:
-    """Whether a large file that cannot be split holds more than twice a core's fair share of the bytes."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter=glob, recursiveFileLookup=True).load(folder)
-    unsplittable = F.lit(multiline) | F.col("path").endswith(".gz")
-    largest, total = files.agg(F.max(F.when(unsplittable, F.col("length"))), F.sum("length")).fillna(0).first()
-    return largest > max(large_input_bytes(spark), 2 * total / spark.sparkContext.defaultParallelism)
 
+class Delivery:
+    """A folder of plain and compressed CSV files.
 
-def stream_records(
-    spark: SparkSession, folder: str, table: str, multiline: bool = True, pattern: str | None = None
-) -> DataFrame:
-    """The records of one table's files as they arrive below a folder, without headers.
+    One task has to find the record ends of a compressed file, or of a file whose quoted fields may hold line breaks.
+    Pass ``multiline=False`` where the supplier rules out those line breaks, and large plain files are split.
+    """
 
-    A file is known by its name. The table's files are those that :func:`target_table` gives it, or else
-    those whose name matches the glob ``pattern``.
+    def __init__(self, spark: SparkSession, folder: str, multiline: bool = True):
+        share_import_root(spark)
+        self._spark = spark
+        self._uri = Location(spark, folder).uri()
+        self._multiline = multiline
+
+    def listing(self) -> DataFrame:
+        return self._spark.createDataFrame(list_files(self._uri))
+
+    def arrivals(self) -> DataFrame:
+        """:meth:`listing` as a stream, with a batch whenever a file has arrived or changed."""
+        self._spark.dataSource.register(ArrivingFiles)
+        return self._spark.readStream.format(ArrivingFiles.name()).option("folder", self._uri).load()
+
+    def inspected(self, files: DataFrame) -> DataFrame:
+        """Add to listed files the ``status`` that loading them will have, and a ``remark`` on any damage."""
+        columns = f"{files.schema.toDDL()}, status string, remark string"
+        spread = files.repartition(self._spark.sparkContext.defaultParallelism)
+        return spread.mapInArrow(partial(_inspect, folder_uri=self._uri), columns)
+
+    def records(self, files: DataFrame) -> DataFrame:
+        """The records of intact listed files, headers included. A header has ``line_no`` 0.
+
+        If a file that cannot be split dwarfs the rest, the records are dealt out to all tasks for the remaining work.
+        """
+        step = self._spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        compressed = F.exists(F.lit(list(COMPRESSED_SUFFIXES)), lambda suffix: F.endswith("path", suffix))
+        starts = F.when(~compressed & F.lit(not self._multiline), F.sequence(F.lit(0), "size", F.lit(step)))
+        parts = files.withColumn("start", F.explode_outer(starts)).withColumn("end", F.col("start") + step)
+        part_bytes = F.coalesce(F.least("size", "end") - F.col("start"), "size")
+        count, largest, total = parts.agg(F.count("*"), F.max(part_bytes), F.sum(part_bytes)).fillna(0).first()
+
+        cores = self._spark.sparkContext.defaultParallelism
+        parts = parts.repartition(max(min(count, max(cores, total // step)), 1))
+        records = parts.mapInArrow(partial(_cut, folder_uri=self._uri), _RAW_RECORDS)
+        if largest > max(large_input_bytes(self._spark), 2 * total / cores):
+            records = records.repartition(shuffle_partitions(self._spark))
+        return records.withColumn("line_text", F.col("line_text").cast("string"))
+
+    def data_records(self, files: DataFrame) -> DataFrame:
+        """The non-empty records after each file's first, which is its header whatever it says."""
+        return self.records(files).where("line_no > 0 AND line_text != ''").drop("line_no")
 
-    One task has to find the record ends of a gzip file, or of a file whose quoted fields may hold line breaks.
-    If the folder has such a file that dwarfs the rest, records are dealt out to all tasks for the remaining work.
-    Pass ``multiline=False`` where the supplier rules out those line breaks, and plain files are split outright.
-    """
-    glob = pattern or _file_pattern(table)
-    reader = spark.readStream.options(header=True, pathGlobFilter=glob, fileNameOnly=True, **EVERY_FILE)
-    records = _cut_records(reader, folder, multiline)
-    if not pattern:
-        records = records.where(target_table() == table)
-    if _has_outsized_file(spark, folder, glob, multiline):
-        records = records.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return records
+
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all readable files below a folder, headers included, for inspection before a load."""
+    delivery = Delivery(spark, folder)
+    files = materialize(delivery.inspected(delivery.listing()), "files")
+    for file in files.where("status = 'damaged'").toLocalIterator():
+        log.warning("%s is damaged: %s", file.file_name, file.remark)
+    return delivery.records(files.where("status = 'loaded'"))
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns, filled by position, and the ``reason`` why a record is rejected, if it is."""
     as_text = ", ".join(f"{name} string" for name in (*schema.names, "_misfit"))
+    line = F.col("line_text")
+    has_right_count = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
+    may_fit = (F.octet_length(line) <= _SAFE_RECORD_BYTES) | has_right_count
     # A filter cannot be pushed through a generator, so a record is split once and not once per field.
-    fields = records.select("*", F.inline(F.array(F.from_csv("line_text", as_text, _DIALECT))))
+    split = F.from_csv(F.when(may_fit, line).otherwise("one field"), as_text, _DIALECT)
+    fields = records.select("*", F.inline(F.array(split)))
     reason = (
         F.when(F.isnotnull("_misfit"), "field_count")
         .when(has_bad_type(schema), "bad_type")
         .when(has_long_text(schema), "too_long")
+        .when(~F.is_valid_utf8(line), "bad_encoding")
     )
     typed = (f"try_cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
     return fields.withColumn("reason", reason).selectExpr(*typed, *records.columns, "reason")
