@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.hospitals import write_file
-from tests.support import at, bag, defined, failing, lab, message, raw
-from wardlens.jobs import gold, incremental, refresh, silver
+from tests.support import assert_same_rows, at, bag, defined, failing, lab, message, raw
+from wardlens.jobs import gold, incremental, publishing, refresh, silver
 from wardlens.jobs.checks import DataQualityError
 from wardlens.operators.merging import CLEAN_LAB_COLUMNS
 from wardlens.operators.star import Dimensions
@@ -39,11 +39,16 @@ def test_rebuilding_from_a_stored_silver_layer_doubles_nothing(spark, messy_hosp
         assert bag(stored) == bag(defined(definition, messy_hospital).fetchall())
         assert set(audit_times(layer.read(table)).collect()) == {(TUESDAY.timestamp(), TUESDAY.timestamp())}
 
-    gold.build_screening(spark, cleaned, layer.root)
-    gold.publish_stay_view(spark, cleaned, layer.root)
-    gold.publish_lab_view(spark, layer.root)
+
+def test_another_session_reads_the_views_by_name_and_sees_every_rebuild(spark, messy_hospital, tmp_path):
+    publishing.publish_warehouse(spark, messy_hospital, str(tmp_path), "live")
+    dashboard = spark.newSession()
     for view, definition in {gold.STAY_VIEW: "sepsis_analytics", gold.LAB_VIEW: "sofa_lab_analytics"}.items():
-        assert bag(spark.sql(f"SELECT * FROM {view}")) == bag(defined(definition, messy_hospital).fetchall())
+        assert_same_rows(dashboard.table(f"live.{view}"), defined(definition, messy_hospital))
+    assert_same_rows(publishing.published_figures(dashboard, "live"), defined("published_figures", messy_hospital))
+
+    refresh.refresh_and_alert(raw(spark, "labevents", [lab(7)]), str(tmp_path / "silver"), str(tmp_path / "gold"), None)
+    assert dashboard.sql(f"SELECT labevent_id FROM live.{gold.LAB_VIEW}").collect() == [(7,)]
 
 
 def test_a_null_key_in_a_cleaned_table_fails_the_build(spark, worked_hospital, tmp_path, monkeypatch):
@@ -68,12 +73,12 @@ def test_a_stopped_run_from_files_to_views_resumes_when_run_again(spark, worked_
     write_file(tmp_path / "in" / "d_icd_diagnoses_1.csv.gz", ["header", 'Z,9,"Infection, newly listed"', "made,up,bad"])
     write_file(tmp_path / "in" / "labevents_part_1.csv", ["header", "9,3,30,,50912,2150-01-01 05:00:00,,,2.5,,,,,,,"])
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
-        patch.setattr(refresh, "build_star", stop)
+        patch.setattr(publishing, "build_star", stop)
         refresh.refresh_all(spark, str(tmp_path / "in"), str(tmp_path))
 
     stays = refresh.refresh_all(spark, str(tmp_path / "in"), str(tmp_path))
     assert sorted(row.stay_id for row in stays.collect() if row.sepsis_candidate_flag) == [100, 101, 200, 300, 400]
-    assert spark.table(gold.LAB_VIEW).where("labevent_id = 9").select("stay_id").collect() == [(300,)]
+    assert spark.sql(f"SELECT stay_id FROM wardlens.{gold.LAB_VIEW} WHERE labevent_id = 9").collect() == [(300,)]
 
 
 def test_the_scheduled_run_posts_only_after_a_complete_refresh(spark, worked_hospital, tmp_path):
@@ -102,7 +107,7 @@ def test_merging_in_pieces_in_any_order_or_again_gives_the_same_table(spark, mes
     with pytest.raises(Exception, match="stopped on purpose"):
         incremental.merge_labs(failing(feed), layer)
     assert bag(table.read().select(CLEAN_LAB_COLUMNS)) == bag(defined("merge_labs", messy_hospital).fetchall())
-    assert spark.read.parquet(table.current()[-1].path).isEmpty()
+    assert len(table.current()) == 3
 
 
 def test_updating_the_star_touches_only_what_changed_and_survives_a_stop(spark, worked_hospital, tmp_path, monkeypatch):

@@ -6,16 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, bag, defined, failing, frame
+from tests.support import ALWAYS_SALT, NO_BROADCAST, at, bag, failing, frame, raw, stay
 from wardlens.operators.joins import salted_join, skew_join, span_join, window_join
 from wardlens.operators.questions import lab_stats, missing_labs, sepsis_24h, shared_critical_profile
 from wardlens.operators.salting import hot_keys
+from wardlens.operators.star import with_nearest_stay
 from wardlens.plans.catalog import QUERIES
 from wardlens.session import LARGE_INPUT_SETTING
 from wardlens.sources.silver import Silver
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-ALWAYS_SALT = NO_BROADCAST | {LARGE_INPUT_SETTING: "0"}
 WIDE_AND_STATIC = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 
@@ -66,6 +65,12 @@ def test_only_hot_keys_are_found(events):
     assert hot_keys(events.where("key < 0"), ["key"]) == {}
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "400"})
+    pieces = hot_keys(spark.range(30_000).selectExpr("id % 300 AS key"), ["key"])
+    assert len(pieces) == 300 and min(pieces.values()) > 4
+
+
 def test_rows_are_sampled_only_if_they_are_many_and_must_be_shuffled(events, lookup, settings):
     settings(NO_BROADCAST)
     salted_join(failing(events), lookup, ["key"])
@@ -137,10 +142,34 @@ def test_span_join_equals_testing_every_pair(spark, settings, how):
     assert bag(joined) == bag(expected)
 
 
-@pytest.mark.parametrize("name", ["sofa_lab_analytics", "infection_alerts", "sofa_rise_onset", "daily_sofa_trajectory"])
-def test_queries_give_the_same_rows_on_the_path_that_large_inputs_take(spark, messy_hospital, settings, name):
+def test_a_third_of_the_labs_under_one_id_agree_on_a_stay_in_many_tasks(spark, events, settings):
+    settings(ALWAYS_SALT | WIDE_AND_STATIC)
+    labs = events.dropna().selectExpr("key AS labevent_id", "1L AS subject_id", "10L AS hadm_id", "time AS charttime")
+    placed = with_nearest_stay(labs, raw(spark, "icustays", [stay(100, -1), stay(101, 3000)]))
+    assert largest_task_share(placed) < 0.15
+    assert bag(placed.where("labevent_id = 0").select("stay_id")) == {(101,): events.where("key = 0").count()}
+
+
+@pytest.mark.parametrize("name", ["star_schema_build", "sofa_lab_analytics", "graph_labs"])
+def test_large_labs_are_scanned_and_shuffled_three_times_at_most(spark, large_hospital, settings, name):
     settings(ALWAYS_SALT)
-    assert_same_rows(QUERIES[name](spark, messy_hospital), defined(name, messy_hospital))
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    spark.sparkContext.setJobDescription(marker := f"counting the passes of {name}")
+    QUERIES[name](spark, large_hospital).write.save(format="noop", mode="append")
+    spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+
+    scans = shuffles = 0
+    for execution in as_java(history.executionsList()):
+        if execution.description() == marker:
+            measured = as_java(history.executionMetrics(execution.executionId())).entrySet()
+            values = {entry.getKey(): entry.getValue() for entry in measured}
+            for node in as_java(history.planGraph(execution.executionId()).allNodes()):
+                metrics = {metric.name(): values.get(metric.accumulatorId(), "0") for metric in as_java(node.metrics())}
+                scans += node.name().startswith("Scan") and "labevents.parquet" in node.desc()
+                shuffles += int(metrics.get("shuffle records written", "0").replace(",", "")) > 90_000
+    assert 1 <= scans <= 3 and 1 <= shuffles <= 3
 
 
 @pytest.mark.parametrize("question", [sepsis_24h, shared_critical_profile, missing_labs, lab_stats])

@@ -1,4 +1,4 @@
-"""Rebuilding the gold layer and publishing its views.
+"""Rebuilding the gold layer.
 
 ``source_root`` is a stored silver layer, or a bronze layer that is then cleaned on the way.
 """
@@ -7,12 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.operators import dashboards, screening, star
+from wardlens.operators import screening, star
 from wardlens.operators.star import Dimensions
 from wardlens.sources.silver import Silver
 from wardlens.sources.tables import Layer
 
 FACT_TABLE = "fact_sofa_lab"
+GOLD_TABLES = [*Dimensions._fields, FACT_TABLE, "sofa_stay_summary", "sepsis_candidates"]
 STAY_VIEW = "v_sepsis_analytics"
 LAB_VIEW = "v_sofa_lab_analytics"
 
@@ -42,18 +43,6 @@ def build_screening(spark: SparkSession, source_root: str, gold_root: str) -> Da
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Make a query available to the session's SQL under a name. The view stores no data."""
+    """Name a query for this session's SQL. For views that last, see :mod:`wardlens.jobs.publishing`."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
-
-
-def publish_stay_view(spark: SparkSession, source_root: str, gold_root: str) -> DataFrame:
-    """Publish the stay view over the current version of the stored candidates."""
-    candidates = Layer(spark, gold_root).read("sepsis_candidates")
-    return publish_view(dashboards.stay_view(Silver(spark, source_root).cohort, candidates), STAY_VIEW)
-
-
-def publish_lab_view(spark: SparkSession, gold_root: str) -> DataFrame:
-    """Publish the lab view over the current version of the stored star schema."""
-    gold = Layer(spark, gold_root)
-    return publish_view(dashboards.lab_view(gold.read(FACT_TABLE), read_dimensions(gold)), LAB_VIEW)

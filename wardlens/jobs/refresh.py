@@ -4,11 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.jobs.gold import build_screening, build_star, publish_lab_view, publish_stay_view
-from wardlens.jobs.silver import build_silver
+from wardlens.jobs.gold import STAY_VIEW, build_star
+from wardlens.jobs.publishing import publish_warehouse
 from wardlens.operators.alerts import latest_alerts
 from wardlens.operators.cleaning import clean_labs
-from wardlens.session import side_by_side
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.outbox import Outbox
 from wardlens.sources.tables import Layer
@@ -16,18 +15,18 @@ from wardlens.sources.tables import Layer
 log = logging.getLogger(__name__)
 
 
-def refresh_all(spark: SparkSession, folder: str, warehouse_root: str) -> DataFrame:
-    """Take delivered CSV files through ``bronze``, ``silver`` and ``gold`` below one root, and publish both views.
+def refresh_all(
+    spark: SparkSession, folder: str, warehouse_root: str, database: str = "wardlens", multiline: bool = True
+) -> DataFrame:
+    """Take delivered CSV files through ``bronze``, ``silver`` and ``gold`` below one root, and publish them by name.
 
     Returns the stay view. To resume after a stop, run it again: no file is loaded twice, and every later
     step replaces its tables.
     """
-    bronze, silver, gold = (f"{warehouse_root}/{layer}" for layer in ("bronze", "silver", "gold"))
-    Bronze(spark, bronze).load(folder)
-    build_silver(spark, bronze, silver)
-    side_by_side(spark, lambda build: build(spark, silver, gold), [build_star, build_screening])
-    publish_lab_view(spark, gold)
-    return publish_stay_view(spark, silver, gold)
+    bronze = Bronze(spark, f"{warehouse_root}/bronze")
+    bronze.load(folder, multiline=multiline)
+    publish_warehouse(spark, bronze.root, warehouse_root, database)
+    return spark.table(f"{database}.{STAY_VIEW}")
 
 
 def refresh_and_alert(

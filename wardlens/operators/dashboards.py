@@ -4,14 +4,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.common import greatest_per_key
-from wardlens.operators.joins import salted_join, skew_join, with_lookups
-from wardlens.operators.screening import FLAGS, SCORES, with_admission_scores, with_sepsis_flags
-from wardlens.operators.star import FACT_MEASURES, Dimensions, nearest_stay
+from wardlens.operators.joins import skew_join
+from wardlens.operators.screening import with_admission_scores, with_sepsis_flags
+from wardlens.operators.star import FACT_MEASURES, Dimensions, with_nearest_stay
 from wardlens.schemas import ADMISSION_KEY, DIAGNOSIS_KEY, STAY_KEY
 
+STAY_ATTRIBUTES = [
+    "intime",
+    "outtime",
+    "first_careunit",
+    "last_careunit",
+    "los",
+    "gender",
+    "anchor_age",
+    "race",
+    "admission_type",
+    "insurance",
+]
 _PATIENT_DETAILS = ["gender", "anchor_age", "race"]
 _ADMISSION_DETAILS = ["admission_type", "admission_location", "insurance"]
-_STAY_DETAILS = ["stay_id", "first_careunit", "intime"]
+_STAY_DETAILS = ["first_careunit", "intime"]
 _CUBE_FILTERS = ["first_careunit", "admission_type", "gender", "sepsis_candidate_flag"]
 _FIGURES = {
     "stays": "count(*)",
@@ -29,74 +41,33 @@ def _figures(*names: str) -> list[Column]:
 
 def stay_details(cohort: DataFrame) -> DataFrame:
     """Exactly one row per stay, with its times, units, demographics and whether it ended in a hospital death."""
-    attributes = [
-        "intime",
-        "outtime",
-        "first_careunit",
-        "last_careunit",
-        "los",
-        "gender",
-        "anchor_age",
-        "race",
-        "admission_type",
-        "insurance",
-        "died",
-    ]
-    return greatest_per_key(cohort.withColumn("died", F.expr("int(deathtime IS NOT NULL)")), STAY_KEY, attributes)
-
-
-def _outcome_last(stays: DataFrame) -> DataFrame:
-    return stays.select(*(name for name in stays.columns if name != "died"), "died")
-
-
-def stay_view(cohort: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One row per stay: its details beside the result held in the stored table of sepsis candidates."""
-    results = candidates.select(*STAY_KEY, *SCORES, *FLAGS).distinct()
-    return _outcome_last(stay_details(cohort).join(results, STAY_KEY))
+    outcomes = cohort.withColumn("died", F.expr("int(deathtime IS NOT NULL)"))
+    return greatest_per_key(outcomes, STAY_KEY, [*STAY_ATTRIBUTES, "died"])
 
 
 def screened_stays(cohort: DataFrame, infections: DataFrame, labs: DataFrame) -> DataFrame:
-    """The rows of :func:`stay_view`, screened on the spot for when no gold layer is stored."""
-    return _outcome_last(with_sepsis_flags(with_admission_scores(stay_details(cohort), labs), infections))
-
+    """The rows of the stay view, one per stay, screened on the spot for when no gold layer is stored."""
+    stays = with_sepsis_flags(with_admission_scores(stay_details(cohort), labs), infections)
+    return stays.select(*(name for name in stays.columns if name != "died"), "died")
 
-def _details(dimensions: Dimensions, stay_key: str) -> dict[str, DataFrame]:
-    """What the lab view shows of patients, admissions and stays, with one row per key.
 
-    A surrogate key is a hash of a natural key, so the much shorter natural keys are used where labs have them.
-    """
-    stay_columns = [name for name in _STAY_DETAILS if name != stay_key]
-    return {
+def described_labs(labs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """The rows of the lab view, each scored lab with its dimensions' details, for when no fact is stored."""
+    details = {
         "subject_id": dimensions.dim_patient.select("subject_id", *_PATIENT_DETAILS),
         "hadm_id": dimensions.dim_admission.select("hadm_id", *_ADMISSION_DETAILS),
-        stay_key: greatest_per_key(dimensions.dim_stay, [stay_key], stay_columns),
+        "stay_id": greatest_per_key(dimensions.dim_stay, ["stay_id"], _STAY_DETAILS),
     }
-
-
-def _as_lab_view(detailed_labs: DataFrame, dimensions: Dimensions) -> DataFrame:
+    measures = [name for name in FACT_MEASURES if name not in ("valueuom", "flag")]
     # One row per scored item id, a number that the rules fix.
     units = F.broadcast(dimensions.dim_lab_component.selectExpr("itemid", "valueuom AS component_uom"))
-    measures = [name for name in FACT_MEASURES if name not in ("valueuom", "flag")]
-    return detailed_labs.join(units, "itemid", "left").select(
-        *measures, *_PATIENT_DETAILS, *_ADMISSION_DETAILS, *_STAY_DETAILS, "component_uom"
+    return (
+        with_nearest_stay(labs.select(measures), dimensions.dim_stay, details)
+        .join(units, "itemid", "left")
+        .select(*measures, *_PATIENT_DETAILS, *_ADMISSION_DETAILS, "stay_id", *_STAY_DETAILS, "component_uom")
     )
 
 
-def lab_view(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The fact flattened with its four dimensions, one row per fact."""
-    # Salting by a column of the row lets a dashboard's filters through to the scan of the fact.
-    detailed = with_lookups(fact, _details(dimensions, "stay_sk"), keys_from=fact, spread=F.hash("labevent_id"))
-    return _as_lab_view(detailed, dimensions)
-
-
-def described_labs(labs: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """The rows of :func:`lab_view`, straight from scored labs for when no fact is stored."""
-    details = _details(dimensions, "stay_id")
-    nearest = nearest_stay(labs, dimensions.dim_stay, keep_unmatched=False)
-    placed = salted_join(labs, skew_join(nearest, details.pop("stay_id"), ["stay_id"]), ["labevent_id"], "left")
-    return _as_lab_view(with_lookups(placed, details, keys_from=labs), dimensions)
-
-
 def severity_distribution(stays: DataFrame) -> DataFrame:
     """Stays and sepsis candidates at each total score."""
     return stays.groupBy("total_sofa_score").agg(*_figures("stays", "candidates"))

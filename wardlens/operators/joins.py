@@ -8,18 +8,17 @@ to be small, and shuffles otherwise. They differ in how they then keep a hot key
 * :func:`window_join` and :func:`span_join` match on time. They make the time a part of the key, and salt too.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.times import DAY, HOUR, period_number, plus_hours
-from wardlens.operators.salting import ROUTE, routed, salted
+from wardlens.operators.salting import ROUTE, HotKeys, routed, salted
+from wardlens.sources.scratch import materialize_measured
 
 # A key with more spans than this is matched day by day instead of span by span.
 _FEW_SPANS = 16
-# Bounds the broadcast list of such keys. Any beyond it are matched span by span, with the same result.
-_CROWDED_KEYS_LISTED = 100_000
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,41 +27,13 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    *,
-    sample_from: DataFrame | None = None,
-    spread: Column | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread: Column | None = None
 ) -> DataFrame:
     """An inner or left equi-join that deals the rows of hot keys out over many tasks. See :func:`salted`."""
-    left, right = salted(rows, lookup, keys, sample_from, spread)
+    left, right = salted(rows, lookup, keys, spread=spread)
     return left.join(right, [*keys, ROUTE], how).drop(ROUTE)
 
 
-def with_lookups(
-    rows: DataFrame, lookups: Mapping[str, DataFrame], keys_from: DataFrame, spread: Column | None = None
-) -> DataFrame:
-    """Left-join rows to several tables, each on the column that it is listed under, shuffling the rows only once.
-
-    The tables are joined to the distinct combinations of those columns, which are taken from ``keys_from``:
-    the rows themselves, or the same rows at a step that is cheaper to compute.
-    """
-    combination = F.struct(*lookups).alias("_keys")
-    found = keys_from.select(*lookups).distinct()
-    for key, table in lookups.items():
-        found = skew_join(found, table, [key], "left")
-    return salted_join(
-        rows.select("*", combination),
-        found.select("*", combination).drop(*lookups),
-        ["_keys"],
-        "left",
-        sample_from=keys_from.select(combination),
-        spread=spread,
-    ).drop("_keys")
-
-
 def window_join(
     events: DataFrame, openers: DataFrame, keys: Sequence[str], *, time: str, start: str, hours: int
 ) -> DataFrame:
@@ -82,8 +53,8 @@ def window_join(
 
 
 def _crowded_keys(spans: DataFrame, keys: Sequence[str], start_day: Column, end_day: Column) -> DataFrame:
-    """A bounded list of the keys with many spans, with the days of their first and last bound."""
-    return F.broadcast(
+    """The keys with many spans, with the days of their first and last bound."""
+    return (
         spans.groupBy(*keys)
         .agg(
             F.count("*").alias("_spans"),
@@ -91,35 +62,44 @@ def _crowded_keys(spans: DataFrame, keys: Sequence[str], start_day: Column, end_
             F.max(F.greatest(start_day, end_day)).alias("_last_day"),
         )
         .where(f"_spans > {_FEW_SPANS}")
-        .orderBy(F.desc("_spans"), *keys)
-        .limit(_CROWDED_KEYS_LISTED)
         .drop("_spans")
     )
 
 
 def span_join(
-    events: DataFrame, spans: DataFrame, keys: Sequence[str], *, time: str, start: str, end: str, how: str = "inner"
+    events: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    *,
+    time: str,
+    start: str,
+    end: str,
+    how: str = "inner",
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Pair each event with the spans of its key that have ``start <= time <= end``. A null bound is open.
 
     Most keys have a few spans, and an event is tested against each. For a key crowded with spans that
     would be quadratic, so there the day joins the key, and a span is listed under every day it covers.
     Days before the key's first bound and after its last are all alike, which keeps open spans finite.
+    The crowded keys are found and stored when this is called, so Spark broadcasts them only if they are few.
     """
     start_day, end_day = period_number(start, DAY), period_number(end, DAY)
-    crowded = _crowded_keys(spans, keys, start_day, end_day)
+    crowded, found = materialize_measured(_crowded_keys(spans, keys, start_day, end_day), "crowded", keys=F.count("*"))
     first_day, last_day = F.expr("coalesce(_first_day, 0)"), F.expr("coalesce(_last_day, 0)")
 
     def clamped(day: Column) -> Column:
         return F.least(F.greatest(day, first_day), last_day)
 
     def by_day(rows: DataFrame, day: Column) -> DataFrame:
-        return rows.join(crowded, list(keys), "left").withColumn("_day", day).drop("_first_day", "_last_day")
+        if not found["keys"]:
+            return rows.withColumn("_day", F.lit(0))
+        return salted_join(rows, crowded, keys, "left").withColumn("_day", day).drop("_first_day", "_last_day")
 
     left = by_day(events, clamped(period_number(time, DAY)))
     right = by_day(spans, F.explode(F.sequence(clamped(start_day), clamped(F.coalesce(end_day, last_day)))))
     day_keys = [*keys, "_day"]
-    left, right = salted(left, right, day_keys)
+    left, right = salted(left, right, day_keys if hot is None else keys, hot)
     conditions = [f"event.{key} = span.{key}" for key in (*day_keys, ROUTE)]
     conditions += [f"coalesce({start} <= {time}, true)", f"coalesce({time} <= {end}, true)"]
     joined = left.alias("event").join(right.alias("span"), F.expr(" AND ".join(conditions)), how)

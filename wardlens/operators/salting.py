@@ -3,15 +3,19 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.session import large_input_bytes
+from wardlens.session import large_input_bytes, shuffle_partitions
 
 ROUTE = "_route"
+PIECES = "_pieces"
+
+# The hashes of the hot keys, and into how many pieces to cut each.
+HotKeys = dict[int, int]
 
 _SAMPLED_BYTES_PER_PARTITION = 32 << 10
-_HOT_KEYS_SALTED = 200  # any others hold under 0.5% of the rows each, and are joined unsalted
 
 
 def input_bytes(rows: DataFrame) -> int | None:
@@ -33,17 +37,36 @@ def _is_broadcast(lookup: DataFrame) -> bool:
     return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that alone would fill half a shuffle partition, and into how many pieces to cut each."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, partitions * _SAMPLED_BYTES_PER_PARTITION / (input_bytes(rows) or 1))
-    # The rollup adds a row without a hash, which counts the whole sample and so comes first.
-    counts = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0).rollup("hash").count()
-    commonest = counts.orderBy(F.desc("count"), "hash").take(_HOT_KEYS_SALTED + 1)
+def sample_fraction(rows: DataFrame) -> float:
+    """The share of the rows that is enough to tell which keys are hot."""
+    return min(1.0, shuffle_partitions(rows.sparkSession) * _SAMPLED_BYTES_PER_PARTITION / (input_bytes(rows) or 1))
+
+
+def hot_keys_of_counts(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys that alone would fill half a shuffle partition, given partial ``count``s of the rows or of a sample.
+
+    There cannot be more of them than twice the number of partitions, which bounds what is collected.
+    """
+    partitions = shuffle_partitions(counts.sparkSession)
+    # The rollup adds a row without a hash, which holds the total and so comes first.
+    totals = counts.select(F.xxhash64(*keys).alias("hash"), "count").rollup("hash").agg(F.sum("count").alias("count"))
+    commonest = totals.orderBy(F.desc("count"), "hash").take(2 * partitions + 1)
     filled = {key: partitions * count / commonest[0]["count"] for key, count in commonest[1:]}
     return {key: math.ceil(4 * amount) for key, amount in filled.items() if amount > 0.5}
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """:func:`hot_keys_of_counts` for a sample of the rows."""
+    return hot_keys_of_counts(rows.select(*keys, F.lit(1).alias("count")).sample(sample_fraction(rows), seed=0), keys)
+
+
+def with_pieces(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add :data:`PIECES`: into how many each row's key is cut, which is 1 unless it is hot."""
+    listed = pa.table({"_hash": pa.array(hot.keys(), pa.int64()), PIECES: pa.array(hot.values(), pa.int32())})
+    known = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    return rows.join(known, F.xxhash64(*keys) == F.col("_hash"), "left").drop("_hash").fillna(1, PIECES)
+
+
 def routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a hash of the keys as the further join key :data:`ROUTE`.
 
@@ -56,31 +79,25 @@ def routed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    sample_from: DataFrame | None = None,
-    spread: Column | None = None,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys | None = None, spread: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with :data:`ROUTE`. Each row of a hot key takes one of its routes, and its lookup rows take all.
 
     Adaptive execution looks for skew in compressed bytes, and so overlooks a mass of identical rows; on wide
-    shuffles it may see only average sizes. So a large input that has to be shuffled is sampled when this is
-    called: ``rows``, or ``sample_from`` if that has the same keys and is cheaper. The sample affects speed
-    only, never the result.
+    shuffles it may see only average sizes. So unless the ``hot`` keys are given, a large input that has to be
+    shuffled is sampled when this is called. The sample affects speed only, never the result.
 
     A hot key's rows are divided by the integer ``spread``. The default, the partition that a row is in, also
     divides identical rows and is the same when a task is retried; but filters are not pushed below it.
     """
-    sample_from = rows if sample_from is None else sample_from
-    hot = hot_keys(sample_from, keys) if is_large(sample_from) and not _is_broadcast(lookup) else {}
+    if hot is None:
+        hot = hot_keys(rows, keys) if is_large(rows) and not _is_broadcast(lookup) else {}
     if not hot:
         return routed(rows, keys), routed(lookup, keys)
 
-    key_hash = F.xxhash64(*keys)
-    pieces_by_hash = F.expr("map(" + ", ".join(f"{key}L, {pieces}" for key, pieces in hot.items()) + ")")
-    pieces = F.when(key_hash.isin(*hot), pieces_by_hash[key_hash]).otherwise(1)
+    one_route = F.pmod(F.spark_partition_id() if spread is None else spread, F.col(PIECES))
+    every_route = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
     return (
-        rows.withColumn(ROUTE, F.pmod(F.spark_partition_id() if spread is None else spread, pieces)),
-        lookup.withColumn(ROUTE, F.explode(F.sequence(F.lit(0), pieces - 1))),
+        with_pieces(rows, keys, hot).withColumn(ROUTE, one_route).drop(PIECES),
+        with_pieces(lookup, keys, hot).withColumn(ROUTE, every_route).drop(PIECES),
     )

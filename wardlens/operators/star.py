@@ -1,17 +1,21 @@
 """The star schema: four dimensions around a fact table of scored lab results."""
 
+from collections.abc import Mapping
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.text import surrogate_key
 from wardlens.functions.times import MINUTE, period_number, period_start
 from wardlens.operators.common import greatest_per_key
-from wardlens.operators.joins import salted_join, span_join, with_lookups
+from wardlens.operators.joins import skew_join, span_join
+from wardlens.operators.salting import PIECES, HotKeys, hot_keys_of_counts, is_large, sample_fraction, with_pieces
 from wardlens.schemas import ADMISSION_KEY
+from wardlens.sources.scratch import materialize
 
+_LAB_KEY = ["labevent_id"]
 COMPONENT_KEY = ["itemid", "sofa_component"]
 FACT_KEYS = ["fact_sofa_lab_sk", "patient_sk", "admission_sk", "stay_sk", "lab_component_sk"]
 FACT_MEASURES = [
@@ -120,53 +124,115 @@ def _catchments(stays: DataFrame) -> DataFrame:
     )
 
 
-def _with_catchment(labs: DataFrame, stays: DataFrame, how: str) -> DataFrame:
+def _in_catchment(labs: DataFrame, catchments: DataFrame, how: str, hot: HotKeys | None = None) -> DataFrame:
     """Every lab row falls in at most one stay's catchment, so labs are never multiplied by stays."""
-    return span_join(labs, _catchments(stays), ADMISSION_KEY, time="charttime", start="opens", end="closes", how=how)
+    return span_join(labs, catchments, ADMISSION_KEY, time="charttime", start="opens", end="closes", how=how, hot=hot)
 
 
-def nearest_stay(labs: DataFrame, stays: DataFrame, keep_unmatched: bool = True) -> DataFrame:
+def _match(*carried: str) -> Column:
+    """How well a lab's stay fits it, the least being the best; null without a stay."""
+    minutes_apart = F.abs(period_number("charttime", MINUTE) - F.col("start_minute"))
+    rank = F.struct(minutes_apart.isNull(), minutes_apart.alias("minutes_apart"), "intime", "stay_id", *carried)
+    return F.when(F.col("stay_id").isNotNull(), rank)
+
+
+def nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
     """For each lab id, the stay of its admission that began the fewest whole minutes before or after the draw.
 
     Ties go to the earlier start, then to the lower ``stay_id``. Where a lab id has several versions, the
     best match of any version stands for them all. Without a stay, ``stay_id`` and ``minutes_apart`` are null.
     """
-    matched = _with_catchment(labs, stays, "left" if keep_unmatched else "inner")
-    rank = "struct(minutes_apart IS NULL, minutes_apart, intime, stay_id)"
+    best = _in_catchment(labs, _catchments(stays), "left").groupBy("labevent_id").agg(F.min(_match()).alias("best"))
+    return best.select("labevent_id", "best.stay_id", "best.minutes_apart")
+
+
+class _Census(NamedTuple):
+    """What one pass over the labs tells: the admissions that they name, and the hot admissions and lab ids."""
+
+    admissions: DataFrame
+    hot_admissions: HotKeys
+    hot_ids: HotKeys
+
+    @classmethod
+    def of(cls, labs: DataFrame) -> "_Census":
+        if not is_large(labs):
+            return cls(labs.select(ADMISSION_KEY).distinct(), {}, {})
+        sampled_id = F.when(F.rand(seed=0) < sample_fraction(labs), F.col("labevent_id")).alias("labevent_id")
+        keys = labs.select(*ADMISSION_KEY, sampled_id)
+        counts = materialize(keys.groupBy(keys.columns).count(), "census")
+        return cls(
+            counts.select(ADMISSION_KEY).distinct(),
+            hot_keys_of_counts(counts, ADMISSION_KEY),
+            hot_keys_of_counts(counts.where("labevent_id IS NOT NULL"), _LAB_KEY),
+        )
+
+
+def _agreed(labs: DataFrame, hot_ids: HotKeys) -> DataFrame:
+    """Give all versions of a lab id the best ``match`` of any. A hot id is cut into pieces, and settled across them."""
+    if not hot_ids:
+        return labs.withColumn("match", F.min("match").over(Window.partitionBy(_LAB_KEY)))
+    labs = with_pieces(labs, _LAB_KEY, hot_ids)
+    # No more rows than there are hot ids.
+    overall = F.broadcast(labs.where(F.col(PIECES) > 1).groupBy(_LAB_KEY).agg(F.min("match").alias("overall")))
     return (
-        matched.withColumn("minutes_apart", F.abs(period_number("charttime", MINUTE) - F.col("start_minute")))
-        .groupBy("labevent_id")
-        .agg(F.expr(f"min(if(stay_id IS NULL, NULL, {rank})) AS best"))
-        .select("labevent_id", "best.stay_id", "best.minutes_apart")
+        labs.withColumn("piece", F.pmod(F.spark_partition_id(), F.col(PIECES)))
+        .withColumn("match", F.min("match").over(Window.partitionBy(*_LAB_KEY, "piece")))
+        .join(overall, _LAB_KEY, "left")
+        .withColumn("match", F.coalesce("overall", "match"))
     )
 
 
-def with_nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
-    """Add the ``stay_id`` of :func:`nearest_stay` to every lab row."""
-    nearest = nearest_stay(labs, stays, keep_unmatched=False).drop("minutes_apart")
-    return salted_join(labs, nearest, ["labevent_id"], "left")
-
+def with_nearest_stay(
+    labs: DataFrame, stays: DataFrame, lookups: Mapping[str, DataFrame] | None = None, one_row_per_id: bool = False
+) -> DataFrame:
+    """Add the ``stay_id`` of :func:`nearest_stay` to every lab row, and the columns of the ``lookups``.
 
-def _facts(labs: DataFrame, labs_with_stay: DataFrame, dimensions: Dimensions, as_of: datetime | None) -> DataFrame:
+    A lookup is listed under ``subject_id``, ``hadm_id`` or ``stay_id``, and has one row per value of that. The lookups
+    are joined to the catchments and not to the labs. So the labs are read twice, and shuffled once to meet their
+    catchment and once more, unless there is ``one_row_per_id``, for the versions of an id to agree.
+    """
+    lookups, census = dict(lookups or {}), _Census.of(labs)
+    catchments = _catchments(stays)
+    if (details := lookups.pop("stay_id", None)) is None:
+        catchments = catchments.withColumn("stay", F.struct("stay_id"))
+    else:
+        catchments = catchments.join(details.select("stay_id", F.struct("*").alias("stay")), "stay_id")
+    if lookups:
+        admissions = census.admissions
+        for key, table in lookups.items():
+            admissions = skew_join(admissions, table, [key], "left")
+        catchments = skew_join(admissions, catchments, ADMISSION_KEY, "left")
+
+    matched = _in_catchment(labs, materialize(catchments, "catchments"), "left", census.hot_admissions)
+    columns = [*labs.columns, *(name for key, table in lookups.items() for name in table.columns if name != key)]
+    matched = matched.select(*columns, _match("stay").alias("match"))
+    return (matched if one_row_per_id else _agreed(matched, census.hot_ids)).select(*columns, "match.stay.*")
+
+
+def _facts(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None, one_row_per_id: bool) -> DataFrame:
+    # A surrogate key is a hash of the natural key, so only a mark that the dimension has the row is shuffled.
     lookups = {
-        "subject_id": dimensions.dim_patient.select("subject_id", "patient_sk"),
-        "hadm_id": dimensions.dim_admission.select("hadm_id", "admission_sk"),
+        "subject_id": dimensions.dim_patient.selectExpr("subject_id", "true AS has_patient"),
+        "hadm_id": dimensions.dim_admission.selectExpr("hadm_id", "true AS has_admission"),
+    }
+    keys = {
+        "fact_sofa_lab_sk": surrogate_key("labevent_id"),
+        "patient_sk": F.when(F.col("has_patient"), surrogate_key("subject_id")),
+        "admission_sk": F.when(F.col("has_admission"), surrogate_key("hadm_id")),
+        "stay_sk": surrogate_key("stay_id"),
     }
     # One row per scored item id, a number that the rules fix.
     components = F.broadcast(dimensions.dim_lab_component.select(*COMPONENT_KEY, "lab_component_sk"))
-    facts = (
-        with_lookups(labs_with_stay, lookups, keys_from=labs)
-        .join(components, COMPONENT_KEY, "left")
-        .withColumns({"fact_sofa_lab_sk": surrogate_key("labevent_id"), "stay_sk": surrogate_key("stay_id")})
-    )
+    placed = with_nearest_stay(labs, dimensions.dim_stay, lookups, one_row_per_id)
+    facts = placed.join(components, COMPONENT_KEY, "left").withColumns(keys)
     return _audited(facts.select(*FACT_KEYS, *FACT_MEASURES), as_of)
 
 
 def fact_sofa_lab(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
     """One fact per scored lab row, in the ICU or not. A key that has no dimension row is null."""
-    return _facts(labs, with_nearest_stay(labs, dimensions.dim_stay), dimensions, as_of)
+    return _facts(labs, dimensions, as_of, one_row_per_id=False)
 
 
 def fact_of_latest_labs(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
-    """:func:`fact_sofa_lab` for labs with one row per id, which need no shuffles to agree on a stay."""
-    return _facts(labs, _with_catchment(labs, dimensions.dim_stay, "left"), dimensions, as_of)
+    """:func:`fact_sofa_lab` for labs with one row per id, which need no shuffle to agree on a stay."""
+    return _facts(labs, dimensions, as_of, one_row_per_id=True)
