@@ -85,10 +85,9 @@ def test_alert_wording_survives_the_payload(spark):
     ],
 )
 def test_clock_arithmetic_ignores_the_session_zone(spark, time):
-    rows = spark.sql(f"SELECT TIMESTAMP_NTZ '{time}' AS time").withColumn("instant", times.as_instant("time"))
+    rows = spark.sql(f"SELECT TIMESTAMP_NTZ '{time}' AS time")
     minute = times.period_start(times.period_number("time", times.MINUTE), times.MINUTE)
-    assert rows.select(times.whole_seconds("time"), minute, times.as_wall_clock("instant")).first() == (
+    assert rows.select(times.whole_seconds("time"), minute).first() == (
         time.replace(microsecond=0),
         time.replace(second=0, microsecond=0),
-        time,
     )

@@ -1,16 +1,20 @@
 import csv
 import logging
+import shutil
+from collections import Counter
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
 
 from tests.hospitals import ODD_TEXTS, write_file
 from tests.support import at, bag, defined, frame
+from wardlens.cli import main
 from wardlens.jobs.checks import DataQualityError
 from wardlens.jobs.comparison import compare_cohorts, reconcile_sepsis
 from wardlens.jobs.graph import derive_graph, export_extracts, load_graph, merge_cohort, read_graph
 from wardlens.operators.graph import with_node_ids
-from wardlens.operators.questions import sepsis_24h
+from wardlens.operators.questions import QUESTIONS, answer, sepsis_24h
 from wardlens.sources.extracts import read_extract, read_extract_files, write_extract
 from wardlens.sources.silver import Silver
 from wardlens.sources.tables import Layer
@@ -41,8 +45,32 @@ def test_both_ends_of_every_stored_edge_exist(spark, stored_graph):
 
 
 def test_the_stored_graph_answers_like_the_derived_one(spark, messy_hospital, stored_graph):
-    answer = sepsis_24h(read_graph(spark, stored_graph).evidence())
-    assert bag(answer) == bag(defined("graph_sepsis_24h", messy_hospital).fetchall())
+    septic = sepsis_24h(read_graph(spark, stored_graph).evidence())
+    assert bag(septic) == bag(defined("graph_sepsis_24h", messy_hospital).fetchall())
+
+
+@pytest.mark.parametrize("side", ["table", "graph"])
+def test_one_question_for_a_callers_list_gives_its_rows_of_all(spark, messy_hospital, stored_graph, tmp_path, side):
+    lists = Silver(spark, messy_hospital).bronze.read("patient_lists").collect()
+    name = Counter(row.list_name for row in lists).most_common(1)[0][0]
+    patients = tmp_path / "patients.txt"
+    patients.write_text("\n".join(["subject_id", *(str(row.subject_id) for row in lists if row.list_name == name)]))
+    expected = defined("patient_list_answers", messy_hospital).filter(f"list_name = '{name}' AND side = '{side}'")
+    for question in QUESTIONS:
+        root, output = stored_graph if side == "graph" else messy_hospital, str(tmp_path / question)
+        main(["ask", question, side, root, str(patients), "--output", output])
+        found = spark.read.parquet(output)
+        assert bag(found) == bag(expected.filter(f"question = '{question}'").select(*found.columns).fetchall())
+
+
+def test_the_tallies_follow_a_later_cohort(spark, stored_graph, tmp_path):
+    root = str(shutil.copytree(stored_graph, tmp_path / "graph"))
+    stays = [-1, *(row.stay_id for row in read_graph(spark, root).stays.collect())]
+    merge_cohort(frame(spark, [(-1, stay_id, 1, "X", 40, at(), None) for stay_id in stays], COHORT), root, load=2)
+    graph = read_graph(spark, root)
+    for question in ("missing_labs", "lab_stats"):
+        untallied = replace(graph, tallied_admissions=None)
+        assert bag(answer(graph.evidence(), question)) == bag(answer(untallied.evidence(), question))
 
 
 def test_node_ids_are_unique_and_independent_of_partitioning(spark):

@@ -95,7 +95,7 @@ def test_a_replay_never_alerts_again_but_another_score_does(spark, known, feed,
     assert bag(posted) == bag(alerts.select("message"))
 
 
-def test_counts_set_late_labs_aside_survive_a_future_date_and_forget_old_state(spark, feed, root):
+def test_counts_set_late_labs_aside_survive_a_future_date_and_hold_no_state(spark, feed, root):
     job = AlertCountStream(spark, root)
     deliveries = [
         [message(1, lab(1, 2.0)), message(2, lab(2, 2.0, hours=9000), -8999)],
@@ -114,7 +114,18 @@ def test_counts_set_late_labs_aside_survive_a_future_date_and_forget_old_state(s
     expected = [(at(hours - back / 4), "renal_creatinine", *per_draw[hours]) for hours in per_draw for back in range(4)]
     assert bag(job.read()) == bag(expected)
     assert [row.feed_id for row in job.read_late().collect()] == [6]
-    assert sorted(state.numRowsTotal for state in queries[0].lastProgress.stateOperators) == [2, 8]
+    assert not queries[0].lastProgress.stateOperators
+
+
+def test_counts_are_the_same_with_one_file_per_batch_out_of_order(spark, feed, root):
+    for number, hours in enumerate([900, 24, 500, 23.9, 24]):
+        feed.receive(message(number, lab(int(hours), hours=hours)))
+    whole, piecemeal = (AlertCountStream(spark, f"{root}/{name}") for name in ("whole", "piecemeal"))
+    await_all(whole.start(feed.stream))
+    await_all(piecemeal.start(arriving_parquet(spark, str(feed.folder), RAW_TABLES["lab_feed"], batch_bytes=1)))
+    assert len(piecemeal.tables.batch_log("timely").current()) == 5
+    assert bag(piecemeal.read()) == bag(whole.read())
+    assert sum(row.lab_count for row in whole.read().collect()) == 4 * 4
 
 
 def test_a_late_alert_joins_two_episodes(spark, feed, root):
@@ -158,6 +169,23 @@ def test_totals_count_versions_but_not_replays(spark, known, labs, root):
     assert bag(job.read()) == bag([(1, 100, 10), (2, 200, 2)])
 
 
+def test_totals_follow_diagnoses_that_change_between_starts(spark, known, labs, root):
+    job, infections = SepsisTotalStream(spark, root), known["infections"]
+    labs.receive(lab(1, 2.0), lab(2, 5.0, subject_id=4, hadm_id=40))
+    await_all(job.start(labs.stream, **known))
+    assert job.read().collect() == [(1, 100, 4)]
+
+    coded_later = raw(spark, "diagnoses_icd", [{"subject_id": 1, "hadm_id": 10}, {"subject_id": 4, "hadm_id": 40}])
+    labs.receive(lab(1, 2.0))
+    await_all(job.start(labs.stream, known["cohort"], infections.unionByName(coded_later, allowMissingColumns=True)))
+    assert bag(job.read()) == bag([(1, 100, 6), (4, 400, 4)])
+
+
+def test_state_is_not_sized_by_the_cores_present(spark, settings, root):
+    settings({"spark.sql.shuffle.partitions": "700"})
+    assert StreamJob(spark, root).state_partitions == 700
+
+
 def test_components_of_different_batches_add_up_to_a_candidate(spark, known, labs, root):
     job = CandidateStream(spark, root)
     labs.receive(lab(1, 1.2), lab(2, 9.0, subject_id=4, hadm_id=40))
@@ -187,6 +215,24 @@ def test_a_stay_joins_the_worklist_when_overdue_and_leaves_when_its_lab_comes(sp
     assert bag(job.read()) == bag([(1, 10, 100, at(24)), (3, 30, 300, at(24))])
 
 
+def test_the_worklist_follows_several_batches_of_one_start(spark, known, labs, root):
+    job = MissingLabStream(spark, root, every="100 milliseconds")
+    deliveries = [
+        (lab(1, None), []),
+        (lab(2, 1.0, 25, hadm_id=77), [100, 200, 300]),
+        (lab(3, 1.0, 24, hadm_id=20), [100, 300]),
+        (lab(4, 1.0, 61, hadm_id=77), [100, 101, 300]),
+    ]
+    (query,) = job.start(labs.stream, **known)
+    try:
+        for result, overdue in deliveries:
+            labs.receive(result)
+            query.processAllAvailable()
+            assert sorted(row.stay_id for row in job.read().collect()) == overdue
+    finally:
+        query.stop()
+
+
 def test_a_job_with_an_interval_keeps_running(spark, feed, root):
     job = LabMergeStream(spark, root, every="100 milliseconds")
     (query,) = job.start(feed.stream)

@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.jobs import comparison, gold, graph, incremental, ingest, notify, refresh, silver
+from wardlens.jobs import comparison, gold, graph, incremental, ingest, notify, publishing, refresh, silver
+from wardlens.operators.questions import QUESTIONS, answer
 from wardlens.operators.star import dim_admission
 from wardlens.plans.catalog import QUERIES
 from wardlens.rules import COHORT_SIZES
@@ -46,6 +47,11 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return ingest.load_delivery(spark, args.folder, args.bronze, multiline=not args.single_line)
 
 
+def receipts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what became of the delivered files, the damaged ones first."""
+    return Bronze(spark, args.bronze).receipts().orderBy("status", "file_name")
+
+
 def clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild and check the seven cleaned tables."""
     return silver.build_silver(spark, args.bronze, args.silver)
@@ -62,8 +68,14 @@ def build_star(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh_all(spark: SparkSession, args: Namespace) -> None:
-    """Load new CSV files, then rebuild every cleaned and gold table."""
-    refresh.refresh_all(spark, args.folder, args.warehouse)
+    """Load new CSV files, then rebuild and publish every cleaned and gold table."""
+    refresh.refresh_all(spark, args.folder, args.warehouse, args.database, multiline=not args.single_line)
+
+
+def publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the cleaned and gold tables, and publish them and the two dashboard views by name."""
+    publishing.publish_warehouse(spark, args.bronze, args.warehouse, args.database)
+    return publishing.published_figures(spark, args.database)
 
 
 def refresh_alerts(spark: SparkSession, args: Namespace) -> DataFrame | None:
@@ -76,7 +88,8 @@ def deliver(spark: SparkSession, args: Namespace) -> DataFrame:
     if not os.environ.get(WEBHOOK_VARIABLE):
         raise SystemExit(f"{WEBHOOK_VARIABLE} is not set")
     post = webhook(os.environ[WEBHOOK_VARIABLE])
-    return notify.deliver_outbox(spark, args.outbox, args.receipts, post, args.senders).groupBy("http_status").count()
+    sent = notify.deliver_outbox(spark, args.outbox, args.receipts, post, args.senders, resend_refused=args.resend)
+    return sent.groupBy("http_status").count()
 
 
 def merge_labs(spark: SparkSession, args: Namespace) -> None:
@@ -112,6 +125,15 @@ def compare(spark: SparkSession, args: Namespace) -> DataFrame:
     return comparison.compare_cohorts(on_tables, on_graph, args.report, args.sizes).orderBy("cohort_size", "question")
 
 
+def ask(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Ask one cohort question of the stored tables or the stored graph, for the patient ids in a text file."""
+    on_graph = args.side == "graph"
+    evidence = graph.read_graph(spark, args.root).evidence() if on_graph else Silver(spark, args.root).evidence
+    patients = spark.read.text(args.patients).selectExpr("try_cast(value AS long) AS subject_id")
+    result = answer(evidence.of_patients(patients), args.question)
+    return result.write.parquet(args.output) if args.output else result
+
+
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Stream arriving CSV files into one raw table."""
     await_all([Bronze(spark, args.bronze).watch(args.folder, args.table, args.every, pattern=args.pattern)])
@@ -144,7 +166,7 @@ def watch_stays(spark: SparkSession, args: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a stored table that have been replaced and may be expired."""
+    """List the folders of a stored table that are no longer kept for readers, and that later writes will take."""
     for path in VersionedFolder(spark, args.table).superseded():
         print(path)
 
@@ -162,17 +184,27 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(name, help="a silver layer or a folder of raw tables" if name == "source" else None)
         return added
 
-    command(query, "source", name=list(QUERIES)).add_argument("--output", help="a new folder for the whole result")
+    for answering in (
+        command(query, "source", name=list(QUERIES)),
+        command(ask, "root", "patients", question=QUESTIONS, side=["table", "graph"]),
+    ):
+        answering.add_argument("--output", help="a new folder for the whole result")
     command(check_delivery, "folder")
-    command(load, "folder", "bronze").add_argument(
-        "--single-line", action="store_true", help="no field holds a line break, so large plain files can be split"
-    )
+    everything = command(refresh_all, "folder", "warehouse")
+    for loading in (everything, command(load, "folder", "bronze")):
+        loading.add_argument(
+            "--single-line", action="store_true", help="no field holds a line break, so large plain files can be split"
+        )
+    for naming in (everything, command(publish, "bronze", "warehouse")):
+        naming.add_argument("--database", default="wardlens", help="where the tables and views get their names")
+    command(receipts, "bronze")
     command(clean, "bronze", "silver")
     command(screen, "source", "gold")
     command(build_star, "source", "gold")
-    command(refresh_all, "folder", "warehouse")
     command(refresh_alerts, "bronze", "silver", "gold").add_argument("--outbox", help="without it, nothing is posted")
-    command(deliver, "outbox", "receipts").add_argument("--senders", type=int, default=4, help="parallel connections")
+    delivering = command(deliver, "outbox", "receipts")
+    delivering.add_argument("--senders", type=int, default=4, help="parallel connections")
+    delivering.add_argument("--resend", action="store_true", help="also send what the service has refused before")
     command(merge_labs, "labs", "root")
     command(start_star, "bronze", "gold")
     command(update_star, "feed", "gold")
@@ -187,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         command(watch_labs, "labs", "source", "root", job=list(_SCREEN_STREAMS)),
     ]
     for stream in stateful:
-        stream.add_argument("--state-partitions", type=int, help="fixed by the first start; one per core by default")
+        stream.add_argument("--state-partitions", type=int, help="fixed by the first start; default: shuffle width")
     for stream in (files, *stateful, command(watch_stays, "stays", "labs", "root")):
         stream.add_argument("--every", help='an interval such as "15 minutes"; without one, drain the input and stop')
     command(superseded, "table")

@@ -13,7 +13,6 @@ DAY = 24 * HOUR
 
 # Earlier than any real time, so that cutting towards zero is always cutting down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def plus_hours(time: str, hours: int) -> Column:
@@ -39,13 +38,3 @@ def whole_seconds(time: str) -> Column:
 def month_of(time: str) -> Column:
     """First day of the time's month."""
     return F.expr(f"trunc(date({time}), 'month')")
-
-
-def as_instant(time: str) -> Column:
-    """The time read as UTC, for watermarks, which accept only zoned timestamps."""
-    return F.expr(f"timestamp_seconds(CAST({time} - {_EPOCH} AS DECIMAL(18, 6)))")
-
-
-def as_wall_clock(instant: str) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return F.expr(f"{_EPOCH} + unix_micros({instant}) * INTERVAL 0.000001 SECONDS")

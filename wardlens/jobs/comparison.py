@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.common import stack
 from wardlens.operators.joins import salted_join
 from wardlens.operators.quality import reconcile
-from wardlens.operators.questions import Evidence, answers_by_group, nested_cohorts, sepsis_24h
+from wardlens.operators.questions import Evidence, answers_by_group, full_answers, nested_cohorts, sepsis_24h
 from wardlens.rules import COHORT_SIZES
 from wardlens.session import side_by_side
 from wardlens.sources.extracts import export_csv
@@ -47,6 +48,16 @@ def narrowed(evidence: Evidence, subjects: DataFrame) -> Evidence:
     return Evidence(stays, link=link, **side_by_side(stays.sparkSession, theirs, events))
 
 
+def answer_lists(on_tables: Evidence, on_graph: Evidence, patient_lists: DataFrame) -> DataFrame:
+    """The full answers of both sides to the four questions, for every named list. Each side is stored once for all."""
+    members = patient_lists.select("list_name", "subject_id").distinct()
+    answers = stack(
+        full_answers(narrowed(evidence, members), members, "list_name").withColumn("side", F.lit(side))
+        for side, evidence in {"table": on_tables, "graph": on_graph}.items()
+    )
+    return answers.select("list_name", "side", "question", "subject_id", "stay_id", "gender", "answer", "average_sofa")
+
+
 def compare_cohorts(
     on_tables: Evidence, on_graph: Evidence, report_root: str, sizes: Sequence[int] = COHORT_SIZES
 ) -> DataFrame:

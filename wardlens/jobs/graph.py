@@ -9,6 +9,7 @@ from wardlens.operators.common import stack
 from wardlens.operators.graph import Graph
 from wardlens.operators.joins import salted_join
 from wardlens.operators.quality import repeated_keys
+from wardlens.operators.questions import TALLIES, with_tallies
 from wardlens.session import side_by_side
 from wardlens.sources.extracts import EXTRACTS, read_extract, write_extract
 from wardlens.sources.scratch import materialize
@@ -23,6 +24,7 @@ _NODE_TABLES = {
     "LabEvent": "lab_event",
 }
 _EDGE_TYPES = ("ADMITTED_TO", "HAS_INFECTION", "HAS_LAB_EVENT")
+_GRAPH_TABLES = ("patient", "icu_stay", "admitted_to", "infection_diagnosis", "lab_event")
 _COHORT_KEYS = {"patient": ["subject_id"], "icu_stay": ["stay_id"], "admitted_to": ["subject_id", "stay_id"]}
 
 
@@ -62,6 +64,7 @@ def load_graph(spark: SparkSession, extract_folder: str, graph_root: str) -> Dat
     store.replace(
         has_infection=leaves["infection_diagnosis"].select("stay_id", "node_id"),
         has_lab_event=leaves["lab_event"].select("stay_id", "node_id"),
+        tallied_admission=with_tallies(Graph(*map(store.read, _GRAPH_TABLES)).evidence()),
     )
     return element_counts(spark, graph_root)
 
@@ -86,6 +89,9 @@ def merge_cohort(cohort: DataFrame, graph_root: str, load: int) -> DataFrame:
     side_by_side(store.spark, lambda name: store.table(name).insert_absent(tables[name], _COHORT_KEYS[name]), tables)
     _require_unique_nodes(store)
     edges = graph.admissions_with_ends(*map(store.read, ("admitted_to", "patient", "icu_stay")))
+    if (tallied := store.table("tallied_admission")).exists():
+        totals = tallied.read().select("stay_id", *TALLIES).distinct()
+        tallied.insert_absent(edges.join(totals, "stay_id", "left"), _COHORT_KEYS["admitted_to"])
     loads = ["patient_load", "stay_load", "edge_load"]
     return edges.select(*edges.drop(*loads).columns, *loads)
 
@@ -105,4 +111,4 @@ def derive_graph(silver: Silver) -> Graph:
 def read_graph(spark: SparkSession, graph_root: str) -> Graph:
     """The graph that :func:`load_graph` stored."""
     store = Layer(spark, graph_root)
-    return Graph(*map(store.read, ("patient", "icu_stay", "admitted_to", "infection_diagnosis", "lab_event")))
+    return Graph(*map(store.read, (*_GRAPH_TABLES, "tallied_admission")))

@@ -79,15 +79,21 @@ def admissions_with_ends(admitted_to: DataFrame, patients: DataFrame, stays: Dat
 
 @dataclass(frozen=True)
 class Graph:
-    """The four kinds of node, and the edges from patients to stays."""
+    """The four kinds of node, and the edges from patients to stays.
+
+    A stored graph also has ``tallied_admissions``: each such edge with both its ends and the totals of its stay.
+    """
 
     patients: DataFrame
     stays: DataFrame
     admitted_to: DataFrame
     infections: DataFrame
     labs: DataFrame
+    tallied_admissions: DataFrame | None = None
 
     def evidence(self) -> Evidence:
         """The graph as the subject of the cohort questions."""
-        admissions = admissions_with_ends(self.admitted_to, self.patients, self.stays)
+        admissions = self.tallied_admissions
+        if admissions is None:
+            admissions = admissions_with_ends(self.admitted_to, self.patients, self.stays)
         return Evidence(admissions, self.infections, self.labs, link="stay_id")

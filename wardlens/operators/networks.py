@@ -80,25 +80,31 @@ def profile_hops(holders: DataFrame, sources: DataFrame) -> DataFrame:
     """For each patient of ``(subject_id, icd_code)`` pairs, the fewest shared-code ``hops`` from a source patient.
 
     ``source_id`` is the lowest source at that distance; both are null for patients who cannot be reached.
-    The search is breadth-first, from patients to their codes to the codes' other holders.
+    The search is breadth-first over the codes, so a pass writes only the codes that it reaches.
     """
+    holders = materialize(holders, "holders")
     seeds = sources.select("subject_id").distinct().withColumn("source_id", F.col("subject_id"))
-    pending = holders.join(seeds, "subject_id", "left")
-    found = []
-    for hops in count():
-        pending, seen = materialize_measured(pending, "frontier", reached=F.count("source_id"), pairs=F.count("*"))
-        frontier, unreached = pending.where("source_id IS NOT NULL"), pending.where("source_id IS NULL")
-        found.append(frontier.withColumn("hops", F.lit(hops)))
-        if seen["reached"] in (0, seen["pairs"]):
-            return stack([*found, unreached]).select("subject_id", "hops", "source_id").distinct()
-        if len(found) > _HOPS_PER_TABLE:
-            found = [materialize(stack(found), "reached")]
-
-        unreached = unreached.drop("source_id")
-        codes = frontier.groupBy("icd_code").agg(F.min("source_id").alias("source_id"))
-        offers = skew_join(unreached, codes, ["icd_code"])
-        reached = offers.groupBy("subject_id").agg(F.min("source_id").alias("source_id"))
-        pending = unreached.join(reached, "subject_id", "left")
+    patients, reached = seeds, []
+    for hops in count(1):
+        codes = holders.join(patients, "subject_id").groupBy("icd_code").agg(F.min("source_id").alias("source_id"))
+        if reached:
+            codes = codes.join(stack(reached), "icd_code", "left_anti")
+        frontier, size = materialize_measured(codes.withColumn("hops", F.lit(hops)), "frontier", codes=F.count("*"))
+        reached.append(frontier)
+        if not size["codes"]:
+            break
+        if len(reached) > _HOPS_PER_TABLE:
+            reached = [materialize(stack(reached), "reached")]
+        offers = skew_join(holders, frontier, ["icd_code"])
+        patients = offers.groupBy("subject_id").agg(F.min("source_id").alias("source_id"))
+
+    starts = seeds.join(holders, "subject_id", "left_semi").withColumn("hops", F.lit(0))
+    return (
+        stack([skew_join(holders, stack(reached), ["icd_code"], "left"), starts])
+        .groupBy("subject_id")
+        .agg(F.expr("min(struct(hops, source_id)) FILTER (WHERE hops IS NOT NULL) AS nearest"))
+        .select("subject_id", "nearest.*")
+    )
 
 
 def _overlap_links(exposures: DataFrame, ward: list[str]) -> DataFrame:

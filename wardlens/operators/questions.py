@@ -20,6 +20,9 @@ from wardlens.operators.salting import is_large
 from wardlens.rules import COHORT_SIZES, CRITICAL_SCORE, FIRST_DAY_HOURS, SEPSIS_SCORE
 from wardlens.sources.scratch import materialize_measured
 
+QUESTIONS = ("sepsis_24h", "shared_profile", "missing_labs", "lab_stats")
+TALLIES = ["labs", "points", "infection_count"]
+
 _BROADCAST_LINKS = 1_000_000
 
 
@@ -32,6 +35,11 @@ class Evidence:
     labs: DataFrame
     link: str = "hadm_id"
 
+    @property
+    def is_tallied(self) -> bool:
+        """Whether the stays come :func:`with_tallies`, from which two of the questions are answered without labs."""
+        return set(TALLIES) <= set(self.stays.columns)
+
     def of_patients(self, subjects: DataFrame) -> "Evidence":
         """Limit the stays to the listed patients.
 
@@ -70,28 +78,33 @@ def _infection_counts(infections: DataFrame, link: str) -> DataFrame:
     return infections.groupBy(link).agg(F.count("*").alias("infection_count"))
 
 
-def weighted_windows(stays: DataFrame, infections: DataFrame, link: str = "hadm_id") -> DataFrame:
+def weighted_windows(
+    stays: DataFrame, infections: DataFrame, link: str = "hadm_id", by: Sequence[str] = ()
+) -> DataFrame:
     """Each start time of an infected stay, with the ``weight`` of its labs: stay rows times infection lines."""
-    window_key = dict.fromkeys(["subject_id", "stay_id", link, "intime"])
-    infected = skew_join(stays, _infection_counts(infections, link), [link])
+    window_key = dict.fromkeys([*by, "subject_id", "stay_id", link, "intime"])
+    infected = skew_join(stays.select(*window_key), _infection_counts(infections, link), [link])
     return infected.groupBy(*window_key).agg(F.sum("infection_count").alias("weight"))
 
 
-def weighted_totals(windowed_labs: DataFrame) -> DataFrame:
-    """Per patient and stay, the sum of the scores of labs that were matched to :func:`weighted_windows`."""
-    return windowed_labs.groupBy("subject_id", "stay_id").agg(F.expr("sum(sofa_score * weight) AS total_24hr_sofa"))
+def weighted_totals(windowed_labs: DataFrame, threshold: int = SEPSIS_SCORE, by: Sequence[str] = ()) -> DataFrame:
+    """The patients and stays whose scores, matched to :func:`weighted_windows`, add up to the threshold."""
+    total = F.expr("sum(sofa_score * weight) AS total_24hr_sofa")
+    return windowed_labs.groupBy(*by, "subject_id", "stay_id").agg(total).where(F.col("total_24hr_sofa") >= threshold)
 
 
-def sepsis_24h(evidence: Evidence, hours: int = FIRST_DAY_HOURS, threshold: int = SEPSIS_SCORE) -> DataFrame:
+def sepsis_24h(
+    evidence: Evidence, hours: int = FIRST_DAY_HOURS, threshold: int = SEPSIS_SCORE, by: Sequence[str] = ()
+) -> DataFrame:
     """Infected stays whose lab scores in the first hours add up to the threshold.
 
     Every lab counts, once for each infection line, so the total is not on the 0-16 scale; for that see
     :func:`wardlens.operators.screening.first_day_scores`.
     """
-    windows = weighted_windows(evidence.stays, evidence.infections, evidence.link)
+    windows = weighted_windows(evidence.stays, evidence.infections, evidence.link, by)
     labs = evidence.labs.select(evidence.link, "charttime", "sofa_score")
     windowed = window_join(labs, windows, [evidence.link], time="charttime", start="intime", hours=hours)
-    return weighted_totals(windowed).where(F.col("total_24hr_sofa") >= threshold)
+    return weighted_totals(windowed, threshold, by)
 
 
 def critical_codes(evidence: Evidence, by: Sequence[str] = ()) -> DataFrame:
@@ -119,6 +132,17 @@ def shared_critical_profile(evidence: Evidence, by: Sequence[str] = ()) -> DataF
     )
 
 
+def _lab_totals(evidence: Evidence) -> DataFrame:
+    return evidence.labs.groupBy(evidence.link).agg(F.count("*").alias("labs"), F.sum("sofa_score").alias("points"))
+
+
+def with_tallies(evidence: Evidence) -> DataFrame:
+    """The stays with their :data:`TALLIES`, which are null where there is nothing to count."""
+    link = [evidence.link]
+    with_labs = skew_join(evidence.stays, _lab_totals(evidence), link, "left")
+    return skew_join(with_labs, _infection_counts(evidence.infections, *link), link, "left")
+
+
 def missing_labs(evidence: Evidence, by: Sequence[str] = ()) -> DataFrame:
     """Infections that come without any scored lab, counted in two ways.
 
@@ -126,26 +150,54 @@ def missing_labs(evidence: Evidence, by: Sequence[str] = ()) -> DataFrame:
     and an infection.
     """
     link = evidence.link
-    tested = evidence.labs.select(link).distinct()
-    untested = _infection_counts(evidence.infections, link).join(tested, link, "left_anti")
-    return (
-        skew_join(evidence.stays, untested, [link])
-        .groupBy(*by)
-        .agg(
-            F.count_distinct("subject_id").alias("untested_patients"),
-            F.expr("coalesce(sum(infection_count), 0) AS untested_infections"),
-        )
+    if evidence.is_tallied:
+        untested = evidence.stays.where("infection_count > 0 AND labs IS NULL")
+    else:
+        tested = evidence.labs.select(link).distinct()
+        counts = _infection_counts(evidence.infections, link).join(tested, link, "left_anti")
+        untested = skew_join(evidence.stays, counts, [link])
+    return untested.groupBy(*by).agg(
+        F.count_distinct("subject_id").alias("untested_patients"),
+        F.expr("coalesce(sum(infection_count), 0) AS untested_infections"),
     )
 
 
 def lab_stats(evidence: Evidence, by: Sequence[str] = ("gender",)) -> DataFrame:
     """Number and mean score of labs per group, with a lab counting once for each stay row it is tied to."""
-    totals = evidence.labs.groupBy(evidence.link).agg(F.count("*").alias("labs"), F.sum("sofa_score").alias("points"))
-    return (
-        skew_join(evidence.stays, totals, [evidence.link])
-        .groupBy(*by)
-        .agg(F.sum("labs").alias("total_labs"), F.expr("sum(points) / sum(labs) AS average_sofa"))
-    )
+    if evidence.is_tallied:
+        tested = evidence.stays.where("labs > 0")
+    else:
+        tested = skew_join(evidence.stays, _lab_totals(evidence), [evidence.link])
+    return tested.groupBy(*by).agg(F.sum("labs").alias("total_labs"), F.expr("sum(points) / sum(labs) AS average_sofa"))
+
+
+def answer(evidence: Evidence, question: str, by: Sequence[str] = ()) -> DataFrame:
+    """The rows of one of the :data:`QUESTIONS`, per group of stays, with its figure in the column ``answer``.
+
+    The tables count the patients who lack labs, and the graph counts the paths that do.
+    """
+    if question == "sepsis_24h":
+        return sepsis_24h(evidence, by=by).withColumnRenamed("total_24hr_sofa", "answer")
+    if question == "shared_profile":
+        return shared_critical_profile(evidence, by).withColumnRenamed("matched_patients", "answer")
+    if question == "missing_labs":
+        figure = "untested_infections" if evidence.link == "stay_id" else "untested_patients"
+        return missing_labs(evidence, by).select(*by, F.col(figure).alias("answer"))
+    if question == "lab_stats":
+        return lab_stats(evidence, [*by, "gender"]).withColumnRenamed("total_labs", "answer")
+    raise ValueError(f"{question!r} is not one of {QUESTIONS}")
+
+
+def full_answers(evidence: Evidence, members: DataFrame, group: str) -> DataFrame:
+    """Every :func:`answer` for every group of patients at once, under its ``question``. Counts of nothing are 0.
+
+    ``members`` holds distinct pairs of ``group`` and ``subject_id``.
+    """
+    grouped = replace(evidence, stays=evidence.stays.join(members, "subject_id"))
+    answers = {question: answer(grouped, question, [group]) for question in QUESTIONS}
+    for counted in ("shared_profile", "missing_labs"):
+        answers[counted] = members.select(group).distinct().join(answers[counted], group, "left").fillna(0)
+    return stack(rows.withColumn("question", F.lit(question)) for question, rows in answers.items())
 
 
 def answers_by_group(evidence: Evidence, members: DataFrame, group: str) -> DataFrame:

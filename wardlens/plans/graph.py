@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.jobs.comparison import compare_cohorts, reconcile_sepsis
+from wardlens.jobs.comparison import answer_lists, compare_cohorts, reconcile_sepsis
 from wardlens.jobs.graph import derive_graph, export_extracts, load_graph
 from wardlens.operators import graph, questions
 from wardlens.operators.common import stack
@@ -82,3 +82,9 @@ def cohort_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both answers to the four questions, for nested cohorts of 100 to 5,000 patients."""
     silver = Silver(spark, data_dir)
     return compare_cohorts(silver.evidence, derive_graph(silver).evidence(), scratch_folder(spark, "cohort-report"))
+
+
+def patient_list_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full answers to the four questions for every named list, on the tables and on the graph."""
+    silver = Silver(spark, data_dir)
+    return answer_lists(silver.evidence, derive_graph(silver).evidence(), silver.bronze.read("patient_lists"))

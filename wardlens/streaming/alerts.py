@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.text import alert_message
-from wardlens.functions.times import as_instant, as_wall_clock, plus_hours
+from wardlens.functions.times import DAY, HOUR, month_of, period_number, period_start, plus_hours
 from wardlens.operators.alerts import admission_details, alert_episodes, alerting_labs
 from wardlens.operators.cleaning import clean_labs
 from wardlens.operators.joins import salted_join
 from wardlens.operators.screening import score_labs
 from wardlens.rules import ALERT_SCORE
-from wardlens.schemas import ADMISSION_KEY, LAB_FEED
+from wardlens.schemas import ADMISSION_KEY
 from wardlens.sources.outbox import Outbox
-from wardlens.sources.streams import start_stream
 from wardlens.streaming.runtime import StreamJob, drop_replays
 
 
@@ -47,68 +46,74 @@ class AlertStream(StreamJob):
 class AlertCountStream(StreamJob):
     """Counts labs and alerts per component in hour-long windows that start every quarter of an hour.
 
-    Results that arrive more than a day after they were drawn go to a side table instead. The feed must
-    come in order of arrival; the state then holds about a day of labs and windows.
+    Results that arrive more than a day after they were drawn go to a side table instead. That is judged by each
+    row's own times and not by a watermark, which would drop a timely row that is merely read late. The timely labs
+    are logged by day, and a batch recounts the windows that it touches from those days alone.
     """
 
     _LATE_HOURS = 24
+    _QUARTER = HOUR // 4
+    _LATE_COLUMNS = (
+        *("feed_id", "arrived_at", "labevent_id", "subject_id", "hadm_id", "itemid"),
+        *("sofa_component", "charttime", "valuenum", "sofa_score"),
+    )
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
-        labs = score_labs(clean_labs(feed))
-        is_late = F.col("arrived_at") > plus_hours("charttime", self._LATE_HOURS)
-        counts = self._window_counts(labs.where(~is_late))
-        late = labs.where(is_late).select(LAB_FEED.names).writeStream.format("parquet")
-        return [
-            self._keep_current(counts, "counts", ["window_start", "sofa_component"]),
-            start_stream(late.option("path", f"{self.root}/late"), f"{self.root}/late-checkpoint", self.every),
-        ]
-
-    def _window_counts(self, labs: DataFrame) -> DataFrame:
-        """Spark's watermark is the least of those that a query declares, and this one declares two.
+        return [self._for_each_batch(score_labs(clean_labs(feed)).select(*self._LATE_COLUMNS), self._count)]
 
-        One on chart time alone would be run far ahead by a single result dated in the future, and then
-        drop timely ones. The second follows arrival time and passes no rows; it only holds the first back.
-        """
+    def _count(self, labs: DataFrame, batch_id: int) -> None:
+        is_late = F.col("arrived_at") > plus_hours("charttime", self._LATE_HOURS)
+        self.tables.batch_log("late").append(labs.where(is_late), batch_id)
 
-        def timed_by(column: str) -> DataFrame:
-            timed = labs.select(
-                "labevent_id", "itemid", "valuenum", "sofa_component", "sofa_score", as_instant(column).alias("time")
-            )
-            return timed.withWatermark("time", f"{self._LATE_HOURS} hours 1 second")
+        timely = self.tables.batch_log("timely", partition_by=["day"])
+        results = labs.where(~is_late).drop("feed_id", "arrived_at", *ADMISSION_KEY).distinct()
+        new = timely.append(results.withColumn("day", period_number("charttime", DAY)), batch_id)
+        near = (F.collect_set(period_number(f"charttime + INTERVAL {hours} HOURS", DAY)) for hours in (-1, 1))
+        known = timely.read().where(F.col("day").isin(new.agg(F.array_union(*near)).first()[0]))
+        key = ["window_start", "sofa_component"]
+        counts = self._window_counts(known.distinct()).join(self._window_counts(new), key, "left_semi")
+        self.tables.table("counts").upsert(counts, key)
 
-        timely = timed_by("charttime").unionByName(timed_by("arrived_at").where("time IS NULL"))
+    def _window_counts(self, labs: DataFrame) -> DataFrame:
+        quarters = labs.groupBy(period_number("charttime", self._QUARTER).alias("quarter"), "sofa_component").agg(
+            F.count("*").alias("lab_count"), F.count_if(F.col("sofa_score") >= ALERT_SCORE).alias("alert_count")
+        )
         return (
-            drop_replays(timely)
-            .groupBy(F.window("time", "1 hour", "15 minutes"), "sofa_component")
-            .agg(F.count("*").alias("lab_count"), F.count_if(F.col("sofa_score") >= ALERT_SCORE).alias("alert_count"))
-            .select(as_wall_clock("window.start").alias("window_start"), "sofa_component", "lab_count", "alert_count")
+            quarters.withColumn("first", F.explode(F.sequence(F.col("quarter") - 3, "quarter")))
+            .groupBy(period_start(F.col("first"), self._QUARTER).alias("window_start"), "sofa_component")
+            .agg(F.sum("lab_count").alias("lab_count"), F.sum("alert_count").alias("alert_count"))
         )
 
     def read(self) -> DataFrame:
         return self.tables.read("counts")
 
     def read_late(self) -> DataFrame:
-        """The feed messages that were set aside."""
-        return self.spark.read.schema(LAB_FEED).parquet(f"{self.root}/late")
+        """The scored feed messages that were set aside."""
+        return self.tables.batch_log("late").read()
 
 
 class EpisodeStream(StreamJob):
     """Keeps each admission's alerts folded into episodes.
 
     Session windows need a watermark, and would drop the late alert that joins two episodes into one. So the
-    alerts are logged, and each batch works out anew the episodes of the admissions that it touches.
+    alerts are logged by month, and each batch works out anew the episodes of the admissions that it touches,
+    reading only the months in which those have alerts.
     """
 
     def start(self, feed: DataFrame) -> list[StreamingQuery]:
         alerts = alerting_labs(score_labs(clean_labs(feed)))
         alerts = alerts.select(*ADMISSION_KEY, "labevent_id", "charttime", "sofa_score")
-        return [self._for_each_batch(alerts, self._fold)]
+        return [self._for_each_batch(alerts.withColumn("month", month_of("charttime")), self._fold)]
 
     def _fold(self, batch: DataFrame, batch_id: int) -> None:
-        alerts = self.tables.batch_log("alerts")
-        touched = alerts.append(batch.distinct(), batch_id).select(ADMISSION_KEY).distinct()
-        episodes = alert_episodes(salted_join(alerts.read(), touched, ADMISSION_KEY, "left_semi"))
-        self.tables.table("episodes").upsert(episodes, ADMISSION_KEY)
+        alerts, episodes = self.tables.batch_log("alerts", partition_by=["month"]), self.tables.table("episodes")
+        new = alerts.append(batch.distinct(), batch_id)
+        touched, months = new.select(ADMISSION_KEY).distinct(), new.select("month")
+        if episodes.exists():
+            spanned = F.sequence(month_of("episode_start"), month_of("episode_end"), F.expr("INTERVAL 1 MONTH"))
+            months = months.union(episodes.read(matching=touched).select(F.explode(spanned)))
+        known = alerts.read().where(F.col("month").isin(months.agg(F.collect_set("month")).first()[0]))
+        episodes.upsert(alert_episodes(salted_join(known, touched, ADMISSION_KEY, "left_semi")), ADMISSION_KEY)
 
     def read(self) -> DataFrame:
         return self.tables.read("episodes")

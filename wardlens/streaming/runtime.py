@@ -1,12 +1,12 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardlens.session import changed_settings, shuffle_partitions
 from wardlens.sources.streams import start_stream
 from wardlens.sources.tables import Layer
 
@@ -17,9 +17,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so old state can just as well go with the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_MOST_STATE_PARTITIONS = 1024
 
 
 def drop_replays(stream: DataFrame) -> DataFrame:
@@ -31,30 +30,14 @@ def drop_replays(stream: DataFrame) -> DataFrame:
     return stream.withColumns({name: F.expr(f"nanvl({name} + 0.0D, double('NaN'))") for name in doubles}).distinct()
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings while a stream starts, which is when it takes its own copy of them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class StreamJob:
     """A stream that keeps its checkpoint beside its tables, so that the two are moved or dropped together.
 
     ``every`` is an interval such as ``"15 minutes"``; without one, a start drains the input and stops.
 
-    Every state partition is committed in every batch, so a shuffle width meant for the whole history would
-    be far too many. The default is one per core. The first start fixes the number for good, so give
-    ``state_partitions`` on a cluster that starts small and grows.
+    The first start fixes the number of ``state_partitions`` for good, so it does not follow the cores that
+    happen to be present. It defaults to the session's shuffle width, but to no more than 1024, because every
+    state partition is committed in every batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, every: str | None = None, state_partitions: int | None = None):
@@ -62,9 +45,7 @@ class StreamJob:
         self.root = root.rstrip("/")
         self.tables = Layer(spark, root)
         self.every = every
-        self.state_partitions = state_partitions or min(
-            spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-        )
+        self.state_partitions = state_partitions or min(shuffle_partitions(spark), _MOST_STATE_PARTITIONS)
 
     def _keep_current(self, aggregates: DataFrame, table: str, key: Sequence[str]) -> StreamingQuery:
         """Start upserting the rows of a streaming aggregate into a table as they change."""
@@ -87,10 +68,9 @@ class StreamJob:
             finally:
                 batch.unpersist()
 
-        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()} | {
-            "spark.sql.shuffle.partitions": str(self.state_partitions),
-            "spark.sql.streaming.multipleWatermarkPolicy": "min",
-        }
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = stream.writeStream.outputMode("update").foreachBatch(apply_computed if stateful else apply)
-        with _applied(self.spark, settings if stateful else {}):
+        # A stream takes its own copy of the settings when it starts.
+        with changed_settings(self.spark, settings if stateful else {}):
             return start_stream(writer, f"{self.root}/checkpoint", self.every)

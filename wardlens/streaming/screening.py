@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wardlens.functions.scoring import total_score
 from wardlens.functions.times import plus_hours
 from wardlens.operators.cleaning import clean_labs
-from wardlens.operators.common import greatest_per_key
+from wardlens.operators.common import greatest_per_key, stack
 from wardlens.operators.joins import window_join
 from wardlens.operators.questions import weighted_totals, weighted_windows
 from wardlens.operators.screening import (
@@ -37,21 +37,23 @@ class SepsisTotalStream(StreamJob):
     """Keeps the 24-hour totals of :func:`wardlens.operators.questions.sepsis_24h` current.
 
     A sum must not count a replay. Labs are matched to windows first, so the only ones remembered are those
-    that score on the first day of an infected stay.
+    that score on the first day of a stay. The stored sums know nothing of diagnoses: the weights of the latest
+    start and the threshold are applied on reading, so diagnoses may change from one start to the next.
     """
 
+    _WINDOW_KEY = ("hadm_id", "intime")
+
     def start(self, labevents: DataFrame, cohort: DataFrame, infections: DataFrame) -> list[StreamingQuery]:
-        windows = self.tables.table("windows").replace(weighted_windows(cohort, infections))
+        windows = cohort.select(*self._WINDOW_KEY).distinct()
+        windows = self.tables.replace(windows=windows, weights=weighted_windows(cohort, infections))["windows"]
         labs = score_labs(clean_labs(labevents)).where("sofa_score > 0")
-        labs = labs.selectExpr(
-            "labevent_id", "subject_id AS lab_subject_id", "hadm_id", "itemid", "charttime", "valuenum", "sofa_score"
-        )
+        labs = labs.select("labevent_id", *ADMISSION_KEY, "itemid", "charttime", "valuenum", "sofa_score")
         windowed = window_join(labs, windows, ["hadm_id"], time="charttime", start="intime", hours=FIRST_DAY_HOURS)
-        totals = weighted_totals(drop_replays(windowed)).where(F.col("total_24hr_sofa") >= SEPSIS_SCORE)
-        return [self._keep_current(totals, "totals", ["subject_id", "stay_id"])]
+        sums = drop_replays(windowed).groupBy(*self._WINDOW_KEY).agg(F.sum("sofa_score").alias("sofa_score"))
+        return [self._keep_current(sums, "sums", self._WINDOW_KEY)]
 
     def read(self) -> DataFrame:
-        return self.tables.read("totals")
+        return weighted_totals(self.tables.read("weights").join(self.tables.read("sums"), list(self._WINDOW_KEY)))
 
 
 class CandidateStream(StreamJob):
@@ -81,19 +83,30 @@ class MissingLabStream(StreamJob):
 
     The clock is the latest chart time seen. A stay joins the list when the clock passes its due time, and
     leaves it when a lab of its first day turns up after all. Each batch logs only its own clock and the
-    stays that it brought a lab for.
+    stays that it brought a lab for. The first batch after a start looks at all stays, which may have changed;
+    later ones look only at those that have fallen due since.
     """
 
     def start(self, labevents: DataFrame, cohort: DataFrame, infections: DataFrame) -> list[StreamingQuery]:
-        stays = self.tables.table("infected_stays").replace(_infected_stays(cohort, infections))
+        stays = _infected_stays(cohort, infections).withColumn("due_time", plus_hours("intime", FIRST_DAY_HOURS))
+        stays = self.tables.table("infected_stays").replace(stays.orderBy("due_time"))
         clocks, tested = self.tables.batch_log("clocks"), self.tables.batch_log("tested_stays")
+        worklist, listed_until = self.tables.table("worklist"), None
 
         def update(labs: DataFrame, batch_id: int) -> None:
+            nonlocal listed_until
             clocks.append(labs.agg(F.max("charttime").alias("clock")), batch_id)
-            tested.append(labs_in_window(stays, labs).select(STAY_KEY).distinct(), batch_id)
-            due = stays.select(*STAY_KEY, plus_hours("intime", FIRST_DAY_HOURS).alias("due_time"))
-            overdue = due.where(F.col("due_time") < clocks.read().agg(F.max("clock")).scalar())
-            self.tables.table("worklist").replace(overdue.join(tested.read(), STAY_KEY, "left_anti"))
+            now_tested = stays.join(labs_in_window(stays, labs).select(STAY_KEY).distinct(), STAY_KEY)
+            now_tested = tested.append(now_tested.select(*STAY_KEY, "due_time"), batch_id)
+
+            clock = F.lit(clocks.read().selectExpr("string(max(clock))").first()[0]).cast("timestamp_ntz")
+            fell_due, listed = F.col("due_time") < clock, []
+            if listed_until is not None:
+                fell_due &= listed_until.isNull() | (F.col("due_time") >= listed_until)
+                listed.append(worklist.read().join(now_tested, STAY_KEY, "left_anti"))
+            overdue = stays.where(fell_due).join(tested.read().where(fell_due), STAY_KEY, "left_anti")
+            worklist.replace(stack([overdue.select(*STAY_KEY, "due_time"), *listed]))
+            listed_until = clock
 
         return [self._for_each_batch(score_labs(clean_labs(labevents)).select(SCORED_LAB_COLUMNS), update)]
 
