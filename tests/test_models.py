@@ -3,8 +3,8 @@ import pandas as pd
 import pytest
 
 from tests.hospitals import write_hospital
-from tests.support import at, bag, defined, frame, stay
-from wardlens.operators.risk import ranking_quality
+from tests.support import at, bag, defined, frame, raw, scored, stay
+from wardlens.operators.risk import RiskModel, first_day_features, ranking_quality
 from wardlens.plans import models
 from wardlens.rules import SCORE_COLUMNS
 from wardlens.schemas import STAY_KEY
@@ -59,6 +59,22 @@ def test_with_nothing_to_learn_from_every_stay_gets_the_same_risk(spark, tmp_pat
     assert risks == pytest.approx([risk] * len(patients), abs=1e-5)
 
 
+def test_falling_back_on_the_first_day_score_is_reported(spark, worked_hospital, caplog):
+    report = models.mortality_model_quality(spark, worked_hospital)
+    assert {row.model for row in report.collect()} == {"rescaled_first_day_score"}
+    assert "rescaled first-day score" in caplog.text
+
+
+def test_a_rare_care_unit_reaches_the_model(spark):
+    units = ["rare"] * 10 + ["common"] * 1990
+    stays = raw(spark, "icustays", [stay(number, first_careunit=unit) for number, unit in enumerate(units)])
+    alike = ["50 AS anchor_age", "'F' AS gender", "'URGENT' AS admission_type"]
+    stays = stays.selectExpr("*", *alike, "int(stay_id < 10 OR stay_id % 10 = 0) AS died")
+    features = first_day_features(stays, stays, scored(spark, []))
+    risks = dict(features.select("first_careunit", RiskModel.fit(features, "died").risk()).distinct().collect())
+    assert risks["rare"] > risks["common"]
+
+
 def test_no_stays_give_no_rows(spark, empty_hospital):
     assert models.mortality_risk_model(spark, empty_hospital).isEmpty()
     assert models.organ_failure_phenotypes(spark, empty_hospital).isEmpty()
@@ -73,7 +89,7 @@ def test_area_under_the_curve_counts_ties_half(spark):
 
 def test_the_quality_report_describes_the_mortality_model(spark, sample_hospital):
     expected = [
-        (is_test, score, len(stays), stays.died.sum(), auc(stays.died, stays[score]))
+        ("logistic_regression", is_test, score, len(stays), stays.died.sum(), auc(stays.died, stays[score]))
         for is_test, stays in checked_risks(spark, sample_hospital, "died").groupby("is_test")
         for score in ("risk", "first_day_score")
     ]

@@ -1,5 +1,6 @@
 """Risk models that see only what is known 24 hours into a stay."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -13,8 +14,10 @@ from wardlens.rules import COMPONENTS, CRITICAL_SCORE
 from wardlens.schemas import STAY_KEY
 from wardlens.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _CATEGORIES = ["gender", "admission_type", "first_careunit"]
-_COMMON_SHARE = 0.01  # a category value gets a weight of its own from this share on, so at most 100 do
+_BUCKETS = 1024  # every value of a category has the weight of its hash bucket, however rare it is
 _TYPICAL_AGE = 60
 _RIDGE = 0.02
 # Partial sums reach the solver in any order. Cutting the last digits makes every run give the same risks.
@@ -49,12 +52,15 @@ def _terms(training: DataFrame) -> dict[str, Column]:
             f"{component.name}_draws": f"log1p(coalesce({component.name}_draws, 0))",
             f"{component.name}_level": f"coalesce({component.name}_level, 0)",
         }
-    size, *varies = training.selectExpr("count(*)", *(f"min({x}) < max({x})" for x in numeric.values())).first()
+    varies = training.selectExpr(*(f"min({x}) < max({x})" for x in numeric.values())).first()
     terms = {name: F.expr(term) for (name, term), useful in zip(numeric.items(), varies) if useful}
 
-    values = training.unpivot([], _CATEGORIES, "category", "value").groupBy("category", "value").count()
-    common = values.where(f"count >= {_COMMON_SHARE * size} AND count < {size}").orderBy("category", "value")
-    return terms | {f"{name}={value!r}": F.col(name).eqNullSafe(value) for name, value, _ in common.collect()}
+    buckets = {name: f"pmod(hash({name}), {_BUCKETS})" for name in _CATEGORIES}
+    in_use = training.selectExpr(*(f"sort_array(collect_set({bucket}))" for bucket in buckets.values())).first()
+    for (name, bucket), numbers in zip(buckets.items(), in_use):
+        if len(numbers) > 1:
+            terms |= {f"{name}#{number}": F.expr(f"{bucket} = {number}") for number in numbers}
+    return terms
 
 
 @dataclass(frozen=True)
@@ -106,26 +112,32 @@ def ranking_quality(rows: DataFrame, outcome: str, scores: list[str], by: tuple[
     )
 
 
-def _best_risk(training: DataFrame, outcome: str) -> Column:
-    """The fitted risk, unless the plain first-day score ranks the training rows better or nothing can be fitted."""
+def _best_risk(training: DataFrame, outcome: str) -> tuple[str, Column]:
+    """A model's name and risk: the fit, unless there is none or the first-day score ranks the rows better."""
     means = training.selectExpr(f"coalesce(avg({outcome}), 0.5D)", "coalesce(avg(first_day_score), 0)")
     rate, mean_score = means.first()
     slope = min(rate, 1 - rate) / (CRITICAL_SCORE * len(COMPONENTS))
     plain = F.round(rate + slope * (F.col("first_day_score") - mean_score), _DIGITS)
     if rate in (0, 1) or training.isEmpty():
-        return plain
+        log.warning("%s does not vary in the training rows, so its risk is the rescaled first-day score", outcome)
+        return "rescaled_first_day_score", plain
     fitted = RiskModel.fit(training, outcome).risk()
     quality = ranking_quality(training.withColumn("risk", fitted), outcome, ["risk", "first_day_score"])
     auc = dict(quality.select("score_name", "auc").collect())
-    return fitted if auc["risk"] >= auc["first_day_score"] else plain
+    if auc["risk"] >= auc["first_day_score"]:
+        return "logistic_regression", fitted
+    log.warning("the fit for %s ranks worse than the first-day score (%s), which replaces it", outcome, auc)
+    return "rescaled_first_day_score", plain
 
 
 def first_day_risk(stays: DataFrame, windows: DataFrame, labs: DataFrame, outcome: str) -> DataFrame:
-    """Learn a 0/1 column of the stays from their first day, and give every stay its ``risk``.
+    """Learn a 0/1 column of the stays from their first day, and give every stay its ``risk`` and the ``model`` used.
 
     Every fifth patient is held out with all their stays (``is_test``), so that none is on both sides.
     """
     known = stays.select(*STAY_KEY, outcome, "anchor_age", *_CATEGORIES, F.expr("subject_id % 5 = 0 AS is_test"))
     features = materialize(first_day_features(known, windows, labs), "features")
-    risk = _best_risk(features.where("NOT is_test"), outcome)
-    return features.select(*STAY_KEY, outcome, "is_test", risk.alias("risk"), "first_day_score")
+    model, risk = _best_risk(features.where("NOT is_test"), outcome)
+    return features.select(
+        *STAY_KEY, outcome, "is_test", risk.alias("risk"), "first_day_score", F.lit(model).alias("model")
+    )

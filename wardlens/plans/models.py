@@ -16,17 +16,18 @@ def early_sepsis_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's chance of being a sepsis candidate, judged from its first day and without any diagnosis."""
     silver = Silver(spark, data_dir)
     risks = first_day_risk(silver.screened_stays, silver.stays, silver.scored_labs, "sepsis_candidate_flag")
-    return risks.drop("first_day_score")
+    return risks.drop("first_day_score", "model")
 
 
 def mortality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's risk of ending in a hospital death, judged from its first day."""
-    return _death_risk(Silver(spark, data_dir)).drop("first_day_score")
+    return _death_risk(Silver(spark, data_dir)).drop("first_day_score", "model")
 
 
 def mortality_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the learned risk and the plain first-day score rank deaths, on training and on held-out stays."""
-    return ranking_quality(_death_risk(Silver(spark, data_dir)), "died", ["risk", "first_day_score"], by=("is_test",))
+    """How well the named model's risk and the plain first-day score rank deaths, on training and held-out stays."""
+    risks = _death_risk(Silver(spark, data_dir))
+    return ranking_quality(risks, "died", ["risk", "first_day_score"], by=("model", "is_test"))
 
 
 def organ_failure_phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:
