@@ -4,7 +4,7 @@ import time
 
 import pytest
 
-from tests.support import assert_same_rows, defined
+from tests.support import ALWAYS_SALT, assert_same_rows, defined
 from wardlens.plans.catalog import QUERIES
 from wardlens.plans.definitions import SQL_FOLDER
 
@@ -41,6 +41,33 @@ DELICATE_WHEN_EMPTY = [
     "dashboard_cube",
     "shared_profile_hops",
     "ward_infection_clusters",
+    "alert_rule_backtest",
+    "candidate_survival",
+]
+
+# Queries with a salted, window or span join of their own, or a table that is bucketed when large. Between them they
+# also cover the salted join that every query on infections starts with.
+SENSITIVE_TO_SIZE = [
+    "diagnoses_clean",
+    "labs_in_window",
+    "first_day_sofa",
+    "daily_sofa_trajectory",
+    "sofa_rise_onset",
+    "nearest_stay",
+    "star_schema_build",
+    "sofa_lab_analytics",
+    "alert_rows",
+    "infection_alerts",
+    "sepsis_24h",
+    "patient_list_report",
+    "patient_list_answers",
+    "graph_infections",
+    "graph_labs",
+    "graph_build",
+    "graph_sepsis_24h",
+    "alert_rule_backtest",
+    "merge_labs",
+    "incremental_star_refresh",
 ]
 
 
@@ -53,6 +80,12 @@ def test_on_rows_full_of_ties_conflicts_and_nulls(spark, messy_hospital, name):
     check(spark, name, messy_hospital)
 
 
+@pytest.mark.parametrize("name", SENSITIVE_TO_SIZE)
+def test_on_the_path_that_large_inputs_take(spark, messy_hospital, settings, name):
+    settings(ALWAYS_SALT)
+    check(spark, name, messy_hospital)
+
+
 @pytest.mark.parametrize("name", END_RESULTS)
 def test_on_the_sample_hospital(spark, sample_hospital, name):
     check(spark, name, sample_hospital)

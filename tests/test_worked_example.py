@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.support import bag
+from tests.hospitals import worked_example, write_hospital
+from tests.support import at, bag
 from wardlens.plans.catalog import QUERIES
 
 EXPECTED = {
@@ -20,6 +21,33 @@ EXPECTED = {
     "graph_missing_labs": (["missing_labs"], [(2,)]),
     "shared_critical_profile": (["matched_patients"], [(1,)]),
     "graph_shared_profile": (["matched_patients"], [(1,)]),
+    "top_infections_by_unit": (["unit_rank", "icd_code", "stays"], [(1, "A", 3), (2, "B", 2)]),
+    # The feed corrects lab 1 to a normal value, and brings patient 3 a first result.
+    "candidate_changes": (
+        ["stay_id", "old_score", "new_score", "change_type"],
+        [(100, 5, 4, "score_only"), (101, 5, 4, "score_only"), (300, 0, 4, "new_candidate")],
+    ),
+    # Lab 2 opens stay 100's second day. Stay 101 begins after all labs.
+    "daily_sofa_trajectory": (
+        ["stay_id", "icu_day", "day_score", "components_measured", "score_change"],
+        [(100, 1, 1, 2, None), (100, 2, 4, 1, 3), (200, 2, 4, 1, None), (400, 1, 4, 1, None)],
+    ),
+    # Only admission 10 has a row, code Z has no title, and the lab dictionary is empty.
+    "orphan_references": (
+        ["child_table", "parent_table", "child_rows", "orphan_rows"],
+        [
+            ("admissions", "patients", 1, 0),
+            ("icustays", "admissions", 5, 3),
+            ("diagnoses_icd", "admissions", 7, 5),
+            ("labevents", "admissions", 8, 3),
+            ("diagnoses_icd", "d_icd_diagnoses", 7, 1),
+            ("labevents", "d_labitems", 8, 8),
+        ],
+    ),
+    "lab_cleaning_funnel": (
+        ["outcome", "share"],
+        [("other_item", 1 / 8), ("no_value", 1 / 8), ("scored_icu", 5 / 8), ("scored_outside_icu", 1 / 8)],
+    ),
 }
 
 EXPECTED_IN_ORDER = {
@@ -28,6 +56,72 @@ EXPECTED_IN_ORDER = {
     "latest_alerts": (["labevent_id"], [(6,), (5,), (4,), (2,)]),
 }
 
+EXPECTED_AFTERWARDS = {
+    # Every stay lasts 30 hours, so it touches two dates; stay 101 begins on the second.
+    "candidate_census": (
+        ["census_date", "stays", "candidates", "new_candidates"],
+        [(at().date(), 4, 2, 2), (at(24).date(), 5, 3, 1), (at(48).date(), 1, 1, 0)],
+    ),
+    # Patient 2 is matched only on a list that also has patient 1, whose three labs count for two stays in
+    # two versions of the patient.
+    "patient_list_report": (
+        ["list_name", "members", "icu_patients", "sepsis_24h_stays", "matched_patients", "missing_labs", "total_labs"],
+        [("low", 2, 2, 1, 1, 0, 13), ("high", 3, 2, 0, 0, 1, 1)],
+    ),
+    # Patient 1 dies at hour 70, 46 hours after a score of 4 and 70 after one of 1. Patient 4, who has no
+    # infection, dies 30 hours after a score of 4.
+    "alert_rule_backtest": (
+        ["min_score", "needs_infection", "alerts", "deaths_warned", "deaths_missed", "median_lead_hours"],
+        [(1, False, 4, 2, 0, 50), (1, True, 3, 1, 1, 70)]
+        + [row for score in (2, 3, 4) for row in ((score, False, 3, 2, 0, 38), (score, True, 2, 1, 1, 46))],
+    ),
+    # The study closes on day 1. Patient 3 dies on day 0, and patient 1 only after the close.
+    "candidate_survival": (
+        ["sepsis_candidate_flag", "follow_up_day", "at_risk", "deaths", "censored", "survival"],
+        [(0, 0, 2, 1, 0, 0.5), (0, 1, 1, 0, 1, 0.5), (1, 1, 2, 0, 2, 1.0)],
+    ),
+    # Admission 21 begins at the very discharge, and 22 wins a tie. Admission 30 begins after its own discharge.
+    "candidate_readmissions": (
+        ["hadm_id", "sepsis_candidate_flag", "next_hadm_id", "days_to_next", "readmitted_30d"],
+        [(20, 1, 22, 30, 1), (30, 0, 31, 31, 0)],
+    ),
+}
+
+
+@pytest.fixture(scope="module")
+def followed_hospital(tmp_path_factory) -> str:
+    """The worked example with departures, deaths, later admissions and two patient lists."""
+    tables = worked_example()
+    for row in tables["icustays"]:
+        row["outtime"] = row["intime"] + (at(30) - at())
+    tables["patients"] += [{"subject_id": 1, "dod": at(70).date()}, {"subject_id": 3, "dod": at().date()}]
+    times = {
+        10: {"dischtime": at(70), "deathtime": at(70)},
+        20: {"admittime": at(), "dischtime": at(47)},
+        21: {"admittime": at(47)},
+        22: {"admittime": at(days=31)},
+        23: {"admittime": at(days=31)},
+        30: {"admittime": at(5), "dischtime": at(1)},
+        31: {"admittime": at(days=31)},
+        40: {"deathtime": at(31)},
+    }
+    tables["admissions"] = [{"subject_id": key // 10, "hadm_id": key} | row for key, row in times.items()]
+    lists = {"low": [1, 2, 2], "high": [2, 3, 9, None]}
+    tables["patient_lists"] = [{"list_name": name, "subject_id": member} for name in lists for member in lists[name]]
+    return write_hospital(tmp_path_factory.mktemp("followed"), **tables)
+
+
+@pytest.mark.parametrize("name", EXPECTED_AFTERWARDS)
+def test_answers_on_what_followed(spark, followed_hospital, name):
+    columns, rows = EXPECTED_AFTERWARDS[name]
+    assert bag(QUERIES[name](spark, followed_hospital).select(columns)) == bag(rows)
+
+
+def test_the_cube_by_candidate_flag_and_in_total(spark, worked_hospital):
+    cube = QUERIES["dashboard_cube"](spark, worked_hospital).where("rolled_up >= 14")
+    figures = cube.select("sepsis_candidate_flag", "stays", "patients", "mean_score")
+    assert bag(figures) == bag([(1, 3, 2, 14 / 3), (0, 2, 2, 2.0), (None, 5, 4, 3.6)])
+
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_answers(spark, worked_hospital, name):

@@ -15,6 +15,7 @@ from wardlens.plans import (
     incremental,
     models,
     networks,
+    outcomes,
     quality,
     screening,
     star,
@@ -29,6 +30,7 @@ _TOPICS = (
     cohorts,
     graph,
     dashboards,
+    outcomes,
     incremental,
     networks,
     estimates,
