@@ -51,7 +51,7 @@ def odd_rows(prose: Prose) -> list[tuple]:
         (None, unnamed),
         (None, None),
         (2**63 - 2, unnamed),
-        (-(2**63), prose.text(30) + "    🧪\x00"),
+        (-(2**63), prose.text(30) + " \u00a0\u2003 🧪\x00"),
     ]
 
 

@@ -18,7 +18,8 @@ from wardlens.llm.packing import Evolution, assemble_sequences, pack_pieces
 from wardlens.llm.queries import best_fit_packing
 from wardlens.llm.tokens import WordEncoder, cut_into_pieces, encoder_for
 
-FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "\x1f", "a", "The", "é", "語", "🧪", "'s", "'", "7", ",", "<|endoftext|>"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1f", "<|endoftext|>"]
+FRAGMENTS += ["a", "The", "é", "語", "🧪", "'s", "'", "7", ","]
 
 
 def expected_pieces(rows: list[tuple], tokenizer_file: str, capacity: int) -> list[tuple]:

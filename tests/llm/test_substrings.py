@@ -43,8 +43,8 @@ def test_removals_match_brute_force(spark):
     cuts = [sorted(prose.chance.sample(range(len(passage)), 2)) for _ in range(30)]
     texts = [" ".join([prose.text(9), *passage[start:end], prose.text(9)]) for start, end in cuts]
     texts += [prose.edited(" ".join(passage), 3) for _ in range(8)] + ["\t\n ".join(passage), " ".join(passage).upper()]
-    texts += [edge, f"a {edge} b", edge.partition(" ")[2], "la " * 20, "na " * 21, "a b c " * 30, "few", "few", texts[3]]
-    texts += [f"{(own := prose.text(45))} | {own}"]
+    texts += [edge, f"a {edge} b", edge.partition(" ")[2], "la " * 20, "na " * 21, "a b c " * 30]
+    texts += ["few", "few", texts[3], f"{(own := prose.text(45))} | {own}"]
     prose.chance.shuffle(texts)
     rows = list(enumerate(texts)) + odd_rows(prose)
     result = remove_repeated_passages(with_clashing_columns(documents(spark, rows)))

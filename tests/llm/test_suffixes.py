@@ -38,8 +38,8 @@ def test_removals_match_brute_force(spark, window, bucket_size):
     cuts = [sorted(prose.chance.sample(range(len(passage)), 2)) for _ in range(25)]
     texts = [prose.text(20) + passage[start:end] + prose.text(20) for start, end in cuts]
     texts += [f"{number}{letters[:window - 3]}{number * 7}" for number in range(60)]
-    texts += [f"<{letters[-window:]}>", f"[{letters[-window:]}]", letters[-window + 1 :], "z" * window, "y" * (window + 1)]
-    texts += ["ab" * 700, (own := prose.text(100)) + "|" + own, "short", "short"]
+    texts += [f"<{letters[-window:]}>", f"[{letters[-window:]}]", letters[-window + 1 :]]
+    texts += ["z" * window, "y" * (window + 1), "ab" * 700, (own := prose.text(100)) + "|" + own, "short", "short"]
     rows = list(enumerate(texts)) + odd_rows(prose)
     result = remove_repeated_bytes(with_clashing_columns(documents(spark, rows)), window, bucket_size)
     assert found(result) == Counter(brute_force(rows, window))

@@ -40,7 +40,8 @@ def rows():
     bodies += ["x" * 99, "é" * 50, "", None, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 4]
     urls = ["https://example.org/a?b=c", "http://example.org/ü ber\r\nWARC-Type: forged", None, ""]
     rows = [(number, prose.chance.choice(urls), body) for number, body in enumerate(bodies * 3)]
-    return rows + [rows[0], rows[40], rows[25], (0, "other", bodies[0]), (None, None, bodies[1]), (None, "u", "y" * 200)]
+    rows += [rows[0], rows[40], rows[25]]
+    return rows + [(0, "other", bodies[0]), (None, None, bodies[1]), (None, "u", "y" * 200)]
 
 
 @pytest.fixture(scope="module")

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.support.batches import (
     Columns,
-    as_numpy,
     column_function,
     flat_bytes,
     map_batches,
     offsets_of,
     ranges,
+    run_starts,
     slices,
 )
 from wardlens.llm.support.rows import Carried
@@ -115,6 +115,18 @@ def train_language_model(labelled: DataFrame, max_languages: int = 256) -> Langu
     return LanguageModel(tuple(languages), np.log((1 - _POOLED_SHARE) * own + _POOLED_SHARE * pooled))
 
 
+def _slice_bytes(model: LanguageModel) -> int:
+    """How much text is scored at once, however long a single one is."""
+    return 4 * _SLICE_BYTES // max(len(model.languages), 4)
+
+
+def _word_scores(model: LanguageModel, letters: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
+    """``[language, word]`` log-likelihoods of consecutive words, averaged over the n-gram orders."""
+    orders = zip(model.log_probabilities, _ngram_buckets(letters[starts[0] : end + max(_ORDERS)]))
+    by_byte = sum(table.take(buckets[: end - starts[0]], axis=0) for table, buckets in orders)
+    return np.stack([np.add.reduceat(column, starts - starts[0]) for column in by_byte.T]) / len(_ORDERS)
+
+
 def _word_likelihoods(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``[language, word]`` likelihoods relative to each word's best, and the number of words in each text.
 
@@ -128,9 +140,9 @@ def _word_likelihoods(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray
     is_start[np.repeat(starts, cuts) + ranges(np.ones_like(cuts), cuts) * _LONGEST_WORD] = True
     starts = np.flatnonzero(is_start)
 
-    orders = zip(model.log_probabilities, _ngram_buckets(letters))
-    by_byte = sum(table.take(buckets, axis=0) for table, buckets in orders)
-    by_word = np.stack([np.add.reduceat(column, starts) for column in by_byte.T]) / len(_ORDERS)
+    parts = np.split(starts, np.flatnonzero(run_starts(starts // _slice_bytes(model)))[1:])
+    ends = [*(part[0] for part in parts[1:]), len(letters)]
+    by_word = np.hstack([_word_scores(model, letters, part, end) for part, end in zip(parts, ends)])
     relative = np.maximum(by_word - by_word.max(axis=0), -_STRONGEST_WORD)
     return np.exp(relative), np.diff(np.searchsorted(starts, offsets))
 
@@ -174,10 +186,8 @@ def _select_mixtures(likelihoods: np.ndarray, words: np.ndarray, penalty: float)
 
 
 def _predict(model: LanguageModel, texts: pa.Array, penalty: float) -> pa.Array:
-    limit = 4 * _SLICE_BYTES // max(len(model.languages), 4)
-    parts = [
-        _select_mixtures(*_word_likelihoods(model, texts[rows]), penalty) for rows in slices(limit, texts, row_bytes=4)
-    ]
+    runs = slices(_slice_bytes(model), texts, row_bytes=4)
+    parts = [_select_mixtures(*_word_likelihoods(model, texts[rows]), penalty) for rows in runs]
     shares, scores = (np.concatenate(part, axis=-1) for part in zip(*parts))
     names = pa.array(model.languages)
     ranked = np.argsort(-shares.T, axis=1, kind="stable")

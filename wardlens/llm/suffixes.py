@@ -19,7 +19,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -248,11 +248,16 @@ def remove_repeated_bytes(
     rows = skew_join(keyed, unique, FIRST_COPY_KEY, "left").withColumn(
         "removed", F.when(copied, anchors.whole_span(size)).otherwise(F.coalesce(removed, F.array()))
     )
-    parts = anchors.gaps(removed, size, lambda first, length: F.substring(utf8("text"), first, length).cast("string"))
+
+    def remainder(content: Column) -> Column:
+        parts = anchors.gaps(removed, size, lambda first, length: F.substring(content, first, length).cast("string"))
+        return F.concat_ws("", parts).cast("binary")
+
     return table.restore(
         rows,
         n_bytes=size.cast("long"),
         n_removed=anchors.span_total(removed),
         removed=removed,
-        kept=F.concat_ws("", parts).cast("binary"),
+        # As the argument of a lambda, the bytes are copied once and not once for every span.
+        kept=F.transform(F.array(utf8("text")), remainder)[0],
     )

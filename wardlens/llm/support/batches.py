@@ -1,9 +1,7 @@
 """Running numpy code on the Arrow batches of a DataFrame, a bounded amount at a time."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,22 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Columns = Sequence[np.ndarray | pa.Array | list]
-
-_IMPORT_ROOT = str(Path(__file__).resolve().parents[3])
+from wardlens.session import share_import_root
 
-
-def _share_import_root(spark: SparkSession) -> None:
-    """Let Python workers also look for the library where this process found it, so that a checkout runs as it is."""
-    environment = spark.sparkContext.environment
-    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if _IMPORT_ROOT not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*paths, _IMPORT_ROOT]))
+Columns = Sequence[np.ndarray | pa.Array | list]
 
 
 def column_function(spark: SparkSession, work: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column expression that ``work`` computes a batch at a time. The other columns stay in the JVM."""
-    _share_import_root(spark)
+    share_import_root(spark)
 
     def apply(values: pa.Array) -> pa.Array:
         return work(values)
@@ -40,7 +30,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` yields, as columns in the order of ``schema``, from the batches of each partition."""
-    _share_import_root(rows.sparkSession)
+    share_import_root(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
