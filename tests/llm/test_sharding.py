@@ -35,6 +35,7 @@ def test_shards_are_balanced_and_keep_equal_texts_together(spark, rows):
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
     assert all(row.size == len((row.text or "").encode()) + 1 for row in placed)
     assert len({(row.text, row.shard) for row in placed}) == len({text for _, text in rows})
+    assert placed == sorted(placed, key=lambda row: (row.shard, row.slot))
     assert_balanced(placed, 5, 0.04)
     assert_carried(result, "size")
 

@@ -2,7 +2,7 @@
 
 Documents are ordered by the hash of their text, which mixes sources and puts equal texts side by side. Splitters cut
 that order into many more ranges than there are shards, and a shard is a run of ranges. A task therefore numbers one
-range at a time, however large a shard is.
+range at a time, however large a shard is, and the rows come out in order of shard and slot.
 """
 
 import json
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.support.rows import Carried, rank_of, utf8
 from wardlens.llm.support.splitters import MOST_RANGES, KeyRange, Splitters, fit_splitters
+from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import materialize, workspace
 
 _RANGES_PER_SHARD = 64
@@ -78,11 +79,15 @@ def shard_by_bytes(docs: DataFrame, shards: int, range_bytes: int = 1 << 27, gro
         numbered = materialize(table.rows.withColumn("copy", F.monotonically_increasing_id()), "numbered")
         keyed, splitters, ranges = _fitted(numbered, F.col("copy"), shards, range_bytes)
 
-    in_range = Window.partitionBy("range").orderBy(
+    in_range = Window.partitionBy("task", "range").orderBy(
         "key.text", "key.id", F.to_json(F.struct("doc_id", F.isnull("text"), *table.others))
     )
+    range_count = len(splitters.boundaries) + 1
+    tasks = min(shuffle_partitions(docs.sparkSession), range_count)
     rows = (
         keyed.withColumn("range", splitters.range_number())
+        .withColumn("task", F.expr(f"int(range * {tasks}L DIV {range_count})"))
+        .repartitionById(tasks, "task")
         .withColumn("place", F.row_number().over(in_range) - 1)
         .withColumn("placement", _placements(ranges, shards, group_share)[F.col("range")])
     )
