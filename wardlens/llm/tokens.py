@@ -27,7 +27,7 @@ from wardlens.llm.support.rows import Carried
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 22
+_SLICE_BYTES = 1 << 21
 _WORDS_REMEMBERED = 1 << 21
 _WORDS_PER_CALL = 128
 _SPACE = ord(" ")
@@ -159,6 +159,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
                 starts = np.maximum(ends - capacity, 0)
                 contents = byte_strings(ids, offsets_of(ends - starts))
                 yield batch["doc_id"][rows].take(doc), piece, starts, ends - starts, contents
+            pa.default_memory_pool().release_unused()
 
     texts = Carried(docs, "doc_id", "text").rows.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
