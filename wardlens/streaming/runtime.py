@@ -1,7 +1,8 @@
 """What the streaming jobs have in common."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,10 +25,17 @@ _MOST_STATE_PARTITIONS = 1024
 def drop_replays(stream: DataFrame) -> DataFrame:
     """Pass on only rows that have not been seen, in this batch or an earlier one.
 
-    The state compares bytes, so -0.0 and the many bit patterns of NaN are first given one form each.
+    The state compares bytes, so -0.0 and the many bit patterns of NaN are first given one form each. Spark sends all
+    copies of a row to one task, so each task first drops those that it holds itself.
     """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
     doubles = [name for name, kind in stream.dtypes if kind == "double"]
-    return stream.withColumns({name: F.expr(f"nanvl({name} + 0.0D, double('NaN'))") for name in doubles}).distinct()
+    uniform = stream.withColumns({name: F.expr(f"nanvl({name} + 0.0D, double('NaN'))") for name in doubles})
+    return uniform.mapInArrow(thin, uniform.schema.toNullable()).distinct()
 
 
 class StreamJob:
