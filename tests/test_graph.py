@@ -50,14 +50,17 @@ def test_the_stored_graph_answers_like_the_derived_one(spark, messy_hospital, st
 
 
 @pytest.mark.parametrize("side", ["table", "graph"])
-def test_one_question_for_a_callers_list_gives_its_rows_of_all(spark, messy_hospital, stored_graph, tmp_path, side):
+def test_one_question_for_a_callers_list_gives_its_rows_of_all(spark, messy_hospital, tmp_path, side):
+    root = messy_hospital
+    if side == "graph":
+        main(["store-graph", messy_hospital, root := str(tmp_path / "graph")])
     lists = Silver(spark, messy_hospital).bronze.read("patient_lists").collect()
     name = Counter(row.list_name for row in lists).most_common(1)[0][0]
     patients = tmp_path / "patients.txt"
     patients.write_text("\n".join(["subject_id", *(str(row.subject_id) for row in lists if row.list_name == name)]))
     expected = defined("patient_list_answers", messy_hospital).filter(f"list_name = '{name}' AND side = '{side}'")
     for question in QUESTIONS:
-        root, output = stored_graph if side == "graph" else messy_hospital, str(tmp_path / question)
+        output = str(tmp_path / question)
         main(["ask", question, side, root, str(patients), "--output", output])
         found = spark.read.parquet(output)
         assert bag(found) == bag(expected.filter(f"question = '{question}'").select(*found.columns).fetchall())

@@ -81,7 +81,8 @@ def test_small_changes_are_folded_without_rewriting_the_base_and_none_make_no_ve
         table.upsert(pairs(spark, (0, f"take {number}"), (-number, "new")).dropDuplicates(["key"]), ["key"])
     versions = table.current()
     table.upsert(pairs(spark), ["key"])
-    assert table.current() == versions and versions[0] == base and len(versions) == 3
+    assert table.current() == versions and versions[0] == base
+    assert [version.label for version in versions] == ["full", "compacted"]
     assert bag(table.read().where("key < 1")) == bag([(0, "take 5"), *((-number, "new") for number in range(1, 6))])
     assert table.read().count() == 20_005
 

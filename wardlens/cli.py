@@ -114,6 +114,11 @@ def build_graph(spark: SparkSession, args: Namespace) -> DataFrame:
     return graph.load_graph(spark, args.extracts, args.graph)
 
 
+def store_graph(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the patient graph straight from the cleaned tables, without extracts."""
+    return graph.store_graph(spark, args.source, args.graph)
+
+
 def extend_graph(spark: SparkSession, args: Namespace) -> None:
     """Add the patients, stays and edges of a newer cohort to the stored graph."""
     graph.merge_cohort(Silver(spark, args.source).cohort, args.graph, args.load)
@@ -209,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     command(start_star, "bronze", "gold")
     command(update_star, "feed", "gold")
     command(build_graph, "source", "extracts", "graph")
+    command(store_graph, "source", "graph")
     command(extend_graph, "source", "graph").add_argument("load", type=int, help="the number to mark additions with")
     command(compare, "source", "graph", "report").add_argument("--sizes", type=int, nargs="+", default=COHORT_SIZES)
     files = command(watch_files, "folder", "bronze", table=list(BRONZE_TABLES))

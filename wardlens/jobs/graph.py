@@ -52,8 +52,17 @@ def _require_unique_nodes(store: Layer) -> None:
 
 def load_graph(spark: SparkSession, extract_folder: str, graph_root: str) -> DataFrame:
     """Replace the four node tables and three edge tables from the extracts, and return their sizes."""
-    store = Layer(spark, graph_root)
-    cohort, infections, labs = (read_extract(spark, extract_folder, name) for name in EXTRACTS)
+    return _replace_graph(Layer(spark, graph_root), *(read_extract(spark, extract_folder, name) for name in EXTRACTS))
+
+
+def store_graph(spark: SparkSession, source_root: str, graph_root: str) -> DataFrame:
+    """:func:`load_graph` straight from the cleaned tables. Unlike the extracts, it keeps empty text apart from null."""
+    silver = Silver(spark, source_root)
+    labs = materialize(graph.lab_nodes(silver.placed_labs.drop("labevent_id")), "lab-nodes")
+    return _replace_graph(Layer(spark, graph_root), silver.cohort, silver.infections, labs)
+
+
+def _replace_graph(store: Layer, cohort: DataFrame, infections: DataFrame, labs: DataFrame) -> DataFrame:
     stays = store.replace(**_cohort_tables(cohort, load=1))["icu_stay"]
     _require_unique_nodes(store)
 
@@ -66,7 +75,7 @@ def load_graph(spark: SparkSession, extract_folder: str, graph_root: str) -> Dat
         has_lab_event=leaves["lab_event"].select("stay_id", "node_id"),
         tallied_admission=with_tallies(Graph(*map(store.read, _GRAPH_TABLES)).evidence()),
     )
-    return element_counts(spark, graph_root)
+    return element_counts(store.spark, store.root)
 
 
 def element_counts(spark: SparkSession, graph_root: str) -> DataFrame:
