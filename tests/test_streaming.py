@@ -198,6 +198,29 @@ def test_components_of_different_batches_add_up_to_a_candidate(spark, known, lab
     assert bag(job.read()) == bag((1, 10, stay_id, 1, 1, None, None, 2) for stay_id in (100, 101))
 
 
+def test_candidates_follow_diagnoses_that_change_between_starts(spark, known, labs, root):
+    job = CandidateStream(spark, root)
+    labs.receive(lab(1, 2.0), lab(2, 9.0, subject_id=4, hadm_id=40))
+    await_all(job.start(labs.stream, **known))
+    assert sorted(row.stay_id for row in job.read().collect()) == [100, 101]
+
+    recoded = raw(spark, "diagnoses_icd", [{"subject_id": 4, "hadm_id": 40}])
+    await_all(job.start(labs.stream, known["cohort"], recoded))
+    assert job.read().collect() == [(4, 40, 400, 4, None, None, None, 4)]
+
+
+def test_candidates_remember_only_icu_admissions_and_write_only_risen_scores(spark, known, labs, root):
+    job = CandidateStream(spark, root)
+    tables = [job.tables.table(name) for name in ("worst_scores", "candidates")]
+    labs.receive(lab(1, 2.0), lab(2, 9.0, hadm_id=77))
+    labs.receive(lab(1, 2.0), lab(3, 0.5))
+    (query,) = job.start(arriving_parquet(spark, str(labs.folder), RAW_TABLES["labevents"], batch_bytes=1), **known)
+    await_all([query])
+    assert tables[0].read().collect() == [(1, 10, 2, None, None, None)]
+    assert [len(table.finished()) for table in tables] == [1, 1]
+    assert query.lastProgress.batchId == 1 and not query.lastProgress.stateOperators
+
+
 def test_a_stay_joins_the_worklist_when_overdue_and_leaves_when_its_lab_comes(spark, known, labs, root):
     job = MissingLabStream(spark, root)
     deliveries = [

@@ -22,8 +22,9 @@ from wardlens.operators.screening import (
     score_labs,
     worst_component_scores,
 )
-from wardlens.rules import FIRST_DAY_HOURS, SEPSIS_SCORE
+from wardlens.rules import FIRST_DAY_HOURS, SCORE_COLUMNS, SEPSIS_SCORE
 from wardlens.schemas import ADMISSION_KEY, STAY_KEY
+from wardlens.sources.scratch import workspace
 from wardlens.streaming.runtime import StreamJob, drop_replays
 
 
@@ -33,6 +34,11 @@ def _infected_stays(cohort: DataFrame, infections: DataFrame) -> DataFrame:
     return greatest_per_key(infected, STAY_KEY, ["intime"])
 
 
+def _candidates(worst_scores: DataFrame, infected_stays: DataFrame) -> DataFrame:
+    severe = worst_scores.withColumn("total_sofa_score", total_score()).where(F.col("total_sofa_score") >= SEPSIS_SCORE)
+    return severe.join(infected_stays, ADMISSION_KEY).select(*STAY_KEY, *SCORES)
+
+
 class SepsisTotalStream(StreamJob):
     """Keeps the 24-hour totals of :func:`wardlens.operators.questions.sepsis_24h` current.
 
@@ -59,20 +65,31 @@ class SepsisTotalStream(StreamJob):
 class CandidateStream(StreamJob):
     """Keeps the list of sepsis candidates and their worst scores current.
 
-    The state is four scores per admission. A maximum does not mind replays, so no lab is remembered, and a
-    batch is reduced to those scores before it meets the stays.
+    It remembers four scores per ICU admission, in a table. A maximum does not mind replays, so no lab is remembered,
+    and a batch is reduced to those scores before it meets the stays. Diagnoses are often coded long after the labs,
+    so uninfected admissions are scored too, and each start draws up the list anew from its own diagnoses.
     """
 
     def start(self, labevents: DataFrame, cohort: DataFrame, infections: DataFrame) -> list[StreamingQuery]:
-        stays = self.tables.table("infected_stays").replace(_infected_stays(cohort, infections))
+        known = self.tables.replace(
+            icu_admissions=cohort.select(ADMISSION_KEY).distinct(), infected_stays=_infected_stays(cohort, infections)
+        )
+        worst, candidates = self.tables.table("worst_scores"), self.tables.table("candidates")
+        if worst.exists():
+            candidates.replace(_candidates(worst.read(), known["infected_stays"]), STAY_KEY)
+
+        def update(labs: DataFrame, _: int) -> None:
+            with workspace(labs.sparkSession, "candidates") as work:
+                risen = work.table(worst_component_scores(labs).join(known["icu_admissions"], ADMISSION_KEY, "semi"))
+                if worst.exists():
+                    stored = work.table(worst.read(matching=risen.select(ADMISSION_KEY)))
+                    highest = (F.max(score).alias(score) for score in SCORE_COLUMNS)
+                    risen = work.table(stack([stored, risen]).groupBy(ADMISSION_KEY).agg(*highest).subtract(stored))
+                # After a stop between these two writes, the next start completes the list.
+                worst.upsert(risen, ADMISSION_KEY)
+                candidates.upsert(_candidates(risen, known["infected_stays"]), STAY_KEY)
 
-        def update(worst: DataFrame, _: int) -> None:
-            scored = worst.withColumn("total_sofa_score", total_score())
-            severe = scored.where(F.col("total_sofa_score") >= SEPSIS_SCORE)
-            candidates = severe.join(stays, ADMISSION_KEY).select(*STAY_KEY, *SCORES)
-            self.tables.table("candidates").upsert(candidates, STAY_KEY)
-
-        return [self._for_each_batch(worst_component_scores(score_labs(clean_labs(labevents))), update, stateful=True)]
+        return [self._for_each_batch(score_labs(clean_labs(labevents)).select(SCORED_LAB_COLUMNS), update)]
 
     def read(self) -> DataFrame:
         return self.tables.read("candidates")
