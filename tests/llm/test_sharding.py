@@ -66,3 +66,11 @@ def test_the_sample_corpus(spark, sample_corpus):
 
 def test_an_empty_table(spark):
     assert shard_by_bytes(documents(spark, []), 8).collect() == []
+
+
+def test_identical_rows_are_divided_when_few_of_their_neighbours_are_sampled(spark):
+    ids = spark.range(300_000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id")
+    docs = ids.selectExpr("doc_id", "md5(hex(doc_id)) AS text")
+    shards = shard_by_bytes(docs, 4).groupBy("shard").agg({"slot": "max", "*": "count"}).collect()
+    assert len(shards) == 4 and sum(shard["count(1)"] for shard in shards) == 300_000
+    assert all(shard["max(slot)"] + 1 == shard["count(1)"] == pytest.approx(75_000, rel=0.03) for shard in shards)

@@ -72,6 +72,13 @@ def test_splitters_subdivide_overfull_ranges_and_ignore_partitioning(spark):
     assert fit_splitters(rows.repartition(5), 300, 1 << 30) == (splitters, ranges)
 
 
+@pytest.mark.parametrize("copies", [30_000, 89_990])
+def test_a_key_that_overfills_a_range_gets_one_of_its_own(spark, copies):
+    key = f"named_struct('group', xxhash64(if(id < {copies}, 0, id))) AS key"
+    _, ranges = fit_splitters(spark.range(90_000).selectExpr(key, "1L AS size"), least_ranges=16, range_bytes=1 << 30)
+    assert [(found.rows, found.divisible) for found in ranges if found.rows > 2 * 90_000 / 16] == [(copies, False)]
+
+
 def test_carried_columns_keep_their_names_and_order(spark):
     table = Carried(spark.sql("SELECT 1 AS a, 2 AS a, 'x' AS TEXT, 3 AS `b.c`, 4 AS Size"), "text")
     restored = table.restore(table.rows, size=F.length("text"), more=F.lit(9))

@@ -16,6 +16,7 @@ MOST_RANGES = 1 << 15
 _SAMPLES_PER_RANGE = 8
 _OVERFULL = 2
 _SUBDIVISIONS = 4
+_LARGEST_FIELD = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -60,20 +61,29 @@ def _measured(rows: DataFrame, splitters: Splitters) -> list[KeyRange]:
     return [KeyRange(*row) for row in sorted(totals.collect())]
 
 
-def _subdivided(rows: DataFrame, splitters: Splitters, numbers: list[int], target: float, seed: int) -> Splitters:
-    """Add the weighted quantiles of a sample of the given ranges, in which a row's chance follows its size."""
+def _subdivided(rows: DataFrame, splitters: Splitters, numbers: list[int], target: float, attempt: int) -> Splitters:
+    """Add the weighted quantiles of a sample of the given ranges, in which a row's chance follows its size.
+
+    A key that alone overfills a range is fenced in on both sides, since its neighbours are seldom in the sample.
+    """
     bytes_per_sample = target / _SAMPLES_PER_RANGE
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(attempt), "key"), 11) / 2.0**53
+    rows = rows.withColumn("number", splitters.range_number()).where(f"number IN ({', '.join(map(str, numbers))})")
+    if attempt:
+        # Rows with one key share a draw, so a mass of small ones is missed unless they are added up first.
+        rows = rows.groupBy("key", "number").agg(F.sum("size").alias("size"))
     sample = (
         rows.where(draw * bytes_per_sample < F.col("size"))
-        .withColumn("number", splitters.range_number())
-        .where(f"number IN ({', '.join(map(str, numbers))})")
         .groupBy("key", "number")
         .agg(F.sum(F.greatest(F.col("size").cast("double"), F.lit(bytes_per_sample))))
     )
     boundaries = set(splitters.boundaries)
     filled: dict[int, float] = defaultdict(float)
     for key, number, weight in sorted(sample.collect()):
+        if weight > _OVERFULL * target:
+            boundaries |= {tuple(key), (*key[:-1], min(key[-1] + 1, _LARGEST_FIELD))}
+            filled[number] = 0
+            continue
         if filled[number] and filled[number] + weight / 2 > target:
             boundaries.add(tuple(key) if (key[0],) in boundaries else (key[0],))
             filled[number] = 0
@@ -81,23 +91,29 @@ def _subdivided(rows: DataFrame, splitters: Splitters, numbers: list[int], targe
     return replace(splitters, boundaries=tuple(sorted(boundaries)))
 
 
+def range_target(total: int, least_ranges: int, range_bytes: int) -> float:
+    """The size at which :func:`fit_splitters` aims, for rows of this total size."""
+    return max(min(range_bytes, total / least_ranges), total / max(MOST_RANGES, least_ranges))
+
+
 def fit_splitters(rows: DataFrame, least_ranges: int, range_bytes: int) -> tuple[Splitters, list[KeyRange]]:
     """Splitters for rows of ``(key, size)``, and the exact contents of each range that has any.
 
     A range aims at ``range_bytes``, or less if there would be fewer than ``least_ranges``, or more if there would be
-    over :data:`MOST_RANGES`; that bounds what is collected. Ranges that prove overfull are sampled and cut again.
+    over :data:`MOST_RANGES`; that bounds what is collected. Ranges that prove overfull are sampled and cut again,
+    and a key that is overfull by itself ends up alone in a range that is not ``divisible``.
     """
     splitters = Splitters(rows.schema["key"].dataType)
     ranges = _measured(rows, splitters)
-    total = sum(found.size for found in ranges)
-    target = max(min(range_bytes, total / least_ranges), total / max(MOST_RANGES, least_ranges))
+    target = range_target(sum(found.size for found in ranges), least_ranges, range_bytes)
     for attempt in range(1 + _SUBDIVISIONS):
         limit = target * (_OVERFULL if attempt else 1)
         overfull = [found.number for found in ranges if found.size > limit and found.divisible]
         if not overfull:
             break
-        finer = _subdivided(rows, splitters, overfull, target, seed=attempt)
-        if finer == splitters:
+        finer = _subdivided(rows, splitters, overfull, target, attempt)
+        if finer != splitters:
+            splitters, ranges = finer, _measured(rows, finer)
+        elif attempt:
             break
-        splitters, ranges = finer, _measured(rows, finer)
     return splitters, ranges
