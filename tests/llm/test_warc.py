@@ -1,5 +1,6 @@
 import gzip
 import hashlib
+import io
 from collections import Counter
 from pathlib import Path
 
@@ -80,6 +81,20 @@ def test_the_same_pages_give_the_same_bytes(spark, rows, archive, tmp_path):
     assert files_of(tmp_path) == files_of(archive)
 
 
+@pytest.mark.parametrize("html", ["<p>short</p>", "<p>long</p>" * 20], ids=["responses", "revisits"])
+def test_a_mass_of_identical_rows_is_written_by_many_tasks(spark, tmp_path, html):
+    rows = [(number, "u", f"<p>{number}</p>") for number in range(4000)] + [(1234, "u", html)] * 2003
+    manifest = write_archive(frame(spark, rows, PAGES), str(tmp_path), least_ranges=16)
+    assert max(listed.records for listed in manifest.collect()) < 1000
+    assert bag(read_archive(spark, str(tmp_path)).select(DESCRIBED)) == expected_records(rows)
+
+    files = (io.BytesIO(gzip.decompress(data)) for data in files_of(tmp_path).values())
+    records = [headers for file in files for headers, _ in read_records(file)]
+    kinds = {headers["warc-record-id"]: headers["warc-type"] for headers in records}
+    assert len(kinds) == len(records)
+    assert all(kinds[headers["warc-refers-to"]] == "response" for headers in records if "warc-refers-to" in headers)
+
+
 def test_a_committed_archive_is_not_overwritten(spark, rows, archive):
     with pytest.raises(FileExistsError):
         write_archive(frame(spark, rows, PAGES), str(archive))

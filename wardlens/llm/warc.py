@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from wardlens.llm import warc_format
 from wardlens.llm.support.batches import Columns, map_batches, slices
 from wardlens.llm.support.rows import Carried, rank_of, utf8
-from wardlens.llm.support.splitters import fit_splitters
+from wardlens.llm.support.splitters import Splitters, fit_splitters, range_target
 from wardlens.operators.common import stack
 from wardlens.operators.joins import salted_join
 from wardlens.session import shuffle_partitions
 from wardlens.sources.filesystem import Location
-from wardlens.sources.scratch import workspace
+from wardlens.sources.scratch import Workspace, workspace
 
 _MANIFEST = "file_name string, records long, bytes long, sha256 string"
 _RECORDS = (
@@ -85,10 +85,11 @@ class _Writer:
                 if row["original"]:
                     original = row["original"]
                     continue
-                yield self._page_record(row, original, copy)
-                copy += 1
-                if len(row["payload"]) >= self.revisit_bytes:
-                    original = original or row
+                for _ in range(row["copies"]):
+                    yield self._page_record(row, original, copy)
+                    copy += 1
+                    if len(row["payload"]) >= self.revisit_bytes:
+                        original = original or row
 
     def _info_record(self, name: str) -> bytes:
         headers = {
@@ -125,6 +126,39 @@ class _Writer:
             yield from self._write_range(number, self._page_records(in_range))
 
 
+def _described(keyed: DataFrame) -> DataFrame:
+    """The rows without their payloads, and the ``size`` that each takes up in a range."""
+    size = (F.length("payload").cast("long") + _HEADER_BYTES) * F.col("copies")
+    measures = {"digest": F.unhex(F.sha2("payload", 256)), "payload_bytes": F.length("payload"), "size": size}
+    return keyed.withColumns(measures).drop("payload")
+
+
+def _in_runs(keyed: DataFrame, described: DataFrame, run_bytes: float, work: Workspace) -> DataFrame:
+    """Replace each mass of identical rows by runs: single rows with keys of their own, each for so many ``copies``."""
+    run_count = F.least(F.count("*"), F.ceil(F.sum("size") / run_bytes))
+    masses = described.groupBy("key").agg(F.count("*").alias("total"), run_count.alias("runs")).where("runs > 1")
+    # A mass is larger than a range, so there are fewer of them than the bounded number of ranges.
+    masses = F.broadcast(work.table(masses))
+    runs = keyed.join(masses, "key").distinct().withColumn("run", F.explode(F.expr("sequence(0L, runs - 1)")))
+    runs = runs.withColumn("key", F.col("key").withField("run", F.col("run")))
+    runs = runs.withColumn("copies", F.expr("(total + run) DIV runs"))
+    return keyed.join(masses, "key", "left_anti").unionByName(runs.select(keyed.columns))
+
+
+def _fitted(
+    keyed: DataFrame, least_ranges: int, range_bytes: int, work: Workspace
+) -> tuple[DataFrame, DataFrame, Splitters]:
+    """The rows to write, their description, and splitters that divide even a mass of identical rows."""
+    described = work.table(_described(keyed))
+    splitters, ranges = fit_splitters(described.select("key", "size"), least_ranges, range_bytes)
+    target = range_target(sum(found.size for found in ranges), least_ranges, range_bytes)
+    if any(found.rows > 1 and found.size > target and not found.divisible for found in ranges):
+        keyed = _in_runs(keyed, described, target, work)
+        described = work.table(_described(keyed))
+        splitters, _ = fit_splitters(described.select("key", "size"), least_ranges, range_bytes)
+    return keyed, described, splitters
+
+
 def _revisits(described: DataFrame, revisit_bytes: int) -> DataFrame:
     """The ``key`` of each page whose payload an earlier page has too, with that page as its ``original``."""
     large = described.where(F.col("payload_bytes") >= revisit_bytes)
@@ -165,22 +199,21 @@ def write_archive(
     location.make_folder()
     writer = _Writer(location.uri(), file_bytes, revisit_bytes, date, level)
 
+    page = F.xxhash64("page_id", "url", utf8("html"))
     keyed = Carried(pages, "page_id", "url", "html").rows.select(
-        F.struct(rank_of("page_id").alias("id"), F.xxhash64("page_id", "url", utf8("html")).alias("page")).alias("key"),
+        F.struct(rank_of("page_id").alias("id"), page.alias("page"), F.lit(0).cast("long").alias("run")).alias("key"),
         F.col("page_id").cast("long"),
         F.make_valid_utf8("url").alias("url"),
         utf8("html").alias("payload"),
+        F.lit(1).cast("long").alias("copies"),
     )
     with workspace(spark, "warc") as work:
-        described = keyed.withColumns({"digest": F.unhex(F.sha2("payload", 256)), "payload_bytes": F.length("payload")})
-        described = work.table(described.drop("payload"))
-        sized = described.select("key", (F.col("payload_bytes").cast("long") + _HEADER_BYTES).alias("size"))
-        splitters, _ = fit_splitters(sized, least_ranges, range_bytes)
+        keyed, described, splitters = _fitted(keyed, least_ranges, range_bytes, work)
 
         # The notes on revisits are sorted in among the pages, so the payloads are shuffled only once.
         rows = stack([keyed, _revisits(described, revisit_bytes)]).withColumn("range", splitters.range_number())
         ordered = rows.repartitionById(len(splitters.boundaries) + 1, "range").sortWithinPartitions(
-            "range", "key.id", "key.page", F.isnull("original")
+            "range", "key.id", "key.page", "key.run", F.isnull("original")
         )
         staged = f"{folder}/.manifest.{uuid.uuid4().hex}.open"
         map_batches(ordered, writer.write, _MANIFEST).write.json(staged)
