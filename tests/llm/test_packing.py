@@ -87,6 +87,13 @@ def test_many_pools_place_every_piece_and_beat_best_fit_decreasing(spark):
     assert_carried(result)
 
 
+@pytest.mark.parametrize(("leftovers", "sequences"), [(0, 16), (1, 10)])
+def test_the_part_filled_sequences_of_all_pools_are_packed_together(spark, leftovers, sequences):
+    pieces = frame(spark, [(25,)] * 40, "length long")
+    packed = pack_pieces(pieces, 100, Evolution(epochs=1, pool_size=5, leftovers=leftovers)).collect()
+    assert len(packed) == 40 and sequence_count(packed, 100) == sequences
+
+
 def test_breeding_improves_on_the_founders():
     lengths = np.sort(np.random.default_rng(3).integers(20, 101, 120))[::-1]
     island = Island(lengths, 150, seed="test")

@@ -3,6 +3,7 @@
 Full-length pieces are sequences already. The others are dealt into pools of bounded size, in order of length so that
 every pool has the same mix. Several islands breed packings of each pool in separate tasks. After each epoch a shuffle
 takes every island's fittest packing to the next island in a ring, and in the end the pool's fittest is used.
+Each pool is left with some part-filled sequences, so the emptiest of all pools are pooled and bred once more.
 """
 
 import math
@@ -28,13 +29,18 @@ _SEQUENCES_PER_POOL = 1 << 24
 
 @dataclass(frozen=True)
 class Evolution:
-    """How hard to search. ``children`` are bred by each island in each epoch, and ``pool_size`` counts pieces."""
+    """How hard to search.
+
+    ``children`` are bred by each island in each epoch, ``pool_size`` counts pieces, and ``leftovers`` is how many
+    part-filled sequences each pool hands on to be packed again with those of other pools.
+    """
 
     islands: int = 3
     population: int = 4
     epochs: int = 3
     children: int = 16
     pool_size: int = 2048
+    leftovers: int = 32
 
 
 def _settled(group: pa.RecordBatch, capacity: int, size: int, seed: str) -> tuple[Island, np.ndarray]:
@@ -60,11 +66,13 @@ def _run_epoch(group: pa.RecordBatch, capacity: int, evolution: Evolution, epoch
     )
 
 
-def _place_fittest(group: pa.RecordBatch, capacity: int) -> Iterator[Columns]:
+def _place_fittest(group: pa.RecordBatch, capacity: int, leftovers: int) -> Iterator[Columns]:
     island, lengths = _settled(group, capacity, size=1, seed="")
     places = np.argsort(island.population[0], kind="stable")
     bins, before = island.population[0][places], offsets_of(lengths[places])[:-1]
-    yield np.full(len(bins), group["pool"][0].as_py()), places, bins, before - before[run_starts(bins)][bins]
+    fills = np.bincount(bins, lengths[places])
+    leftover = np.isin(bins, np.argsort(fills, kind="stable")[:leftovers]) & (fills[bins] < capacity)
+    yield np.full(len(bins), group["pool"][0].as_py()), places, bins, before - before[run_starts(bins)][bins], leftover
 
 
 def _pooled(pieces: DataFrame, pools: int) -> DataFrame:
@@ -92,18 +100,35 @@ def _placements(pieces: DataFrame, count: int, capacity: int, evolution: Evoluti
     for epoch in range(evolution.epochs):
         run = partial(_run_epoch, capacity=capacity, evolution=evolution, epoch=epoch)
         packings = map_groups(packings, ["pool", "island"], run, _PACKINGS, tasks)
-    fittest = partial(_place_fittest, capacity=capacity)
-    placed = map_groups(packings, ["pool"], fittest, "pool long, place int, bin long, offset long")
+    fittest = partial(_place_fittest, capacity=capacity, leftovers=evolution.leftovers if pools > 1 else 0)
+    placed = map_groups(packings, ["pool"], fittest, "pool long, place int, bin long, offset long, leftover boolean")
     return pooled.join(placed, ["pool", "place"]).selectExpr(
-        "number", f"2 * (pool * {_SEQUENCES_PER_POOL} + bin) AS sequence_id", "offset"
+        "number", "length", f"pool * {_SEQUENCES_PER_POOL} + bin AS sequence", "offset", "leftover"
     )
 
 
+def _consolidated(pieces: DataFrame, count: int, capacity: int, evolution: Evolution, work: Workspace) -> DataFrame:
+    """Each piece's even ``sequence_id`` and its ``offset``. The leftovers move only if that saves a sequence."""
+
+    def numbered(placed: DataFrame, turn: int) -> DataFrame:
+        return placed.selectExpr("number", f"4 * sequence + {2 * turn} AS sequence_id", "offset")
+
+    leftover, opens = F.col("leftover"), F.col("offset") == 0
+    first = _placements(pieces, count, capacity, evolution, work)
+    first, before = work.measured(first, pieces=F.count_if(leftover), sequences=F.count_if(leftover & opens))
+    if before["sequences"] > 1:
+        second = _placements(first.where(leftover), before["pieces"], capacity, evolution, work)
+        second, after = work.measured(second, sequences=F.count_if(opens))
+        if after["sequences"] < before["sequences"]:
+            return numbered(first.where(~leftover), 0).union(numbered(second, 1))
+    return numbered(first, 0)
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to each row, so that the ``length`` of no sequence exceeds ``capacity``.
 
-    Offsets within a sequence start at 0 and leave no gaps. No pool needs more sequences than best-fit decreasing
-    would give it. Every row is placed once, repeated rows included; pieces of equal length are taken in input order.
+    Offsets within a sequence start at 0 and leave no gaps. There are no more sequences than best-fit decreasing gives
+    the pools. Every row is placed once, repeated rows included; pieces of equal length are taken in input order.
     A length that is null or not from 1 to ``capacity`` is a ValueError. Columns named like the results are replaced.
     """
     table = Carried(pieces, "length")
@@ -118,7 +143,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
         if counts["unfit"]:
             raise ValueError(f"{counts['unfit']} pieces have a length that is not from 1 to {capacity}")
         short = numbered.where(length < capacity)
-        placements = _placements(short.select("number", "length"), counts["short"], capacity, evolution, work)
+        placements = _consolidated(short.select("number", "length"), counts["short"], capacity, evolution, work)
         placements = materialize(placements, "placements")
 
     alone = {"sequence_id": 2 * F.col("number") + 1, "offset": F.lit(0).cast("long")}
