@@ -1,9 +1,9 @@
 """Finding the hot keys of a join and dividing their rows among tasks."""
 
+import json
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,8 +62,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 def with_pieces(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add :data:`PIECES`: into how many each row's key is cut, which is 1 unless it is hot."""
-    listed = pa.table({"_hash": pa.array(hot.keys(), pa.int64()), PIECES: pa.array(hot.values(), pa.int32())})
-    known = F.broadcast(rows.sparkSession.createDataFrame(listed))
+    listed = F.lit(json.dumps([{"_hash": key, PIECES: pieces} for key, pieces in hot.items()]))
+    entries = F.inline(F.from_json(listed, f"array<struct<_hash: long, {PIECES}: int>>"))
+    known = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(entries))
     return rows.join(known, F.xxhash64(*keys) == F.col("_hash"), "left").drop("_hash").fillna(1, PIECES)
 
 
