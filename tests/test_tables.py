@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import ALWAYS_SALT, bag, failing, frame
+from wardlens.cli import main
 from wardlens.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, workspace
 from wardlens.sources.tables import BatchLog, Table
 
@@ -37,6 +38,21 @@ def test_ten_rebuilds_take_three_folders_and_the_last_two_stay_readable(spark, t
         spark.read.parquet(str(tmp_path))
 
 
+def test_a_run_leaves_the_files_of_earlier_runs_and_lists_the_superseded(spark, tmp_path, monkeypatch, capsys):
+    table = Table(spark, str(tmp_path / "a table"))
+    table.replace(pairs(spark, (0, "earlier")))
+    pairs(spark, (0, "unfinished")).write.parquet(table.begin("full").path)
+    earlier_files = set(tmp_path.rglob("*"))
+
+    monkeypatch.setattr("wardlens.sources.tables._own_slots", {})
+    for number in range(1, 7):
+        table.replace(pairs(spark, (number, "later")))
+    assert table.read().collect() == [(6, "later")]
+    assert earlier_files <= set(tmp_path.rglob("*")) and len(list(tmp_path.glob("*/slot-*"))) == 2 + 3
+    main(["superseded", table.root])
+    assert [Path(line).name for line in capsys.readouterr().out.splitlines()] == ["slot-0000", "slot-0002"]
+
+
 def test_files_without_a_marker_are_not_read(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     pairs(spark, (1, "unfinished")).write.parquet(str(tmp_path / "slot-0000"))

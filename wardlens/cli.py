@@ -171,9 +171,10 @@ def watch_stays(spark: SparkSession, args: Namespace) -> None:
 
 
 def superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of a stored table that are no longer kept for readers, and that later writes will take."""
-    for path in VersionedFolder(spark, args.table).superseded():
-        print(path)
+    """List the folders of stored tables that no reader needs any more, and that may be removed between runs."""
+    for table in args.tables:
+        for path in VersionedFolder(spark, table).superseded():
+            print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -228,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--state-partitions", type=int, help="fixed by the first start; default: shuffle width")
     for stream in (files, *stateful, command(watch_stays, "stays", "labs", "root")):
         stream.add_argument("--every", help='an interval such as "15 minutes"; without one, drain the input and stop')
-    command(superseded, "table")
+    command(superseded).add_argument("tables", nargs="+", help="the folder of each table")
     return parser
 
 

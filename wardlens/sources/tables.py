@@ -7,15 +7,16 @@ write goes to a slot that no reader needs, and counts only once its marker file
     icu_cohort_clean/slot-0001/                           <- stopped midway, so never read
     icu_cohort_clean/slot-0002/_FINISHED-00000003-full    <- kept for readers that are still at work
 
-The last ``spark.wardlens.keptVersions`` (2) states of a table stay readable. A write overwrites the slot of an
-older one, so storage does not grow with the number of rebuilds. A table must have one writer at a time.
+The last ``spark.wardlens.keptVersions`` (2) states of a table stay readable. A process writes again to the slots of
+older states that it made itself, so its storage does not grow with the number of its rebuilds. What other processes
+left is never removed; :meth:`VersionedFolder.superseded` lists it. A table must have one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +38,9 @@ _MARKER = "_FINISHED"
 _FOLD_AFTER = 96  # a day of batches, at one every 15 minutes
 _REWRITE_SHARE = 0.25
 
+# The slots that this process has made, each with the number of the version that it last began there.
+_own_slots: dict[str, int] = {}
+
 
 class Version(NamedTuple):
     number: int
@@ -100,17 +104,23 @@ class VersionedFolder:
         return [version for version in versions if version not in needed]
 
     def superseded(self) -> list[str]:
-        """The folders that are no longer kept for any reader, in the order in which later writes will take them."""
+        """The folders that are no longer kept for any reader, the oldest first."""
         return [version.path for version in self._expired(self.finished())]
 
     def begin(self, label: str) -> Version:
-        """The next version. Its slot may hold an expired or unfinished one, so it is written in overwrite mode."""
+        """The next version, to be written in overwrite mode.
+
+        Its slot is new, or holds an unfinished or expired version that this process began.
+        """
         versions = self.finished()
-        taken = {version.slot for version in versions}
-        unmarked = next(f"{self.root}/{slot}" for slot in map("slot-{:04d}".format, count()) if slot not in taken)
-        expired = self._expired(versions)
-        path = expired[0].path if expired and not Location(self.spark, unmarked).exists() else unmarked
-        return Version(versions[-1].number + 1 if versions else 1, label, path)
+        present = Location(self.spark, f"{self.root}/slot-*").matches()
+        unfinished = sorted(set(filter(_own_slots.get, present)) - {version.path for version in versions})
+        expired = [old.path for old in self._expired(versions) if _own_slots.get(old.path) == old.number]
+        root, taken = Location(self.spark, self.root).qualified(), {path.rpartition("/")[2] for path in present}
+        new = (f"{root}/{slot}" for slot in map("slot-{:04d}".format, count()) if slot not in taken)
+        version = Version(versions[-1].number + 1 if versions else 1, label, next(chain(unfinished, expired, new)))
+        _own_slots[version.path] = version.number
+        return version
 
     def finish(self, version: Version, note: str = "") -> Version:
         """Make a written version visible. The note is kept in the marker."""
