@@ -5,11 +5,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import Prose, assert_carried, components, documents, id_order, odd_rows, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, frame
 from wardlens.llm.lines import dedup_lines
+from wardlens.llm.prefixes import prefix_buckets
 from wardlens.llm.shingles import Banding, band_keys, jaccard_matrix, paired_jaccard
+from wardlens.sources.scratch import workspace
 
 BLANKS = " \t\n\r\x0b\x0c"
 
@@ -37,7 +40,8 @@ def brute_force(rows: list[tuple]) -> Counter:
     return Counter(results.get(row, (row[0], None, 0, 0)) for row in rows)
 
 
-def test_families_of_lines_match_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"crowd_size": 0}], ids=["tiles", "prefixes"])
+def test_families_of_lines_match_brute_force(spark, options):
     prose = Prose(1)
     lines = [prose.text(prose.chance.randint(1, 40)) for _ in range(150)] + ["", " ", "ok", "ok", "ok!"]
     for original in lines[:40]:
@@ -47,7 +51,7 @@ def test_families_of_lines_match_brute_force(spark):
     prose.chance.shuffle(lines)
     rows = [(number, "\n".join(["the same header", *lines[number::60]])) for number in range(60)] + odd_rows(prose)
 
-    result = dedup_lines(with_clashing_columns(documents(spark, rows)), recall=0.9999)
+    result = dedup_lines(with_clashing_columns(documents(spark, rows)), recall=0.9999, **options)
     assert bag(result.select("doc_id", "text", "n_lines", "n_removed")) == brute_force(rows)
     assert_carried(result)
 
@@ -60,6 +64,22 @@ def test_a_bucket_larger_than_a_tile_loses_no_link(spark):
     assert bag(dedup_lines(documents(spark, rows), recall=0.99999)) == brute_force(rows)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.9])
+def test_prefix_buckets_hold_every_similar_pair_and_few_others(spark, threshold):
+    prose = Prose(4, " ".join("abcdefghijklmnopqrstuvwxyzé語"))
+    template = prose.text(30)
+    lines = [f"{template} {prose.text(prose.chance.randint(6, 10))}" for _ in range(500)]
+    lines = sorted({*lines, *(line[:-cut] for cut, line in enumerate(lines[:25], 1)), "aaaaa", "aaaaaa"})
+    lines += ["012345678", "01234567", "0123456789ABCD", "123456789ABCD"]
+    with workspace(spark, "test") as work:
+        entries = prefix_buckets(frame(spark, enumerate(lines), "line long, content string"), 5, threshold, work)
+        buckets = [row[1] for row in entries.groupBy("bucket").agg(F.collect_list(F.struct("*"))).collect()]
+    met = {frozenset((a.line, b.line)) for rows in buckets for a, b in combinations(rows, 2) if a.indexed or b.indexed}
+    pairs = list(combinations(enumerate(map(shingles, lines)), 2))
+    similar = {frozenset((a, b)) for (a, left), (b, right) in pairs if jaccard(left, right) >= threshold}
+    assert len(similar) > 10 and similar <= met and len(met) < len(pairs) / 10
+
+
 def test_very_long_lines_are_compared_whole(spark):
     prose = Prose(3, "".join(f"{chr(code)} " for code in range(0x4E00, 0x6E00)))
     head, tail = prose.text(60_000), prose.text(60_000)

@@ -2,7 +2,8 @@
 
 Lines that agree in a band of their MinHash signatures share a bucket. Each is first compared with its bucket's most
 central line, which settles a family of near copies in linear time. Lines that this leaves outside their bucket's main
-component are then compared with the rest of it, in bounded tiles, so no link within a bucket is lost.
+component are then compared with the rest of it, in bounded tiles. Where there is a crowd of them, as a template makes,
+they meet only the lines with which they share a rare shingle. Either way no link within a bucket is lost.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.llm.prefixes import prefix_buckets
 from wardlens.llm.shingles import Banding, band_keys, jaccard_matrix, paired_jaccard
 from wardlens.llm.support.batches import Columns, as_numpy, map_batches, map_groups, slices
 from wardlens.llm.support.collisions import colliding_entries
@@ -37,6 +39,7 @@ class _Similarity:
     width: int
     threshold: float
     banding: Banding
+    crowd_size: int
 
     def band_entries(self, lines: pa.RecordBatch) -> Iterator[Columns]:
         ids, firsts = np.unique(as_numpy(lines["line"]), return_index=True)
@@ -102,25 +105,55 @@ def _pivot_links(buckets: DataFrame, contents: DataFrame, similarity: _Similarit
     return map_batches(pairs.select("line", "pivot", "content", "pivot_content"), similarity.link_pairs, _LINKS)
 
 
-def _remaining_links(
-    buckets: DataFrame, roots: DataFrame, contents: DataFrame, similarity: _Similarity, work: Workspace
-) -> DataFrame:
-    """Links between the components that still share a bucket. Pivots have met all the others already."""
-    members = work.table(_with_roots(buckets.where("size > 2 AND line != pivot").select("bucket", "line"), roots))
-    unsettled = (
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components: whether each is ``outside`` the largest, and how many are."""
+    buckets = (
         members.groupBy("bucket", "root")
         .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("components"))
-        .where("components > 1")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.expr("sum(count) - max(count) AS outsiders"))
+        .where("outsiders > 0")
     )
-    sides = F.when(F.col("root") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-    rows = work.table(skew_join(members, unsettled, ["bucket"]).join(contents, "line"))
-    rows = rows.select("bucket", "line", "root", "content", F.explode(sides).alias("is_query"))
+    return skew_join(members, buckets, ["bucket"]).withColumn("outside", F.expr("root != main")).drop("main")
+
+
+def _tile_links(rows: DataFrame, similarity: _Similarity, work: Workspace) -> DataFrame:
+    """Links between the roots of each bucket's queries (``is_query``) and those of its other rows."""
     load = F.greatest(F.lit(1 / _BLOCK_LINES), F.octet_length("content") / _BLOCK_BYTES)
     return map_groups(tiled(rows, ["bucket"], "line", load, work), ["bucket", *TILE], similarity.link_tile, _LINKS)
 
 
+def _crowd_links(crowds: DataFrame, similarity: _Similarity, work: Workspace) -> DataFrame:
+    """All links among the lines of crowded buckets, which meet only under their rarest shingles."""
+    lines = work.table(crowds.select("line", "root", "content").distinct())
+    buckets = prefix_buckets(lines, similarity.width, similarity.threshold, work)
+    members = work.table(buckets.join(lines.select("line", "root"), "line"))
+
+    def side(part: int, is_query: bool, condition: str) -> Column:
+        place = F.struct(F.xxhash64("bucket", F.lit(part)).alias("bucket"), F.lit(is_query).alias("is_query"))
+        return F.when(F.expr(condition), place)
+
+    # A pair is worth comparing only if one of its lines is indexed and one is outside the largest component.
+    sides = F.array(
+        *(side(0, True, "outside"), side(0, False, "indexed")),
+        *(side(1, True, "NOT outside AND NOT indexed"), side(1, False, "outside AND indexed")),
+    )
+    rows = work.table(_unsettled(members).select("line", F.inline(F.array_compact(sides))))
+    return _tile_links(rows.join(lines, "line"), similarity, work)
+
+
+def _remaining_links(
+    buckets: DataFrame, roots: DataFrame, contents: DataFrame, similarity: _Similarity, work: Workspace
+) -> DataFrame:
+    """Links between the components that still share a bucket. Pivots have met all the others already."""
+    members = work.table(_with_roots(buckets.where("size > 2 AND line != pivot").select("bucket", "line"), roots))
+    crowded = F.col("outsiders") > similarity.crowd_size
+    rows, found = work.measured(_unsettled(members).join(contents, "line"), crowded=F.count_if(crowded))
+    sides = F.explode(F.when(F.col("outside"), F.lit([False, True])).otherwise(F.lit([False]))).alias("is_query")
+    links = _tile_links(rows.where(~crowded).select("bucket", "line", "root", "content", sides), similarity, work)
+    return links.union(_crowd_links(rows.where(crowded), similarity, work)) if found["crowded"] else links
+
+
 def _kept_lines(docs: DataFrame, similarity: _Similarity, work: Workspace) -> DataFrame:
     """For each document that keeps any, the numbers of its ``kept`` lines."""
     lines = _lines(docs)
@@ -137,13 +170,16 @@ def _kept_lines(docs: DataFrame, similarity: _Similarity, work: Workspace) -> Da
     return winners.groupBy(DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
 
 
-def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5, recall: float = 0.99) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5, recall: float = 0.99, crowd_size: int = 2048
+) -> DataFrame:
     """Keep one line of each family of similar lines. Rewrites ``text``, and adds ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. Two are similar if the Jaccard similarity of their sets of character shingles is at least
     ``threshold``; a line shorter than a shingle is similar only to its copies. Families are the connected components,
     and the line that stays is the first by ``doc_id`` (nulls last) and place. Bands are chosen to find a pair at the
-    threshold with probability ``recall``, and closer pairs more surely. Every link is verified exactly.
+    threshold with probability ``recall``, and closer pairs more surely. Every link is verified exactly. Buckets with
+    over ``crowd_size`` lines outside their largest family are searched by prefix filtering, which misses no pair.
 
     Every row is returned, with an empty text if it loses all its lines. Blank lines are layout and always stay. A
     null text stays null and has no lines. Rows that agree in id and text are one document and get the same result;
@@ -151,7 +187,7 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, shingle_chars: int = 5,
     """
     table = Carried(docs, "doc_id", "text")
     keyed = with_document_key(table.rows)
-    similarity = _Similarity(shingle_chars, threshold, Banding.with_recall(recall, threshold))
+    similarity = _Similarity(shingle_chars, threshold, Banding.with_recall(recall, threshold), crowd_size)
     with workspace(docs.sparkSession, "lines") as work:
         kept = materialize(_kept_lines(keyed, similarity, work), "kept-lines")
 

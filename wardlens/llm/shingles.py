@@ -92,6 +92,21 @@ def band_keys(lines: Sequence[str], width: int, banding: Banding) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def hashed_shingles(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``(line, shingle)`` pairs. A shingle is a 64-bit hash, which is the same in every batch."""
+    characters, lengths = _characters(lines)
+    counts = lengths - width + 1
+    starts = ranges(offsets_of(lengths)[:-1], counts)
+    hashes = np.ones(len(starts), np.uint64)
+    for place in range(width):
+        hashes += characters[starts + place]
+        _mixed(hashes)
+    line = np.repeat(np.arange(len(lines)), counts)
+    hashes = hashes[np.lexsort([hashes, line])]
+    distinct = run_starts(line) | run_starts(hashes)
+    return line[distinct], hashes[distinct].view(np.int64)
+
+
 def _shingle_sets(lines: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``(shingle, line)`` pairs, in order. Shingles get numbers that are equal only if they are."""
     characters, lengths = _characters(lines)
