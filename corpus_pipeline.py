@@ -14,6 +14,7 @@ from wardlens.llm.packing import pack_pieces
 from wardlens.llm.queries import SEQUENCE_TOKENS, is_held_out, read_table, token_pieces
 from wardlens.llm.simhash import drop_near_duplicates
 from wardlens.llm.support.rows import Carried
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.sources.scratch import materialize
 
 
@@ -62,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared checkpoint folder."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with sized_shuffles(docs):
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -11,9 +11,11 @@ from wardlens.llm.support.anchors import minimizers
 from wardlens.llm.support.batches import as_numpy
 from wardlens.llm.support.collisions import colliding_entries
 from wardlens.llm.support.rows import Carried
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.llm.support.splitters import fit_splitters
 from wardlens.llm.support.tiles import TILE, tiled
 from wardlens.llm.support.union_find import find_roots
+from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import workspace
 
 
@@ -79,6 +81,13 @@ def test_a_key_that_overfills_a_range_gets_one_of_its_own(spark, copies):
     assert [(found.rows, found.divisible) for found in ranges if found.rows > 2 * 90_000 / 16] == [(copies, False)]
 
 
+@pytest.mark.parametrize(("longs", "partitions"), [(0, 8), (1 << 20, 8), (1 << 32, 1024), (1 << 50, 1 << 17)])
+def test_shuffles_widen_with_the_input_and_narrow_again(spark, longs, partitions):
+    with sized_shuffles(spark.range(longs)):
+        assert shuffle_partitions(spark) == partitions
+    assert shuffle_partitions(spark) == 8
+
+
 def test_carried_columns_keep_their_names_and_order(spark):
     table = Carried(spark.sql("SELECT 1 AS a, 2 AS a, 'x' AS TEXT, 3 AS `b.c`, 4 AS Size"), "text")
     restored = table.restore(table.rows, size=F.length("text"), more=F.lit(9))

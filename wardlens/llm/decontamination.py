@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardlens.llm.support.rows import DOCUMENT_KEY, Carried, with_document_key
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.operators.common import stack
 from wardlens.operators.joins import salted_join, skew_join
 from wardlens.sources.scratch import Workspace, materialize, workspace
@@ -123,7 +124,7 @@ def _matches(docs: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
 
 def _with_matches(table: Carried, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
     keyed = with_document_key(table.rows)
-    with workspace(keyed.sparkSession, "decontamination") as work:
+    with sized_shuffles(keyed), workspace(keyed.sparkSession, "decontamination") as work:
         items = work.table(_sketched_items(benchmark, shingle_words, threshold))
         matches = materialize(_matches(keyed, items, work), "matches")
     return skew_join(keyed, matches, DOCUMENT_KEY, "left")

@@ -29,6 +29,7 @@ from wardlens.llm.support.batches import (
     offsets_of,
 )
 from wardlens.llm.support.rows import Carried
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.llm.support.tiles import TILE, tiled
 from wardlens.llm.support.union_find import find_roots, spanning_forest
 from wardlens.operators.common import stack
@@ -160,7 +161,7 @@ def embedding_components(
     rows = rows.select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
     rows = rows.withColumns({"vector_hash": F.xxhash64("embedding"), "vector_check": F.hash("embedding")})
 
-    with workspace(embeddings.sparkSession, "embeddings") as work:
+    with sized_shuffles(embeddings), workspace(embeddings.sparkSession, "embeddings") as work:
         vectors = work.table(
             rows.groupBy(*_VECTOR_KEY, "embedding")
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))

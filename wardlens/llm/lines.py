@@ -19,6 +19,7 @@ from wardlens.llm.shingles import Banding, band_keys, jaccard_matrix, paired_jac
 from wardlens.llm.support.batches import Columns, as_numpy, map_batches, map_groups, slices
 from wardlens.llm.support.collisions import colliding_entries
 from wardlens.llm.support.rows import DOCUMENT_KEY, Carried, with_document_key
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.llm.support.tiles import TILE, tiled
 from wardlens.llm.support.union_find import find_roots, spanning_forest
 from wardlens.operators.joins import skew_join
@@ -188,7 +189,7 @@ def dedup_lines(
     table = Carried(docs, "doc_id", "text")
     keyed = with_document_key(table.rows)
     similarity = _Similarity(shingle_chars, threshold, Banding.with_recall(recall, threshold), crowd_size)
-    with workspace(docs.sparkSession, "lines") as work:
+    with sized_shuffles(docs), workspace(docs.sparkSession, "lines") as work:
         kept = materialize(_kept_lines(keyed, similarity, work), "kept-lines")
 
     lines = F.col("lines")

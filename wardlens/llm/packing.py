@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wardlens.llm.genetic import Island
 from wardlens.llm.support.batches import Columns, as_numpy, map_groups, offsets_of, run_starts
 from wardlens.llm.support.rows import Carried
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.session import shuffle_partitions
 from wardlens.sources.scratch import Workspace, materialize, materialize_measured, workspace
 
@@ -133,7 +134,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     """
     table = Carried(pieces, "length")
     length = F.col("length")
-    with workspace(pieces.sparkSession, "packing") as work:
+    with sized_shuffles(pieces), workspace(pieces.sparkSession, "packing") as work:
         numbered, counts = materialize_measured(
             table.rows.withColumn("number", F.monotonically_increasing_id()),
             "pieces",

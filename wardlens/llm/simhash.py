@@ -12,6 +12,7 @@ from xxhash import xxh64_intdigest
 from wardlens.llm.gray_index import close_fingerprints
 from wardlens.llm.support.batches import column_function
 from wardlens.llm.support.rows import DOCUMENT_KEY, Carried, utf8, with_document_key
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.llm.support.union_find import find_roots
 from wardlens.operators.joins import salted_join, skew_join
 from wardlens.sources.scratch import Workspace, materialize, workspace
@@ -69,7 +70,7 @@ def simhash_components(
     Null and blank texts have fingerprint zero and link like any other. Repeated rows each get a row. A null
     ``doc_id`` links but names a component only if all its ids are null. Other columns are ignored.
     """
-    with workspace(docs.sparkSession, "simhash") as work:
+    with sized_shuffles(docs), workspace(docs.sparkSession, "simhash") as work:
         prints = materialize(_fingerprinted(Carried(docs, "doc_id", "text").rows, shingle_words), "fingerprints")
         linked = materialize(_linked(prints, max_distance, block_size, work), "components")
     names = linked.groupBy("root").agg(F.min("first.doc_id").alias("component_id"))
@@ -88,7 +89,7 @@ def drop_near_duplicates(
     other columns, so the choice does not depend on row order.
     """
     table = Carried(docs, "doc_id", "text")
-    with workspace(docs.sparkSession, "simhash") as work:
+    with sized_shuffles(docs), workspace(docs.sparkSession, "simhash") as work:
         linked = _linked(_fingerprinted(table.rows, shingle_words), max_distance, block_size, work)
         firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
         kept = materialize(firsts.select("first.doc_rank", "first.doc_hash"), "kept")

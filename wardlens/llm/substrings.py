@@ -22,6 +22,7 @@ from wardlens.llm.support import anchors
 from wardlens.llm.support.anchors import FIRST_COPY_KEY, TEXT_KEY
 from wardlens.llm.support.batches import Columns, as_numpy, map_batches, slices
 from wardlens.llm.support.rows import Carried
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.operators.joins import skew_join
 from wardlens.sources.scratch import Workspace, materialize, workspace
 
@@ -145,7 +146,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20) -> DataFra
         raise ValueError("a window has at least one word")
     table = Carried(docs, "doc_id", "text")
     keyed, kmers = anchors.with_text_key(table.rows), _Kmers(window_words)
-    with workspace(docs.sparkSession, "substrings") as work:
+    with sized_shuffles(docs), workspace(docs.sparkSession, "substrings") as work:
         firsts = work.table(anchors.first_copies(keyed))
         spans = _later_spans(anchors.anchored_texts(keyed, firsts, kmers.seeds), kmers, work)
         firsts = materialize(firsts.join(anchors.merged_spans(spans), TEXT_KEY, "left"), "spans")

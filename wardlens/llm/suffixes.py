@@ -28,6 +28,7 @@ from wardlens.llm.support import anchors
 from wardlens.llm.support.anchors import FIRST_COPY_KEY, TEXT_KEY
 from wardlens.llm.support.batches import Columns, as_numpy, flat_bytes, map_batches, run_starts
 from wardlens.llm.support.rows import Carried, utf8
+from wardlens.llm.support.sizing import sized_shuffles
 from wardlens.operators.common import stack
 from wardlens.operators.joins import skew_join
 from wardlens.session import changed_settings
@@ -237,7 +238,7 @@ def remove_repeated_bytes(
         raise ValueError("a repeat has at least one byte")
     table = Carried(docs, "doc_id", "text")
     keyed, repeats = anchors.with_text_key(table.rows), _Repeats(min_bytes)
-    with workspace(docs.sparkSession, "suffixes") as work:
+    with sized_shuffles(docs), workspace(docs.sparkSession, "suffixes") as work:
         firsts = work.table(anchors.first_copies(keyed))
         texts = anchors.anchored_texts(keyed, firsts, repeats.seeds)
         spans = _repeated_spans(texts, repeats, bucket_size, most_splitters, work)
