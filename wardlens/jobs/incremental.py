@@ -32,11 +32,15 @@ def merge_labs(labs: DataFrame, layer: Layer) -> None:
 
 
 def start_star(cohort: DataFrame, labevents: DataFrame, gold: Layer, as_of: datetime | None = None) -> None:
-    """Store the merged labs, and a star schema of them that :func:`update_star` can keep current."""
+    """Store the merged labs, and a star schema of them that :func:`update_star` can keep current.
+
+    Neither table is bucketed by lab id. That would shuffle the fact with its hashed keys, and scatter the labs of
+    an admission, whose keys take little room only while they lie together.
+    """
     as_of = as_of or star.now()
-    labs = gold.table(MERGED_LABS).replace(latest_versions(labevents), _LAB_KEY)
+    labs = gold.table(MERGED_LABS).replace(latest_versions(labevents))
     facts = star.fact_of_latest_labs(score_labs(labs), store_dimensions(cohort, labs, gold, as_of), as_of)
-    gold.table(FACT_TABLE).replace(facts.withColumn("change_type", F.lit("unchanged")), _LAB_KEY)
+    gold.table(FACT_TABLE).replace(facts.withColumn("change_type", F.lit("unchanged")))
 
 
 def _update_components(before: DataFrame, after: DataFrame, gold: Layer, as_of: datetime) -> None:

@@ -8,7 +8,9 @@ from wardlens.functions.scoring import total_score
 from wardlens.operators.cleaning import clean_labs
 from wardlens.operators.common import conform
 from wardlens.operators.joins import skew_join
+from wardlens.operators.salting import is_large
 from wardlens.operators.screening import score_labs, with_infection_flag, worst_component_scores
+from wardlens.operators.sifting import sift
 from wardlens.rules import SEPSIS_SCORE
 from wardlens.schemas import ADMISSION_KEY, STAY_KEY
 
@@ -19,16 +21,25 @@ CLEAN_LAB_COLUMNS = [*schemas.LABEVENTS.names, "sofa_component"]
 _RECENCY = ["storetime", "arrived_at", "feed_id"]
 
 
+def _newest(versions: DataFrame) -> DataFrame:
+    values = [name for name in CLEAN_LAB_COLUMNS if name not in ("labevent_id", *_RECENCY)]
+    newest = versions.groupBy("labevent_id").agg(F.max(F.struct(*_RECENCY, *values)).alias("newest"))
+    return newest.select("labevent_id", "newest.*").select(versions.columns)
+
+
 def latest_versions(labs: DataFrame) -> DataFrame:
     """The newest usable version of each lab id, whole, from raw labs, feed messages or both.
 
     Versions that are equally new are told apart by their values. The result keeps ``arrived_at`` and
     ``feed_id``, so that the feed merges to the same table in any order and however often it is repeated.
+    Of a large input, only the ids are shuffled, and whole rows only where an id may have several versions.
     """
     usable = clean_labs(conform(labs, schemas.LAB_FEED)).where("labevent_id IS NOT NULL")
-    values = [name for name in CLEAN_LAB_COLUMNS if name not in ("labevent_id", *_RECENCY)]
-    newest = usable.groupBy("labevent_id").agg(F.max(F.struct(*_RECENCY, *values)).alias("newest"))
-    return newest.select("labevent_id", "newest.*").select(*CLEAN_LAB_COLUMNS, "arrived_at", "feed_id")
+    usable = usable.select(*CLEAN_LAB_COLUMNS, "arrived_at", "feed_id")
+    if not is_large(usable):
+        return _newest(usable)
+    repeated, single = sift(usable, usable.groupBy("labevent_id").count().where("count > 1").drop("count"))
+    return _newest(repeated).unionByName(single)
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from wardlens.functions.text import surrogate_key
 from wardlens.functions.times import MINUTE, period_number, period_start
 from wardlens.operators.common import greatest_per_key
 from wardlens.operators.joins import skew_join, span_join
-from wardlens.operators.salting import PIECES, HotKeys, hot_keys_of_counts, is_large, sample_fraction, with_pieces
+from wardlens.operators.salting import PIECES, HotKeys, hot_keys_of_counts, is_large, with_pieces
+from wardlens.operators.sifting import sift
 from wardlens.schemas import ADMISSION_KEY
-from wardlens.sources.scratch import materialize
+from wardlens.sources.scratch import materialize, materialize_measured
 
 _LAB_KEY = ["labevent_id"]
 COMPONENT_KEY = ["itemid", "sofa_component"]
@@ -147,23 +148,35 @@ def nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 class _Census(NamedTuple):
-    """What one pass over the labs tells: the admissions that they name, and the hot admissions and lab ids."""
+    """What one pass over the labs tells: the admissions that they name, the hot keys, and the lab ids that repeat.
+
+    ``repeated_ids`` is None where the ids were not counted.
+    """
 
     admissions: DataFrame
     hot_admissions: HotKeys
     hot_ids: HotKeys
+    repeated_ids: DataFrame | None = None
 
     @classmethod
-    def of(cls, labs: DataFrame) -> "_Census":
+    def of(cls, labs: DataFrame, one_row_per_id: bool) -> "_Census":
         if not is_large(labs):
             return cls(labs.select(ADMISSION_KEY).distinct(), {}, {})
-        sampled_id = F.when(F.rand(seed=0) < sample_fraction(labs), F.col("labevent_id")).alias("labevent_id")
-        keys = labs.select(*ADMISSION_KEY, sampled_id)
-        counts = materialize(keys.groupBy(keys.columns).count(), "census")
+        if one_row_per_id:
+            admissions = materialize(labs.groupBy(ADMISSION_KEY).count(), "census")
+            return cls(admissions.select(ADMISSION_KEY), hot_keys_of_counts(admissions, ADMISSION_KEY), {})
+
+        grouped = labs.groupingSets([ADMISSION_KEY, _LAB_KEY], *ADMISSION_KEY, *_LAB_KEY)
+        counts = grouped.agg((F.grouping("labevent_id") == 0).alias("of_id"), F.count("*").alias("count"))
+        counts, found = materialize_measured(
+            counts.where("NOT of_id OR count > 1"), "census", labs=F.expr("sum(if(of_id, 0, count))")
+        )
+        admissions, ids = counts.where("NOT of_id"), counts.where("of_id")
         return cls(
-            counts.select(ADMISSION_KEY).distinct(),
-            hot_keys_of_counts(counts, ADMISSION_KEY),
-            hot_keys_of_counts(counts.where("labevent_id IS NOT NULL"), _LAB_KEY),
+            admissions.select(ADMISSION_KEY),
+            hot_keys_of_counts(admissions, ADMISSION_KEY),
+            hot_keys_of_counts(ids, _LAB_KEY, total=found["labs"]),
+            ids.select(_LAB_KEY),
         )
 
 
@@ -189,9 +202,10 @@ def with_nearest_stay(
 
     A lookup is listed under ``subject_id``, ``hadm_id`` or ``stay_id``, and has one row per value of that. The lookups
     are joined to the catchments and not to the labs. So the labs are read twice, and shuffled once to meet their
-    catchment and once more, unless there is ``one_row_per_id``, for the versions of an id to agree.
+    catchment. Unless there is ``one_row_per_id``, the versions of an id are shuffled once more to agree. The other
+    rows of a large input stay together by admission, where the keys that they share take little room when stored.
     """
-    lookups, census = dict(lookups or {}), _Census.of(labs)
+    lookups, census = dict(lookups or {}), _Census.of(labs, one_row_per_id)
     catchments = _catchments(stays)
     if (details := lookups.pop("stay_id", None)) is None:
         catchments = catchments.withColumn("stay", F.struct("stay_id"))
@@ -206,7 +220,12 @@ def with_nearest_stay(
     matched = _in_catchment(labs, materialize(catchments, "catchments"), "left", census.hot_admissions)
     columns = [*labs.columns, *(name for key, table in lookups.items() for name in table.columns if name != key)]
     matched = matched.select(*columns, _match("stay").alias("match"))
-    return (matched if one_row_per_id else _agreed(matched, census.hot_ids)).select(*columns, "match.stay.*")
+    if census.repeated_ids is not None:
+        repeated, single = sift(matched, census.repeated_ids)
+        matched = single.unionByName(_agreed(repeated, census.hot_ids).select(single.columns))
+    elif not one_row_per_id:
+        matched = _agreed(matched, census.hot_ids)
+    return matched.select(*columns, "match.stay.*")
 
 
 def _facts(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None, one_row_per_id: bool) -> DataFrame:
