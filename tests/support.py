@@ -23,6 +23,7 @@ CREATININE, BILIRUBIN, PLATELETS, OXYGEN = 50912, 50885, 51265, 50821
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Sends any input down the path that large ones take.
 ALWAYS_SALT = NO_BROADCAST | {LARGE_INPUT_SETTING: "0"}
+LARGE_AND_STATIC = ALWAYS_SALT | {"spark.sql.adaptive.enabled": "false"}
 
 # The DuckDB types that Spark knows under another name.
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
@@ -85,6 +86,17 @@ def bag(rows: DataFrame | Iterable) -> Counter:
     return Counter(tuple(map(comparable, row)) for row in (rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def shuffles(rows: DataFrame) -> list[tuple[set[str], int]]:
+    """The columns of each shuffle in a plan made without adaptive execution, and the rows it has taken so far."""
+    steps, found = [rows._jdf.queryExecution().executedPlan()], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            found.append((set(step.schema().fieldNames()), step.metrics().apply("shuffleRecordsWritten").value()))
+        steps += map(step.children().apply, range(step.children().size()))
+    return found
+
+
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """Run SQL in DuckDB over the raw tables of a folder."""
     connection = duckdb.connect()

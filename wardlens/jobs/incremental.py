@@ -39,7 +39,8 @@ def start_star(cohort: DataFrame, labevents: DataFrame, gold: Layer, as_of: date
     """
     as_of = as_of or star.now()
     labs = gold.table(MERGED_LABS).replace(latest_versions(labevents))
-    facts = star.fact_of_latest_labs(score_labs(labs), store_dimensions(cohort, labs, gold, as_of), as_of)
+    dimensions = store_dimensions(materialize(cohort, "cohort"), labs, gold, as_of)
+    facts = star.fact_of_latest_labs(score_labs(labs), dimensions, as_of)
     gold.table(FACT_TABLE).replace(facts.withColumn("change_type", F.lit("unchanged")))
 
 
@@ -60,7 +61,7 @@ def _update_components(before: DataFrame, after: DataFrame, gold: Layer, as_of:
 def update_star(feed: DataFrame, gold: Layer, as_of: datetime | None = None) -> DataFrame:
     """Apply feed messages to the stored fact, and return it. ``change_type`` tells each row's last change.
 
-    The facts of all ids in the feed are rebuilt from the merged labs, not only of those that this call
+    The facts of all ids in the feed are compared with the merged labs, not only of those that this call
     merged, and the fact is written last. So a run that stopped anywhere is completed by running it again.
     """
     if not gold.table(MERGED_LABS).exists():
@@ -72,7 +73,8 @@ def update_star(feed: DataFrame, gold: Layer, as_of: datetime | None = None) ->
     stored = materialize(facts.read(matching=ids).drop(*star.FACT_KEYS), "facts")
     _update_components(stored, touched, gold, as_of)
 
-    rebuilt = star.fact_of_latest_labs(touched, read_dimensions(gold), as_of)
-    tracked = track_changes(rebuilt, stored, "labevent_id", star.FACT_MEASURES)
-    facts.upsert(tracked.where("change_type != 'unchanged'"), _LAB_KEY)
+    # The hashed keys are several times as wide as the rest of a fact, so they are added after the comparison.
+    tracked = track_changes(star.audited(touched, as_of), stored, "labevent_id", star.FACT_MEASURES)
+    changed = materialize(tracked.where("change_type != 'unchanged'"), "changes")
+    facts.upsert(star.fact_of_latest_labs(changed, read_dimensions(gold), tracked=True), _LAB_KEY)
     return facts.read()

@@ -5,7 +5,7 @@ metastore. A name follows every replacement of its table, and the views are defi
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,45 +34,69 @@ JOIN (SELECT DISTINCT subject_id, hadm_id, stay_id, {", ".join([*SCORES, *FLAGS]
 USING (subject_id, hadm_id, stay_id)
 """
 
+_LAB_DETAILS = [
+    "gender",
+    "anchor_age",
+    "race",
+    "admission_type",
+    "admission_location",
+    "insurance",
+    "stay_id",
+    "first_careunit",
+    "intime",
+]
+
 # The dimensions are joined to the fact's distinct keys, so the fact is shuffled once, in a join that Spark can split
 # where an admission is hot. The lab components are one row per scored item id, a number that the rules fix.
-_LAB_VIEW_SQL = """
-WITH stays AS (
-    SELECT stay_sk, max(stay_id) AS stay_id, max(first_careunit) AS first_careunit, max(intime) AS intime
-    FROM {database}.dim_stay
+# Both lookups are grouped by their join keys. That tells Spark that they cannot multiply facts, so a query that
+# reads none of their columns pays for no join. The route keeps the join free to be split; see salting.routed.
+_LAB_VIEW_SQL = f"""
+WITH facts AS (
+    SELECT *, coalesce(stay_sk, '') AS stay_key, hadm_id % 2 AS route FROM {{database}}.fact_sofa_lab
+), stays AS (
+    SELECT stay_sk AS stay_key, max(stay_id) AS stay_id, max(first_careunit) AS first_careunit, max(intime) AS intime
+    FROM {{database}}.dim_stay
     GROUP BY stay_sk
 ), details AS (
     SELECT
-        subject_id, hadm_id, stay_sk, gender, anchor_age, race, admission_type, admission_location, insurance,
-        stay_id, first_careunit, intime
-    FROM (SELECT DISTINCT subject_id, hadm_id, stay_sk FROM {database}.fact_sofa_lab)
-    LEFT JOIN {database}.dim_patient USING (subject_id)
-    LEFT JOIN {database}.dim_admission USING (hadm_id)
-    LEFT JOIN stays USING (stay_sk)
+        subject_id, hadm_id, stay_key, hadm_id % 2 AS route,
+        {", ".join(f"max({name}) AS {name}" for name in _LAB_DETAILS)}
+    FROM (SELECT DISTINCT subject_id, hadm_id, stay_key FROM facts)
+    LEFT JOIN stays USING (stay_key)
+    LEFT JOIN {{database}}.dim_patient USING (subject_id)
+    LEFT JOIN {{database}}.dim_admission USING (hadm_id)
+    GROUP BY subject_id, hadm_id, stay_key
+), items AS (
+    SELECT itemid, max(valueuom) AS component_uom FROM {{database}}.dim_lab_component GROUP BY itemid
 )
-SELECT /*+ BROADCAST(item) */
-    labevent_id, fact.subject_id, fact.hadm_id, fact.itemid, fact.sofa_component, charttime, valuenum, sofa_score,
-    gender, anchor_age, race, admission_type, admission_location, insurance, stay_id, first_careunit, intime,
-    item.valueuom AS component_uom
-FROM {database}.fact_sofa_lab AS fact
-LEFT JOIN details
-    ON fact.subject_id = details.subject_id AND fact.hadm_id = details.hadm_id AND fact.stay_sk <=> details.stay_sk
-LEFT JOIN {database}.dim_lab_component AS item ON fact.itemid = item.itemid
+SELECT /*+ BROADCAST(items) */
+    labevent_id, subject_id, hadm_id, itemid, sofa_component, charttime, valuenum, sofa_score,
+    {", ".join(_LAB_DETAILS)}, component_uom
+FROM facts
+LEFT JOIN details USING (subject_id, hadm_id, stay_key, route)
+LEFT JOIN items USING (itemid)
 """
 
 _VIEWS = {STAY_VIEW: _STAY_VIEW_SQL, LAB_VIEW: _LAB_VIEW_SQL}
 
 
-def publish_warehouse(spark: SparkSession, bronze_root: str, warehouse_root: str, database: str) -> None:
+def publish_warehouse(
+    spark: SparkSession,
+    bronze_root: str,
+    warehouse_root: str,
+    database: str,
+    appended: Mapping[str, DataFrame] | None = None,
+) -> None:
     """Rebuild ``silver`` and ``gold`` below a root, and publish their fourteen tables and both views in a database.
 
     Views that exist are left as they are. A session that caches table metadata, which one from
     :func:`wardlens.session.build_session` does not, sees a rebuild after ``REFRESH TABLE``.
+    For ``appended``, see :func:`wardlens.jobs.silver.build_silver`.
     """
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"{database!r} is not a database name")
     silver, gold = (f"{warehouse_root}/{layer}" for layer in LAYERS)
-    build_silver(spark, bronze_root, silver)
+    build_silver(spark, bronze_root, silver, appended)
     side_by_side(spark, lambda build: build(spark, silver, gold), [build_star, build_screening])
     for layer, tables in LAYERS.items():
         for table in tables:

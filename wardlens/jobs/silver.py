@@ -1,26 +1,37 @@
 """Rebuilding the silver layer."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.jobs.checks import DataQualityError
+from wardlens.operators.common import conform
 from wardlens.operators.quality import table_profiles
 from wardlens.sources.bronze import Bronze
 from wardlens.sources.silver import BASE_TABLES, DERIVED_TABLES, SILVER_TABLES, Recipes
 from wardlens.sources.tables import Layer
 
 
-def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> DataFrame:
+def build_silver(
+    spark: SparkSession, bronze_root: str, silver_root: str, appended: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
     """Replace the seven cleaned tables, then check what was stored.
 
+    ``appended`` holds further rows of raw tables, by table name, so a read-only source need not be copied to add them.
+
     Returns the row, patient and null key counts of each table, which are also kept in the table
     ``validation``. The job fails if a table has a null key, or does not hold as many rows as were written.
     """
-    silver = Layer(spark, silver_root)
+    bronze, silver, appended = Bronze(spark, bronze_root), Layer(spark, silver_root), appended or {}
+    if unread := appended.keys() - {table for _, inputs in BASE_TABLES.values() for table in inputs}:
+        raise ValueError(f"no cleaned table is made from {sorted(unread)}")
     written = {name: Observation() for name in SILVER_TABLES}
 
+    def read_raw(table: str) -> DataFrame:
+        rows = bronze.read(table)
+        return rows.unionByName(conform(appended[table], rows.schema)) if table in appended else rows
+
     def store(recipes: Recipes, read: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         tables = {
             name: make(*map(read, inputs)).observe(written[name], F.count("*").alias("rows"))
@@ -28,7 +39,7 @@ def build_silver(spark: SparkSession, bronze_root: str, silver_root: str) -> Dat
         }
         return silver.replace(**tables)
 
-    stored = store(BASE_TABLES, Bronze(spark, bronze_root).read)
+    stored = store(BASE_TABLES, read_raw)
     stored |= store(DERIVED_TABLES, stored.get)
 
     report = silver.table("validation").replace(table_profiles(stored))

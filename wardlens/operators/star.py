@@ -1,6 +1,6 @@
 """The star schema: four dimensions around a fact table of scored lab results."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -57,13 +57,14 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _audited(rows: DataFrame, as_of: datetime | None) -> DataFrame:
+def audited(rows: DataFrame, as_of: datetime | None) -> DataFrame:
+    """Add ``created_at`` and ``updated_at``, both the time of the run."""
     stamp = F.lit(as_of or now())
     return rows.withColumns({"created_at": stamp, "updated_at": stamp})
 
 
 def _dimension(rows: DataFrame, name: str, key: list[str], as_of: datetime | None) -> DataFrame:
-    return _audited(rows.select(surrogate_key(*key).alias(f"{name}_sk"), "*"), as_of)
+    return audited(rows.select(surrogate_key(*key).alias(f"{name}_sk"), "*"), as_of)
 
 
 def dim_patient(cohort: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -228,7 +229,7 @@ def with_nearest_stay(
     return matched.select(*columns, "match.stay.*")
 
 
-def _facts(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None, one_row_per_id: bool) -> DataFrame:
+def _facts(labs: DataFrame, dimensions: Dimensions, one_row_per_id: bool, carried: Sequence[str] = ()) -> DataFrame:
     # A surrogate key is a hash of the natural key, so only a mark that the dimension has the row is shuffled.
     lookups = {
         "subject_id": dimensions.dim_patient.selectExpr("subject_id", "true AS has_patient"),
@@ -244,14 +245,21 @@ def _facts(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None, one_
     components = F.broadcast(dimensions.dim_lab_component.select(*COMPONENT_KEY, "lab_component_sk"))
     placed = with_nearest_stay(labs, dimensions.dim_stay, lookups, one_row_per_id)
     facts = placed.join(components, COMPONENT_KEY, "left").withColumns(keys)
-    return _audited(facts.select(*FACT_KEYS, *FACT_MEASURES), as_of)
+    return facts.select(*FACT_KEYS, *FACT_MEASURES, *carried)
 
 
 def fact_sofa_lab(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
     """One fact per scored lab row, in the ICU or not. A key that has no dimension row is null."""
-    return _facts(labs, dimensions, as_of, one_row_per_id=False)
+    return audited(_facts(labs, dimensions, one_row_per_id=False), as_of)
 
 
-def fact_of_latest_labs(labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None) -> DataFrame:
-    """:func:`fact_sofa_lab` for labs with one row per id, which need no shuffle to agree on a stay."""
-    return _facts(labs, dimensions, as_of, one_row_per_id=True)
+def fact_of_latest_labs(
+    labs: DataFrame, dimensions: Dimensions, as_of: datetime | None = None, tracked: bool = False
+) -> DataFrame:
+    """:func:`fact_sofa_lab` for labs with one row per id, which need no shuffle to agree on a stay.
+
+    ``tracked`` labs bring their own audit times and ``change_type``, which their facts keep.
+    """
+    if tracked:
+        return _facts(labs, dimensions, one_row_per_id=True, carried=["created_at", "updated_at", "change_type"])
+    return audited(_facts(labs, dimensions, one_row_per_id=True), as_of)
