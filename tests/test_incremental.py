@@ -45,3 +45,14 @@ def test_only_the_changed_keys_of_an_unbucketed_table_are_shuffled_to_read_it(sp
     for kind in ("long", "int"):
         matched = table.read(matching=frame(spark, [(1,), (2,), (2,), (None,)], f"key {kind}"))
         assert bag(matched) == bag([(1, "new"), (2, "old"), (2, "old")])
+
+
+def test_folding_changes_into_an_unbucketed_table_keeps_its_rows_together(spark, tmp_path, settings):
+    settings(LARGE_AND_STATIC)
+    table = Table(spark, str(tmp_path), fold_after=2)
+    table.replace(spark.range(400, numPartitions=1).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(spark.range(200, 600).selectExpr("id AS key", "'new' AS value"), ["key"])
+    assert [version.label for version in table.current()] == ["full"]
+    rows = table.read().collect()
+    assert bag(rows) == bag((number, "old" if number < 200 else "new") for number in range(600))
+    assert [row.key for row in rows if row.value == "old"] == list(range(200))

@@ -54,7 +54,8 @@ def _update_components(before: DataFrame, after: DataFrame, gold: Layer, as_of:
     stored = table.read()
     withdrawn = stored.select(unit).intersect(before.select(unit)).subtract(after.select(unit))
     units = stack([stored, after]) if withdrawn.isEmpty() else gold.read(MERGED_LABS)
-    rebuilt = track_changes(star.dim_lab_component(units, as_of), stored, "lab_component_sk", ["valueuom"])
+    # One row per scored item id, a number that the rules fix.
+    rebuilt = track_changes(star.dim_lab_component(units, as_of), F.broadcast(stored), "lab_component_sk", ["valueuom"])
     table.replace(rebuilt.drop("change_type"))
 
 
