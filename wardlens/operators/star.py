@@ -11,8 +11,9 @@ from wardlens.functions.text import surrogate_key
 from wardlens.functions.times import MINUTE, period_number, period_start
 from wardlens.operators.common import greatest_per_key
 from wardlens.operators.joins import skew_join, span_join
-from wardlens.operators.salting import PIECES, HotKeys, hot_keys_of_counts, is_large, with_pieces
+from wardlens.operators.salting import PIECES, HotKeys, hot_keys_of_counts, hot_threshold, is_large, with_pieces
 from wardlens.operators.sifting import sift
+from wardlens.operators.tallies import block_of, marked_ids, repeated_places, tally
 from wardlens.schemas import ADMISSION_KEY
 from wardlens.sources.scratch import materialize, materialize_measured
 
@@ -151,7 +152,7 @@ def nearest_stay(labs: DataFrame, stays: DataFrame) -> DataFrame:
 class _Census(NamedTuple):
     """What one pass over the labs tells: the admissions that they name, the hot keys, and the lab ids that repeat.
 
-    ``repeated_ids`` is None where the ids were not counted.
+    ``repeated_ids`` is None where the ids were not counted. It may also hold the neighbours of a much repeated id.
     """
 
     admissions: DataFrame
@@ -167,17 +168,29 @@ class _Census(NamedTuple):
             admissions = materialize(labs.groupBy(ADMISSION_KEY).count(), "census")
             return cls(admissions.select(ADMISSION_KEY), hot_keys_of_counts(admissions, ADMISSION_KEY), {})
 
-        grouped = labs.groupingSets([ADMISSION_KEY, _LAB_KEY], *ADMISSION_KEY, *_LAB_KEY)
-        counts = grouped.agg((F.grouping("labevent_id") == 0).alias("of_id"), F.count("*").alias("count"))
+        labs = labs.select(*ADMISSION_KEY, *_LAB_KEY, block_of("labevent_id").alias("block"))
+        counts = labs.groupingSets([ADMISSION_KEY, ["block"]], *ADMISSION_KEY, "block").agg(
+            (F.grouping("block") == 0).alias("of_ids"), F.count("*").alias("count"), tally("labevent_id").alias("tally")
+        )
+        counts = counts.withColumn("places", F.when(F.col("of_ids"), repeated_places())).drop("tally")
         counts, found = materialize_measured(
-            counts.where("NOT of_id OR count > 1"), "census", labs=F.expr("sum(if(of_id, 0, count))")
+            counts.where("NOT of_ids OR places > 0"),
+            "census",
+            labs=F.expr("coalesce(sum(if(of_ids, 0, count)), 0)"),
+            fullest_block=F.expr("coalesce(max(if(of_ids, count, 0)), 0)"),
         )
-        admissions, ids = counts.where("NOT of_id"), counts.where("of_id")
+        admissions, blocks = counts.where("NOT of_ids"), counts.where("of_ids")
+        threshold, hot_ids = hot_threshold(labs.sparkSession, found["labs"]), {}
+        if found["fullest_block"] > threshold:
+            # Fewer rows than twice the shuffle partitions.
+            hot_blocks = F.broadcast(blocks.where(F.col("count") > threshold).select("block"))
+            ids = labs.join(hot_blocks, labs.block.eqNullSafe(hot_blocks.block), "left_semi").groupBy(_LAB_KEY).count()
+            hot_ids = hot_keys_of_counts(ids, _LAB_KEY, total=found["labs"])
         return cls(
             admissions.select(ADMISSION_KEY),
-            hot_keys_of_counts(admissions, ADMISSION_KEY),
-            hot_keys_of_counts(ids, _LAB_KEY, total=found["labs"]),
-            ids.select(_LAB_KEY),
+            hot_keys_of_counts(admissions.where(F.col("count") > threshold), ADMISSION_KEY, total=found["labs"]),
+            hot_ids,
+            marked_ids(blocks, "labevent_id"),
         )
 
 
